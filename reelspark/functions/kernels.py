@@ -1,0 +1,237 @@
+"""The matrix arithmetic that a task runs on one bounded block of vectors.
+
+Spark decides which rows meet in a block; these functions only multiply and solve. They are shipped
+with each job by value, so executors need NumPy and PyArrow but not this package.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most values that one intermediate matrix holds.
+CHUNK_CELLS = 1 << 20
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as the rows of a double-precision matrix."""
+    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def row_chunks(n_rows: int, cells_per_row: int) -> Iterator[slice]:
+    step = max(CHUNK_CELLS // max(cells_per_row, 1), 1)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def row_dots(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The dot product of each pair of vectors; null where either is."""
+    known = np.asarray(pc.and_(left.is_valid(), right.is_valid()))
+    ranks, dots = np.asarray(pc.list_value_length(left).fill_null(0)), np.zeros(len(left))
+    for rank in np.unique(ranks[known]):
+        rows = known & (ranks == rank)
+        dots[rows] = np.einsum("ij,ij->i", to_matrix(left.filter(rows)), to_matrix(right.filter(rows)))
+    return pa.array(dots, mask=~known)
+
+
+def sign_codes(vectors: pa.Array, planes: np.ndarray) -> pa.Array:
+    """Per vector and hash table, the sides of that table's hyperplanes as the bits of a number."""
+    tables, bits, rank = planes.shape
+    matrix, values = to_matrix(vectors), 1 << np.arange(bits)
+    codes = [
+        (matrix[rows] @ planes.reshape(-1, rank).T > 0).reshape(-1, tables, bits) @ values
+        for rows in row_chunks(len(matrix), tables * bits)
+    ]
+    return to_lists(np.concatenate(codes))
+
+
+def nearest_direction(vectors: pa.Array, directions: np.ndarray) -> pa.Array:
+    """Per vector, the index of the unit vector in ``directions`` at the smallest angle."""
+    matrix = to_matrix(vectors)
+    chunks = row_chunks(len(matrix), len(directions))
+    return pa.array(np.concatenate([(matrix[rows] @ directions.T).argmax(axis=1) for rows in chunks]))
+
+
+def gram_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the outer products of a task's vectors, as one flat list."""
+    matrices = (to_matrix(batch["features"]) for batch in batches if batch.num_rows)
+    gram = sum(matrix.T @ matrix for matrix in matrices)
+    if np.ndim(gram):
+        yield pa.record_batch({"gram": to_lists(gram.reshape(1, -1))})
+
+
+def _role(tile: pa.Table, role: str) -> pa.Table:
+    return tile.filter(pc.field("role") == role).sort_by("id")
+
+
+def best_products(tile: pa.Table, k: int, above: float, decimals: int | None) -> Iterator[pa.RecordBatch]:
+    """For each 'row' vector of a tile, its ``k`` best 'column' vectors, leaving out 'skip' pairs."""
+    rows, columns, skips = (_role(tile, role) for role in ("row", "column", "skip"))
+    if not rows.num_rows or not columns.num_rows:
+        return
+    row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
+    left, right = to_matrix(rows["features"]), to_matrix(columns["features"]).T
+    skip_row = np.asarray(pc.index_in(skips["id"], pa.array(row_ids)).fill_null(-1))
+    skip_column = np.asarray(pc.index_in(skips["other"], pa.array(column_ids)).fill_null(-1))
+    inside = (skip_row >= 0) & (skip_column >= 0)
+    skip_row, skip_column = skip_row[inside], skip_column[inside]
+    # The k-th largest of the maxima of a few stripes bounds the k-th largest score from below,
+    # which leaves little more than k scores per row to be sorted.
+    stripes = np.arange(0, len(column_ids), max(len(column_ids) // (8 * k), 1))
+    kth = min(k, len(stripes))
+    slack = 0.0 if decimals is None else 10.0**-decimals
+    found = []
+    for chunk in row_chunks(len(row_ids), len(column_ids) // 4):
+        scores = left[chunk] @ right
+        skipped = slice(*np.searchsorted(skip_row, [chunk.start, chunk.stop]))
+        scores[skip_row[skipped] - chunk.start, skip_column[skipped]] = -np.inf
+        bound = np.partition(np.maximum.reduceat(scores, stripes, axis=1), -kth)[:, -kth] - slack
+        cells = np.flatnonzero(scores >= np.maximum(bound, np.nextafter(above, np.inf))[:, None])
+        score = scores.ravel()[cells] if decimals is None else scores.ravel()[cells].round(decimals)
+        row, column = np.divmod(cells, len(column_ids))
+        order = np.lexsort((-score, row))
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        keep = (place < k) & (score[order] > above)
+        best = order[keep]
+        found.append((row_ids[chunk][row[best]], place[keep] + 1, column_ids[column[best]], scores.ravel()[cells[best]]))
+    ids, places, others, products = (np.concatenate(part) for part in zip(*found))
+    yield pa.record_batch({"id": ids, "pos": places.astype(np.int32), "other": others, "score": products})
+
+
+def close_pairs(tile: pa.Table, min_sim: float) -> Iterator[pa.RecordBatch]:
+    """The pairs of a tile whose cosine, rounded to nine decimals, is above ``min_sim``.
+
+    'row' vectors are matched with 'column' vectors. In a tile of 'both' vectors, each pair of
+    different ids is matched once.
+    """
+    diagonal = tile["role"][0].as_py() == "both"
+    rows, columns = (tile, tile) if diagonal else (_role(tile, "row"), _role(tile, "column"))
+    if not rows.num_rows or not columns.num_rows:
+        return
+    row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
+    left, right = to_matrix(rows["features"]), to_matrix(columns["features"])
+    left_square, right_square = (left**2).sum(axis=1), (right**2).sum(axis=1)
+    for chunk in row_chunks(len(row_ids), len(column_ids)):
+        first = chunk.start if diagonal else 0
+        dots = left[chunk] @ right[first:].T
+        bound = np.outer(np.sqrt(left_square[chunk]) * (min_sim - 1e-9), np.sqrt(right_square[first:]))
+        cells = np.flatnonzero(dots > bound)
+        row, column = np.divmod(cells, dots.shape[1])
+        row, column = row + chunk.start, column + first
+        sim = np.minimum(dots.ravel()[cells] / np.sqrt(left_square[row] * right_square[column]), 1.0)
+        keep = (sim.round(9) > min_sim) & ((row < column) | (not diagonal))
+        yield pa.record_batch({"id": row_ids[row[keep]], "other": column_ids[column[keep]], "sim": sim[keep]})
+
+
+@dataclass(frozen=True)
+class Ridge:
+    """A regularised least-squares problem that is solved once per id.
+
+    The penalty on a vector x is ``reg_param`` * |x|^2, times the id's total weight if ``weighted``.
+    With ``basis``, x is ``basis`` @ z and the penalty falls on z. Observations of ``held_out_fold``
+    are ignored.
+    """
+
+    reg_param: float
+    weighted: bool = True
+    held_out_fold: int | None = None
+    basis: np.ndarray | None = None
+
+    def strength(self, weight: np.ndarray) -> np.ndarray:
+        return self.reg_param * (weight if self.weighted else np.ones_like(weight))
+
+
+def solve_block(observations: pa.Table, partners: pa.Table, problems: Sequence[Ridge], schema: pa.Schema) -> pa.Table:
+    """Solve each problem for the ids of a block, given the vectors of their ``partners``.
+
+    An id that is split over several blocks yields its share of the normal equations instead.
+    """
+    observations = observations.sort_by([("id", "ascending"), ("partner", "ascending")])
+    columns = [np.asarray(observations[name]) for name in ("id", "weight", "total", "split")]
+    results = [schema.empty_table()]
+    for model, problem in enumerate(problems):
+        known = partners.filter(pc.field("model") == model)
+        at = np.asarray(pc.index_in(observations["partner"], known["known_id"].combine_chunks()).fill_null(-1))
+        usable = at >= 0
+        if problem.held_out_fold is not None:
+            usable &= np.asarray(observations["fold"]) != problem.held_out_fold
+        if not usable.any():
+            continue
+        vectors = to_matrix(known["features"])
+        vectors = vectors if problem.basis is None else vectors @ problem.basis
+        for result in _solve_ids(problem, vectors, at[usable], *(column[usable] for column in columns)):
+            results.append(_solution_table(schema, model, result))
+    return pa.concat_tables(results).combine_chunks()
+
+
+def solve_shares(shares: Iterator[pa.RecordBatch], problems: Sequence[Ridge], schema: pa.Schema) -> pa.Table:
+    """Add up the shares of the normal equations of one split id and solve them."""
+    moments, weight = 0.0, np.zeros(1)
+    for batch in shares:
+        moments = moments + to_matrix(batch["moments"]).sum(axis=0)
+        weight += pc.sum(batch["weight"]).as_py()
+        model, ids = batch["model"][0].as_py(), np.asarray(batch["id"][:1])
+    moments = moments.reshape(1, int(np.sqrt(len(moments))), -1)
+    gram, pull, problem = moments[:, :, :-1], moments[:, :, -1:], problems[model]
+    solution = _solve_damped(gram, pull, problem.strength(weight))
+    return _solution_table(schema, model, _solved(problem, ids, weight, solution, pull))
+
+
+def _solve_ids(
+    problem: Ridge, vectors: np.ndarray, at: np.ndarray,
+    ids: np.ndarray, weights: np.ndarray, totals: np.ndarray, split: np.ndarray,
+) -> Iterator[dict]:
+    """Ids with equally many observations form one stack of matrices and are solved together."""
+    distinct, starts, counts = np.unique(ids, return_index=True, return_counts=True)
+    rank, shapes = vectors.shape[1], np.where(split[starts], -counts, counts)
+    for shape in np.unique(shapes):
+        alike, count = np.flatnonzero(shapes == shape), abs(shape)
+        for chunk in row_chunks(len(alike), count * rank):
+            rows = starts[alike[chunk], None] + np.arange(count)
+            scale = np.sqrt(weights[rows])[:, :, None]
+            design, target = vectors[at[rows]] * scale, totals[rows][:, :, None] / scale
+            owners, weight, pull = distinct[alike[chunk]], weights[rows].sum(axis=1), design.mT @ target
+            if shape < 0:
+                moments = np.concatenate([design.mT @ design, pull], axis=2).reshape(len(owners), -1)
+                yield {"id": owners, "weight": weight, "moments": to_lists(moments)}
+            elif count < rank:
+                # The dual form gives the same vector from a system of count, not rank, equations.
+                dual = _solve_damped(design @ design.mT, target, problem.strength(weight))
+                yield _solved(problem, owners, weight, design.mT @ dual, pull)
+            else:
+                solution = _solve_damped(design.mT @ design, pull, problem.strength(weight))
+                yield _solved(problem, owners, weight, solution, pull)
+
+
+def _solve_damped(grams: np.ndarray, targets: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    diagonal = np.arange(grams.shape[1])
+    grams[:, diagonal, diagonal] += strength[:, None]
+    return np.linalg.solve(grams, targets)
+
+
+def _solved(problem: Ridge, ids: np.ndarray, weight: np.ndarray, solution: np.ndarray, pull: np.ndarray) -> dict:
+    features = solution[:, :, 0] if problem.basis is None else solution[:, :, 0] @ problem.basis.T
+    return {
+        "id": ids,
+        "weight": weight,
+        "features": to_lists(features),
+        "explained": (solution * pull).sum(axis=(1, 2)),
+        "penalty": problem.strength(weight) * (solution**2).sum(axis=(1, 2)),
+    }
+
+
+def _solution_table(schema: pa.Schema, model: int, columns: dict) -> pa.Table:
+    n_rows = len(columns["id"])
+    columns = {"model": np.full(n_rows, model), **columns}
+    arrays = [pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(n_rows, f.type) for f in schema]
+    return pa.Table.from_arrays(arrays, schema=schema)

@@ -1,0 +1,54 @@
+"""Sittings: runs of one user's ratings without a long pause.
+
+Time is cut into *cells* as long as the longest allowed pause, so all of a user's events in one cell
+belong to the same sitting. Events are reduced to cells first. What remains of a user is bounded by
+the span of time, however many events they send.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelspark.functions.scores import score_totals, summed_totals
+from reelspark.operators.joins import lookup
+
+MAX_PAUSE_SECONDS = 1_800
+
+
+def cell_of(time: str, pause: int) -> Column:
+    return F.expr(f"({time} - pmod({time}, {pause})) div {pause}")
+
+
+def cell_movies(events: DataFrame, pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
+    """The distinct movies that each user rated in each ``cell``."""
+    return events.select("uid", cell_of("ts", pause).alias("cell"), "mid").distinct()
+
+
+def extend_sessions(sessions: DataFrame, events: DataFrame, pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
+    """Merge ``events`` into ``sessions``, extending and joining them. ``n_movies`` is null where it changed."""
+    cells = events.groupBy("uid", cell_of("ts", pause).alias("cell"))
+    cells = cells.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *score_totals()).drop("cell")
+    timeline = Window.partitionBy("uid").orderBy("first_ts")
+    reached = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    untouched = F.count("n_movies") == F.count("*")
+    return (
+        sessions.unionByName(cells, allowMissingColumns=True)
+        .withColumn("opens", F.col("first_ts") - pause > reached)
+        .withColumn("session", F.count_if("opens").over(timeline))
+        .groupBy("uid", "session")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            *summed_totals(),
+            F.when(untouched, F.max("n_movies")).alias("n_movies"),
+        )
+        .drop("session")
+    )
+
+
+def count_movies(sessions: DataFrame, movies: DataFrame, pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
+    """Fill in the missing ``n_movies`` of ``sessions`` from rows of :func:`cell_movies`."""
+    cells = F.explode(F.sequence(cell_of("first_ts", pause), cell_of("last_ts", pause))).alias("cell")
+    spans = sessions.where(F.col("n_movies").isNull()).select("uid", "first_ts", cells)
+    counts = lookup(movies, spans, ["uid", "cell"]).groupBy("uid", "first_ts").agg(F.count_distinct("mid").alias("counted"))
+    filled = sessions.join(counts, ["uid", "first_ts"], "left")
+    return filled.withColumn("n_movies", F.coalesce("n_movies", "counted")).drop("counted")
