@@ -108,10 +108,11 @@ def retrain_and_promote(store: Store, events: DataFrame, settings: AlsSettings =
     return verdict
 
 
-def fold_in(store: Store, ratings: DataFrame, side: str) -> DataFrame:
-    """Add vectors for the users ('uid') or movies ('mid') that the saved model lacks, and return them."""
-    vectors = als.fold_in(ratings, saved_model(store), side)
-    store.upsert(TRAINED_USERS if side == "uid" else TRAINED_MOVIES, vectors)
+def fold_in_movies(store: Store, events: DataFrame) -> DataFrame:
+    """Add and return vectors for the movies that the model lacks, from stored and live ratings."""
+    ratings = als.rating_triples(store.read(RATINGS)).union(als.rating_triples(events))
+    vectors = als.fold_in(ratings, saved_model(store), "mid")
+    store.upsert(TRAINED_MOVIES, vectors)
     return vectors
 
 

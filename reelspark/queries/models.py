@@ -70,8 +70,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_in_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give vectors to the movies that the saved model lacks; return one row per component."""
-    ratings = reduce(DataFrame.union, map(als.rating_triples, scans(spark, data_dir, RATINGS, RATING_EVENTS)))
-    vectors = jobs.fold_in(working_store(spark, data_dir, USER_FACTORS, MOVIE_FACTORS), ratings, "mid")
+    store = working_store(spark, data_dir, RATINGS, USER_FACTORS, MOVIE_FACTORS)
+    vectors = jobs.fold_in_movies(store, scan(spark, data_dir, RATING_EVENTS))
     components = vectors.select("mid", F.posexplode("features").alias("dim", "weight"), "n_ratings")
     return components.withColumn("dim", F.col("dim") + 1)
 

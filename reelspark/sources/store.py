@@ -31,6 +31,10 @@ MERGE_FAN_IN = 8
 Restriction = Callable[[DataFrame], DataFrame]
 
 
+class MissingTable(LookupError):
+    """A job asked for a table that no job has written to the store."""
+
+
 class Store:
     """Tables under ``root``, kept as Parquet, ORC or JSON Lines.
 
@@ -52,6 +56,13 @@ class Store:
         declared = [entry["table"] for entry in self._head()[1]["tables"].values()]
         return [Table(**{**fields, "key": tuple(fields["key"])}) for fields in declared]
 
+    def table(self, name: str) -> Table:
+        """The table called ``name``, as it was last written."""
+        for table in self.tables():
+            if table.name == name:
+                return table
+        raise MissingTable(f"{self.root} has no table {name}")
+
     def has(self, table: Table) -> bool:
         return self.revision(table) > 0
 
@@ -85,7 +96,7 @@ class Store:
         entries = self._head()[1]["tables"]
         missing = [table.name for table in tables if table.name not in entries]
         if missing:
-            raise LookupError(f"{self.root} has no table {', '.join(missing)}")
+            raise MissingTable(f"{self.root} has no table {', '.join(missing)}")
         return [self._resolve(table, entries[table.name]["parts"], only) for table in tables]
 
     @contextmanager
