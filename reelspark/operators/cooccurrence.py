@@ -124,6 +124,7 @@ def _member_pairs(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
     meetings = chunks.repartition(n_tasks, key, "low", "high").groupBy(key, "low", "high")
     return (
         meetings.agg(F.collect_list("members").alias("sides"))
+        .where("low = high OR size(sides) = 2")
         .select(F.expr("low < high AS apart"), F.get("sides", 0).alias("left"), F.element_at("sides", -1).alias("right"))
         .select("apart", F.explode("left").alias("one"), "right")
         .select("apart", "one", F.explode("right").alias("other"))

@@ -107,10 +107,9 @@ def with_running(
         lookup(rows.withColumn("_slice", F.spark_partition_id()), long_keys, keys, "left_semi")
         .repartitionByRange(n_slices, *keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
-    )
-    resumed = windowed(sliced, *keys, "_slice").transform(
-        lookup, _carried(sliced, keys, order, measures), [*keys, "_slice"]
-    )
+    ).repartitionById(n_slices, "_slice")
+    carried = broadcast_if_small(_carried(sliced, keys, order, measures), found["groups"] + n_slices)
+    resumed = lookup(windowed(sliced, *keys, "_slice"), carried, [*keys, "_slice"])
     values = [m.resume(F.col(f"_{name}"), F.col(name)).alias(name) for name, m in measures.items()]
     ordinary = windowed(lookup(rows, long_keys, keys, "left_anti"), *keys)
     return ordinary.unionByName(resumed.select(*rows.columns, *values))
@@ -129,7 +128,7 @@ def _carried(
         *[measure.summary(window).alias(f"_{name}") for name, measure in measures.items()],
     ).where("_closes")
     folded = [m.fold(F.col(f"_{name}"), slices).alias(f"_{name}") for name, m in measures.items()]
-    return materialize(summaries.select(*keys, "_slice", *folded))
+    return summaries.select(*keys, "_slice", *folded)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -24,7 +24,10 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def _named(text: DataFrame) -> DataFrame:
-    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
-    # Spark reads an empty folder name back as null.
-    name = F.coalesce(name.cast("string"), F.lit(""))
+    if "file_name" in text.columns:
+        # Spark reads an empty folder name back as null.
+        name = F.coalesce(F.col("file_name").cast("string"), F.lit(""))
+    else:
+        # The name comes percent-encoded, but a plus in it is a plus.
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(name.alias("file_name"), F.col("value").alias("line"))

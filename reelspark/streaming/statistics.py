@@ -4,6 +4,9 @@ Spark's streaming aggregations hold the running totals and emit the keys that a
 has a watermark, because an event counts however late it arrives.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,8 +70,15 @@ def keep_trending_movies(
         raise ValueError("window_seconds must be a positive multiple of slide_seconds")
     last_start = F.col("ts") - F.pmod("ts", F.lit(slide_seconds))
     starts = F.sequence(last_start - (window_seconds - slide_seconds), last_start, F.lit(slide_seconds).cast("long"))
+    raters = events.select(F.explode(starts).alias("window_start"), "mid", "uid")
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Streaming deduplication has no step before its shuffle; this keeps a flood of retries out of one task."""
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
     audiences = (
-        events.select(F.explode(starts).alias("window_start"), "mid", "uid")
+        raters.mapInArrow(thinned, "window_start BIGINT, mid BIGINT, uid BIGINT")
         .dropDuplicates()
         .groupBy("window_start", "mid")
         .agg(F.count("*").alias("n_users"))

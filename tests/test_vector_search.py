@@ -86,7 +86,7 @@ def test_shortlists_find_most_of_the_best_movies(spark, request, dataset, size):
         FROM (SELECT *, rank() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS place FROM found)
         JOIN (SELECT uid, mid, score AS product FROM {recommendations_sql.ALL_PREDICTIONS}) USING (uid, mid)
         LEFT JOIN (SELECT uid, min(score) AS lowest FROM exact GROUP BY uid) USING (uid)
-    """).fetchone()
+    """).fetchall()[0]
     assert recall >= 0.9 and wrong == 0
 
 
