@@ -74,40 +74,62 @@ def _role(tile: pa.Table, role: str) -> pa.Table:
     return tile.filter(pc.field("role") == role).sort_by("id")
 
 
-def best_products(tile: pa.Table, k: int, above: float, decimals: int | None) -> Iterator[pa.RecordBatch]:
+def _index_of(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
+    """The position of each id in ``among``; -1 if it is not there."""
+    return np.asarray(pc.index_in(ids, among.combine_chunks()).fill_null(-1))
+
+
+def best_products(tile: pa.Table, k: int, above: float, rounding: bool) -> Iterator[pa.RecordBatch]:
     """For each 'row' vector of a tile, its ``k`` best 'column' vectors, leaving out 'skip' pairs."""
     rows, columns, skips = (_role(tile, role) for role in ("row", "column", "skip"))
     if not rows.num_rows or not columns.num_rows:
         return
     row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
-    left, right = to_matrix(rows["features"]), to_matrix(columns["features"]).T
-    skip_row = np.asarray(pc.index_in(skips["id"], pa.array(row_ids)).fill_null(-1))
-    skip_column = np.asarray(pc.index_in(skips["other"], pa.array(column_ids)).fill_null(-1))
-    inside = (skip_row >= 0) & (skip_column >= 0)
-    skip_row, skip_column = skip_row[inside], skip_column[inside]
-    # The k-th largest of the maxima of a few stripes bounds the k-th largest score from below,
-    # which leaves little more than k scores per row to be sorted.
-    stripes = np.arange(0, len(column_ids), max(len(column_ids) // (8 * k), 1))
-    kth = min(k, len(stripes))
-    slack = 0.0 if decimals is None else 10.0**-decimals
+    left, right = to_matrix(rows["features"]), to_matrix(columns["features"])
+    skipped = np.stack([_index_of(skips["id"], rows["id"]), _index_of(skips["other"], columns["id"])])
     found = []
-    for chunk in row_chunks(len(row_ids), len(column_ids) // 4):
-        scores = left[chunk] @ right
-        skipped = slice(*np.searchsorted(skip_row, [chunk.start, chunk.stop]))
-        scores[skip_row[skipped] - chunk.start, skip_column[skipped]] = -np.inf
-        bound = np.partition(np.maximum.reduceat(scores, stripes, axis=1), -kth)[:, -kth] - slack
-        cells = np.flatnonzero(scores >= np.maximum(bound, np.nextafter(above, np.inf))[:, None])
-        score = scores.ravel()[cells] if decimals is None else scores.ravel()[cells].round(decimals)
-        row, column = np.divmod(cells, len(column_ids))
-        order = np.lexsort((-score, row))
+    for row, column in _screened(left, right, skipped[:, (skipped >= 0).all(axis=0)], k, above):
+        exact = np.empty(len(row))
+        for part in row_chunks(len(row), left.shape[1]):
+            exact[part] = np.einsum("ij,ij->i", left[row[part]], right[column[part]])
+        compared = exact.round(9) if rounding else exact
+        order = np.lexsort((-compared, row))
         place = np.arange(len(row)) - np.searchsorted(row, row)
-        keep = (place < k) & (score[order] > above)
+        keep = (place < k) & (compared[order] > above)
         best = order[keep]
-        found.append((row_ids[chunk][row[best]], place[keep] + 1, column_ids[column[best]], scores.ravel()[cells[best]]))
+        found.append((row_ids[row[best]], place[keep] + 1, column_ids[column[best]], exact[best]))
     ids, places, others, products = (np.concatenate(part) for part in zip(*found))
     yield pa.record_batch({"id": ids, "pos": places.astype(np.int32), "other": others, "score": products})
 
 
+def _screened(
+    left: np.ndarray, right: np.ndarray, skipped: np.ndarray, k: int, above: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells, in ascending order, that can be among the ``k`` best of their row.
+
+    The full product is taken in single precision, at twice the speed. The k-th largest of the maxima
+    of a row's stripes bounds its k-th best score from below, and all within rounding error of that is kept.
+    """
+    lengths, longest = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1).max()
+    scale = np.where(lengths * longest > 0, lengths * longest, 1.0)
+    error = np.where(lengths * longest > 0, (left.shape[1] + 4) * 2.0**-23 + 1e-9 / scale, 0.0)
+    floor = np.nextafter((above / scale - error).astype(np.float32), np.float32(np.inf))
+    width = max(len(right) // (8 * k), 1)
+    padded = np.pad(right / (longest or 1.0), [(0, -len(right) % width), (0, 0)]).astype(np.float32).T
+    for chunk in row_chunks(len(left), len(right) // 4):
+        scores = (left[chunk] * longest / scale[chunk, None]).astype(np.float32) @ padded
+        scores[:, len(right) :] = -np.inf
+        skip_row, skip_column = skipped[:, slice(*np.searchsorted(skipped[0], [chunk.start, chunk.stop]))]
+        scores[skip_row - chunk.start, skip_column] = -np.inf
+        stripes = scores.reshape(len(scores), -1, width)
+        peaks = stripes.max(axis=2)
+        kth = -min(k, peaks.shape[1])
+        bound = np.maximum(np.partition(peaks, kth)[:, kth] - error[chunk], floor[chunk])
+        row, stripe = np.nonzero(peaks >= bound[:, None])
+        hit, offset = np.nonzero(stripes[row, stripe] >= bound[row, None])
+        yield row[hit] + chunk.start, stripe[hit] * width + offset
+
+
 def close_pairs(tile: pa.Table, min_sim: float) -> Iterator[pa.RecordBatch]:
     """The pairs of a tile whose cosine, rounded to nine decimals, is above ``min_sim``.
 
@@ -161,7 +183,7 @@ def solve_block(observations: pa.Table, partners: pa.Table, problems: Sequence[R
     results = [schema.empty_table()]
     for model, problem in enumerate(problems):
         known = partners.filter(pc.field("model") == model)
-        at = np.asarray(pc.index_in(observations["partner"], known["known_id"].combine_chunks()).fill_null(-1))
+        at = _index_of(observations["partner"], known["known_id"])
         usable = at >= 0
         if problem.held_out_fold is not None:
             usable &= np.asarray(observations["fold"]) != problem.held_out_fold

@@ -19,7 +19,7 @@ from reelspark.functions.draws import uniform
 from reelspark.functions.kernels import Ridge, gram_of_batches
 from reelspark.functions.scores import has_score
 from reelspark.functions.vectors import dot
-from reelspark.operators.joins import lookup
+from reelspark.operators.joins import lookup, salted_lookup
 from reelspark.operators.least_squares import Observations, SideSolver, as_known, as_vectors
 from reelspark.workspace import concurrently, materialize
 
@@ -34,9 +34,12 @@ class FactorModel:
     movies: DataFrame
 
     def predict(self, rows: DataFrame, keep_unknown: bool = False, name: str = "prediction") -> DataFrame:
-        """Add the unclamped prediction. Rows with an unknown id drop out, or are kept with null."""
+        """Add the unclamped prediction. Rows with an unknown id drop out, or are kept with null.
+
+        ``rows`` is read twice, so pass a scan or a materialized table.
+        """
         how = "left" if keep_unknown else "inner"
-        paired = lookup(rows, self.users.select("uid", F.col("features").alias("_user")), "uid", how)
+        paired = salted_lookup(rows, self.users.select("uid", F.col("features").alias("_user")), ["uid"], how)
         paired = lookup(paired, self.movies.select("mid", F.col("features").alias("_movie")), "mid", how)
         return paired.select(*rows.columns, dot("_user", "_movie").alias(name))
 

@@ -86,7 +86,7 @@ def candidate_signals(events: DataFrame, ratings: DataFrame, neighbours: DataFra
     settings = ScoringSettings()
     triggers, index, chosen = _replay(events, ratings, neighbours, settings)
     scores = realtime.priority_scores(realtime.evidence(chosen, triggers, index, settings.min_sim, EVENT), EVENT)
-    rows = lookup(chosen.join(scores, [*EVENT, "mid"], "left"), rating_counts(ratings), "mid", "left")
+    rows = lookup(model.predict(chosen, keep_unknown=True), rating_counts(ratings), "mid", "left")
     signals = {
         "has_evidence": F.col("score").isNotNull().cast("double"),
         "priority": F.col("score"),
@@ -95,7 +95,7 @@ def candidate_signals(events: DataFrame, ratings: DataFrame, neighbours: DataFra
         "has_prediction": F.col("prediction").isNotNull().cast("double"),
         "log_ratings": F.log1p("n_ratings"),
     }
-    rows = model.predict(rows, keep_unknown=True).withColumns(signals).fillna(0.0, SIGNALS)
+    rows = rows.join(scores, [*EVENT, "mid"], "left").withColumns(signals).fillna(0.0, SIGNALS)
     return rows.select(*EVENT, "mid", *SIGNALS, "liked_later")
 
 

@@ -13,7 +13,7 @@ from reelspark.functions.scores import has_score, is_like, mean_score, summed_to
 from reelspark.functions.vectors import dot
 from reelspark.operators.als import FactorModel, rating_triples, train_many
 from reelspark.operators.histories import rated_pairs
-from reelspark.operators.joins import lookup
+from reelspark.operators.joins import lookup, salted_lookup
 from reelspark.operators.ranking import first_unseen
 from reelspark.operators.serving import chart, user_recs
 from reelspark.operators.statistics import average_scores, movie_totals, rating_counts
@@ -39,13 +39,13 @@ def rmse(prediction: Column | str = "prediction") -> Column:
 
 def predict_by_model(rows: DataFrame, models: Sequence[FactorModel], column: str) -> DataFrame:
     """Add each row's ``prediction`` by the model that ``column`` numbers from 1; null for unknown ids."""
-    paired = rows
-    for side, tables in (("uid", [m.users for m in models]), ("mid", [m.movies for m in models])):
-        numbered = [
-            table.select(F.lit(number).alias(column), side, F.col("features").alias(f"_{side}"))
-            for number, table in enumerate(tables, 1)
-        ]
-        paired = lookup(paired, reduce(DataFrame.union, numbered), [column, side], "left")
+
+    def numbered(halves: list[DataFrame], side: str) -> DataFrame:
+        vector = F.col("features").alias(f"_{side}")
+        return reduce(DataFrame.union, [v.select(F.lit(n).alias(column), side, vector) for n, v in enumerate(halves, 1)])
+
+    paired = salted_lookup(rows, numbered([model.users for model in models], "uid"), [column, "uid"], "left")
+    paired = lookup(paired, numbered([model.movies for model in models], "mid"), [column, "mid"], "left")
     return paired.select(*rows.columns, dot("_uid", "_mid").alias("prediction"))
 
 
@@ -105,8 +105,8 @@ def model_rmse(model: FactorModel, ratings: DataFrame, sources: Mapping[str, Dat
     baseline = F.when(F.col("prediction").isNotNull(), F.coalesce("avg_score", F.lit(overall)))
 
     def errors(name: str, rows: DataFrame) -> DataFrame:
-        rows = lookup(rating_triples(rows), average_scores(totals), "mid", "left")
-        return model.predict(rows, keep_unknown=True).agg(
+        predicted = model.predict(rating_triples(rows), keep_unknown=True)
+        return lookup(predicted, average_scores(totals), "mid", "left").agg(
             F.lit(name).alias("source"),
             F.count("prediction").alias("n_scored"),
             F.count_if(F.col("prediction").isNull()).alias("n_dropped"),
@@ -119,7 +119,8 @@ def model_rmse(model: FactorModel, ratings: DataFrame, sources: Mapping[str, Dat
 
 def compare_models(saved: FactorModel, fresh: FactorModel, events: DataFrame) -> DataFrame:
     """Both models' error on the events that both cover. ``fresh`` wins only if it is strictly better."""
-    predicted = fresh.predict(saved.predict(rating_triples(events), True, "saved"), True, "fresh")
+    predicted = materialize(saved.predict(rating_triples(events), keep_unknown=True, name="saved"))
+    predicted = fresh.predict(predicted, keep_unknown=True, name="fresh")
     compared = F.col("saved").isNotNull() & F.col("fresh").isNotNull()
     errors = {name: rmse(F.when(compared, F.col(name))) for name in ("saved", "fresh")}
     promoted = F.coalesce(errors["fresh"] < errors["saved"], F.lit(False))

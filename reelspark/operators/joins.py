@@ -1,12 +1,17 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.functions.draws import bucket
+from reelspark.workspace import materialize_measured
+
 BROADCAST_ROWS = 500_000
 PUSHDOWN_KEYS = 1_000
+SALTED_ROWS = 65_536
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +33,42 @@ def broadcast_if_small(narrow_rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(narrow_rows) if count <= BROADCAST_ROWS else narrow_rows
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that have too many rows for one task, and into how many shards each must go."""
+
+    keys: Sequence[str]
+    shards: DataFrame
+    n_keys: int
+    n_shards: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], shard_rows: int) -> "HotKeys":
+        shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("n_shards"))
+        shards, found = materialize_measured(shards.where("n_shards > 1"), keys=F.count("*"), shards=F.sum("n_shards"))
+        return cls(keys, broadcast_if_small(shards, found["keys"]), found["keys"], found["shards"] or 0)
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_shards`` to any table with these keys; 1 for an ordinary key."""
+        if not self.n_keys:
+            return rows.withColumn("n_shards", F.lit(1))
+        return lookup(rows, self.shards, self.keys, "left").fillna({"n_shards": 1})
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup` that spreads hot keys itself, at the price of counting ``rows`` first.
+
+    Adaptive execution judges a partition by its bytes. That is too late when narrow rows are
+    followed by expensive work.
+    """
+    hot = HotKeys.of(rows, keys, SALTED_ROWS)
+    if not hot.n_keys:
+        return lookup(rows, table, keys, how)
+    salted = hot.mark(rows).withColumn("_salt", bucket(F.col("n_shards"), F.spark_partition_id(), *rows.columns))
+    copies = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    return lookup(salted.drop("n_shards"), copies.drop("n_shards"), [*keys, "_salt"], how).drop("_salt")
+
+
 def restriction(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts any table down to the values that the integer ``key`` has in ``rows``.
 

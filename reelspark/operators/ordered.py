@@ -5,15 +5,14 @@ rows. The window runs in each slice, and each slice is then corrected by a one-r
 slices before it. Ordinary groups take the plain window and pay only for being counted.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelspark.operators.joins import broadcast_if_small, lookup
-from reelspark.workspace import materialize, materialize_measured
+from reelspark.operators.joins import HotKeys, broadcast_if_small, lookup
+from reelspark.workspace import materialize
 
 SLICE_ROWS = 200_000
 MAX_SLICES = 50_000
@@ -94,24 +93,22 @@ def with_running(
         window = Window.partitionBy(*partition).orderBy(*order)
         return part.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > SLICE_ROWS)
-    long_groups, found = materialize_measured(sizes, groups=F.count("*"), rows=F.sum("_size"))
-    if not found["groups"]:
+    hot = HotKeys.of(rows, keys, SLICE_ROWS)
+    if not hot.n_keys:
         return windowed(rows, *keys)
 
-    long_keys = broadcast_if_small(long_groups.select(*keys), found["groups"])
-    n_slices = min(math.ceil(found["rows"] / SLICE_ROWS), MAX_SLICES)
+    n_slices = min(hot.n_shards, MAX_SLICES)
     # The input partition breaks ties, so that even a run of identical rows is cut. The boundaries
     # come from a sample; writing the slices fixes them for both readers below.
     sliced = materialize(
-        lookup(rows.withColumn("_slice", F.spark_partition_id()), long_keys, keys, "left_semi")
+        lookup(rows.withColumn("_slice", F.spark_partition_id()), hot.shards, keys, "left_semi")
         .repartitionByRange(n_slices, *keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
     ).repartitionById(n_slices, "_slice")
-    carried = broadcast_if_small(_carried(sliced, keys, order, measures), found["groups"] + n_slices)
+    carried = broadcast_if_small(_carried(sliced, keys, order, measures), hot.n_keys + n_slices)
     resumed = lookup(windowed(sliced, *keys, "_slice"), carried, [*keys, "_slice"])
     values = [m.resume(F.col(f"_{name}"), F.col(name)).alias(name) for name, m in measures.items()]
-    ordinary = windowed(lookup(rows, long_keys, keys, "left_anti"), *keys)
+    ordinary = windowed(lookup(rows, hot.shards, keys, "left_anti"), *keys)
     return ordinary.unionByName(resumed.select(*rows.columns, *values))
 
 

@@ -180,7 +180,8 @@ def rerank_candidates(events: DataFrame, ratings: DataFrame, neighbours: DataFra
     triggers = materialize(events.groupBy("uid").agg(F.max(F.struct("ts", "mid"))["mid"].alias("trigger_mid")))
     theirs = lookup(ratings, triggers.select("uid"), "uid", "left_semi")
     rated = theirs.select("uid", "mid").union(events.select("uid", "mid"))
-    predicted = model.predict(candidates(triggers, NeighbourIndex.of(neighbours), rated), keep_unknown=True)
+    chosen = materialize(candidates(triggers, NeighbourIndex.of(neighbours), rated))
+    predicted = model.predict(chosen, keep_unknown=True)
     best = top_k(predicted, ["uid"], [F.desc_nulls_last("prediction"), "candidate_pos"], CANDIDATE_LIMIT)
     return best.select("uid", "mid", "pos", "trigger_mid", "sim", "prediction")
 

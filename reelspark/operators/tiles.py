@@ -39,14 +39,14 @@ def top_products(
     ids: tuple[str, str] = ("uid", "mid"),
     exclude: DataFrame | None = None,
     above: float = 0.0,
-    decimals: int | None = None,
+    rounding: bool = False,
     size: TileSize = TileSize(),
 ) -> DataFrame:
     """For each vector of ``owners``, the ``k`` ``options`` of highest dot product above ``above``.
 
     ``ids`` names the id columns of the two sides; the result has the first, ``pos``, the second and
-    ``score``. Pairs in ``exclude`` are removed before the limit. Scores are compared exactly or at
-    ``decimals`` decimals, and ties go to the lower id.
+    ``score``. Pairs in ``exclude`` are removed before the limit. Scores are compared exactly or, with
+    ``rounding``, at nine decimals. Ties go to the lower id.
     """
     owner, option = ids
     cores = owners.sparkSession.sparkContext.defaultParallelism
@@ -60,9 +60,9 @@ def top_products(
     if exclude is not None:
         pairs = exclude.select(owner, option).distinct()
         parts.append(_placed(pairs, F.lit("skip"), owner, row, column, F.col(option).alias("other")))
-    best = best_in_tiles(parts, k, n_rows * n_columns, n_columns, above, decimals)
+    best = best_in_tiles(parts, k, n_rows * n_columns, n_columns, above, rounding)
     if n_columns > 1:
-        score = F.col("score") if decimals is None else rounded("score", decimals)
+        score = rounded("score") if rounding else F.col("score")
         best = top_k(best, ["id"], [score.desc(), "other"], k)
     return best.toDF(owner, "pos", option, "score")
 
@@ -124,11 +124,11 @@ def in_tiles(vectors: DataFrame, role: str, id_column: str, row: Column, column:
 
 
 def best_in_tiles(
-    parts: list[DataFrame], k: int, n_tiles: int, n_columns: int, above: float = 0.0, decimals: int | None = None
+    parts: list[DataFrame], k: int, n_tiles: int, n_columns: int, above: float = 0.0, rounding: bool = False
 ) -> DataFrame:
     """Per tile and row ``id``: ``pos``, the column's id as ``other``, and ``score``."""
     number = F.col("row_block").cast("long") * n_columns + F.col("column_block")
-    kernel = partial(kernels.best_products, k=k, above=above, decimals=decimals)
+    kernel = partial(kernels.best_products, k=k, above=above, rounding=rounding)
     parts = [parts[0].withColumn("other", F.lit(None).cast("long")), *parts[1:]]
     return _per_tile(parts, number, n_tiles, kernel, "id BIGINT, pos INT, other BIGINT, score DOUBLE")
 

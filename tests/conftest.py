@@ -69,9 +69,9 @@ def spark_settings(spark):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, spark_settings):
+def as_if_large(monkeypatch):
     """Lower every size threshold, so that a few rows take the paths meant for hot keys and big tables."""
-    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "SALTED_ROWS", 20)
     monkeypatch.setattr(ordered, "SLICE_ROWS", 12)
     monkeypatch.setattr(ranking, "PAGE_PLACES", 4)
     monkeypatch.setattr(cooccurrence, "CHUNK_MEMBERS", 3)

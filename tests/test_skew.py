@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelspark.operators import ordered
-from reelspark.operators.joins import lookup, restriction
+from reelspark.operators.joins import lookup, restriction, salted_lookup
 from reelspark.operators.ranking import first_unseen
 from reelspark.queries import named_queries
 from reelspark.sources.datasets import scan
@@ -73,6 +73,15 @@ def test_a_hot_key_is_split_in_a_lookup_between_aggregations(spark, spark_settin
     assert "skew=true" in plan_of(result)
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, spark_settings, as_if_large):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 2_000, 1, 1).selectExpr("if(id < 1990, 1, id) AS key", "id")
+    names = frame(spark, "key BIGINT, name STRING", [(1, "hot"), (1_995, "cold")])
+    joined = salted_lookup(rows, names, ["key"], "left").withColumn("task", F.spark_partition_id()).toPandas()
+    assert joined.name.value_counts(dropna=False).to_dict() == {"hot": 1_990, "cold": 1, None: 9}
+    assert joined.task.value_counts().max() < 600
+
+
 def test_a_few_keys_become_a_filter_of_the_scan(spark, small_dir):
     ratings = scan(spark, small_dir, RATINGS)
     only = restriction(frame(spark, "uid BIGINT", [(1,), (1,), (-(2**63),)]), "uid")

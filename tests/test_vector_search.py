@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from reelspark.functions import kernels
@@ -15,11 +15,13 @@ from tests.comparing import assert_matches_sql, duckdb_over, rows_of
 from tests.datasets import frame
 
 TINY_TILES = tiles.TileSize(rows=6, columns=7, smallest=1)
-VECTORS = st.lists(st.lists(st.integers(-2, 2), min_size=2, max_size=2), min_size=1, max_size=60)
+# Beside the large values, the small ones make differences that single precision cannot tell.
+VALUES = st.integers(-2, 2) | st.sampled_from([-(2**20), 2**20])
+VECTORS = st.lists(st.lists(VALUES, min_size=3, max_size=3), min_size=1, max_size=90)
 
 
 @given(VECTORS, VECTORS, st.integers(1, 4), st.sets(st.tuples(st.integers(0, 9), st.integers(0, 9))))
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, max_examples=300, suppress_health_check=list(HealthCheck))
 def test_a_tile_yields_what_sorting_all_products_does(left, right, k, skipped):
     tile = pa.Table.from_pylist(
         [{"role": "row", "id": at, "features": vector} for at, vector in enumerate(left)]
@@ -31,7 +33,7 @@ def test_a_tile_yields_what_sorting_all_products_does(left, right, k, skipped):
     for row, scores in enumerate(np.array(left) @ np.array(right).T):
         offers = sorted((-score, at) for at, score in enumerate(scores) if score > 0 and (row, at) not in skipped)
         expected += [(row, pos, at, -score) for pos, (score, at) in enumerate(offers[:k], 1)]
-    found = [tuple(row.values()) for batch in kernels.best_products(tile, k, 0.0, None) for row in batch.to_pylist()]
+    found = [tuple(row.values()) for batch in kernels.best_products(tile, k, 0.0, False) for row in batch.to_pylist()]
     assert found == expected
 
 
