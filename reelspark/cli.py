@@ -177,7 +177,9 @@ def _stream(store: Store, args: Arguments) -> None:
 def _run_all(store: Store, args: Arguments) -> None:
     """Load, compute statistics, tune, train and stream; a repeated --name resumes."""
     follow = partial(_stream, store, args)
-    end_to_end.run_all(store, args.name, _delivery(store, args), follow, args.ranks, args.reg_params, _base_settings(args))
+    end_to_end.run_all(
+        store, args.name, _delivery(store, args), follow, args.ranks, args.reg_params, _base_settings(args)
+    )
 
 
 def _sql(store: Store, args: Arguments) -> None:
@@ -246,7 +248,9 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, files, output, fit, model, grid, source, external = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    store, files, output, fit, model, grid, source, external = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
     store.add_argument("--store", required=True, help="the store's folder")
     store.add_argument("--format", choices=FORMATS, default="parquet", help="of newly written tables")
     for name in ("movies", "ratings", "tags"):

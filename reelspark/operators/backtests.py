@@ -57,7 +57,12 @@ def tune_scoring(
     # An event none of whose candidates is liked later misses under every setting.
     hopeful = chosen.join(chosen.where("liked_later"), "event_id", "left_semi")
     points = [
-        {"grid_index": at, "min_sim": s.min_sim, "history_length": s.history_length, "candidate_limit": s.candidate_limit}
+        {
+            "grid_index": at,
+            "min_sim": s.min_sim,
+            "history_length": s.history_length,
+            "candidate_limit": s.candidate_limit,
+        }
         for at, s in enumerate(grid, 1)
     ]
     found = (

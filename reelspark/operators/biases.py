@@ -18,13 +18,17 @@ def rating_biases(
     biases. Preconditioned conjugate gradients solve it in far fewer passes than alternating updates,
     and stop when one more such update would move no bias by ``tolerance``.
     """
-    grouped = ratings.where(has_score()).groupBy("uid", "mid").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+    grouped = ratings.where(has_score()).groupBy("uid", "mid").agg(
+        F.count("*").alias("n"), F.sum("score").alias("total")
+    )
     pairs, found = materialize_measured(grouped, mean=F.sum("total") / F.sum("n"))
     mean, n = found["mean"] or 0.0, F.col("n")
     excess = F.col("total") - n * mean
 
     def user_biases(rows: DataFrame, amount: Column) -> DataFrame:
-        return rows.groupBy("uid").agg(F.sum(n).alias("n_ratings"), (F.sum(amount) / (F.sum(n) + damping)).alias("user_bias"))
+        return rows.groupBy("uid").agg(
+            F.sum(n).alias("n_ratings"), (F.sum(amount) / (F.sum(n) + damping)).alias("user_bias")
+        )
 
     def with_users(users: DataFrame) -> DataFrame:
         return lookup(pairs, materialize(users.drop("n_ratings")), "uid")
@@ -51,7 +55,10 @@ def rating_biases(
             curvature=F.sum(F.col("direction") * F.col("effect")),
         )
         step, before = now["energy"] / along["curvature"], now
-        moved = {"bias": F.col("bias") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("effect")}
+        moved = {
+            "bias": F.col("bias") + step * F.col("direction"),
+            "residual": F.col("residual") - step * F.col("effect"),
+        }
         movies, now = measured(movies.withColumns(moved))
         momentum = now["energy"] / before["energy"]
 

@@ -4,7 +4,7 @@ Pairing up all movies of one user or one tag is quadratic in the largest of them
 exact, yet keep the busiest users and the most common tags out of the pairing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.config import CANDIDATE_LIMIT, NEIGHBOUR_MIN_SIM
@@ -92,7 +92,9 @@ def tag_similar_movies(taggings: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM)
     candidates = (
         _member_pairs(indexed, sizes, "tag")
         .where(F.col("first.length") * F.col("second.length") >= min_sim)
-        .select("first.mid", F.col("second.mid").alias("sim_mid"), F.expr("sqrt(first.whole * second.whole) AS lengths"))
+        .select(
+            "first.mid", F.col("second.mid").alias("sim_mid"), F.expr("sqrt(first.whole * second.whole) AS lengths")
+        )
         .distinct()
     )
     # The first movie of a pair is the one with fewer tags; each of those is looked up in the second.
@@ -100,7 +102,9 @@ def tag_similar_movies(taggings: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM)
         shareable.select("mid", "tag", "n_users").toDF("sim_mid", "tag", "other_users"), ["sim_mid", "tag"]
     )
     dot = F.sum(F.col("n_users").cast("double") * F.col("other_users"))
-    pairs = products.groupBy("mid", "sim_mid").agg(F.count("*").alias("n_shared"), (dot / F.max("lengths")).alias("sim"))
+    pairs = products.groupBy("mid", "sim_mid").agg(
+        F.count("*").alias("n_shared"), (dot / F.max("lengths")).alias("sim")
+    )
     return both_ways(pairs.where((F.col("n_shared") >= MIN_SHARED) & (rounded("sim") > min_sim)))
 
 
@@ -125,7 +129,9 @@ def _member_pairs(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
     return (
         meetings.agg(F.collect_list("members").alias("sides"))
         .where("low = high OR size(sides) = 2")
-        .select(F.expr("low < high AS apart"), F.get("sides", 0).alias("left"), F.element_at("sides", -1).alias("right"))
+        .select(
+            F.expr("low < high AS apart"), F.get("sides", 0).alias("left"), F.element_at("sides", -1).alias("right")
+        )
         .select("apart", F.explode("left").alias("one"), "right")
         .select("apart", "one", F.explode("right").alias("other"))
         .where(F.col("apart") | (F.col("one") < F.col("other")))

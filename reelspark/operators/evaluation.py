@@ -42,7 +42,9 @@ def predict_by_model(rows: DataFrame, models: Sequence[FactorModel], column: str
 
     def numbered(halves: list[DataFrame], side: str) -> DataFrame:
         vector = F.col("features").alias(f"_{side}")
-        return reduce(DataFrame.union, [v.select(F.lit(n).alias(column), side, vector) for n, v in enumerate(halves, 1)])
+        return reduce(
+            DataFrame.union, [v.select(F.lit(n).alias(column), side, vector) for n, v in enumerate(halves, 1)]
+        )
 
     paired = salted_lookup(rows, numbered([model.users for model in models], "uid"), [column, "uid"], "left")
     paired = lookup(paired, numbered([model.movies for model in models], "mid"), [column, "mid"], "left")
@@ -154,7 +156,11 @@ def ranking_quality(model: FactorModel, ratings: DataFrame, events: DataFrame, k
     n_users = judged.count()
     reachable = F.sequence(F.lit(1), F.least("n_relevant", F.lit(k)))
     ideal = F.aggregate(reachable, F.lit(0.0), lambda total, pos: total + 1 / F.log2(pos + 1))
-    worth_of_hit = {"precision": F.lit(1 / k), "recall": 1 / F.col("n_relevant"), "ndcg": 1 / F.log2(F.col("pos") + 1) / ideal}
+    worth_of_hit = {
+        "precision": F.lit(1 / k),
+        "recall": 1 / F.col("n_relevant"),
+        "ndcg": 1 / F.log2(F.col("pos") + 1) / ideal,
+    }
     means = [
         F.try_divide(F.coalesce(F.sum(worth), F.lit(0.0)), F.lit(n_users)).alias(f"{name}_at_{k}")
         for name, worth in worth_of_hit.items()

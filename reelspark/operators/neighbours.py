@@ -35,7 +35,9 @@ def similar_pairs(pairs: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM) -> DataF
 
 def sorted_lists(neighbours: DataFrame) -> DataFrame:
     """Each list as the arrays ``sim_mids`` and ``sims``, most similar first, ties to the lower id."""
-    keyed = F.transform("recs", lambda entry: F.struct((-entry.score).alias("key"), entry.mid.alias("mid"), entry.score.alias("sim")))
+    keyed = F.transform(
+        "recs", lambda entry: F.struct((-entry.score).alias("key"), entry.mid.alias("mid"), entry.score.alias("sim"))
+    )
     entries = neighbours.select("mid", F.sort_array(keyed).alias("entries"))
     return entries.select("mid", F.col("entries.mid").alias("sim_mids"), F.col("entries.sim").alias("sims"))
 

@@ -131,14 +131,18 @@ def score_triggers(
     return ranked(priority_scores(found.repartition(*keys), keys), keys, settings.candidate_limit)
 
 
-def current_evidence(ratings: DataFrame, neighbours: DataFrame, settings: ScoringSettings = ScoringSettings()) -> DataFrame:
+def current_evidence(
+    ratings: DataFrame, neighbours: DataFrame, settings: ScoringSettings = ScoringSettings()
+) -> DataFrame:
     """The evidence behind :func:`current_lists`."""
     index, triggers = NeighbourIndex.of(neighbours), _current_triggers(ratings, settings)
     chosen = candidates(triggers, index, ratings.where(has_score()), settings)
     return evidence(chosen.drop("candidate_pos"), triggers, index, settings.min_sim)
 
 
-def current_lists(ratings: DataFrame, neighbours: DataFrame, settings: ScoringSettings = ScoringSettings()) -> DataFrame:
+def current_lists(
+    ratings: DataFrame, neighbours: DataFrame, settings: ScoringSettings = ScoringSettings()
+) -> DataFrame:
     """Every user's list, with their newest stored rating as the trigger."""
     triggers = _current_triggers(ratings, settings)
     return score_triggers(triggers, NeighbourIndex.of(neighbours), ratings.where(has_score()), settings)

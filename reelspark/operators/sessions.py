@@ -49,6 +49,8 @@ def count_movies(sessions: DataFrame, movies: DataFrame, pause: int = MAX_PAUSE_
     """Fill in the missing ``n_movies`` of ``sessions`` from rows of :func:`cell_movies`."""
     cells = F.explode(F.sequence(cell_of("first_ts", pause), cell_of("last_ts", pause))).alias("cell")
     spans = sessions.where(F.col("n_movies").isNull()).select("uid", "first_ts", cells)
-    counts = lookup(movies, spans, ["uid", "cell"]).groupBy("uid", "first_ts").agg(F.count_distinct("mid").alias("counted"))
+    counts = lookup(movies, spans, ["uid", "cell"]).groupBy("uid", "first_ts").agg(
+        F.count_distinct("mid").alias("counted")
+    )
     filled = sessions.join(counts, ["uid", "first_ts"], "left")
     return filled.withColumn("n_movies", F.coalesce("n_movies", "counted")).drop("counted")

@@ -12,7 +12,7 @@ from reelspark.operators import als, backtests, clusters, evaluation
 from reelspark.operators.als import FactorModel
 from reelspark.sources.store import Store, Transaction
 from reelspark.tables import MOVIE_FACTORS, MOVIE_NEIGHBOURS, RATING_COLUMNS, RATINGS, USER_FACTORS, Table
-from reelspark.workspace import concurrently, materialize
+from reelspark.workspace import concurrently
 
 MODEL_NOTE = "model_settings"
 RANKER_NOTE = "candidate_ranker"
@@ -92,7 +92,9 @@ def warm_start(store: Store, run: str, iterations: int = 5, reg_param: float = R
     for number, step in zip(range((store.note(note) or 0) + 1, iterations + 1), steps):
         entry = {"run": run, "round_no": number, "n_ratings": step.n_ratings, "rmse": step.rmse, "loss": step.loss}
         with store.transaction() as transaction:
-            log = partial(transaction.append, WARM_START_LOG, store.spark.range(0, 1, 1, 1).select(evaluation.rows_of([entry])))
+            log = partial(
+                transaction.append, WARM_START_LOG, store.spark.range(0, 1, 1, 1).select(evaluation.rows_of([entry]))
+            )
             concurrently(store.spark, [partial(save_model, transaction, step.model), log])
             transaction.note(note, number)
     return store.read(WARM_START_LOG).where(F.col("run") == run).drop("run")

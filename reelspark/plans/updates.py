@@ -7,7 +7,16 @@ from reelspark.operators import catalogue, merges, neighbours
 from reelspark.operators.joins import restriction
 from reelspark.plans.loading import MOVIE_FEED, RATING_FEED, TAG_FEED, accept_lines
 from reelspark.sources.store import Store
-from reelspark.tables import MOVIE_FACTORS, MOVIE_NEIGHBOURS, MOVIES, RATING_COLUMNS, RATINGS, SEARCH_DOCUMENTS, TAGGINGS, Table
+from reelspark.tables import (
+    MOVIE_FACTORS,
+    MOVIE_NEIGHBOURS,
+    MOVIES,
+    RATING_COLUMNS,
+    RATINGS,
+    SEARCH_DOCUMENTS,
+    TAGGINGS,
+    Table,
+)
 from reelspark.workspace import materialize
 
 CURRENT_RATINGS = Table("current_ratings", RATING_COLUMNS, key=("uid", "mid"))

@@ -131,7 +131,9 @@ def movies_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_attribute_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with its languages, genres, directors and actors as real lists."""
-    return catalogue.movie_attribute_arrays(scan(spark, data_dir, MOVIES)).select("mid", "title", *catalogue.LIST_FIELDS)
+    return catalogue.movie_attribute_arrays(scan(spark, data_dir, MOVIES)).select(
+        "mid", "title", *catalogue.LIST_FIELDS
+    )
 
 
 def merge_movie_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write reproducible training and test sets; return both, labelled."""
     store = working_store(spark, data_dir, RATINGS)
     jobs.write_split(store)
-    return reduce(DataFrame.union, [store.read(table).withColumn("subset", F.lit(name)) for name, table in jobs.SUBSETS.items()])
+    return reduce(
+        DataFrame.union, [store.read(table).withColumn("subset", F.lit(name)) for name, table in jobs.SUBSETS.items()]
+    )
 
 
 def train_als(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,14 @@ def event_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours of each live rating's movie that its user has not rated."""
-    return realtime.flag_seen(event_neighbours(spark, data_dir), scan(spark, data_dir, RATINGS)).where("NOT seen").drop("seen")
+    flagged = realtime.flag_seen(event_neighbours(spark, data_dir), scan(spark, data_dir, RATINGS))
+    return flagged.where("NOT seen").drop("seen")
 
 
 def seen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours of each live rating's movie that its user has rated."""
-    return realtime.flag_seen(event_neighbours(spark, data_dir), scan(spark, data_dir, RATINGS)).where("seen").drop("seen")
+    flagged = realtime.flag_seen(event_neighbours(spark, data_dir), scan(spark, data_dir, RATINGS))
+    return flagged.where("seen").drop("seen")
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def extend_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work the movies without a list into the stored lists; return all entries, flagging the new."""
     store = working_store(spark, data_dir, MOVIE_NEIGHBOURS, MOVIE_FACTORS)
     added = updates.extend_movie_neighbours(store).select("mid", "sim_mid", F.lit(True).alias("added"))
-    return neighbours.edges(store.read(MOVIE_NEIGHBOURS)).join(added, ["mid", "sim_mid"], "left").fillna({"added": False})
+    merged = neighbours.edges(store.read(MOVIE_NEIGHBOURS))
+    return merged.join(added, ["mid", "sim_mid"], "left").fillna({"added": False})
 
 
 def neighbour_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the rating topic into a typed event log, setting malformed messages aside."""
-    return _replayed(spark, data_dir, ingest.log_rating_events, RATING_MESSAGES).read(ingest.EVENT_LOG).drop("arrived_at")
+    store = _replayed(spark, data_dir, ingest.log_rating_events, RATING_MESSAGES)
+    return store.read(ingest.EVENT_LOG).drop("arrived_at")
 
 
 def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,9 @@ def stream_recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the real-time job over the rating messages; return each user's final list."""
-    store = _replayed(spark, data_dir, recommendations.recommend_from_messages, RATING_MESSAGES, RATINGS, MOVIE_NEIGHBOURS)
+    store = _replayed(
+        spark, data_dir, recommendations.recommend_from_messages, RATING_MESSAGES, RATINGS, MOVIE_NEIGHBOURS
+    )
     return _entries(store, STREAM_RECS)
 
 
@@ -143,7 +146,9 @@ def stream_factor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_model(store).stacked()
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], log: Table, *stored: Table) -> Store:
+def _replayed(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], log: Table, *stored: Table
+) -> Store:
     store = working_store(spark, data_dir, *stored)
     _play(job, scan(spark, data_dir, log), store)
     return store

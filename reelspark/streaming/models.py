@@ -63,6 +63,10 @@ def update_factors(
         model = als.FactorModel(restriction(batch, "uid")(saved.users), restriction(batch, "mid")(saved.movies))
         moved = transaction.upsert(USER_FACTORS, als.nudge(batch, model, "uid", rank, stiffness))
         users = model.users.join(moved, "uid", "left_anti").union(moved)
-        transaction.upsert(MOVIE_FACTORS, als.nudge(batch, als.FactorModel(users, model.movies), "mid", rank, stiffness))
+        transaction.upsert(
+            MOVIE_FACTORS, als.nudge(batch, als.FactorModel(users, model.movies), "mid", rank, stiffness)
+        )
 
-    return start_job("factor_updates", als.rating_triples(events), store, [USER_FACTORS, MOVIE_FACTORS], apply, interval)
+    return start_job(
+        "factor_updates", als.rating_triples(events), store, [USER_FACTORS, MOVIE_FACTORS], apply, interval
+    )

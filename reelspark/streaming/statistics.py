@@ -29,7 +29,9 @@ STARTING_TOTALS = Table(
 MOVIE_STATISTICS = Table(
     "movie_statistics", "mid BIGINT, n_ratings BIGINT, n_live BIGINT, avg_score DOUBLE, last_ts BIGINT", key=("mid",)
 )
-TRENDING_MOVIES = Table("trending_movies", "window_start BIGINT, pos INT, mid BIGINT, n_users BIGINT", key=("window_start",))
+TRENDING_MOVIES = Table(
+    "trending_movies", "window_start BIGINT, pos INT, mid BIGINT, n_users BIGINT", key=("window_start",)
+)
 LIVE_AVERAGES = Table("live_averages", "mid BIGINT, avg_score DOUBLE, n_ratings BIGINT", key=("mid",))
 LIVE_GENRE_TOP = Table(
     "live_genre_top_movies", "genre STRING, recs ARRAY<STRUCT<mid: BIGINT, avg_score: DOUBLE, n_ratings: BIGINT>>"
@@ -98,7 +100,9 @@ def keep_genre_top_movies(
 ) -> StreamingQuery:
     """Keep each genre's ``k`` movies of highest live average. Averages can fall, so all are kept."""
     genres = materialize(movie_genres(store.read(MOVIES)))
-    averages = events.where(has_score()).groupBy("mid").agg(F.avg("score").alias("avg_score"), F.count("*").alias("n_ratings"))
+    averages = events.where(has_score()).groupBy("mid").agg(
+        F.avg("score").alias("avg_score"), F.count("*").alias("n_ratings")
+    )
 
     def apply(changed: DataFrame, transaction: Transaction) -> None:
         current = store.read(LIVE_AVERAGES).join(changed, "mid", "left_anti").unionByName(changed)

@@ -31,7 +31,9 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: s
     for name in found.column_names:
         if name in inexact:
             assert found[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(found[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+            np.testing.assert_allclose(
+                found[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name
+            )
         else:
             assert found[name].to_pylist() == expected[name].to_pylist(), name
 

@@ -51,7 +51,9 @@ def awkward_tables() -> dict[Table, list[tuple]]:
         return mid, *texts, *(draw.choice(LISTS) for _ in range(4))
 
     def arrival() -> datetime:
-        return datetime(2024, 12, 29, tzinfo=timezone.utc) + timedelta(hours=12 * draw.randrange(6), microseconds=-draw.randrange(2))
+        return datetime(2024, 12, 29, tzinfo=timezone.utc) + timedelta(
+            hours=12 * draw.randrange(6), microseconds=-draw.randrange(2)
+        )
 
     def line(values: tuple, separator: str) -> str:
         fields = ["" if value is None else str(value) for value in values]
@@ -84,19 +86,36 @@ def awkward_tables() -> dict[Table, list[tuple]]:
 
     copies = [(GUEST, 3, 4.0, NEW_YEAR)] * 40
     ratings = [rating() for _ in range(450)] + copies
-    events = [rating() for _ in range(150)] + ratings[:5] + copies[:25] + [(77, 3, 5.0, NEW_YEAR), (78, 500, 4.0, NEW_YEAR)]
+    events = [rating() for _ in range(150)] + ratings[:5] + copies[:25] + [
+        (77, 3, 5.0, NEW_YEAR),
+        (78, 500, 4.0, NEW_YEAR),
+    ]
     movies = [movie(mid) for mid in MOVIES[2:] + MOVIES[2:8] + [600]]
-    keys = [f"uid:{uid}" for uid in [GUEST, *USERS[:-4]]] + ["uid:018", "uid:+19", "uid: 19", "UID:19", "uid:19:old", "uid:"]
+    keys = [f"uid:{uid}" for uid in [GUEST, *USERS[:-4]]] + [
+        "uid:018",
+        "uid:+19",
+        "uid: 19",
+        "UID:19",
+        "uid:19:old",
+        "uid:",
+    ]
     return {
         tables.MOVIES: movies + movies[:2],
         tables.RATINGS: ratings,
         tables.TAGGINGS: [tagging() for _ in range(250)],
         tables.MOVIE_LINES: files("movies", movies[:8] + [movie(mid) for mid in MOVIES[:20] * 2], "^"),
-        tables.RATING_LINES: files("ratings", ratings[:40] + [rating() for _ in range(150)] + [(2, 3, 4.0, 2**33)], ","),
+        tables.RATING_LINES: files(
+            "ratings", ratings[:40] + [rating() for _ in range(150)] + [(2, 3, 4.0, 2**33)], ","
+        ),
         tables.TAG_LINES: files("tags", [tagging() for _ in range(80)] + [(2, 3, "slow, dull", 5)], ","),
         tables.RATING_EVENTS: [(-at, *event, arrival()) for at, event in enumerate(events)],
-        tables.RATING_MESSAGES: [(-at, None, line(rating(), "|"), arrival()) for at in range(120)] + [(1, "k", None, arrival())],
-        tables.RECENT_LISTS: [(key, [line(rating()[1:3], ":") for _ in range(draw.choice([0, 3, 25]))]) for key in keys],
+        tables.RATING_MESSAGES: [
+            *[(-at, None, line(rating(), "|"), arrival()) for at in range(120)],
+            (1, "k", None, arrival()),
+        ],
+        tables.RECENT_LISTS: [
+            (key, [line(rating()[1:3], ":") for _ in range(draw.choice([0, 3, 25]))]) for key in keys
+        ],
         tables.MOVIE_NEIGHBOURS: [neighbours(mid) for mid in MOVIES if mid % 7] + [(700, [{"mid": 701, "score": 0.9}])],
         tables.USER_FACTORS: vectors([GUEST, *USERS[::2], *USERS[1:8:2], 98]),
         tables.MOVIE_FACTORS: vectors([mid for mid in MOVIES if mid % 10 != 4] + [800]),

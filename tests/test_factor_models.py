@@ -60,7 +60,10 @@ def assert_same_vectors(found, expected, tolerance):
 
 def test_a_trained_model_fits_its_ratings(spark, sample_dir):
     saved, ratings = models.train_als(spark, sample_dir).toPandas(), scored(sample_dir, "ratings")
-    counts = {**{("user", k): n for k, n in ratings.uid.value_counts().items()}, **{("movie", k): n for k, n in ratings.mid.value_counts().items()}}
+    counts = {
+        **{("user", k): n for k, n in ratings.uid.value_counts().items()},
+        **{("movie", k): n for k, n in ratings.mid.value_counts().items()},
+    }
     assert dict(zip(zip(saved.kind, saved.id), saved.n_ratings)) == counts
     assert np.isfinite(np.stack(saved.features)).all() and len(saved.features[0]) == 200
     assert root_mean_square(errors(ratings, *halves(saved))) <= 0.8 * ratings.score.std()
@@ -75,11 +78,14 @@ def test_splitting_hot_ids_gives_the_exact_least_squares_vectors(spark, awkward_
 def test_planted_tastes_are_learnt_as_well_as_by_sparks_own_als(spark):
     draw = np.random.default_rng(3)
     truth = draw.uniform(0.2, 1.5, (200, 3)) @ draw.uniform(0.2, 1.5, (3, 100))
-    observed = [(int(u), int(m), truth[u, m] + draw.normal(0, 0.1), 0) for u, m in np.argwhere(draw.random(truth.shape) < 0.3)]
+    observed = [
+        (int(u), int(m), truth[u, m] + draw.normal(0, 0.1), 0) for u, m in np.argwhere(draw.random(truth.shape) < 0.3)
+    ]
     split = evaluation.split_ratings(frame(spark, RATINGS, observed))
     train, test = split.where("subset = 'train'"), split.where("subset = 'test'")
     ours = als.train_als(train, AlsSettings(rank=3)).predict(test)
-    theirs = ALS(rank=3, maxIter=5, regParam=0.1, seed=1, userCol="uid", itemCol="mid", ratingCol="score").setNumBlocks(2)
+    theirs = ALS(rank=3, maxIter=5, regParam=0.1, seed=1, userCol="uid", itemCol="mid", ratingCol="score")
+    theirs.setNumBlocks(2)
     error, their_error = (rows.agg(evaluation.rmse()).first()[0] for rows in (ours, theirs.fit(train).transform(test)))
     assert error < 0.5 * truth.std() and error < 1.1 * their_error
 
@@ -136,13 +142,17 @@ def test_live_ratings_are_predicted_better_than_by_the_mean(spark, sample_dir):
     assert len(events) == len(scored(sample_dir, "rating_events"))
     assert (events.prediction.notna() == (events.uid.isin(ratings.uid) & events.mid.isin(ratings.mid))).all()
     known = events.dropna()
-    assert root_mean_square(known.prediction - known.score) <= 0.9 * root_mean_square(ratings.score.mean() - known.score)
+    assert root_mean_square(known.prediction - known.score) <= 0.9 * root_mean_square(
+        ratings.score.mean() - known.score
+    )
 
 
 def test_cross_validation_predicts_from_other_folds_only(spark, sample_dir):
     rows = models.cross_validate_als(spark, sample_dir).toPandas()
     assert len(rows) == len(scored(sample_dir, "ratings")) and rows.groupby(["uid", "mid"]).fold.nunique().max() == 1
-    assert rows.fold.value_counts(normalize=True).sort_index().to_dict() == pytest.approx(dict.fromkeys(range(1, 6), 0.2), abs=0.03)
+    assert rows.fold.value_counts(normalize=True).sort_index().to_dict() == pytest.approx(
+        dict.fromkeys(range(1, 6), 0.2), abs=0.03
+    )
     elsewhere = [rows.groupby(side).fold.transform("nunique") > 1 for side in ("uid", "mid")]
     assert (rows.prediction.notna() == (elsewhere[0] & elsewhere[1])).all()
     known = rows.dropna()
@@ -153,13 +163,15 @@ def test_a_resumed_warm_start_follows_dense_alternation(spark, awkward_dir):
     store = working_store(spark, awkward_dir, RATINGS, MOVIE_FACTORS)
     jobs.warm_start(store, "nightly", iterations=1)
     log = jobs.warm_start(store, "nightly", iterations=3)
-    movies, ratings, expected = vectors_of(table(awkward_dir, "movie_factors"), "mid"), scored(awkward_dir, "ratings"), []
-    ratings = ratings[ratings.mid.isin(list(movies))]
+    movies, ratings = vectors_of(table(awkward_dir, "movie_factors"), "mid"), scored(awkward_dir, "ratings")
+    ratings, expected = ratings[ratings.mid.isin(list(movies))], []
     for number in (1, 2, 3):
         users = ridge(ratings, "uid", "mid", movies)
         movies = ridge(ratings, "mid", "uid", users)
         error = root_mean_square(errors(ratings, users, movies))
-        lengths = np.mean([users[uid] @ users[uid] + movies[mid] @ movies[mid] for uid, mid in zip(ratings.uid, ratings.mid)])
+        lengths = np.mean(
+            [users[uid] @ users[uid] + movies[mid] @ movies[mid] for uid, mid in zip(ratings.uid, ratings.mid)]
+        )
         expected.append((number, len(ratings), error, error**2 + 0.1 * lengths))
     np.testing.assert_allclose(rows_of(log, 12), expected, rtol=1e-6)
     assert_same_vectors(vectors_of(store.read(USER_FACTORS), "uid"), users, 1e-6)
@@ -192,7 +204,9 @@ def test_new_users_get_the_best_movies_of_their_least_squares_vectors(spark, req
     for uid, vector in ridge(new, "uid", "mid", movies).items():
         unseen = movies.keys() - set(events.mid[events.uid == uid])
         offers = sorted((-round(vector @ movies[mid], 9), mid) for mid in unseen)[:10]
-        expected += [(uid, pos, mid, pytest.approx(-key, abs=1e-8)) for pos, (key, mid) in enumerate(offers, 1) if key < 0]
+        expected += [
+            (uid, pos, mid, pytest.approx(-key, abs=1e-8)) for pos, (key, mid) in enumerate(offers, 1) if key < 0
+        ]
     assert rows_of(recommendations.fold_in_user_recs(spark, data_dir), 12) == expected
 
 
@@ -206,9 +220,10 @@ def test_only_a_better_model_is_promoted(spark, small_dir):
     assert verdict.n_covered["saved"] == len(errors(scored(small_dir, "rating_events"), *saved))
 
     jobs.train(store, crippled)
-    verdict = jobs.retrain_and_promote(store, events, AlsSettings(rank=8, iterations=2)).toPandas().set_index("model_name")
-    assert verdict.in_service.to_dict() == {"saved": False, "fresh": True}
-    assert als.rank_of(store.read(USER_FACTORS)) == als.rank_of(store.read(MOVIE_FACTORS)) == store.note(jobs.MODEL_NOTE)["rank"] == 8
+    verdict = jobs.retrain_and_promote(store, events, AlsSettings(rank=8, iterations=2))
+    assert dict(verdict.select("model_name", "in_service").collect()) == {"saved": False, "fresh": True}
+    assert als.rank_of(store.read(USER_FACTORS)) == als.rank_of(store.read(MOVIE_FACTORS)) == 8
+    assert store.note(jobs.MODEL_NOTE)["rank"] == 8
 
 
 def test_implicit_vectors_solve_the_dense_problem_over_all_pairs(spark, awkward_dir, as_if_large):
@@ -218,7 +233,9 @@ def test_implicit_vectors_solve_the_dense_problem_over_all_pairs(spark, awkward_
     for mid in counts.index.unique("mid"):
         n = np.array([counts.get((mid, uid), 0) for uid in users])
         confidence = 1 + 3.0 * np.log1p(n)
-        expected[mid] = np.linalg.solve(design.T * confidence @ design + 2.0 * np.eye(4), design.T @ (confidence * (n > 0)))
+        expected[mid] = np.linalg.solve(
+            design.T * confidence @ design + 2.0 * np.eye(4), design.T @ (confidence * (n > 0))
+        )
     assert_same_vectors(vectors_of(model.movies, "mid"), expected, 1e-5)
 
 
@@ -226,8 +243,11 @@ def test_implicit_lists_foresee_what_users_watch(spark, sample_dir):
     lists = recommendations.implicit_user_recs(spark, sample_dir).toPandas()
     past = pd.concat([table(sample_dir, name)[["uid", "mid"]] for name in ("ratings", "taggings")]).drop_duplicates()
     eligible = past.mid.nunique() - past.uid.value_counts()
-    assert lists.merge(past).empty and lists.uid.value_counts().to_dict() == eligible[eligible > 0].clip(upper=10).to_dict()
-    later = table(sample_dir, "rating_events")[["uid", "mid"]].drop_duplicates().merge(past, how="left", indicator="side")
+    assert lists.merge(past).empty
+    assert lists.uid.value_counts().to_dict() == eligible[eligible > 0].clip(upper=10).to_dict()
+    later = table(sample_dir, "rating_events")[["uid", "mid"]].drop_duplicates().merge(
+        past, how="left", indicator="side"
+    )
     later = later[(later.side == "left_only") & later.uid.isin(past.uid) & later.mid.isin(past.mid)]
     by_chance = (eligible.clip(upper=10) / eligible)[later.uid].sum()
     assert len(lists.merge(later)) >= 2 * by_chance
@@ -235,7 +255,9 @@ def test_implicit_lists_foresee_what_users_watch(spark, sample_dir):
 
 def test_online_updates_fit_live_ratings_and_leave_idle_vectors_alone(spark, sample_dir):
     users, movies = halves(streams.stream_factor_updates(spark, sample_dir).toPandas())
-    before = [vectors_of(table(sample_dir, f"{kind}_factors"), key) for kind, key in (("user", "uid"), ("movie", "mid"))]
+    before = [
+        vectors_of(table(sample_dir, f"{kind}_factors"), key) for kind, key in (("user", "uid"), ("movie", "mid"))
+    ]
     events = scored(sample_dir, "rating_events")
     covered = events[events.uid.isin(list(before[0])) & events.mid.isin(list(before[1]))]
     assert root_mean_square(errors(covered, users, movies)) < 0.9 * root_mean_square(errors(covered, *before))

@@ -36,8 +36,16 @@ def run(store, *arguments, **paths):
 def test_a_clean_delivery_replaces_all_tables_and_copies(store, files):
     assert run(store, "load", "--strict", "--format=orc", **files) == 0
     sizes = {table.name: store.read(table).count() for table in store.tables()}
-    assert sizes == {"movies": 6, "ratings": 25, "ratings_by_mid": 25, "taggings": 4, "taggings_by_mid": 4, "search_documents": 6}
-    assert rows_of(store.read(SEARCH_DOCUMENTS).where("mid IN (1, 2)").select("mid", "tags")) == [(1, None), (2, "Dark|slow")]
+    assert sizes == {
+        "movies": 6,
+        "ratings": 25,
+        "ratings_by_mid": 25,
+        "taggings": 4,
+        "taggings_by_mid": 4,
+        "search_documents": 6,
+    }
+    documents = store.read(SEARCH_DOCUMENTS).where("mid IN (1, 2)")
+    assert rows_of(documents.select("mid", "tags")) == [(1, None), (2, "Dark|slow")]
 
 
 def test_a_strict_load_refuses_one_bad_line_and_keeps_the_old_tables(spark, store, files, capsys):
@@ -52,7 +60,9 @@ def test_a_strict_load_refuses_one_bad_line_and_keeps_the_old_tables(spark, stor
 
 def test_loading_one_table_flags_bad_lines_and_keeps_its_copy_in_step(spark, store):
     store.create(loading.RATINGS_BY_MID)
-    loading.load_table(store, loading.RATING_FEED, frame(spark, tables.RATING_LINES, [("a", "1,2,3,4"), ("a", "x")]), "flag")
+    loading.load_table(
+        store, loading.RATING_FEED, frame(spark, tables.RATING_LINES, [("a", "1,2,3,4"), ("a", "x")]), "flag"
+    )
     assert rows_of(store.read(RATINGS)) == rows_of(store.read(loading.RATINGS_BY_MID)) == [(1, 2, 3.0, 4)]
     assert rows_of(store.read(QUARANTINE).select("line", "reason")) == [("x", "short")]
 
@@ -111,7 +121,9 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, store, files
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(models, "tune", stop)
-        end_to_end.run_all(store, "nightly", loading.read_delivery(spark, **files), stop, base=AlsSettings(iterations=1))
+        end_to_end.run_all(
+            store, "nightly", loading.read_delivery(spark, **files), stop, base=AlsSettings(iterations=1)
+        )
 
     (tmp_path / "inbox").mkdir()
     message = {"msg_id": 1, "payload": "2|1|5|100", "arrived_at": "2025-01-01T00:00:00Z"}

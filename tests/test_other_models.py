@@ -25,13 +25,17 @@ def test_biases_are_those_of_the_dense_least_squares_solution(spark, data_dir):
     ratings = ratings[np.isfinite(ratings.score)]
     found = models.rating_biases(spark, data_dir).toPandas()
     column = {key: at for at, key in enumerate(zip(found.kind, found.id))}
-    ends = [np.array([column[kind, id_] for id_ in ids]) for kind, ids in (("user", ratings.uid), ("movie", ratings.mid))]
+    ends = [
+        np.array([column[kind, id_] for id_ in ids]) for kind, ids in (("user", ratings.uid), ("movie", ratings.mid))
+    ]
     system, pull = 10 * np.eye(len(found)), np.zeros(len(found))
     for rows in ends:
         np.add.at(pull, rows, ratings.score - ratings.score.mean())
         for columns in ends:
             np.add.at(system, (rows, columns), 1)
-    np.testing.assert_allclose(found.adjusted_score, ratings.score.mean() + np.linalg.solve(system, pull), rtol=0, atol=1e-7)
+    np.testing.assert_allclose(
+        found.adjusted_score, ratings.score.mean() + np.linalg.solve(system, pull), rtol=0, atol=1e-7
+    )
     assert (found.n_ratings == np.diag(system) - 10).all() and found.n_ratings.min() > 0
 
 
@@ -45,7 +49,9 @@ def test_clusters_are_tight_and_described_by_their_true_means(spark, data_dir):
     means = {name: units[found.cluster_id == name].mean(axis=0) for name in clusters.groups}
     assert len(means) <= 20 and (found.cluster_id == clusters.transform("min")).all()
     assert (found.cluster_size == clusters.transform("size")).all()
-    np.testing.assert_allclose(found.distance, np.linalg.norm(units - [means[c] for c in found.cluster_id], axis=1), atol=1e-9)
+    np.testing.assert_allclose(
+        found.distance, np.linalg.norm(units - [means[c] for c in found.cluster_id], axis=1), atol=1e-9
+    )
     nearest = np.min([np.linalg.norm(units - mean, axis=1) for mean in means.values()], axis=0)
     assert (found.distance <= nearest + 1e-9).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.92 * ((units - units.mean(axis=0)) ** 2).sum()
@@ -63,7 +69,9 @@ def test_a_movies_own_ratings_do_not_reach_its_prediction(spark, awkward_dir):
     movies, ratings = scans(spark, awkward_dir, MOVIES, RATINGS)
     altered = ratings.withColumn("score", F.when(F.col("mid") == 3, 0.5).otherwise(F.col("score")))
     before, after = (content.cold_movie_scores(movies, rows).where("mid = 3").first() for rows in (ratings, altered))
-    assert after.avg_score != before.avg_score and after.predicted_score == pytest.approx(before.predicted_score, abs=1e-12)
+    assert after.avg_score != before.avg_score and after.predicted_score == pytest.approx(
+        before.predicted_score, abs=1e-12
+    )
 
 
 @pytest.mark.parametrize("query", [models.rating_biases, models.movie_clusters, models.cold_movie_scores])
@@ -73,8 +81,15 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 
 def test_a_long_chain_is_one_island(spark):
     chain = [(mid, [(mid + 1, 0.9)]) for mid in range(1, 300)] + [(500, [(400, 0.8)]), (600, [])]
-    islands = components.similarity_components(frame(spark, MOVIE_NEIGHBOURS, chain), frame(spark, "mid BIGINT", [(7,), (900,)]))
-    assert rows_of(islands.groupBy("island", "island_size").count()) == [(1, 300, 300), (400, 2, 2), (600, 1, 1), (900, 1, 1)]
+    islands = components.similarity_components(
+        frame(spark, MOVIE_NEIGHBOURS, chain), frame(spark, "mid BIGINT", [(7,), (900,)])
+    )
+    assert rows_of(islands.groupBy("island", "island_size").count()) == [
+        (1, 300, 300),
+        (400, 2, 2),
+        (600, 1, 1),
+        (900, 1, 1),
+    ]
 
 
 def test_audience_estimates_are_within_five_percent(spark, data_dir):
@@ -106,7 +121,9 @@ def test_heavy_hitters_are_all_found(spark, data_dir):
     assert set(found.n_total) == {len(events)}
     for kind, counts in (("user", events.uid.value_counts()), ("movie", events.mid.value_counts())):
         estimates = found[found.kind == kind].set_index("id").approx_events
-        assert set(counts.index[counts >= 0.01 * len(events)]) <= set(estimates.index) <= set(counts.index[counts >= 0.008 * len(events)])
+        assert set(counts.index[counts >= 0.01 * len(events)]) <= set(estimates.index) <= set(
+            counts.index[counts >= 0.008 * len(events)]
+        )
         assert (abs(estimates - counts[estimates.index]) <= 0.002 * len(events)).all()
 
 

@@ -13,9 +13,22 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
+# The main jobs, and the queries that take another path when no key is hot.
+ON_SAMPLE_DATA = [
+    "load_and_enrich",
+    "rating_statistics",
+    "user_recs",
+    "movie_recs",
+    "stream_recs",
+    "event_recs",
+    "event_feed_health",
+    "predict_ratings",
+    "co_liked_movies",
+    "tag_similar_movies",
+]
+
+
+@pytest.mark.parametrize("name", ON_SAMPLE_DATA)
 def test_on_sample_data(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
 

@@ -23,7 +23,9 @@ from tests.datasets import WORKED_LISTS, WORKED_RATINGS, frame
     ],
 )
 def test_priorities_worked_by_hand(spark, settings, expected):
-    lists = realtime.current_lists(frame(spark, RATINGS, WORKED_RATINGS), frame(spark, MOVIE_NEIGHBOURS, WORKED_LISTS), settings)
+    lists = realtime.current_lists(
+        frame(spark, RATINGS, WORKED_RATINGS), frame(spark, MOVIE_NEIGHBOURS, WORKED_LISTS), settings
+    )
     assert rows_of(lists.select("pos", "mid", "n_pos", "n_neg", "score")) == expected
 
 

@@ -38,7 +38,14 @@ def test_an_empty_last_field_is_kept(spark):
 
 
 def test_flagging_names_the_leftmost_fault(spark):
-    reasons = {"": "short", "x,y,z": "short", "uid,mid,score,ts": "uid", "1,2.0,x,4": "mid", "1,2,NaN,x": "score", "1,2,3,": "ts"}
+    reasons = {
+        "": "short",
+        "x,y,z": "short",
+        "uid,mid,score,ts": "uid",
+        "1,2.0,x,4": "mid",
+        "1,2,NaN,x": "score",
+        "1,2,3,": "ts",
+    }
     flagged = records.typed_records(lines(spark, *reasons, "1,2,3,4"), records.RATING_LINE, "flag")
     assert dict(flagged.select("line", "reason").collect()) == {**reasons, None: None}
 

@@ -92,10 +92,17 @@ def test_a_few_keys_become_a_filter_of_the_scan(spark, small_dir):
 
 def test_first_unseen_looks_as_deep_as_each_user_needs(spark, as_if_large):
     chart = frame(spark, "mid BIGINT, place BIGINT", [(100 + place, place) for place in range(1, 31)])
-    seen = [(1, mid) for mid in range(101, 130)] + [(2, 102), (2, 102), (2, 999)] + [(4, mid) for mid in range(101, 131)]
+    seen = [(1, mid) for mid in range(101, 130)] + [(2, 102), (2, 102), (2, 999)]
+    seen += [(4, mid) for mid in range(101, 131)]
     users = frame(spark, "uid BIGINT", [(1,), (2,), (3,), (4,)])
     result = first_unseen(users, chart, frame(spark, "uid BIGINT, mid BIGINT", seen), 2)
-    assert rows_of(result.select("uid", "pos", "mid")) == [(1, 1, 130), (2, 1, 101), (2, 2, 103), (3, 1, 101), (3, 2, 102)]
+    assert rows_of(result.select("uid", "pos", "mid")) == [
+        (1, 1, 130),
+        (2, 1, 101),
+        (2, 2, 103),
+        (3, 1, 101),
+        (3, 2, 102),
+    ]
 
 
 @pytest.mark.parametrize("name", ["genre_top_movies", "top_movie_tags", "top_candidates", "co_liked_movies"])

@@ -100,8 +100,12 @@ def test_a_repeated_or_older_batch_is_ignored(spark, store):
 def test_a_clustered_table_is_sorted_and_spreads_a_hot_key(spark, store, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     uid = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") % 1000).alias("uid")
-    store.replace(RATINGS, spark.range(0, 20_000, 1, 16).select(uid, *[F.lit(1).alias(c) for c in ("mid", "score", "ts")]))
-    files = [pq.read_table(path)["uid"].to_pylist() for path in sorted(local(store.folders(RATINGS)[0]).glob("*.parquet"))]
+    store.replace(
+        RATINGS, spark.range(0, 20_000, 1, 16).select(uid, *[F.lit(1).alias(c) for c in ("mid", "score", "ts")])
+    )
+    files = [
+        pq.read_table(path)["uid"].to_pylist() for path in sorted(local(store.folders(RATINGS)[0]).glob("*.parquet"))
+    ]
     in_order = [uid for uids in files for uid in uids]
     assert in_order == sorted(in_order) and len(in_order) == 20_000
     assert sum(500 in uids for uids in files) >= 3 and sum(7 in uids for uids in files) == 1
@@ -118,7 +122,9 @@ def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert workspace.shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -18,7 +18,15 @@ from reelspark.sources.datasets import scans
 from reelspark.sources.store import Store
 from reelspark.streaming import ingest, recommendations, sessions
 from reelspark.streaming.sources import Folder, Replay, Topic, kafka_messages
-from reelspark.tables import MOVIE_FACTORS, MOVIE_NEIGHBOURS, RATING_EVENTS, RATING_MESSAGES, RATINGS, RECENT_LISTS, STREAM_RECS
+from reelspark.tables import (
+    MOVIE_FACTORS,
+    MOVIE_NEIGHBOURS,
+    RATING_EVENTS,
+    RATING_MESSAGES,
+    RATINGS,
+    RECENT_LISTS,
+    STREAM_RECS,
+)
 from tests.comparing import assert_matches_sql, rows_of
 from tests.datasets import WORKED_LISTS, WORKED_RATINGS, frame, write_rows
 
@@ -107,7 +115,8 @@ def test_a_swap_keeps_the_histories_gathered_before_it(spark, small_dir):
 def test_cached_histories_can_rank_unrated_movies(spark, inbox, stocked):
     stocked.replace(RECENT_LISTS, frame(spark, RECENT_LISTS, [("uid:7", ["1:5", "oops", "2:4", "3:3", "4:1"])]))
     inbox.send("7|99|1|900", "7|1|1|0")
-    recommendations.recommend_from_cache(inbox.stream, stocked, None, ScoringSettings(seen="exclude")).awaitTermination()
+    unrated = ScoringSettings(seen="exclude")
+    recommendations.recommend_from_cache(inbox.stream, stocked, None, unrated).awaitTermination()
     assert lists_in(stocked, recommendations.CACHE_RECS) == [(7, 1, 10, 3.617697), (7, 2, 11, 1.34897)]
 
 

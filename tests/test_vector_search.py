@@ -38,7 +38,9 @@ def test_a_tile_yields_what_sorting_all_products_does(left, right, k, skipped):
 
 
 def test_the_cosine_threshold_is_strict_and_zero_vectors_match_nothing(spark):
-    vectors = frame(spark, MOVIE_FACTORS, [(1, [1, 0]), (2, [3, 4]), (3, [4, 3]), (4, [0, 0]), (5, [-1, 0]), (6, [0, 0])])
+    vectors = frame(
+        spark, MOVIE_FACTORS, [(1, [1, 0]), (2, [3, 4]), (3, [4, 3]), (4, [0, 0]), (5, [-1, 0]), (6, [0, 0])]
+    )
     lists = neighbours.nest_edges(tiles.cosine_pairs(vectors))
     assert rows_of(lists) == [(1, [(3, 0.8)]), (2, [(3, 0.96)]), (3, [(2, 0.96), (1, 0.8)])]
 
@@ -56,7 +58,9 @@ def test_matches_between_two_tables_do_not_depend_on_the_tiling(spark, awkward_d
 
 def test_best_products_do_not_depend_on_the_tiling(spark, awkward_dir):
     users, movies, ratings = scans(spark, awkward_dir, USER_FACTORS, MOVIE_FACTORS, RATINGS)
-    assert_matches_sql(tiles.top_products(users, movies, 10, size=TINY_TILES), recommendations_sql.USER_RECS, awkward_dir)
+    assert_matches_sql(
+        tiles.top_products(users, movies, 10, size=TINY_TILES), recommendations_sql.USER_RECS, awkward_dir
+    )
     audiences = tiles.top_products(movies, users, 10, ("mid", "uid"), exclude=ratings, size=TINY_TILES)
     assert_matches_sql(audiences, recommendations_sql.MOVIE_AUDIENCES, awkward_dir)
 
@@ -80,7 +84,9 @@ def test_a_small_catalogue_is_searched_exactly(spark, awkward_dir):
 def test_shortlists_find_most_of_the_best_movies(spark, request, dataset, size):
     data_dir = request.getfixturevalue(dataset)
     sql = duckdb_over(data_dir)
-    sql.register("found", approximate.approx_user_recs(*scans(spark, data_dir, USER_FACTORS, MOVIE_FACTORS), size=size).toArrow())
+    sql.register(
+        "found", approximate.approx_user_recs(*scans(spark, data_dir, USER_FACTORS, MOVIE_FACTORS), size=size).toArrow()
+    )
     sql.sql(f"CREATE TABLE exact AS {recommendations_sql.USER_RECS}")
     recall, wrong = sql.sql(f"""
         SELECT count(*) FILTER (score >= lowest) / (SELECT count(*) FROM exact),
@@ -92,6 +98,8 @@ def test_shortlists_find_most_of_the_best_movies(spark, request, dataset, size):
     assert recall >= 0.9 and wrong == 0
 
 
-@pytest.mark.parametrize("query", [similarity.approx_movie_recs, recommendations.approx_user_recs, recommendations.user_recs])
+@pytest.mark.parametrize(
+    "query", [similarity.approx_movie_recs, recommendations.approx_user_recs, recommendations.user_recs]
+)
 def test_no_vectors_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
