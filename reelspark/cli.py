@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from reelspark import config, tables
@@ -95,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
                 _deliver(named_queries()[args.name](spark, args.data_dir), args)
             else:
                 args.run(Store(spark, args.store, args.format), args)
-    except (ValueError, MissingTable) as refusal:
+    except (ValueError, MissingTable, AnalysisException) as refusal:
         print(f"reelspark {args.command}: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -147,16 +147,14 @@ def nudge(ratings: DataFrame, model: FactorModel, side: str, rank: int, stiffnes
     """Move the vectors of ``side`` towards new ``ratings``, and return those that moved.
 
     Each moves by the d that minimises its squared errors plus ``stiffness`` * |d|^2, which cannot
-    overshoot however many ratings one id has. An unknown id starts from zero.
+    overshoot however many ratings one id has.
     """
     own, partners, other = _sides(model, side)
-    predicted = model.predict(rating_triples(ratings), keep_unknown=True)
-    residuals = predicted.withColumn("score", F.col("score") - F.coalesce("prediction", F.lit(0.0)))
+    residuals = model.predict(rating_triples(ratings)).withColumn("score", F.col("score") - F.col("prediction"))
     solver = SideSolver(Observations.of_ratings(residuals), side, rank)
     steps = as_vectors(solver.solve(as_known(partners, other), [Ridge(stiffness, weighted=False)]), side)
-    moved = F.coalesce(F.zip_with("before", "features", lambda old, step: old + step), "features")
-    before = own.select(side, F.col("features").alias("before"))
-    return steps.join(before, side, "left").select(side, moved.alias("features"))
+    moved = F.zip_with("features", "step", lambda value, step: value + step).alias("features")
+    return own.join(steps.withColumnRenamed("features", "step"), side).select(side, moved)
 
 
 def _sides(model: FactorModel, side: str) -> tuple[DataFrame, DataFrame, str]:

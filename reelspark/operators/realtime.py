@@ -18,12 +18,13 @@ from reelspark.config import CANDIDATE_LIMIT, EVIDENCE_MIN_SIM, LIKE_ABOVE, Scor
 from reelspark.functions.scores import has_score, rounded
 from reelspark.operators import histories
 from reelspark.operators.als import FactorModel
-from reelspark.operators.joins import lookup
+from reelspark.operators.joins import lookup, restriction
 from reelspark.operators.neighbours import sorted_lists
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
 
 LONG_LIST = 256
+MANY_ENTRIES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,16 +33,28 @@ class NeighbourIndex:
 
     lists: DataFrame
     longest: int
+    probed: bool
 
     @classmethod
-    def of(cls, neighbours: DataFrame) -> "NeighbourIndex":
-        lists, found = materialize_measured(sorted_lists(neighbours), longest=F.max(F.size("sims")))
-        return cls(lists, found["longest"] or 0)
+    def of(cls, neighbours: DataFrame, for_stream: bool = False) -> "NeighbourIndex":
+        """``for_stream`` says that each join will need only a small share of the lists."""
+        lists = sorted_lists(neighbours).sortWithinPartitions("mid")
+        lists, found = materialize_measured(lists, longest=F.max(F.size("sims")), entries=F.sum(F.size("sims")))
+        return cls(lists, found["longest"] or 0, for_stream and (found["entries"] or 0) > MANY_ENTRIES)
+
+    def join(self, rows: DataFrame, on: str) -> DataFrame:
+        """``rows`` with the ``sim_mids`` and ``sims`` of the movie in column ``on``."""
+        lists = self.lists.withColumnRenamed("mid", on)
+        if self.probed:
+            # Fetch just the lists that are needed, rather than shuffle them all for every batch.
+            rows = materialize(rows)
+            lists = restriction(rows, on)(lists)
+        return lookup(rows, lists, on)
 
 
 def trigger_neighbours(triggers: DataFrame, index: NeighbourIndex, depth: Column | None = None) -> DataFrame:
     """Each trigger with each neighbour ``mid`` of its movie and their ``sim``, or the first ``depth``."""
-    listed = lookup(triggers, index.lists.withColumnRenamed("mid", "trigger_mid"), "trigger_mid")
+    listed = index.join(triggers, "trigger_mid")
     wanted = F.col("sim_mids") if depth is None else F.slice("sim_mids", F.lit(1), depth)
     entries = listed.select(*triggers.columns, "sims", F.posexplode(wanted).alias("_at", "mid"))
     return entries.select(*triggers.columns, "mid", F.get("sims", "_at").alias("sim"))
@@ -89,7 +102,7 @@ def evidence(
     The history meets the list inside the candidate's row, so only real evidence is ever shuffled.
     """
     kept = chosen.drop("sim", "trigger_mid")
-    paired = lookup(kept.join(triggers.select(*keys, "history"), list(keys)), index.lists, "mid")
+    paired = index.join(kept.join(triggers.select(*keys, "history"), list(keys)), "mid")
     rated = paired.select(*kept.columns, "sim_mids", "sims", F.posexplode("history").alias("_at", "_rating"))
     sim = F.get("sims", (F.array_position("sim_mids", F.col("_rating.mid")) - 1).cast("int"))
     found = rated.select(

@@ -14,7 +14,7 @@ from dataclasses import asdict
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -191,16 +191,24 @@ class Store:
         if not parts:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(table.schema)]
             return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(table.schema)
-        scans = [reader.format(part["format"]).load(part["path"]) for part in parts]
-        scans = [only(scan) for scan in scans] if only else scans
-        if not table.key or len(scans) == 1:
-            return reduce(DataFrame.union, scans)
+        only = only or (lambda rows: rows)
+        if not table.key or len(parts) == 1:
+            return only(self._scan(table, parts))
         # Only the keys of later upserts are aggregated; the oldest, largest folder is just probed.
-        aged = [scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans)]
-        newest = reduce(DataFrame.union, aged[1:]).groupBy(*table.key).agg(F.max("_age").alias("_newest"))
-        rows = lookup(reduce(DataFrame.union, aged), newest, table.key, "left")
-        return rows.where("_age >= coalesce(_newest, 0)").drop("_age", "_newest")
+        names = F.lit([part["path"].rsplit("/", 1)[1] for part in parts[1:]])
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        upserts = only(self._scan(table, parts[1:], _age=F.array_position(names, folder)))
+        newest = upserts.groupBy(*table.key).agg(F.max("_age").alias("_newest"))
+        rows = only(self._scan(table, parts[:1], _age=F.lit(0))).union(upserts)
+        return lookup(rows, newest, table.key, "left").where("_age >= coalesce(_newest, 0)").drop("_age", "_newest")
+
+    def _scan(self, table: Table, parts: list[dict], **added: Column) -> DataFrame:
+        """All rows of ``parts``, in one scan per file format."""
+        paths: dict[str, list[str]] = {}
+        for part in parts:
+            paths.setdefault(part["format"], []).append(part["path"])
+        scans = [self.spark.read.load(alike, file_format, table.schema) for file_format, alike in paths.items()]
+        return reduce(DataFrame.union, [scan.withColumns(added) if added else scan for scan in scans])
 
     def _entry(self, table: Table) -> dict:
         return self._head()[1]["tables"].get(table.name, {"revision": 0, "parts": []})

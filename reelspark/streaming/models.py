@@ -1,5 +1,8 @@
 """Watching and updating the factor model between full trainings."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +11,14 @@ from reelspark.config import TRIGGER_SECONDS
 from reelspark.functions.dates import utc_date
 from reelspark.functions.scores import has_score
 from reelspark.operators import als
+from reelspark.operators.clusters import mean_vectors
 from reelspark.operators.evaluation import rmse
 from reelspark.operators.joins import restriction
 from reelspark.plans.models import saved_model
 from reelspark.sources.store import Store, Transaction
 from reelspark.streaming.sink import Interval, start_job
 from reelspark.tables import MOVIE_FACTORS, USER_FACTORS, Table
+from reelspark.workspace import concurrently, materialize
 
 MODEL_ERROR = Table(
     "model_error", "event_day DATE, n_events BIGINT, n_scored BIGINT, rmse DOUBLE, mae DOUBLE", key=("event_day",)
@@ -49,24 +54,32 @@ def watch_model_error(events: DataFrame, store: Store, interval: Interval = TRIG
 
 
 def update_factors(
-    events: DataFrame, store: Store, interval: Interval = TRIGGER_SECONDS, stiffness: float = 100.0
+    events: DataFrame, store: Store, interval: Interval = TRIGGER_SECONDS, stiffness: float = 30.0
 ) -> StreamingQuery:
     """Let the saved model learn from each batch: first its users' vectors, then its movies'.
 
-    A higher ``stiffness`` keeps vectors closer to what they were. Both sides are published together,
-    and the stored vectors are the only state, so a full retraining simply takes over.
+    An unknown user or movie starts as the average one, and a higher ``stiffness`` keeps vectors closer
+    to what they were. Both sides are published together, and are the job's only state.
     """
+    start = saved_model(store)
+    typical_user, typical_movie = _average(start.users), _average(start.movies)
+    rank = max(len(typical_user), len(typical_movie), 1)
+
+    def vectors_for(batch: DataFrame, table: Table, typical: list[float]) -> DataFrame:
+        (side,) = table.key
+        vectors = batch.select(side).distinct().join(store.read(table, only=restriction(batch, side)), side, "left")
+        return materialize(vectors.withColumn("features", F.coalesce("features", F.lit(typical or [0.0] * rank))))
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        saved = saved_model(store)
-        rank = als.rank_of(saved.movies)
-        model = als.FactorModel(restriction(batch, "uid")(saved.users), restriction(batch, "mid")(saved.movies))
-        moved = transaction.upsert(USER_FACTORS, als.nudge(batch, model, "uid", rank, stiffness))
-        users = model.users.join(moved, "uid", "left_anti").union(moved)
-        transaction.upsert(
-            MOVIE_FACTORS, als.nudge(batch, als.FactorModel(users, model.movies), "mid", rank, stiffness)
-        )
+        sides = ((USER_FACTORS, typical_user), (MOVIE_FACTORS, typical_movie))
+        model = als.FactorModel(*concurrently(store.spark, [partial(vectors_for, batch, *side) for side in sides]))
+        users = transaction.upsert(USER_FACTORS, als.nudge(batch, model, "uid", rank, stiffness))
+        transaction.upsert(MOVIE_FACTORS, als.nudge(batch, replace(model, users=users), "mid", rank, stiffness))
+
+    ratings = als.rating_triples(events)
+    return start_job("factor_updates", ratings, store, [USER_FACTORS, MOVIE_FACTORS], apply, interval)
+
 
-    return start_job(
-        "factor_updates", als.rating_triples(events), store, [USER_FACTORS, MOVIE_FACTORS], apply, interval
-    )
+def _average(vectors: DataFrame) -> list[float]:
+    mean = mean_vectors(vectors.withColumn("everyone", F.lit(0)), "everyone").first()
+    return mean.features if mean else []

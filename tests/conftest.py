@@ -76,6 +76,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(ranking, "PAGE_PLACES", 4)
     monkeypatch.setattr(cooccurrence, "CHUNK_MEMBERS", 3)
     monkeypatch.setattr(realtime, "LONG_LIST", 5)
+    monkeypatch.setattr(realtime, "MANY_ENTRIES", 5)
     monkeypatch.setattr(joins, "PUSHDOWN_KEYS", 3)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
     monkeypatch.setattr(least_squares, "SHARD_ROWS", 8)

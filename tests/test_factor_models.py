@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from reelspark.config import AlsSettings
 from reelspark.operators import als, evaluation
 from reelspark.plans import models as jobs
-from reelspark.queries import models, recommendations, streams
+from reelspark.queries import models, recommendations
 from reelspark.sources.datasets import scan, working_store
+from reelspark.streaming.models import update_factors
+from reelspark.streaming.sources import Replay
 from reelspark.tables import MOVIE_FACTORS, RATING_EVENTS, RATINGS, USER_FACTORS
 from tests.comparing import rows_of
 from tests.datasets import frame
@@ -253,13 +255,14 @@ def test_implicit_lists_foresee_what_users_watch(spark, sample_dir):
     assert len(lists.merge(later)) >= 2 * by_chance
 
 
-def test_online_updates_fit_live_ratings_and_leave_idle_vectors_alone(spark, sample_dir):
-    users, movies = halves(streams.stream_factor_updates(spark, sample_dir).toPandas())
-    before = [
-        vectors_of(table(sample_dir, f"{kind}_factors"), key) for kind, key in (("user", "uid"), ("movie", "mid"))
-    ]
-    events = scored(sample_dir, "rating_events")
-    covered = events[events.uid.isin(list(before[0])) & events.mid.isin(list(before[1]))]
-    assert root_mean_square(errors(covered, users, movies)) < 0.9 * root_mean_square(errors(covered, *before))
-    assert all((users[uid] == vector).all() for uid, vector in before[0].items() if uid not in set(events.uid))
-    assert users.keys() > before[0].keys() and movies.keys() > before[1].keys()
+def test_online_updates_predict_later_ratings_better_and_leave_idle_vectors_alone(spark, sample_dir):
+    store, events = working_store(spark, sample_dir, USER_FACTORS, MOVIE_FACTORS), scored(sample_dir, "rating_events")
+    before, cut = halves(jobs.saved_model(store).stacked().toPandas()), int(events.ts.quantile(0.7))
+    replay = Replay.of_log(scan(spark, sample_dir, RATING_EVENTS).where(F.col("ts") < cut), batches=2)
+    replay.play(update_factors(replay.stream, store, interval=0))
+    after, later = halves(jobs.saved_model(store).stacked().toPandas()), events[events.ts >= cut]
+    known = later.uid.isin(list(before[0])) & later.mid.isin(list(before[1]))
+    assert root_mean_square(errors(later[known], *after)) < 0.9 * root_mean_square(errors(later[known], *before))
+    assert root_mean_square(errors(later[~known], *after)) < later[~known].score.std()
+    idle = before[0].keys() - set(events.uid[events.ts < cut])
+    assert all((after[0][uid] == before[0][uid]).all() for uid in idle)
