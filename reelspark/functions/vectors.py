@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from reelspark.functions import kernels
+from reelspark.functions.kernels.arrays import row_dots
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
@@ -12,7 +12,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
     Arrow batches are about twice as fast here as ``zip_with``, which Spark interprets per element.
     """
-    return F.arrow_udf(kernels.row_dots, DoubleType())(left, right)
+    return F.arrow_udf(row_dots, DoubleType())(left, right)
 
 
 def norm(vector: Column | str) -> Column:

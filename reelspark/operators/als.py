@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from reelspark.config import REG_PARAM, AlsSettings
 from reelspark.functions.draws import uniform
-from reelspark.functions.kernels import Ridge, gram_of_batches
+from reelspark.functions.kernels.arrays import gram_of_batches
+from reelspark.functions.kernels.ridge import Ridge
 from reelspark.functions.scores import has_score
 from reelspark.functions.vectors import dot
 from reelspark.operators.joins import lookup, salted_lookup

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelspark.config import LIST_LENGTH, NEIGHBOUR_MIN_SIM, SEED
 from reelspark.functions.draws import bucket, uniform
-from reelspark.functions.kernels import nearest_direction, sign_codes
+from reelspark.functions.kernels.search import nearest_direction, sign_codes
 from reelspark.functions.vectors import is_nonzero
 from reelspark.operators import tiles
 from reelspark.operators.clusters import mean_vectors, unit_vectors

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.config import NEIGHBOUR_MIN_SIM
-from reelspark.functions import kernels
 from reelspark.functions.draws import bucket
+from reelspark.functions.kernels import search
 from reelspark.functions.scores import rounded
 from reelspark.operators.ranking import top_k
 
@@ -128,13 +128,13 @@ def best_in_tiles(
 ) -> DataFrame:
     """Per tile and row ``id``: ``pos``, the column's id as ``other``, and ``score``."""
     number = F.col("row_block").cast("long") * n_columns + F.col("column_block")
-    kernel = partial(kernels.best_products, k=k, above=above, rounding=rounding)
+    kernel = partial(search.best_products, k=k, above=above, rounding=rounding)
     parts = [parts[0].withColumn("other", F.lit(None).cast("long")), *parts[1:]]
     return _per_tile(parts, number, n_tiles, kernel, "id BIGINT, pos INT, other BIGINT, score DOUBLE")
 
 
 def _close_pairs(parts: list[DataFrame], number: Column, n_tiles: int, min_sim: float) -> DataFrame:
-    kernel = partial(kernels.close_pairs, min_sim=min_sim)
+    kernel = partial(search.close_pairs, min_sim=min_sim)
     pairs = _per_tile(parts, number, n_tiles, kernel, "id BIGINT, other BIGINT, sim DOUBLE")
     return pairs.toDF("mid", "sim_mid", "sim")
 

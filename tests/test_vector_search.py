@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from reelspark.functions import kernels
+from reelspark.functions.kernels import search
 from reelspark.operators import approximate, neighbours, tiles
 from reelspark.queries import recommendations, recommendations_sql, similarity, similarity_sql
 from reelspark.sources.datasets import scan, scans
@@ -33,7 +33,7 @@ def test_a_tile_yields_what_sorting_all_products_does(left, right, k, skipped):
     for row, scores in enumerate(np.array(left) @ np.array(right).T):
         offers = sorted((-score, at) for at, score in enumerate(scores) if score > 0 and (row, at) not in skipped)
         expected += [(row, pos, at, -score) for pos, (score, at) in enumerate(offers[:k], 1)]
-    found = [tuple(row.values()) for batch in kernels.best_products(tile, k, 0.0, False) for row in batch.to_pylist()]
+    found = [tuple(row.values()) for batch in search.best_products(tile, k, 0.0, False) for row in batch.to_pylist()]
     assert found == expected
 
 
