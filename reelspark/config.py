@@ -3,19 +3,27 @@
 from dataclasses import dataclass
 from typing import Literal
 
-LIKE_ABOVE = 3.0
+# The rating scale, and the score above which a user likes a movie.
 LOWEST_SCORE = 0.5
 HIGHEST_SCORE = 5.0
+LIKE_ABOVE = 3.0
+
+# Entries in a user's or a genre's list, and the cosine above which two movies are neighbours.
 LIST_LENGTH = 10
 NEIGHBOUR_MIN_SIM = 0.6
-EVIDENCE_MIN_SIM = 0.7
+
+# Real-time scoring: recent ratings and candidates per user, the similarity above which a rating is
+# evidence for a candidate, and the pause between batches.
 HISTORY_LENGTH = 20
 CANDIDATE_LIMIT = 20
-TEST_SHARE = 0.2
+EVIDENCE_MIN_SIM = 0.7
+TRIGGER_SECONDS = 2.0
+
+# Training, and the grid and held-out share of the tuner.
+REG_PARAM = 0.1
 TUNING_RANKS = (50, 100, 200)
 TUNING_REG_PARAMS = (0.01, 0.1)
-REG_PARAM = 0.1
-TRIGGER_SECONDS = 2.0
+TEST_SHARE = 0.2
 SEED = 42
 
 

@@ -20,8 +20,10 @@ from reelspark.operators.joins import lookup
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
 
+# One vector per taste group is sent to every task, so their number is bounded.
 MAX_TASTE_GROUPS = 4_096
 USERS_PER_TASTE_GROUP = 256
+# These users' exact lists only set the length of the shortlists; every user gets a list.
 CALIBRATION_USERS = 1_000
 
 

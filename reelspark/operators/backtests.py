@@ -83,7 +83,7 @@ def tune_scoring(
     settings = triggers.agg(F.count("*").alias("n_events")).select(rows_of(points), "n_events")
     rates = {"hit_rate": F.try_divide("n_hits", "n_events"), "mrr": F.try_divide("reciprocal_ranks", "n_events")}
     results = settings.join(hits, "grid_index", "left").fillna(0).withColumns(rates).drop("reciprocal_ranks")
-    return flag_best(results, rounded("mrr", 12).desc_nulls_last())
+    return flag_best(results, -rounded("mrr", 12))
 
 
 def candidate_signals(events: DataFrame, ratings: DataFrame, neighbours: DataFrame, model: FactorModel) -> DataFrame:
@@ -123,6 +123,7 @@ class Ranker:
         return cls(fitted.intercept, dict(zip(SIGNALS, fitted.coefficients.toArray().tolist())))
 
     def chance(self) -> Column:
+        """The predicted chance, from a row's ``SIGNALS``."""
         log_odds = sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))
 

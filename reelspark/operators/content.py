@@ -13,6 +13,7 @@ from reelspark.workspace import materialize, materialize_measured
 
 # A name's record counts as if it also had this many movies of average score.
 PRIOR_MOVIES = 3.0
+# The penalty on the squared weights of the regression.
 RIDGE = 0.3
 
 

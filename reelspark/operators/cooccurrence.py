@@ -17,8 +17,11 @@ from reelspark.operators.ranking import top_k
 from reelspark.operators.tiles import both_ways
 from reelspark.workspace import materialize
 
+# Accounts that become mask bits; there are 2 to this power of different masks.
 BUSIEST_USERS = 6
+# The fewest common fans or tags that make two movies a pair.
 MIN_SHARED = 2
+# Movies per chunk of one user or tag; a task pairs up two chunks at a time.
 CHUNK_MEMBERS = 256
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.config import LIST_LENGTH, SEED, TEST_SHARE, AlsSettings
@@ -70,7 +70,7 @@ def tune_als(
     ]
     sizes = split.agg(F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"))
     results = sizes.select(rows_of(points), "*").join(errors, "grid_index", "left").fillna({"n_scored": 0})
-    return flag_best(results, F.asc_nulls_last("rmse"))
+    return flag_best(results, F.col("rmse"))
 
 
 def rows_of(records: Sequence[Mapping]) -> Column:
@@ -79,9 +79,11 @@ def rows_of(records: Sequence[Mapping]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def flag_best(results: DataFrame, order: Column) -> DataFrame:
-    """Add ``is_best`` to a table with one row per grid point. The earlier point wins a tie."""
-    return results.withColumn("is_best", F.row_number().over(Window.orderBy(order, "grid_index")) == 1)
+def flag_best(results: DataFrame, loss: Column) -> DataFrame:
+    """Add ``is_best`` to a table with one row per grid point: lowest ``loss``, nulls last, earliest first."""
+    best = F.min(F.struct(loss.isNull(), loss, "grid_index"))["grid_index"].alias("best")
+    points = results.agg(F.collect_list(F.struct("*")).alias("points"), best).select(F.inline("points"), "best")
+    return points.withColumn("is_best", F.col("grid_index") == F.col("best")).drop("best")
 
 
 def best_params(results: DataFrame) -> DataFrame:
@@ -148,12 +150,12 @@ def ranking_quality(model: FactorModel, ratings: DataFrame, events: DataFrame, k
     liked = materialize(liked)
     seen = materialize(rated_pairs(lookup(ratings, liked.select("uid").distinct(), "uid", "left_semi")))
     relevant = materialize(liked.join(seen, ["uid", "mid"], "left_anti"))
-    judged = materialize(relevant.groupBy("uid").agg(F.count("*").alias("n_relevant")))
+    evaluated = materialize(relevant.groupBy("uid").agg(F.count("*").alias("n_relevant")))
     lists = {
-        "model": user_recs(FactorModel(model.users.join(judged, "uid", "left_semi"), model.movies), k, seen),
-        "popular": first_unseen(judged, chart(rating_counts(ratings), "n_ratings"), seen, k),
+        "model": user_recs(FactorModel(model.users.join(evaluated, "uid", "left_semi"), model.movies), k, seen),
+        "popular": first_unseen(evaluated, chart(rating_counts(ratings), "n_ratings"), seen, k),
     }
-    n_users = judged.count()
+    n_users = evaluated.count()
     reachable = F.sequence(F.lit(1), F.least("n_relevant", F.lit(k)))
     ideal = F.aggregate(reachable, F.lit(0.0), lambda total, pos: total + 1 / F.log2(pos + 1))
     worth_of_hit = {
@@ -167,7 +169,7 @@ def ranking_quality(model: FactorModel, ratings: DataFrame, events: DataFrame, k
     ]
 
     def quality(method: str, listed: DataFrame) -> DataFrame:
-        hits = listed.select("uid", "pos", "mid").join(relevant, ["uid", "mid"]).join(judged, "uid")
+        hits = listed.select("uid", "pos", "mid").join(relevant, ["uid", "mid"]).join(evaluated, "uid")
         return hits.agg(F.lit(method).alias("method"), F.lit(n_users).cast("long").alias("n_users"), *means)
 
     return reduce(DataFrame.union, [quality(method, listed) for method, listed in lists.items()])

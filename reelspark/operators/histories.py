@@ -25,6 +25,7 @@ def moment() -> Column:
 
 
 def newest_first() -> list[Column]:
+    """The sort order of a history."""
     return [F.desc(name) for name in RATING_ORDER]
 
 

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from reelspark.functions.draws import bucket
 from reelspark.workspace import materialize_measured
 
+# The most rows of a few small columns that are ever broadcast by hint.
 BROADCAST_ROWS = 500_000
+# The most keys that are spelt out in a filter.
 PUSHDOWN_KEYS = 1_000
+# Rows of one key per task in a salted join.
 SALTED_ROWS = 65_536
 
 
@@ -44,6 +47,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], shard_rows: int) -> "HotKeys":
+        """Find the keys with more than ``shard_rows`` rows, in one pass over those columns."""
         shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("n_shards"))
         shards, found = materialize_measured(shards.where("n_shards > 1"), keys=F.count("*"), shards=F.sum("n_shards"))
         return cls(keys, broadcast_if_small(shards, found["keys"]), found["keys"], found["shards"] or 0)
@@ -58,7 +62,7 @@ class HotKeys:
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A :func:`lookup` that spreads hot keys itself, at the price of counting ``rows`` first.
 
-    Adaptive execution judges a partition by its bytes. That is too late when narrow rows are
+    Adaptive execution sizes a partition by its bytes. That is too late when narrow rows are
     followed by expensive work.
     """
     hot = HotKeys.of(rows, keys, SALTED_ROWS)

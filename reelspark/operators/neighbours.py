@@ -15,6 +15,7 @@ from reelspark.operators.ranking import nest_recs, top_k
 from reelspark.operators.tiles import both_ways, cosine_matches, cosine_pairs
 from reelspark.workspace import materialize
 
+# Paths whose strengths agree to this many decimals are tied.
 PATH_DECIMALS = 12
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelspark.operators.joins import HotKeys, broadcast_if_small, lookup
 from reelspark.workspace import materialize
 
+# A group with more rows than this is cut into slices of about this size, or into MAX_SLICES larger ones.
 SLICE_ROWS = 200_000
 MAX_SLICES = 50_000
 

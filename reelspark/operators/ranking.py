@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.operators.joins import lookup
+from reelspark.workspace import materialize
 
+# The most chart places that one row is expanded to.
 PAGE_PLACES = 4_096
 
 
@@ -63,7 +65,7 @@ def first_unseen(
     """
     theirs = lookup(seen.select("uid", "mid"), users.select("uid", *chart_keys), "uid")
     places = chart.select(*chart_keys, "mid", "place")
-    taken = lookup(theirs, places, [*chart_keys, "mid"]).select("uid", "place").distinct()
+    taken = materialize(lookup(theirs, places, [*chart_keys, "mid"]).select("uid", "place").distinct())
     depths = users.join(taken.groupBy("uid").agg(F.count("*").alias("_depth")), "uid", "left")
     depths = depths.withColumn("_depth", F.coalesce("_depth", F.lit(0)) + k)
     # Pages spread the places of a user who has seen nearly everything over many tasks.

@@ -23,7 +23,9 @@ from reelspark.operators.neighbours import sorted_lists
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
 
+# Once a list is longer than this, it pays to work out how much of it each trigger needs.
 LONG_LIST = 256
+# Once all lists together have more entries than this, a stream fetches only those that a batch needs.
 MANY_ENTRIES = 1_000_000
 
 
@@ -60,15 +62,19 @@ def trigger_neighbours(triggers: DataFrame, index: NeighbourIndex, depth: Column
     return entries.select(*triggers.columns, "mid", F.get("sims", "_at").alias("sim"))
 
 
-def flag_seen(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add ``seen``: whether the user has rated ``mid``, by the trigger's ``moment`` if it has one."""
+def flag_seen(neighbours: DataFrame, ratings: DataFrame, one_per_user: bool = False) -> DataFrame:
+    """Add ``seen``: whether the user has rated ``mid``, by the trigger's ``moment`` if it has one.
+
+    With one trigger per user no pair is hot, and the join can reuse the shuffle that finds the pairs.
+    """
     if "moment" in neighbours.columns:
         rated = histories.first_ratings(ratings).select("uid", "mid", histories.moment().alias("_rated"))
         seen = F.coalesce(F.col("_rated") <= F.col("moment"), F.lit(False))
     else:
         rated = histories.rated_pairs(ratings).withColumn("_rated", F.lit(True))
         seen = F.col("_rated").isNotNull()
-    return lookup(neighbours, rated, ["uid", "mid"], "left").withColumn("seen", seen).drop("_rated")
+    join = DataFrame.join if one_per_user else lookup
+    return join(neighbours, rated, ["uid", "mid"], "left").withColumn("seen", seen).drop("_rated")
 
 
 def candidates(
@@ -85,7 +91,8 @@ def candidates(
         counts = ratings.groupBy("uid").agg(F.least(F.count("*"), F.lit(index.longest)).alias("_n_rated"))
         triggers = lookup(triggers, counts, "uid", "left")
         depth = (F.coalesce("_n_rated", F.lit(0)) + settings.candidate_limit).cast("int")
-    flagged = flag_seen(trigger_neighbours(triggers, index, depth).drop("_n_rated"), ratings)
+    neighbours = trigger_neighbours(triggers, index, depth).drop("_n_rated")
+    flagged = flag_seen(neighbours, ratings, one_per_user=list(keys) == ["uid"])
     eligible = flagged.where(F.col("seen") == (settings.seen == "only")).drop("seen")
     return top_k(eligible, keys, [F.desc("sim"), "mid"], settings.candidate_limit, "candidate_pos")
 

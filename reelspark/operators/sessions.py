@@ -15,6 +15,7 @@ MAX_PAUSE_SECONDS = 1_800
 
 
 def cell_of(time: str, pause: int) -> Column:
+    """The number of the cell that holds the time in column ``time``."""
     return F.expr(f"({time} - pmod({time}, {pause})) div {pause}")
 
 

@@ -20,6 +20,7 @@ from reelspark.functions.kernels import search
 from reelspark.functions.scores import rounded
 from reelspark.operators.ranking import top_k
 
+# Beyond this, a task computes several tiles in turn.
 MAX_TASKS = 50_000
 
 
@@ -45,8 +46,8 @@ def top_products(
     """For each vector of ``owners``, the ``k`` ``options`` of highest dot product above ``above``.
 
     ``ids`` names the id columns of the two sides; the result has the first, ``pos``, the second and
-    ``score``. Pairs in ``exclude`` are removed before the limit. Scores are compared exactly or, with
-    ``rounding``, at nine decimals. Ties go to the lower id.
+    ``score``. The distinct pairs in ``exclude`` are removed before the limit. Scores are compared
+    exactly or, with ``rounding``, at nine decimals. Ties go to the lower id.
     """
     owner, option = ids
     cores = owners.sparkSession.sparkContext.defaultParallelism
@@ -58,8 +59,7 @@ def top_products(
         in_tiles(options, "column", option, each_block(n_rows), column),
     ]
     if exclude is not None:
-        pairs = exclude.select(owner, option).distinct()
-        parts.append(_placed(pairs, F.lit("skip"), owner, row, column, F.col(option).alias("other")))
+        parts.append(_placed(exclude, F.lit("skip"), owner, row, column, F.col(option).alias("other")))
     best = best_in_tiles(parts, k, n_rows * n_columns, n_columns, above, rounding)
     if n_columns > 1:
         score = rounded("score") if rounding else F.col("score")

@@ -86,16 +86,18 @@ def warm_start(store: Store, run: str, iterations: int = 5, reg_param: float = R
     """Train on from the saved movie vectors, and return the error after each iteration.
 
     Every iteration is saved, so calling again with the same ``run`` name does only those still missing.
+    Movies without ratings keep their vectors.
     """
-    note = f"warm_start/{run}"
-    steps = als.continue_training(store.read(RATINGS), store.read(MOVIE_FACTORS), reg_param)
+    note, start = f"warm_start/{run}", store.read(MOVIE_FACTORS)
+    steps = als.continue_training(store.read(RATINGS), start, reg_param)
     for number, step in zip(range((store.note(note) or 0) + 1, iterations + 1), steps):
+        unrated = start.join(step.model.movies, "mid", "left_anti").withColumn("n_ratings", F.lit(0))
+        model = replace(step.model, movies=step.model.movies.unionByName(unrated))
         entry = {"run": run, "round_no": number, "n_ratings": step.n_ratings, "rmse": step.rmse, "loss": step.loss}
+        entry = store.spark.range(1, numPartitions=1).select(evaluation.rows_of([entry]))
         with store.transaction() as transaction:
-            log = partial(
-                transaction.append, WARM_START_LOG, store.spark.range(0, 1, 1, 1).select(evaluation.rows_of([entry]))
-            )
-            concurrently(store.spark, [partial(save_model, transaction, step.model), log])
+            log = partial(transaction.append, WARM_START_LOG, entry)
+            concurrently(store.spark, [partial(save_model, transaction, model), log])
             transaction.note(note, number)
     return store.read(WARM_START_LOG).where(F.col("run") == run).drop("run")
 

@@ -1,11 +1,13 @@
 """Jobs that change only the affected rows of a stored table. Repeating one changes nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators import catalogue, merges, neighbours
 from reelspark.operators.joins import restriction
-from reelspark.plans.loading import MOVIE_FEED, RATING_FEED, TAG_FEED, accept_lines
+from reelspark.plans.loading import MOVIE_FEED, RATING_FEED, TAG_FEED, accept_lines, append_rows
 from reelspark.sources.store import Store
 from reelspark.tables import (
     MOVIE_FACTORS,
@@ -17,7 +19,7 @@ from reelspark.tables import (
     TAGGINGS,
     Table,
 )
-from reelspark.workspace import materialize
+from reelspark.workspace import concurrently, materialize
 
 CURRENT_RATINGS = Table("current_ratings", RATING_COLUMNS, key=("uid", "mid"))
 CHANGED_DOCUMENTS = Table("changed_search_documents", SEARCH_DOCUMENTS.schema, format="json")
@@ -50,11 +52,17 @@ def merge_rating_delivery(store: Store, lines: DataFrame) -> DataFrame:
 
 
 def refresh_search_documents(store: Store, lines: DataFrame) -> DataFrame:
-    """Export the whole documents of the movies that gain a tag from tag lines, and return the gains."""
-    movies = store.read(MOVIES)
-    changes = materialize(catalogue.tag_changes(movies, store.read(TAGGINGS), accept_lines(store, TAG_FEED, lines)))
-    tags = changes.select("mid", F.col("new_tags").alias("tags"))
-    store.replace(CHANGED_DOCUMENTS, catalogue.unique_movies(movies).join(tags, "mid"))
+    """Export the whole documents of the movies that gain a tag from tag lines, and return the gains.
+
+    The new taggings are stored in the same commit, so that the next delivery builds on them.
+    """
+    movies, stored = store.read_together(MOVIES, TAGGINGS)
+    delivered = accept_lines(store, TAG_FEED, lines)
+    changes = materialize(catalogue.tag_changes(movies, stored, delivered))
+    documents = catalogue.unique_movies(movies).join(changes.select("mid", F.col("new_tags").alias("tags")), "mid")
+    with store.transaction() as transaction:
+        export = partial(transaction.replace, CHANGED_DOCUMENTS, documents)
+        concurrently(store.spark, [export, partial(append_rows, transaction, TAGGINGS, delivered.subtract(stored))])
     return changes
 
 

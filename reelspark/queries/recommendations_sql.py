@@ -41,11 +41,11 @@ RANKING_QUALITY = f"""
 WITH relevant AS (
   SELECT uid, mid FROM rating_events SEMI JOIN user_factors USING (uid) WHERE {sql.LIKED}
   EXCEPT SELECT uid, mid FROM ratings
-), judged AS (
+), evaluated AS (
   SELECT uid, count(*) AS n_relevant FROM relevant GROUP BY uid
 ), offers AS (
-  SELECT 'model' AS method, uid, mid, score FROM {ALL_PREDICTIONS} SEMI JOIN judged USING (uid)
-  UNION ALL SELECT 'popular', uid, mid, n_ratings FROM judged, {RATING_COUNTS}
+  SELECT 'model' AS method, uid, mid, score FROM {ALL_PREDICTIONS} SEMI JOIN evaluated USING (uid)
+  UNION ALL SELECT 'popular', uid, mid, n_ratings FROM evaluated, {RATING_COUNTS}
 ), lists AS (
   SELECT method, uid, mid, {place("method, uid", "score DESC, mid")} AS pos
   FROM offers ANTI JOIN ratings USING (uid, mid) WHERE score > 0 QUALIFY pos <= 10
@@ -55,7 +55,7 @@ WITH relevant AS (
 ), per_user AS (
   SELECT method, uid, coalesce(n_hits, 0) AS n_hits, coalesce(gain, 0) AS gain, n_relevant,
          list_sum([1 / log2(p + 1) FOR p IN generate_series(1, least(n_relevant, 10))]) AS ideal
-  FROM (SELECT unnest(['model', 'popular']) AS method, * FROM judged)
+  FROM (SELECT unnest(['model', 'popular']) AS method, * FROM evaluated)
   LEFT JOIN hits USING (method, uid)
 )
 SELECT method, count(uid) AS n_users, avg(n_hits / 10) AS precision_at_10,

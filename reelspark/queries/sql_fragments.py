@@ -24,22 +24,27 @@ AVERAGES = f"(SELECT mid, avg(score) AS avg_score FROM {SCORED_RATINGS} GROUP BY
 
 
 def place(partition: str, order: str) -> str:
+    """A row's place in its partition, from 1."""
     return f"CAST(row_number() OVER (PARTITION BY {partition} ORDER BY {order}) AS INT)"
 
 
 def trimmed(text: str) -> str:
+    """``text`` without padding."""
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
 def field(text: str, separator: str, number: int) -> str:
+    """The trimmed field at position ``number``, from 1."""
     return trimmed(f"string_split({text}, '{separator}')[{number}]")
 
 
 def integer(text: str) -> str:
+    """The value of a 64-bit integer literal, else null."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
 
 
 def number(text: str) -> str:
+    """The value of a finite decimal number, else null."""
     decimal = rf"regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
     value = f"TRY_CAST({text} AS DOUBLE)"
     return f"CASE WHEN {decimal} AND isfinite({value}) THEN {value} END"
@@ -67,11 +72,13 @@ PARSED_MESSAGES = parsed("rating_messages", "payload", "|", "uid, mid, score, ts
 
 
 def pieces(column: str) -> str:
+    """The trimmed, non-empty pieces of a pipe-joined column."""
     split = f"string_split(coalesce({column}, ''), '|')"
     return f"[piece FOR piece IN [{trimmed('raw')} FOR raw IN {split}] IF piece <> '']"
 
 
 def joined_tags(taggings: str) -> str:
+    """Each movie's distinct tags as one field, and their number."""
     return f"""(
       SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags, count(*) AS n_tags
       FROM (SELECT DISTINCT mid, tag FROM {taggings} WHERE tag IS NOT NULL) GROUP BY mid
@@ -89,11 +96,12 @@ def scoring(key: str, membership: str = "ANTI") -> str:
         SELECT t.{key}, e.sim_mid AS mid, e.sim FROM triggers t JOIN {EDGES} e USING (mid)
       ) {membership} JOIN seen USING ({key}, mid)
       QUALIFY {place(key, "sim DESC, mid")} <= 20
-    ), evidence AS (
-      SELECT {key}, c.mid, h.pos AS history_pos, h.mid AS rated_mid, h.score AS rating, e.sim,
-             e.sim * h.score AS weighted, h.score > 3 AS liked
+    ), pairs AS MATERIALIZED (
+      SELECT {key}, c.mid, h.pos AS history_pos, h.mid AS rated_mid, h.score AS rating
       FROM candidates c JOIN history h USING ({key})
-      JOIN {EDGES} e ON e.mid = c.mid AND e.sim_mid = h.mid AND e.sim > 0.7
+    ), evidence AS (
+      SELECT p.*, sim, sim * rating AS weighted, rating > 3 AS liked
+      FROM pairs p JOIN {EDGES} e ON e.mid = p.mid AND e.sim_mid = rated_mid AND sim > 0.7
     ), priorities AS (
       SELECT {key}, mid, count(*) FILTER (liked) AS n_pos, count(*) FILTER (NOT liked) AS n_neg,
              avg(weighted) + log10(greatest(n_pos, 1)) - log10(greatest(n_neg, 1)) AS score

@@ -8,6 +8,7 @@ from reelspark.workspace import new_folder
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a dataset keeps ``table``."""
     return f"{data_dir}/{table.name}.parquet"
 
 

@@ -26,6 +26,7 @@ from reelspark.workspace import concurrently
 FORMATS = ("parquet", "orc", "json")
 # Small row groups and pages let a lookup on the clustering column skip nearly all of a file.
 LOOKUP_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.row.count.limit": "4096"}
+# How many folders of like size a streaming job lets pile up before it merges them.
 MERGE_FAN_IN = 8
 
 Restriction = Callable[[DataFrame], DataFrame]
@@ -64,6 +65,7 @@ class Store:
         raise MissingTable(f"{self.root} has no table {name}")
 
     def has(self, table: Table) -> bool:
+        """Whether ``table`` has been created or written."""
         return self.revision(table) > 0
 
     def revision(self, table: Table) -> int:
@@ -267,6 +269,7 @@ class Transaction:
         self._notes[name] = value
 
     def apply_to(self, state: dict) -> None:
+        """Enter the writes and notes into the contents of a commit file."""
         for table, parts, replaces in self.changes:
             entry = state["tables"].get(table.name, {"revision": 0, "parts": []})
             state["tables"][table.name] = {

@@ -32,10 +32,12 @@ class Topic:
             raise ValueError(f"not a topic name: {self.name!r}")
 
     def source_options(self) -> dict[str, str]:
+        """All options of the Kafka source."""
         subscription = {"subscribe": self.name, "startingOffsets": self.starting_offsets}
         return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream of rating messages."""
         return kafka_messages(spark.readStream.format("kafka").options(**self.source_options()).load())
 
 
@@ -58,6 +60,7 @@ class Folder:
     format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of the folder's files as a stream."""
         return spark.readStream.schema(self.table.schema).format(self.format).load(self.path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a dataset."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""})
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")

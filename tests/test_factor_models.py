@@ -177,6 +177,8 @@ def test_a_resumed_warm_start_follows_dense_alternation(spark, awkward_dir):
         expected.append((number, len(ratings), error, error**2 + 0.1 * lengths))
     np.testing.assert_allclose(rows_of(log, 12), expected, rtol=1e-6)
     assert_same_vectors(vectors_of(store.read(USER_FACTORS), "uid"), users, 1e-6)
+    with_unrated = vectors_of(table(awkward_dir, "movie_factors"), "mid") | movies
+    assert_same_vectors(vectors_of(store.read(MOVIE_FACTORS), "mid"), with_unrated, 1e-6)
 
 
 def test_folded_in_movies_get_their_least_squares_vectors(spark, awkward_dir, as_if_large):

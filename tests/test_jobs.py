@@ -82,6 +82,15 @@ def test_only_changed_documents_are_exported(spark, awkward_dir):
     assert rows_of(exported) == rows_of(changes.select("mid", "new_tags")) != []
 
 
+def test_a_delivery_of_tags_builds_on_the_one_before(spark, store):
+    store.replace(MOVIES, frame(spark, MOVIES, [(2, *"abcdefghi")]))
+    store.create(TAGGINGS)
+    for lines in (["1,2,slow,5"], ["1,2,slow,5", "1,2,dark,6"], ["3,2,warm,7"]):
+        updates.refresh_search_documents(store, frame(spark, tables.TAG_LINES, [("a", line) for line in lines]))
+    assert rows_of(store.read(updates.CHANGED_DOCUMENTS).select("title", "tags")) == [("a", "dark|slow|warm")]
+    assert store.read(TAGGINGS).count() == 3
+
+
 @pytest.mark.parametrize(
     ("merge", "lines", "merged"),
     [
