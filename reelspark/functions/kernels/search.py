@@ -86,21 +86,43 @@ def close_pairs(tile: pa.Table, min_sim: float) -> Iterator[pa.RecordBatch]:
     """
     diagonal = tile["role"][0].as_py() == "both"
     rows, columns = (tile, tile) if diagonal else (_role(tile, "row"), _role(tile, "column"))
+    row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
+    for row, column, sim in _close_cells(rows, columns, min_sim, diagonal):
+        yield pa.record_batch({"mid": row_ids[row], "sim_mid": column_ids[column], "sim": sim})
+
+
+def close_lists(tile: pa.Table, min_sim: float, rounding: bool) -> Iterator[pa.RecordBatch]:
+    """Like :func:`close_pairs`, but one list per 'row' vector: closest first, ties to the lower id."""
+    rows, columns = _role(tile, "row"), _role(tile, "column")
+    row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
+    for row, column, sim in _close_cells(rows, columns, min_sim, triangle=False):
+        order = np.argsort((row << 32) - np.rint(sim * 1e9).astype(np.int64), kind="stable")
+        scores = sim[order].round(9) if rounding else sim[order]
+        entries = pa.StructArray.from_arrays([column_ids[column[order]], scores], ["mid", "score"])
+        starts = np.flatnonzero(np.diff(row, prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(row)).astype(np.int32), entries)
+        yield pa.record_batch({"mid": row_ids[row[starts]], "recs": lists})
+
+
+def _close_cells(
+    rows: pa.Table, columns: pa.Table, min_sim: float, triangle: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, column and cosine of the close pairs of different ids, in ascending order, a few rows at a time."""
     if not rows.num_rows or not columns.num_rows:
         return
     row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
     left, right = to_matrix(rows["features"]), to_matrix(columns["features"])
     left_square, right_square = (left**2).sum(axis=1), (right**2).sum(axis=1)
-    for chunk in row_chunks(len(row_ids), len(column_ids)):
-        first = chunk.start if diagonal else 0
+    for chunk in row_chunks(len(left), len(right)):
+        first = chunk.start if triangle else 0
         dots = left[chunk] @ right[first:].T
         bound = np.outer(np.sqrt(left_square[chunk]) * (min_sim - 1e-9), np.sqrt(right_square[first:]))
         cells = np.flatnonzero(dots > bound)
         row, column = np.divmod(cells, dots.shape[1])
         row, column = row + chunk.start, column + first
         sim = np.minimum(dots.ravel()[cells] / np.sqrt(left_square[row] * right_square[column]), 1.0)
-        keep = (sim.round(9) > min_sim) & ((row < column) | (not diagonal))
-        yield pa.record_batch({"id": row_ids[row[keep]], "other": column_ids[column[keep]], "sim": sim[keep]})
+        keep = (sim.round(9) > min_sim) & (row < column if triangle else row_ids[row] != column_ids[column])
+        yield row[keep], column[keep], sim[keep]
 
 
 def _role(tile: pa.Table, role: str) -> pa.Table:

@@ -17,7 +17,6 @@ from reelspark.functions.vectors import is_nonzero
 from reelspark.operators import tiles
 from reelspark.operators.clusters import mean_vectors, unit_vectors
 from reelspark.operators.joins import lookup
-from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
 
 # One vector per taste group is sent to every task, so their number is bounded.
@@ -82,9 +81,10 @@ def approx_user_recs(
     that the shortlists cover ``recall`` of the exact lists of a fixed number of users.
     """
     users = users.select("uid", "features").where(is_nonzero("features"))
-    n_groups = min(math.ceil(users.count() / USERS_PER_TASTE_GROUP), MAX_TASTE_GROUPS)
-    if n_groups == 0:
+    n_users = users.count()
+    if n_users == 0:
         return tiles.top_products(users, movies, k)
+    n_groups = min(math.ceil(n_users / USERS_PER_TASTE_GROUP), MAX_TASTE_GROUPS)
     pivots = np.array([row.features for row in _drawn(users, n_groups, seed).collect()])
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
@@ -93,28 +93,28 @@ def approx_user_recs(
         return nearest_direction(features, pivots)
 
     grouped = materialize(users.withColumn("group", taste("features")))
-    n_blocks = F.ceil(F.col("size") / size.rows).cast("int")
-    groups, found = materialize_measured(
-        mean_vectors(unit_vectors(grouped), "group").withColumn("n_blocks", n_blocks), n=F.sum("n_blocks")
-    )
+    groups = materialize(mean_vectors(unit_vectors(grouped), "group"))
     checked = materialize(_drawn(grouped, CALIBRATION_USERS, seed + 1))
-    wanted = tiles.top_products(checked.drop("group"), movies, k, size=size).join(checked.select("uid", "group"), "uid")
+    wanted = tiles.top_products(checked, movies, k, size=size).join(checked.select("uid", "group"), "uid")
     shortlists, length = _shortlists(groups, movies, wanted.select("group", "mid"), recall, 64 * k, size)
 
-    n_columns = math.ceil(length / size.columns)
-    spread = groups.select("group", "n_blocks")
-    members = lookup(grouped, spread, "group")
-    offered = lookup(lookup(shortlists, movies.select("mid", "features"), "mid"), spread, "group")
-    parts = [
-        tiles.in_tiles(members, "row", "uid", bucket(F.col("n_blocks"), "uid"), tiles.each_block(n_columns)),
-        tiles.in_tiles(offered, "column", "mid", tiles.each_block(F.col("n_blocks")), bucket(n_columns, "mid")),
-    ]
     cores = users.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max((found["n"] - n_groups) * n_columns, cores)
-    best = tiles.best_in_tiles(parts, k, n_tasks, n_columns)
-    if n_columns > 1:
-        best = top_k(best, ["id"], [F.desc("score"), "other"], k)
-    return best.toDF("uid", "pos", "mid", "score")
+    # Each group has its own rows of tiles; the grid's only say how many tasks they share.
+    grid = tiles.Grid(max(math.ceil(n_users / size.rows), cores), math.ceil(length / size.columns))
+    offered = lookup(shortlists, movies.select("mid", "features"), "mid")
+    return grid.best(_placed_by_group(grouped, offered, groups, grid, size), k).toDF("uid", "pos", "mid", "score")
+
+
+def _placed_by_group(
+    users: DataFrame, movies: DataFrame, groups: DataFrame, grid: tiles.Grid, size: tiles.TileSize
+) -> DataFrame:
+    """Tiles of each group's users by its movies. A large group has several blocks of users."""
+    blocks = groups.select("group", F.ceil(F.col("size") / size.rows).cast("int").alias("n_blocks"))
+    users, movies = lookup(users, blocks, "group"), lookup(movies, blocks, "group")
+    group, n_rows, n_columns = F.col("group"), F.col("n_blocks"), grid.n_columns
+    down = tiles.in_tiles(users, "row", "uid", bucket(n_rows, "uid"), tiles.each_block(n_columns), group)
+    across = tiles.in_tiles(movies, "column", "mid", tiles.each_block(n_rows), bucket(n_columns, "mid"), group)
+    return down.union(across)
 
 
 def _drawn(users: DataFrame, count: int, seed: int) -> DataFrame:
@@ -127,10 +127,9 @@ def _shortlists(
     """The shortest equally long lists per group that hold ``recall`` of the ``wanted`` entries."""
     wanted, found = materialize_measured(wanted, n=F.count("*"))
     needed = math.ceil(recall * found["n"])
-    centres = groups.select(F.col("group").alias("taste"), "features")
     while True:
-        charts = tiles.top_products(centres, movies, depth, ("taste", "mid"), above=-math.inf, size=size)
-        charts = materialize(charts.select(F.col("taste").alias("group"), "pos", "mid"))
+        charts = tiles.top_products(groups, movies, depth, ("group", "mid"), above=-math.inf, size=size)
+        charts = materialize(charts.drop("score"))
         covered = wanted.join(charts, ["group", "mid"]).orderBy("pos").limit(needed)
         n_covered, length = covered.agg(F.count("*"), F.max("pos")).first()
         if n_covered == needed:

@@ -11,7 +11,7 @@ from reelspark.config import CANDIDATE_LIMIT, NEIGHBOUR_MIN_SIM
 from reelspark.functions.scores import rounded
 from reelspark.operators.joins import lookup
 from reelspark.operators.ordered import position, previous, with_running
-from reelspark.operators.ranking import nest_recs, top_k
+from reelspark.operators.ranking import nest_recs, sorted_by, top_k
 from reelspark.operators.tiles import both_ways, cosine_matches, cosine_pairs
 from reelspark.workspace import materialize
 
@@ -36,11 +36,8 @@ def similar_pairs(pairs: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM) -> DataF
 
 def sorted_lists(neighbours: DataFrame) -> DataFrame:
     """Each list as the arrays ``sim_mids`` and ``sims``, most similar first, ties to the lower id."""
-    keyed = F.transform(
-        "recs", lambda entry: F.struct((-entry.score).alias("key"), entry.mid.alias("mid"), entry.score.alias("sim"))
-    )
-    entries = neighbours.select("mid", F.sort_array(keyed).alias("entries"))
-    return entries.select("mid", F.col("entries.mid").alias("sim_mids"), F.col("entries.sim").alias("sims"))
+    lists = neighbours.select("mid", sorted_by("recs", lambda entry: -entry.score).alias("recs"))
+    return lists.select("mid", F.col("recs.mid").alias("sim_mids"), F.col("recs.score").alias("sims"))
 
 
 def similarity_map(neighbours: DataFrame) -> DataFrame:

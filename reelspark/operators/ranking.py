@@ -1,6 +1,6 @@
 """Ranked lists: picking the best rows of a group, and converting between flat and nested lists."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def top_k(
     return rows.withColumn(pos, place).where(F.col(pos) <= k)
 
 
+def sorted_by(entries: Column | str, key: Callable[[Column], Column]) -> Column:
+    """A list in ascending order of ``key``, and then of the entries themselves."""
+    return F.sort_array(F.transform(entries, lambda entry: F.struct(key(entry), entry.alias("entry"))))["entry"]
+
+
 def list_by(order: Column | str, **fields: Column | str) -> Column:
     """An aggregate: the structs of ``fields``, by ascending ``order`` and then by those fields."""
     values = [(F.col(v) if isinstance(v, str) else v).alias(name) for name, v in fields.items()]

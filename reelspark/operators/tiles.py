@@ -8,7 +8,7 @@ the number of tiles rather than of pairs.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,10 +18,14 @@ from reelspark.config import NEIGHBOUR_MIN_SIM
 from reelspark.functions.draws import bucket
 from reelspark.functions.kernels import search
 from reelspark.functions.scores import rounded
-from reelspark.operators.ranking import top_k
+from reelspark.operators.ranking import sorted_by, top_k
+from reelspark.tables import RECS_COLUMN
 
 # Beyond this, a task computes several tiles in turn.
 MAX_TASKS = 50_000
+PAIR_COLUMNS = "mid BIGINT, sim_mid BIGINT, sim DOUBLE"
+
+Kernel = Callable[[pa.Table], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,39 @@ class TileSize:
     smallest: int = 512
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The tiles of every block of rows by every block of columns."""
+
+    n_rows: int
+    n_columns: int
+
+    @classmethod
+    def covering(cls, rows: DataFrame, columns: DataFrame, size: TileSize) -> "Grid":
+        """A grid for two tables of vectors, with as few column blocks as ``size`` allows."""
+        cores, n_vectors = rows.sparkSession.sparkContext.defaultParallelism, rows.count()
+        n_columns = _block_count(n_vectors if columns is rows else columns.count(), size.columns, size.smallest, 1)
+        return cls(_block_count(n_vectors, size.rows, size.smallest, math.ceil(cores / n_columns)), n_columns)
+
+    def place(self, rows: DataFrame, row_id: str, columns: DataFrame, column_id: str) -> DataFrame:
+        """Send each vector to all tiles of its block."""
+        down = in_tiles(rows, "row", row_id, _block_of(self.n_rows, row_id), each_block(self.n_columns))
+        across = in_tiles(columns, "column", column_id, each_block(self.n_rows), _block_of(self.n_columns, column_id))
+        return down.union(across)
+
+    def apply(self, placed: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Run ``kernel`` on each tile."""
+        number = F.col("row_block").cast("long") * self.n_columns + F.col("column_block")
+        return _per_tile(placed, number, self.n_rows * self.n_columns, kernel, schema)
+
+    def best(self, placed: DataFrame, k: int, above: float = 0.0, rounding: bool = False) -> DataFrame:
+        """Each row ``id`` with the ``pos``, id (``other``) and ``score`` of its ``k`` best columns."""
+        kernel = partial(search.best_products, k=k, above=above, rounding=rounding)
+        best = self.apply(placed, kernel, "id BIGINT, pos INT, other BIGINT, score DOUBLE")
+        score = rounded("score") if rounding else F.col("score")
+        return best if self.n_columns == 1 else top_k(best, ["id"], [score.desc(), "other"], k)
+
+
 def top_products(
     owners: DataFrame,
     options: DataFrame,
@@ -49,27 +86,33 @@ def top_products(
     ``score``. The distinct pairs in ``exclude`` are removed before the limit. Scores are compared
     exactly or, with ``rounding``, at nine decimals. Ties go to the lower id.
     """
-    owner, option = ids
-    cores = owners.sparkSession.sparkContext.defaultParallelism
-    n_columns = _block_count(options.count(), size.columns, size.smallest, 1)
-    n_rows = _block_count(owners.count(), size.rows, size.smallest, math.ceil(cores / n_columns))
-    row, column = bucket(n_rows, owner), bucket(n_columns, option)
-    parts = [
-        in_tiles(owners, "row", owner, row, each_block(n_columns)),
-        in_tiles(options, "column", option, each_block(n_rows), column),
-    ]
+    (owner, option), grid = ids, Grid.covering(owners, options, size)
+    placed = grid.place(owners, owner, options, option)
     if exclude is not None:
-        parts.append(_placed(exclude, F.lit("skip"), owner, row, column, F.col(option).alias("other")))
-    best = best_in_tiles(parts, k, n_rows * n_columns, n_columns, above, rounding)
-    if n_columns > 1:
-        score = rounded("score") if rounding else F.col("score")
-        best = top_k(best, ["id"], [score.desc(), "other"], k)
-    return best.toDF(owner, "pos", option, "score")
+        pairs = exclude.withColumn("features", F.lit(None))
+        row, column = _block_of(grid.n_rows, owner), _block_of(grid.n_columns, option)
+        placed = placed.union(in_tiles(pairs, "skip", owner, row, column, other=F.col(option)))
+    return grid.best(placed, k, above, rounding).toDF(owner, "pos", option, "score")
 
 
-def cosine_pairs(
-    vectors: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM, size: TileSize = TileSize()
+def cosine_lists(
+    vectors: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM, rounding: bool = False, size: TileSize = TileSize()
 ) -> DataFrame:
+    """Each movie with all others above ``min_sim`` as its list ``recs``, most similar first.
+
+    Most pairs may pass, so the tiles emit sorted runs of a list rather than pairs. The order is by
+    the cosine at nine decimals; with ``rounding`` that is also the score.
+    """
+    grid = Grid.covering(vectors, vectors, size)
+    kernel = partial(search.close_lists, min_sim=min_sim, rounding=rounding)
+    runs = grid.apply(grid.place(vectors, "mid", vectors, "mid"), kernel, f"mid BIGINT, {RECS_COLUMN}")
+    if grid.n_columns == 1:
+        return runs
+    merged = sorted_by(F.flatten(F.collect_list("recs")), lambda entry: -rounded(entry.score))
+    return runs.groupBy("mid").agg(merged.alias("recs"))
+
+
+def cosine_pairs(vectors: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM, size: TileSize = TileSize()) -> DataFrame:
     """All ``mid``, ``sim_mid`` and ``sim`` of different movies with a cosine above ``min_sim``.
 
     Only one triangle of tiles is computed; each pair is returned in both directions.
@@ -83,27 +126,20 @@ def cosine_pairs(
 def cosine_matches(
     left: DataFrame, right: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM, size: TileSize = TileSize()
 ) -> DataFrame:
-    """Each ``mid`` of ``left`` and ``sim_mid`` of ``right`` with a cosine ``sim`` above ``min_sim``."""
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    n_rows = _block_count(left.count(), size.rows, size.smallest, 1)
-    n_columns = _block_count(right.count(), size.rows, size.smallest, math.ceil(cores / n_rows))
-    parts = [
-        in_tiles(left, "row", "mid", bucket(n_rows, "mid"), each_block(n_columns)),
-        in_tiles(right, "column", "mid", each_block(n_rows), bucket(n_columns, "mid")),
-    ]
-    number = F.col("row_block").cast("long") * n_columns + F.col("column_block")
-    return _close_pairs(parts, number, n_rows * n_columns, min_sim)
-
-
-def pairs_within_groups(vectors: DataFrame, min_sim: float, n_tiles: int) -> DataFrame:
+    """Each ``mid`` of ``left`` and other ``sim_mid`` of ``right`` with a cosine ``sim`` above ``min_sim``."""
+    grid = Grid.covering(left, right, size)
+    return grid.apply(grid.place(left, "mid", right, "mid"), partial(search.close_pairs, min_sim=min_sim), PAIR_COLUMNS)
+
+
+def pairs_within_groups(vectors: DataFrame, min_sim: float, n_tasks: int) -> DataFrame:
     """The close pairs within each ``group``, in one direction. A group is cut into ``n_blocks``."""
-    own = bucket(F.col("n_blocks"), "mid")
-    paired = vectors.withColumn("own", own).withColumn("with", each_block(F.col("n_blocks")))
-    role = F.when(F.col("own") < F.col("with"), "row").when(F.col("own") > F.col("with"), "column")
-    row, column = F.least("own", "with"), F.greatest("own", "with")
-    placed = _placed(paired, role.otherwise("both"), "mid", row, column, F.col("features"))
+    own, other = F.col("own_block"), F.col("other_block")
+    paired = vectors.withColumn("own_block", bucket(F.col("n_blocks"), "mid"))
+    paired = paired.withColumn("other_block", each_block(F.col("n_blocks")))
+    role = F.when(own < other, "row").when(own > other, "column").otherwise("both")
+    placed = in_tiles(paired, role, "mid", F.least(own, other), F.greatest(own, other), group=F.col("group"))
     number = F.expr("bigint(column_block) * (column_block + 1) div 2 + row_block")
-    return _close_pairs([placed], number, n_tiles, min_sim)
+    return _per_tile(placed, number, n_tasks, partial(search.close_pairs, min_sim=min_sim), PAIR_COLUMNS)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -118,45 +154,28 @@ def each_block(count: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
 
 
-def in_tiles(vectors: DataFrame, role: str, id_column: str, row: Column, column: Column) -> DataFrame:
-    """Place ``vectors`` as the 'row' or 'column' side of tiles, within their ``group`` if any."""
-    return _placed(vectors, F.lit(role), id_column, row, column, F.col("features"))
-
-
-def best_in_tiles(
-    parts: list[DataFrame], k: int, n_tiles: int, n_columns: int, above: float = 0.0, rounding: bool = False
+def in_tiles(
+    vectors: DataFrame,
+    role: str | Column,
+    id_column: str,
+    row: Column,
+    column: Column,
+    group: int | Column = 0,
+    other: Column | None = None,
 ) -> DataFrame:
-    """Per tile and row ``id``: ``pos``, the column's id as ``other``, and ``score``."""
-    number = F.col("row_block").cast("long") * n_columns + F.col("column_block")
-    kernel = partial(search.best_products, k=k, above=above, rounding=rounding)
-    parts = [parts[0].withColumn("other", F.lit(None).cast("long")), *parts[1:]]
-    return _per_tile(parts, number, n_tiles, kernel, "id BIGINT, pos INT, other BIGINT, score DOUBLE")
-
-
-def _close_pairs(parts: list[DataFrame], number: Column, n_tiles: int, min_sim: float) -> DataFrame:
-    kernel = partial(search.close_pairs, min_sim=min_sim)
-    pairs = _per_tile(parts, number, n_tiles, kernel, "id BIGINT, other BIGINT, sim DOUBLE")
-    return pairs.toDF("mid", "sim_mid", "sim")
-
-
-def _placed(rows: DataFrame, role: Column, id_column: str, row: Column, column: Column, load: Column) -> DataFrame:
-    return rows.select(
-        F.col("group") if "group" in rows.columns else F.lit(0).alias("group"),
+    """``vectors`` as the kernels take them, in tile ``row`` by ``column``. Each ``group`` has its own tiles."""
+    return vectors.select(
+        F.lit(group).alias("group"),
         row.alias("row_block"),
         column.alias("column_block"),
-        role.alias("role"),
+        F.lit(role).alias("role"),
         F.col(id_column).cast("long").alias("id"),
-        load,
+        F.lit(other).cast("long").alias("other"),
+        "features",
     )
 
 
-def _per_tile(
-    parts: list[DataFrame],
-    number: Column,
-    n_tiles: int,
-    kernel: Callable[[pa.Table], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
+def _per_tile(placed: DataFrame, number: Column, n_tiles: int, kernel: Kernel, schema: str) -> DataFrame:
     """Deal the tiles out to tasks in turn. They are light on bytes, so Spark must not merge them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,15 +183,18 @@ def _per_tile(
 
     n_tasks = min(n_tiles, MAX_TASKS)
     task = F.pmod(number + bucket(n_tasks, "group"), F.lit(n_tasks)).cast("int")
-    tiles = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return (
-        tiles.withColumn("task", task)
+        placed.withColumn("task", task)
         .repartitionById(n_tasks, "task")
         .groupBy("task", "group", "row_block", "column_block")
         .applyInArrow(run, schema)
     )
 
 
+def _block_of(n_blocks: int, id_column: str) -> Column:
+    return bucket(n_blocks, F.col(id_column).cast("long"))
+
+
 def _block_count(n_vectors: int, largest: int, smallest: int, wanted: int) -> int:
     """A multiple of ``wanted`` that keeps blocks within ``largest``, or fewer for little data."""
     needed = math.ceil(n_vectors / largest)

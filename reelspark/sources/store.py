@@ -21,11 +21,9 @@ from pyspark.sql.types import StructType
 from reelspark.operators.joins import lookup
 from reelspark.sources.filesystem import FileSystem
 from reelspark.tables import Table
-from reelspark.workspace import concurrently
+from reelspark.workspace import PARQUET_OPTIONS, concurrently
 
 FORMATS = ("parquet", "orc", "json")
-# Small row groups and pages let a lookup on the clustering column skip nearly all of a file.
-LOOKUP_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.row.count.limit": "4096"}
 # How many folders of like size a streaming job lets pile up before it merges them.
 MERGE_FAN_IN = 8
 
@@ -176,9 +174,8 @@ class Store:
         self._commit(swap)
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool) -> dict:
-        rows, options = rows.to(StructType.fromDDL(table.schema)), {}
+        rows = rows.to(StructType.fromDDL(table.schema))
         if table.cluster_by:
-            options = LOOKUP_OPTIONS
             if clustered:
                 # The input partition breaks ties, so that a hot key spreads over many files.
                 rows = rows.withColumn("_origin", F.spark_partition_id())
@@ -186,7 +183,7 @@ class Store:
             rows = rows.sortWithinPartitions(table.cluster_by)
         path = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
         file_format = table.format or self.file_format
-        rows.write.format(file_format).options(**options).save(path)
+        rows.write.format(file_format).options(**PARQUET_OPTIONS).save(path)
         return _part(path, file_format)
 
     def _resolve(self, table: Table, parts: list[dict], only: Restriction | None = None) -> DataFrame:

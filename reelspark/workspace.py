@@ -19,6 +19,15 @@ from reelspark.sources.filesystem import FileSystem
 
 T = TypeVar("T")
 
+# Spark reads up to a row group at once, so small ones bound its memory however long a row's lists are.
+# Together with short pages they also let a lookup on a sorted column skip nearly all of a file.
+PARQUET_OPTIONS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "8",
+    "parquet.page.size.row.check.max": "256",
+    "parquet.page.row.count.limit": "8192",
+}
+
 _scope: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("scope", default=None)
 
 
@@ -46,7 +55,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     written = _scope.get()
     if written is not None:
         written.append(path)
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -41,8 +41,8 @@ def test_the_cosine_threshold_is_strict_and_zero_vectors_match_nothing(spark):
     vectors = frame(
         spark, MOVIE_FACTORS, [(1, [1, 0]), (2, [3, 4]), (3, [4, 3]), (4, [0, 0]), (5, [-1, 0]), (6, [0, 0])]
     )
-    lists = neighbours.nest_edges(tiles.cosine_pairs(vectors))
-    assert rows_of(lists) == [(1, [(3, 0.8)]), (2, [(3, 0.96)]), (3, [(2, 0.96), (1, 0.8)])]
+    for lists in (tiles.cosine_lists(vectors), neighbours.nest_edges(tiles.cosine_pairs(vectors))):
+        assert rows_of(lists) == [(1, [(3, 0.8)]), (2, [(3, 0.96)]), (3, [(2, 0.96), (1, 0.8)])]
 
 
 def test_similar_pairs_do_not_depend_on_the_tiling(spark, awkward_dir):
@@ -50,6 +50,11 @@ def test_similar_pairs_do_not_depend_on_the_tiling(spark, awkward_dir):
     assert_matches_sql(pairs, similarity_sql.ITEM_SIMILARITY, awkward_dir)
 
 
+def test_lists_merged_from_many_tiles_are_those_of_one(spark, awkward_dir):
+    vectors = scan(spark, awkward_dir, MOVIE_FACTORS)
+    assert rows_of(tiles.cosine_lists(vectors, size=TINY_TILES)) == rows_of(tiles.cosine_lists(vectors))
+
+
 def test_matches_between_two_tables_do_not_depend_on_the_tiling(spark, awkward_dir):
     vectors = scan(spark, awkward_dir, MOVIE_FACTORS)
     pairs = tiles.cosine_matches(vectors.where("mid < 15"), vectors.where("mid >= 15"), size=TINY_TILES)
