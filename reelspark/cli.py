@@ -25,6 +25,7 @@ from reelspark.streaming.sources import Folder, Topic
 from reelspark.workspace import scratch_scope
 
 Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 # Jobs that need nothing but the store.
 PUBLISHERS = {
@@ -279,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelspark", description="Movie recommendation jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[Store, Arguments], None], *parents: argparse.ArgumentParser):
+    def command(name: str, run: Callable[[Store, Arguments], None], *parents: Parser) -> Parser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[store, *parents])
         added.set_defaults(run=run)
         return added

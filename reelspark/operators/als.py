@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.config import REG_PARAM, AlsSettings
@@ -65,6 +65,11 @@ def rating_triples(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_score()).select("uid", "mid", "score")
 
 
+def item_factors(model: FactorModel) -> DataFrame:
+    """The movies' latent vectors in double precision."""
+    return model.movies.select("mid", F.col("features").cast("array<double>"))
+
+
 def rank_of(vectors: DataFrame) -> int:
     """The length of the vectors in a table; 1 if it has none."""
     first = vectors.select(F.size("features")).first()
@@ -176,8 +181,8 @@ def _model(users: DataFrame, movies: DataFrame, index: int = 0) -> FactorModel:
 def _first_guess(observations: Observations, grid: Sequence[AlsSettings]) -> DataFrame:
     """Seeded noise around a shared direction, which lets the first step learn the mean score."""
 
-    def guess(settings: AlsSettings):
-        def value(dim):
+    def guess(settings: AlsSettings) -> Column:
+        def value(dim: Column) -> Column:
             noise = math.sqrt(12) * (uniform("id", dim, seed=settings.seed) - 0.5)
             return ((1 + noise) / math.sqrt(settings.rank)).cast("float")
 

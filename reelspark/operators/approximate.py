@@ -16,9 +16,11 @@ from reelspark.functions.kernels.search import nearest_direction, sign_codes
 from reelspark.functions.vectors import is_nonzero
 from reelspark.operators import tiles
 from reelspark.operators.clusters import mean_vectors, unit_vectors
-from reelspark.operators.joins import lookup
+from reelspark.operators.joins import HotKeys, lookup
 from reelspark.workspace import materialize, materialize_measured
 
+# Most hash buckets are small, so one task works through many.
+VECTORS_PER_TASK = 131_072
 # One vector per taste group is sent to every task, so their number is bounded.
 MAX_TASTE_GROUPS = 4_096
 USERS_PER_TASTE_GROUP = 256
@@ -41,8 +43,7 @@ def approx_cosine_pairs(
     found more often, identical vectors always. See Charikar, "Similarity Estimation Techniques from
     Rounding Algorithms" (2002).
     """
-    if not 0 < recall < 1:
-        raise ValueError(f"recall must lie strictly between 0 and 1, not {recall}")
+    _check_recall(recall)
     vectors = vectors.where(is_nonzero("features"))
     count, rank = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
     if count <= bucket_size:
@@ -59,10 +60,9 @@ def approx_cosine_pairs(
     hashed = materialize(vectors.select("mid", "features", codes("features").alias("codes")))
     placed = hashed.select("mid", "features", F.posexplode("codes").alias("table", "code"))
     placed = placed.select("mid", "features", (F.col("code") * n_tables + F.col("table")).alias("group"))
-    blocks = placed.groupBy("group").agg(F.ceil(F.count("*") / size.rows).cast("int").alias("n_blocks"))
-    placed = lookup(placed, materialize(blocks.where("n_blocks > 1")), "group", "left").fillna({"n_blocks": 1})
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    found = tiles.pairs_within_groups(placed, min_sim, max(count * n_tables // (16 * size.rows), cores))
+    placed = HotKeys.of(placed, ["group"], size.rows).mark(placed).withColumnRenamed("n_shards", "n_blocks")
+    n_tasks = max(count * n_tables // VECTORS_PER_TASK, vectors.sparkSession.sparkContext.defaultParallelism)
+    found = tiles.pairs_within_groups(placed, min_sim, n_tasks)
     ends = [F.least("mid", "sim_mid").alias("low"), F.greatest("mid", "sim_mid").alias("high")]
     return tiles.both_ways(found.groupBy(*ends).agg(F.max("sim")).toDF("mid", "sim_mid", "sim"))
 
@@ -80,6 +80,7 @@ def approx_user_recs(
     A taste group's shortlist holds the best movies for its mean vector. Its length is calibrated so
     that the shortlists cover ``recall`` of the exact lists of a fixed number of users.
     """
+    _check_recall(recall)
     users = users.select("uid", "features").where(is_nonzero("features"))
     n_users = users.count()
     if n_users == 0:
@@ -117,6 +118,11 @@ def _placed_by_group(
     return down.union(across)
 
 
+def _check_recall(recall: float) -> None:
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must lie strictly between 0 and 1, not {recall}")
+
+
 def _drawn(users: DataFrame, count: int, seed: int) -> DataFrame:
     return users.orderBy(uniform("uid", seed=seed), "uid").limit(count)
 

@@ -1,4 +1,11 @@
-"""Each movie's quality apart from its raters' generosity."""
+"""Each movie's quality apart from its raters' generosity.
+
+The best user biases follow directly from any movie biases, which leaves one linear system in the
+movie biases. Conjugate gradients solve it in far fewer passes over the ratings than alternating
+between the two sides would take.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,57 +20,57 @@ def rating_biases(
 ) -> DataFrame:
     """Fit score = mean + user bias + movie bias, with ``damping`` times the squared biases as penalty.
 
-    Returns ``kind``, ``id``, ``n_ratings`` and ``adjusted_score``, the mean plus the bias. The best
-    user biases follow directly from any movie biases, which leaves a linear system in the movie
-    biases. Preconditioned conjugate gradients solve it in far fewer passes than alternating updates,
-    and stop when one more such update would move no bias by ``tolerance``.
+    Returns ``kind``, ``id``, ``n_ratings`` and ``adjusted_score``, the mean plus the bias. It stops
+    when refitting any one movie's bias would move it by no more than ``tolerance``.
     """
-    grouped = ratings.where(has_score()).groupBy("uid", "mid").agg(
-        F.count("*").alias("n"), F.sum("score").alias("total")
-    )
-    pairs, found = materialize_measured(grouped, mean=F.sum("total") / F.sum("n"))
+    grouped = ratings.where(has_score()).groupBy("uid", "mid")
+    pairs = grouped.agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+    pairs, found = materialize_measured(pairs, mean=F.sum("total") / F.sum("n"))
     mean, n = found["mean"] or 0.0, F.col("n")
-    excess = F.col("total") - n * mean
+    excess, n_ratings = F.col("total") - n * mean, F.sum(n).alias("n_ratings")
 
-    def user_biases(rows: DataFrame, amount: Column) -> DataFrame:
-        return rows.groupBy("uid").agg(
-            F.sum(n).alias("n_ratings"), (F.sum(amount) / (F.sum(n) + damping)).alias("user_bias")
-        )
+    def user_biases(rows: DataFrame, unexplained: Column) -> DataFrame:
+        return rows.groupBy("uid").agg(n_ratings, (F.sum(unexplained) / (F.sum(n) + damping)).alias("user_bias"))
 
-    def with_users(users: DataFrame) -> DataFrame:
-        return lookup(pairs, materialize(users.drop("n_ratings")), "uid")
+    def per_movie(users: DataFrame, *measures: Column) -> DataFrame:
+        return lookup(pairs, materialize(users.select("uid", "user_bias")), "uid").groupBy("mid").agg(*measures)
 
-    def measured(state: DataFrame) -> tuple[DataFrame, dict]:
-        update = F.col("residual") / (F.col("n_ratings") + damping)
-        progress = {"energy": F.sum(F.col("residual") * F.col("update")), "largest": F.max(F.abs("update"))}
-        return materialize_measured(state.withColumn("update", update), **progress)
-
-    start = with_users(user_biases(pairs, excess)).groupBy("mid")
-    start = start.agg(F.sum(n).alias("n_ratings"), F.sum(excess - n * F.col("user_bias")).alias("residual"))
-    movies, now = measured(start.withColumns({"bias": F.lit(0.0), "direction": F.lit(0.0)}))
-    momentum, iterations = 0.0, 0
-    while (now["largest"] or 0.0) > tolerance:
-        iterations += 1
-        if iterations > max_iterations:
-            raise RuntimeError(f"biases still move by {now['largest']} after {max_iterations} iterations")
-        movies = movies.withColumn("direction", F.col("update") + momentum * F.col("direction"))
+    def with_effect(movies: DataFrame) -> DataFrame:
+        """What a move along ``direction`` explains of each movie, once its raters' biases have followed."""
         reaction = user_biases(lookup(pairs, movies.select("mid", "direction"), "mid"), n * F.col("direction"))
-        absorbed = with_users(reaction).groupBy("mid").agg(F.sum(n * F.col("user_bias")).alias("absorbed"))
-        effect = (F.col("n_ratings") + damping) * F.col("direction") - F.col("absorbed")
-        movies, along = materialize_measured(
-            movies.join(absorbed, "mid").withColumn("effect", effect).drop("absorbed"),
-            curvature=F.sum(F.col("direction") * F.col("effect")),
-        )
-        step, before = now["energy"] / along["curvature"], now
-        moved = {
-            "bias": F.col("bias") + step * F.col("direction"),
-            "residual": F.col("residual") - step * F.col("effect"),
-        }
-        movies, now = measured(movies.withColumns(moved))
-        momentum = now["energy"] / before["energy"]
+        absorbed = per_movie(reaction, F.sum(n * F.col("user_bias")).alias("absorbed"))
+        effect = F.col("diagonal") * F.col("direction") - F.col("absorbed")
+        return movies.join(absorbed, "mid").withColumn("effect", effect).drop("absorbed")
 
-    users = user_biases(lookup(pairs, movies.select("mid", "bias"), "mid"), excess - n * F.col("bias"))
+    residual = F.sum(excess - n * F.col("user_bias")).alias("residual")
+    start = per_movie(user_biases(pairs, excess), n_ratings, residual, (F.sum(n) + damping).alias("diagonal"))
+    movies = _conjugate_gradients(start, with_effect, tolerance, max_iterations)
+    users = user_biases(lookup(pairs, movies.select("mid", "solution"), "mid"), excess - n * F.col("solution"))
     both = users.select(F.lit("user"), "uid", "n_ratings", F.col("user_bias") + mean).union(
-        movies.select(F.lit("movie"), "mid", "n_ratings", F.col("bias") + mean)
+        movies.select(F.lit("movie"), "mid", "n_ratings", F.col("solution") + mean)
     )
     return both.toDF("kind", "id", "n_ratings", "adjusted_score")
+
+
+def _conjugate_gradients(
+    unknowns: DataFrame, with_effect: Callable[[DataFrame], DataFrame], tolerance: float, max_iterations: int
+) -> DataFrame:
+    """Add the ``solution`` of a linear system with one row per unknown, preconditioned by its ``diagonal``.
+
+    ``residual`` starts as the right-hand side. ``with_effect`` adds ``effect``: the matrix times ``direction``.
+    """
+    state = unknowns.withColumns({"solution": F.lit(0.0), "direction": F.lit(0.0)})
+    residual, direction, energy = F.col("residual"), F.col("direction"), None
+    update = residual / F.col("diagonal")
+    for _ in range(max_iterations + 1):
+        state, now = materialize_measured(state, energy=F.sum(residual * update), largest=F.max(F.abs(update)))
+        if (now["largest"] or 0.0) <= tolerance:
+            return state
+        momentum = now["energy"] / energy if energy else 0.0
+        energy = now["energy"]
+        state = with_effect(state.withColumn("direction", update + momentum * direction))
+        state, along = materialize_measured(state, curvature=F.sum(direction * F.col("effect")))
+        step = energy / along["curvature"]
+        state = state.withColumn("solution", F.col("solution") + step * direction)
+        state = state.withColumn("residual", residual - step * F.col("effect"))
+    raise RuntimeError(f"biases still move by {now['largest']} after {max_iterations} iterations")

@@ -103,6 +103,8 @@ def widen_short_lists(neighbours: DataFrame, length: int = CANDIDATE_LIMIT, hops
     A path's strength is the product of its similarities. Paths grow from their far end, and each
     movie keeps only the destinations that could still win, so the work is linear in the edges.
     """
+    if hops < 2:
+        raise ValueError(f"a path to a new movie takes at least 2 hops, not {hops}")
     steps = edges(neighbours)
     direct = steps.withColumnRenamed("sim", "strength")
 

@@ -33,9 +33,8 @@ def train_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie vectors of a freshly trained model, widened to double precision."""
-    movies = als.train_als(scan(spark, data_dir, RATINGS)).movies
-    return movies.select("mid", F.col("features").cast("array<double>"))
+    """The movie vectors of the saved model, widened to double precision."""
+    return als.item_factors(dataset_model(spark, data_dir))
 
 
 def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from reelspark.queries import sql_fragments as sql
 _VECTORS = "JOIN user_factors u USING (uid) JOIN movie_factors m USING (mid)"
 
 RATING_TRIPLES = f"SELECT uid, mid, score FROM {sql.SCORED_RATINGS}"
+ITEM_FACTORS = "SELECT mid, CAST(features AS DOUBLE[]) AS features FROM movie_factors"
 PREDICT_RATINGS = f"SELECT uid, mid, score, ts, {sql.DOT} AS prediction FROM {sql.SCORED_RATINGS} {_VECTORS}"
 POSITIVE_PREDICTIONS = f"SELECT * FROM ({PREDICT_RATINGS}) WHERE prediction > 0"
 
