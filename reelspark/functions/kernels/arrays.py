@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 CHUNK_CELLS = 1 << 20
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as the rows of a double-precision matrix."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A non-empty column of equally long lists as the rows of a matrix; in their own precision if no ``dtype``."""
+    return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), -1)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

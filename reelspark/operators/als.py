@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, takewhile
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -84,21 +85,17 @@ def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
 def train_many(
     ratings: DataFrame, grid: Sequence[AlsSettings], held_out_folds: Sequence[int] | None = None
 ) -> list[FactorModel]:
-    """Fit one model per entry of ``grid``, sharing every scan and shuffle of the ratings.
+    """Fit one model per entry of ``grid``. As many as fit in a block share each pass over the ratings.
 
     With ``held_out_folds``, each model ignores the ratings whose ``fold`` is its entry there.
     """
-    if len({settings.iterations for settings in grid}) != 1:
-        raise ValueError("grid needs one or more settings with the same number of iterations")
     observations = Observations.of_ratings(ratings, *(["fold"] if held_out_folds else []))
-    folds = held_out_folds or [None] * len(grid)
-    problems = [Ridge(s.reg_param, held_out_fold=fold) for s, fold in zip(grid, folds, strict=True)]
-    for_users, for_movies = _solvers(observations, sum(settings.rank for settings in grid))
-    movies = _first_guess(observations, grid)
-    for _ in range(grid[0].iterations):
-        users = for_users.solve(movies, problems)
-        movies = for_movies.solve(users, problems)
-    return [_model(users, movies, index) for index in range(len(grid))]
+    waiting, models = list(zip(grid, held_out_folds or [None] * len(grid), strict=True)), []
+    while waiting:
+        count = _trainable_together([settings for settings, _ in waiting], observations.free_width())
+        models += _train_together(observations, *zip(*waiting[:count]))
+        del waiting[:count]
+    return models
 
 
 def continue_training(ratings: DataFrame, movies: DataFrame, reg_param: float = REG_PARAM) -> Iterator[Progress]:
@@ -163,6 +160,24 @@ def nudge(ratings: DataFrame, model: FactorModel, side: str, rank: int, stiffnes
     return own.join(steps.withColumnRenamed("features", "step"), side).select(side, moved)
 
 
+def _trainable_together(grid: Sequence[AlsSettings], free_width: int) -> int:
+    """How many of the first settings have equally many iterations and fit in ``free_width``; at least one."""
+    alike = takewhile(lambda settings: settings.iterations == grid[0].iterations, grid)
+    return max(sum(width <= free_width for width in accumulate(settings.rank for settings in alike)), 1)
+
+
+def _train_together(
+    observations: Observations, grid: Sequence[AlsSettings], held_out_folds: Sequence[int | None]
+) -> list[FactorModel]:
+    problems = [Ridge(settings.reg_param, held_out_fold=fold) for settings, fold in zip(grid, held_out_folds)]
+    for_users, for_movies = _solvers(observations, sum(settings.rank for settings in grid))
+    movies = _first_guess(observations, grid)
+    for _ in range(grid[0].iterations):
+        users = for_users.solve(movies, problems)
+        movies = for_movies.solve(users, problems)
+    return [_model(users, movies, index) for index in range(len(grid))]
+
+
 def _sides(model: FactorModel, side: str) -> tuple[DataFrame, DataFrame, str]:
     if side not in ("uid", "mid"):
         raise ValueError(f"side must be 'uid' or 'mid', not {side!r}")

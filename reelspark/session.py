@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The shuffle files of finished iterations are only removed after a garbage collection.
+    "spark.cleaner.periodicGC.interval": "2min",
     # A streaming batch or a training iteration generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression costs several calls into the JVM.

@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from reelspark.config import AlsSettings
-from reelspark.operators import als, evaluation
+from reelspark.operators import als, evaluation, least_squares
 from reelspark.plans import models as jobs
 from reelspark.queries import models, recommendations
 from reelspark.sources.datasets import scan, working_store
@@ -92,7 +92,9 @@ def test_planted_tastes_are_learnt_as_well_as_by_sparks_own_als(spark):
     assert error < 0.5 * truth.std() and error < 1.1 * their_error
 
 
-def test_a_model_does_not_depend_on_those_trained_beside_it(spark, awkward_dir):
+@pytest.mark.parametrize("block_values", [250, 1_000_000])
+def test_a_model_does_not_depend_on_those_trained_beside_it(spark, awkward_dir, monkeypatch, block_values):
+    monkeypatch.setattr(least_squares, "BLOCK_VALUES", block_values)
     ratings = scan(spark, awkward_dir, RATINGS).withColumn("fold", F.pmod(F.hash("uid", "mid"), F.lit(2)))
     settings = AlsSettings(rank=3, iterations=1)
     together = als.train_many(ratings, [AlsSettings(5, 1, 0.5), settings], held_out_folds=[0, 1])[1]
