@@ -203,7 +203,8 @@ def _first_guess(observations: Observations, grid: Sequence[AlsSettings]) -> Dat
 
         return F.transform(F.sequence(F.lit(1), F.lit(settings.rank)), value)
 
-    ids = observations.rows.select(F.col("mid").alias("id")).distinct()
+    cores = observations.rows.sparkSession.sparkContext.defaultParallelism
+    ids = observations.rows.select(F.col("mid").alias("id")).distinct().repartition(cores, "id")
     return materialize(ids.select("id", F.posexplode(F.array(*map(guess, grid))).alias("model", "features")))
 
 

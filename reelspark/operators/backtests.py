@@ -66,7 +66,7 @@ def tune_scoring(
         for at, s in enumerate(grid, 1)
     ]
     found = (
-        realtime.evidence(hopeful, triggers, index, loosest.min_sim, EVENT)
+        realtime.evidence(hopeful, triggers, index, EVENT)
         .repartition("event_id")
         .select("*", rows_of(points))
         .where("sim > min_sim AND history_pos <= history_length AND candidate_pos <= candidate_limit")
@@ -90,7 +90,7 @@ def candidate_signals(events: DataFrame, ratings: DataFrame, neighbours: DataFra
     """Every candidate of every event with its ``SIGNALS`` and whether it was ``liked_later``."""
     settings = ScoringSettings()
     triggers, index, chosen = _replay(events, ratings, neighbours, settings)
-    scores = realtime.priority_scores(realtime.evidence(chosen, triggers, index, settings.min_sim, EVENT), EVENT)
+    scores = realtime.priority_scores(realtime.evidence(chosen, triggers, index, EVENT), EVENT)
     rows = lookup(model.predict(chosen, keep_unknown=True), rating_counts(ratings), "mid", "left")
     signals = {
         "has_evidence": F.col("score").isNotNull().cast("double"),
@@ -156,7 +156,7 @@ def _replay(
 ) -> tuple[DataFrame, realtime.NeighbourIndex, DataFrame]:
     """The events' triggers, the similarity lists, and the candidates with ``liked_later``."""
     triggers = materialize(event_triggers(events, ratings, settings.history_length))
-    index = realtime.NeighbourIndex.of(neighbours)
+    index = realtime.NeighbourIndex.of(neighbours, settings.min_sim)
     chosen = realtime.candidates(triggers, index, realtime.pooled_ratings(events, ratings), settings, EVENT)
     likes = events.where(is_like()).groupBy("uid", "mid").agg(F.max("ts").alias("last_liked"))
     liked_later = F.coalesce(F.col("last_liked") > F.col("moment.ts"), F.lit(False))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.config import CANDIDATE_LIMIT, NEIGHBOUR_MIN_SIM
+from reelspark.functions.lists import sorted_by
 from reelspark.functions.scores import rounded
 from reelspark.operators.joins import lookup
 from reelspark.operators.ordered import position, previous, with_running
-from reelspark.operators.ranking import nest_recs, sorted_by, top_k
+from reelspark.operators.ranking import nest_recs, top_k
 from reelspark.operators.tiles import both_ways, cosine_matches, cosine_pairs
 from reelspark.workspace import materialize
 
@@ -36,8 +37,8 @@ def similar_pairs(pairs: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM) -> DataF
 
 def sorted_lists(neighbours: DataFrame) -> DataFrame:
     """Each list as the arrays ``sim_mids`` and ``sims``, most similar first, ties to the lower id."""
-    lists = neighbours.select("mid", sorted_by("recs", lambda entry: -entry.score).alias("recs"))
-    return lists.select("mid", F.col("recs.mid").alias("sim_mids"), F.col("recs.score").alias("sims"))
+    lists = neighbours.withColumn("recs", sorted_by("recs", lambda entry: -entry.score))
+    return lists.withColumns({"sim_mids": F.col("recs.mid"), "sims": F.col("recs.score")}).drop("recs")
 
 
 def similarity_map(neighbours: DataFrame) -> DataFrame:

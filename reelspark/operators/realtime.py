@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.config import CANDIDATE_LIMIT, EVIDENCE_MIN_SIM, LIKE_ABOVE, ScoringSettings
+from reelspark.functions.lists import index_in_sorted
 from reelspark.functions.scores import has_score, rounded
 from reelspark.operators import histories
 from reelspark.operators.als import FactorModel
@@ -23,7 +24,7 @@ from reelspark.operators.neighbours import sorted_lists
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
 
-# Once a list is longer than this, it pays to work out how much of it each trigger needs.
+# Once a list is longer than this, it pays to avoid going through whole lists.
 LONG_LIST = 256
 # Once all lists together have more entries than this, a stream fetches only those that a batch needs.
 MANY_ENTRIES = 1_000_000
@@ -31,21 +32,28 @@ MANY_ENTRIES = 1_000_000
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The similarity lists, sorted once and written out for repeated joins."""
+    """The similarity lists, sorted once and written out for repeated joins.
+
+    ``sim_mids`` and ``sims`` are a whole list, most similar first. ``strong_mids`` and ``strong_sims``
+    are the entries that count as evidence, by ascending id.
+    """
 
     lists: DataFrame
     longest: int
     probed: bool
 
     @classmethod
-    def of(cls, neighbours: DataFrame, for_stream: bool = False) -> "NeighbourIndex":
-        """``for_stream`` says that each join will need only a small share of the lists."""
-        lists = sorted_lists(neighbours).sortWithinPartitions("mid")
-        lists, found = materialize_measured(lists, longest=F.max(F.size("sims")), entries=F.sum(F.size("sims")))
+    def of(cls, neighbours: DataFrame, min_sim: float = EVIDENCE_MIN_SIM, for_stream: bool = False) -> "NeighbourIndex":
+        """Entries above ``min_sim`` are strong. ``for_stream`` says that a join needs few of the lists."""
+        strong = F.sort_array(F.filter("recs", lambda entry: entry.score > min_sim))
+        lists = sorted_lists(neighbours.withColumn("strong", strong))
+        lists = lists.withColumns({"strong_mids": F.col("strong.mid"), "strong_sims": F.col("strong.score")})
+        lists, size = lists.drop("strong").sortWithinPartitions("mid"), F.size("sims")
+        lists, found = materialize_measured(lists, longest=F.max(size), entries=F.sum(size))
         return cls(lists, found["longest"] or 0, for_stream and (found["entries"] or 0) > MANY_ENTRIES)
 
     def join(self, rows: DataFrame, on: str) -> DataFrame:
-        """``rows`` with the ``sim_mids`` and ``sims`` of the movie in column ``on``."""
+        """``rows`` with the list of the movie in column ``on``."""
         lists = self.lists.withColumnRenamed("mid", on)
         if self.probed:
             # Fetch just the lists that are needed, rather than shuffle them all for every batch.
@@ -98,27 +106,30 @@ def candidates(
 
 
 def evidence(
-    chosen: DataFrame,
-    triggers: DataFrame,
-    index: NeighbourIndex,
-    min_sim: float = EVIDENCE_MIN_SIM,
-    keys: Sequence[str] = ("uid",),
+    chosen: DataFrame, triggers: DataFrame, index: NeighbourIndex, keys: Sequence[str] = ("uid",)
 ) -> DataFrame:
-    """One row per candidate and history rating whose movie is above ``min_sim`` in the candidate's list.
+    """One row per candidate and history rating whose movie is a strong entry of the candidate's list.
 
     The history meets the list inside the candidate's row, so only real evidence is ever shuffled.
     """
     kept = chosen.drop("sim", "trigger_mid")
     paired = index.join(kept.join(triggers.select(*keys, "history"), list(keys)), "mid")
-    rated = paired.select(*kept.columns, "sim_mids", "sims", F.posexplode("history").alias("_at", "_rating"))
-    sim = F.get("sims", (F.array_position("sim_mids", F.col("_rating.mid")) - 1).cast("int"))
+    if index.longest > LONG_LIST:
+        # Long lists are bisected, and dropped before the row is repeated for each rating.
+        def similarity(rating: Column) -> Column:
+            return F.get("strong_sims", index_in_sorted("strong_mids", rating.mid, index.longest))
+
+        paired, sim = paired.withColumn("_sims", F.transform("history", similarity)), F.get("_sims", "_at")
+    else:
+        sim = F.get("strong_sims", (F.array_position("strong_mids", F.col("_rating.mid")) - 1).cast("int"))
+    rated = paired.select("*", F.posexplode("history").alias("_at", "_rating"))
     found = rated.select(
         *kept.columns,
         (F.col("_at") + 1).alias("history_pos"),
         F.col("_rating.mid").alias("rated_mid"),
         F.col("_rating.score").alias("rating"),
         sim.alias("sim"),
-    ).where(F.col("sim") > min_sim)
+    ).where(F.col("sim").isNotNull())
     return found.withColumns({"weighted": F.col("sim") * F.col("rating"), "liked": F.col("rating") > LIKE_ABOVE})
 
 
@@ -146,7 +157,7 @@ def score_triggers(
     keys: Sequence[str] = ("uid",),
 ) -> DataFrame:
     """The ranked list of each trigger. ``ratings`` tells what its user has seen."""
-    found = evidence(candidates(triggers, index, ratings, settings, keys), triggers, index, settings.min_sim, keys)
+    found = evidence(candidates(triggers, index, ratings, settings, keys), triggers, index, keys)
     # A trigger has a bounded amount of evidence, so one shuffle can serve the sum and the ranking.
     return ranked(priority_scores(found.repartition(*keys), keys), keys, settings.candidate_limit)
 
@@ -155,17 +166,17 @@ def current_evidence(
     ratings: DataFrame, neighbours: DataFrame, settings: ScoringSettings = ScoringSettings()
 ) -> DataFrame:
     """The evidence behind :func:`current_lists`."""
-    index, triggers = NeighbourIndex.of(neighbours), _current_triggers(ratings, settings)
+    index, triggers = NeighbourIndex.of(neighbours, settings.min_sim), _current_triggers(ratings, settings)
     chosen = candidates(triggers, index, ratings.where(has_score()), settings)
-    return evidence(chosen.drop("candidate_pos"), triggers, index, settings.min_sim)
+    return evidence(chosen.drop("candidate_pos"), triggers, index)
 
 
 def current_lists(
     ratings: DataFrame, neighbours: DataFrame, settings: ScoringSettings = ScoringSettings()
 ) -> DataFrame:
     """Every user's list, with their newest stored rating as the trigger."""
-    triggers = _current_triggers(ratings, settings)
-    return score_triggers(triggers, NeighbourIndex.of(neighbours), ratings.where(has_score()), settings)
+    index, triggers = NeighbourIndex.of(neighbours, settings.min_sim), _current_triggers(ratings, settings)
+    return score_triggers(triggers, index, ratings.where(has_score()), settings)
 
 
 def event_recs(
@@ -173,7 +184,7 @@ def event_recs(
 ) -> DataFrame:
     """The list that each event should have produced, from what its user had rated by then."""
     triggers = materialize(histories.event_triggers(events, ratings, settings.history_length))
-    index = NeighbourIndex.of(neighbours)
+    index = NeighbourIndex.of(neighbours, settings.min_sim)
     lists = score_triggers(triggers, index, pooled_ratings(events, ratings), settings, ["event_id", "uid"])
     return lists.select("event_id", "mid", "uid", "pos", "score")
 

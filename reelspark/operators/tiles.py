@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from reelspark.config import NEIGHBOUR_MIN_SIM
 from reelspark.functions.draws import bucket
 from reelspark.functions.kernels import search
+from reelspark.functions.lists import sorted_by
 from reelspark.functions.scores import rounded
-from reelspark.operators.ranking import sorted_by, top_k
+from reelspark.operators.ranking import top_k
 from reelspark.tables import RECS_COLUMN
 
 # Beyond this, a task computes several tiles in turn.

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from reelspark.config import ScoringSettings
+from reelspark.functions.lists import index_in_sorted
 from reelspark.operators import backtests, histories, realtime
 from reelspark.plans import models
 from reelspark.sources.datasets import scan, scans, working_store
@@ -35,6 +36,13 @@ def test_senseless_settings_are_refused(values):
         ScoringSettings(**values)
 
 
+def test_bisection_finds_what_a_scan_finds(spark):
+    cases = [(list(range(0, 2 * length, 2)), wanted) for length in range(10) for wanted in range(-1, 20)]
+    rows = frame(spark, "evens ARRAY<BIGINT>, wanted BIGINT", cases)
+    for evens, wanted, found in rows.select("*", index_in_sorted("evens", rows.wanted, 9)).collect():
+        assert found == (evens.index(wanted) if wanted in evens else None)
+
+
 def test_recent_ratings_survive_the_cache_format(spark, awkward_dir):
     recent = histories.recent_ratings(scan(spark, awkward_dir, RATINGS))
     assert rows_of(histories.from_cache_lists(histories.to_cache_lists(recent))) == rows_of(recent.drop("ts"))
