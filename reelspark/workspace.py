@@ -48,13 +48,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/reelspark/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, in their session or in ``spark``."""
-    spark = spark or rows.sparkSession
-    path = new_folder(spark, "step")
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that the enclosing :func:`scratch_scope`, if any, will remove."""
+    path = new_folder(spark, label)
     written = _scope.get()
     if written is not None:
         written.append(path)
+    return path
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result, in their session or in ``spark``."""
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark, "step")
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
