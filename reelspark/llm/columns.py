@@ -42,9 +42,10 @@ def unpacked(rows: DataFrame, struct: str, /, **added: Column) -> DataFrame:
 
     Operators carry the caller's row as one struct, so that no name in it can clash with their own.
     """
+    # Computed first: beside the fields, a name inside a lambda would refer to the caller's column.
+    extended = rows.select(struct, *[column.alias(name) for name, column in added.items()])
     names = [name for name in rows.schema[struct].dataType.names if name.lower() not in added]
-    fields = [F.col(struct)[name].alias(name) for name in names]
-    return rows.select(*fields, *[column.alias(name) for name, column in added.items()])
+    return extended.select(*[F.col(struct)[name].alias(name) for name in names], *added)
 
 
 def as_fraction(similarity: float) -> Fraction:
