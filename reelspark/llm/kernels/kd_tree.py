@@ -4,15 +4,29 @@ Node n has the children 2n + 1 and 2n + 2. Scores are higher for better matches,
 searched as its negative. Integer vectors are scored in integers.
 """
 
-from bisect import insort
-from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from reelspark.functions.kernels.arrays import to_lists, to_matrix
+from reelspark.functions.kernels.arrays import row_chunks, to_lists, to_matrix
 from reelspark.llm.kernels.texts import bounds_of
 
+# The most bounds, one per query and node, that are held at once.
+FRONTIER_CELLS = 1 << 22
+
+
+class Results(NamedTuple):
+    """The best ``scores`` so far and their ``ids``: one row per query, best first, ties to the lower id."""
+
+    scores: np.ndarray
+    ids: np.ndarray
+
+
+def worst_score(dtype: np.dtype) -> float:
+    """A score that every point beats."""
+    return -np.iinfo(dtype).max if np.issubdtype(dtype, np.integer) else -np.inf
+
 
 def build_tree(ids: np.ndarray, points: np.ndarray, leaf_size: int) -> pa.Table:
     """Halve the points at the median of their widest axis until a leaf holds at most ``leaf_size``.
@@ -50,46 +64,80 @@ class KdTree:
         nodes = nodes.sort_by("node")
         self._euclidean = euclidean
         self._lows, self._highs = to_matrix(nodes["low"], None), to_matrix(nodes["high"], None)
-        self._lowest_ids = nodes["lowest_id"].to_pylist()
+        self._lowest_ids = np.asarray(nodes["lowest_id"])
         self._ids = [np.asarray(ids.values) for ids in nodes["ids"]]
         self._points = [np.asarray(points.values).reshape(-1, self._lows.shape[1]) for points in nodes["points"]]
         self.leaves_read = 0
 
-    def search(self, query: np.ndarray, k: int, own_id: int | None, kth: tuple | None) -> list[tuple]:
-        """Up to ``k`` pairs of score and id, best first, that beat ``kth``: the k-th pair found elsewhere.
+    def improve(self, results: Results, queries: np.ndarray, own_ids: np.ndarray | None = None) -> None:
+        """Work into ``results`` every point that beats a query's last one and does not have its own id."""
+        step = max(FRONTIER_CELLS // len(self._ids), 1)
+        for start in range(0, len(queries), step):
+            self._traverse(results, queries, np.arange(start, min(start + step, len(queries))), own_ids)
 
-        The node with the best bound is opened next. The search ends when that bound cannot beat the
-        k-th pair, not even with a tie that the node's lowest id would win.
+    def _traverse(self, results: Results, queries: np.ndarray, asking: np.ndarray, own_ids: np.ndarray | None) -> None:
+        """Each query opens the node with its best bound next, until that bound cannot beat its last result.
+
+        The queries advance in step, so that all that open the same node share one matrix product.
         """
-        best: list[tuple] = []
-        to_beat = (-kth[0], kth[1]) if kth else (np.inf, 0)
-        frontier = [(-np.inf, 0, 0)]
-        while frontier and frontier[0][:2] <= to_beat:
-            node = heappop(frontier)[2]
-            if not len(self._ids[node]):
-                left = 2 * node + 1
-                for child, bound in enumerate(self._bounds(query, slice(left, left + 2)).tolist(), left):
-                    heappush(frontier, (-bound, self._lowest_ids[child], child))
-                continue
-            self.leaves_read += 1
-            costs = -self._scores(query, self._points[node])
-            close = np.flatnonzero(costs <= to_beat[0])
-            for entry in sorted(zip(costs[close].tolist(), self._ids[node][close].tolist())):
-                if entry >= to_beat:
-                    break
-                if entry[1] != own_id:
-                    insort(best, entry)
-                    del best[k:]
-                    to_beat = best[-1] if len(best) == k else to_beat
-        return [(-cost, found) for cost, found in best]
-
-    def _bounds(self, query: np.ndarray, nodes: slice) -> np.ndarray:
-        """The score of the best spot in each box. It is rounded as a point's is, so no point scores higher."""
-        lows, highs = self._lows[nodes], self._highs[nodes]
-        return self._scores(query, query.clip(lows, highs) if self._euclidean else np.where(query > 0, highs, lows))
-
-    def _scores(self, query: np.ndarray, points: np.ndarray) -> np.ndarray:
+        closed = worst_score(queries.dtype)
+        frontier = np.full((len(asking), len(self._ids)), closed)
+        frontier[:, 0] = self._bounds(queries[asking], 0)
+        while len(asking):
+            rows, nodes = np.arange(len(asking)), frontier.argmax(axis=1)
+            bounds, to_beat = frontier[rows, nodes], results.scores[asking, -1]
+            frontier[rows, nodes] = closed
+            going = (bounds > closed) & (bounds >= to_beat)
+            promising = going & ((bounds > to_beat) | (self._lowest_ids[nodes] < results.ids[asking, -1]))
+            for node in np.unique(nodes[promising]).tolist():
+                here = np.flatnonzero(promising & (nodes == node))
+                if len(self._ids[node]):
+                    self._read_leaf(results, queries, asking[here], node, own_ids)
+                    continue
+                for child in (2 * node + 1, 2 * node + 2):
+                    frontier[here, child] = self._bounds(queries[asking[here]], child)
+            if not going.all():
+                asking, frontier = asking[going], frontier[going]
+
+    def _read_leaf(
+        self, results: Results, queries: np.ndarray, asking: np.ndarray, leaf: int, own_ids: np.ndarray | None
+    ) -> None:
+        """Estimate all scores by a matrix product, and score exactly those within its rounding error of entering."""
+        self.leaves_read += len(asking)
+        points = self._points[leaf].astype(np.float64)
+        squares = np.einsum("ij,ij->i", points, points)
+        for chunk in row_chunks(len(asking), len(points)):
+            asked = queries[asking[chunk]].astype(np.float64)
+            own_squares, estimates = np.einsum("ij,ij->i", asked, asked)[:, None], asked @ points.T
+            if self._euclidean:
+                estimates = 2 * estimates - own_squares - squares
+            error = (own_squares + squares.max()) * (points.shape[1] + 4) * 2.0**-50
+            rows, close = np.nonzero(estimates >= results.scores[asking[chunk], -1:] - error)
+            rows, ids, scores = asking[chunk][rows], self._ids[leaf][close], np.empty(len(rows), queries.dtype)
+            for part in row_chunks(len(rows), points.shape[1]):
+                scores[part] = self._scores(queries[rows[part]], self._points[leaf][close[part]])
+            others = slice(None) if own_ids is None else ids != own_ids[rows]
+            _merge(results, rows[others], scores[others], ids[others])
+
+    def _bounds(self, queries: np.ndarray, node: int) -> np.ndarray:
+        """Each query's score for the best spot in the box. It is rounded as a point's is, so no point scores higher."""
+        low, high = self._lows[node], self._highs[node]
+        return self._scores(queries, queries.clip(low, high) if self._euclidean else np.where(queries > 0, high, low))
+
+    def _scores(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         if self._euclidean:
-            gaps = points - query
+            gaps = points - queries
             return -np.einsum("ij,ij->i", gaps, gaps)
-        return np.einsum("ij,j->i", points, query)
+        return np.einsum("ij,ij->i", points, queries)
+
+
+def _merge(results: Results, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    """Offer each score and id to the query in ``rows``, which keeps as many as it had."""
+    if not len(rows):
+        return
+    changed, k = np.unique(rows), results.scores.shape[1]
+    rows = np.concatenate([changed.repeat(k), rows])
+    scores, ids = (np.concatenate([held[changed].ravel(), new]) for held, new in zip(results, (scores, ids)))
+    order = np.lexsort((ids, -scores, rows))
+    best = order[rows[order].searchsorted(changed)[:, None] + np.arange(k)]
+    results.scores[changed], results.ids[changed] = scores[best], ids[best]

@@ -21,14 +21,15 @@ from pyspark.sql.types import IntegralType
 
 from reelspark.functions.draws import bucket
 from reelspark.functions.kernels.arrays import to_matrix
-from reelspark.llm.kernels.kd_tree import KdTree, build_tree
+from reelspark.llm.kernels.kd_tree import KdTree, Results, build_tree, worst_score
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
 
-# The vector components in one shard and in one block of queries, and the vectors in one leaf.
-SHARD_CELLS = 1 << 19
-QUERY_BLOCK_CELLS = 1 << 18
-LEAF_SIZE = 256
+# The most vector components in one shard and in one block of queries.
+SHARD_CELLS = 1 << 22
+QUERY_BLOCK_CELLS = 1 << 20
+# Shards shrink, down to so many vectors, until every core has one.
+MIN_SHARD_ROWS = 128
 # Beyond this many pairs of a shard and a block, a task searches several in turn.
 MAX_TASKS = 100_000
 
@@ -59,10 +60,12 @@ def build_index(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embed
     # The serial number deals even identical rows evenly; writing it makes it the same for a retried task.
     numbered = _usable(vectors, vec_id, vector, element).withColumn("serial", F.monotonically_increasing_id())
     rows, found = materialize_measured(numbered, n=F.count("*"), dimensions=F.max(F.size("vector")))
-    dimensions, leaf_size = found["dimensions"] or 1, LEAF_SIZE
-    n_shards = max(math.ceil(found["n"] * dimensions / SHARD_CELLS), 1)
+    dimensions, cores = found["dimensions"] or 1, vectors.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(found["n"] * dimensions / SHARD_CELLS), min(cores, found["n"] // MIN_SHARD_ROWS), 1)
 
     def tree(key: tuple, shard: pa.Table) -> pa.Table:
+        # Leaves of this size balance the work of choosing them against that of reading them.
+        leaf_size = 2 * math.isqrt(len(shard))
         nodes = build_tree(np.asarray(shard["id"]), to_matrix(shard["vector"], None), leaf_size)
         return nodes.append_column("shard", pa.repeat(key[0], len(nodes)))
 
@@ -130,17 +133,20 @@ class _Searcher:
         def search_tile(nodes: pa.Table, block: pa.Table) -> pa.Table:
             if not len(nodes) or not len(block):
                 return schema.empty_table()
-            tree, hits = KdTree(nodes, euclidean), []
-            for visit, query in zip(block.drop_columns("vector").to_pylist(), to_matrix(block["vector"], None)):
-                kth = visit["kth"] and (visit["kth"]["score"], visit["kth"]["vec_id"])
-                found = tree.search(query, k, visit["id"] if skip_own_id else None, kth)
-                hits += [(visit["serial"], visit["id"], *hit) for hit in found]
-            return pa.Table.from_struct_array(pa.array(hits, pa.struct(schema)))
+            asked, own_ids, kth = to_matrix(block["vector"], None), np.asarray(block["id"]), block["kth"].flatten()
+            # Copies of the k-th result stand in for those that were found elsewhere.
+            known = [np.asarray(field.fill_null(none)) for field, none in zip(kth, (worst_score(asked.dtype), 0))]
+            results = Results(*[field[:, None].repeat(k, axis=1) for field in known])
+            KdTree(nodes, euclidean).improve(results, asked, own_ids if skip_own_id else None)
+            new = (results.scores != known[0][:, None]) | (results.ids != known[1][:, None])
+            rows = new.nonzero()[0]
+            hits = [np.asarray(block["serial"])[rows], own_ids[rows], results.scores[new], results.ids[new]]
+            return pa.table(hits, schema=schema)
 
         def tiles(rows: DataFrame) -> GroupedData:
-            return rows.repartition(min(self.index.n_shards * n_blocks, MAX_TASKS), *tile).groupBy(*tile)
+            numbered = rows.withColumn("tile", F.col("shard") * n_blocks + F.col("block"))
+            return numbered.repartitionById(min(self.index.n_shards * n_blocks, MAX_TASKS), "tile").groupBy("tile")
 
-        tile = ("shard", "block")
         trees = self.index.nodes.withColumn("block", _each_below(n_blocks))
         blocks = visits.withColumn("block", bucket(n_blocks, "serial", seed=1))
         return tiles(trees).cogroup(tiles(blocks)).applyInArrow(search_tile, from_arrow_schema(schema))

@@ -6,21 +6,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelspark.llm import nearest, queries, queries_sql
-from reelspark.llm.kernels.kd_tree import KdTree, build_tree
+from reelspark.llm.kernels.kd_tree import KdTree, Results, build_tree, worst_score
 from tests.comparing import assert_matches_sql, rows_of
 from tests.datasets import INF, NAN, frame
 from tests.llm import corpus
 
 INTEGERS = "vec_id BIGINT, embedding ARRAY<BIGINT>"
 FLOATS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
-POINT = st.lists(st.integers(-3, 3), min_size=3, max_size=3)
+POINTS = st.lists(st.lists(st.integers(-3, 3), min_size=3, max_size=3), min_size=1, max_size=60)
 
 
 @pytest.fixture
 def small_shards(monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_CELLS", 200)
     monkeypatch.setattr(nearest, "QUERY_BLOCK_CELLS", 40)
-    monkeypatch.setattr(nearest, "LEAF_SIZE", 4)
 
 
 def by_sorting(points, query, k, own_id, euclidean):
@@ -29,22 +28,30 @@ def by_sorting(points, query, k, own_id, euclidean):
     return [(-cost, at) for cost, at in ranked[:k]]
 
 
-@given(st.lists(POINT, min_size=1, max_size=60), POINT, st.integers(1, 6), st.integers(2, 5), st.booleans())
+def searched(tree, asked, k, own_ids=None, to_beat=None):
+    to_beat = worst_score(asked.dtype) if to_beat is None else to_beat
+    results = Results(np.full((len(asked), k), to_beat), np.full((len(asked), k), -1))
+    tree.improve(results, asked, own_ids)
+    return [[(score, at) for score, at in zip(*row) if at >= 0] for row in zip(*map(np.ndarray.tolist, results))]
+
+
+@given(POINTS, POINTS, st.integers(1, 6), st.integers(2, 5), st.booleans())
 @settings(deadline=None, database=None, max_examples=300)
-def test_a_tree_finds_what_sorting_does(points, query, k, leaf_size, euclidean):
-    points, query = np.array(points), np.array(query)
+def test_a_tree_finds_what_sorting_does(points, asked, k, leaf_size, euclidean):
+    points, asked = np.array(points), np.array(asked)
     tree = KdTree(build_tree(np.arange(len(points)), points, leaf_size), euclidean)
-    assert tree.search(query, k, 0, None) == by_sorting(points, query, k, 0, euclidean)
+    expected = [by_sorting(points, query, k, at, euclidean) for at, query in enumerate(asked)]
+    assert searched(tree, asked, k, np.arange(len(asked))) == expected
 
 
 @pytest.mark.parametrize("euclidean", [False, True])
 def test_boxes_and_a_known_kth_result_prune_the_search(euclidean):
-    points, query = np.random.default_rng(1).normal(size=(8_192, 3)), np.array([0.3, -1.0, 0.5])
+    points, asked = np.random.default_rng(1).normal(size=(8_192, 3)), np.array([[0.3, -1.0, 0.5]])
     tree = KdTree(build_tree(np.arange(len(points)), points, 16), euclidean)
-    best = tree.search(query, 5, None, None)
-    assert [at for _, at in best] == [at for _, at in by_sorting(points, query, 5, None, euclidean)]
+    (best,) = searched(tree, asked, 5)
+    assert [at for _, at in best] == [at for _, at in by_sorting(points, asked[0], 5, None, euclidean)]
     assert 0 < (read := tree.leaves_read) < 512 / 10
-    assert tree.search(query, 5, None, (1e6, 0)) == [] and tree.leaves_read == read
+    assert searched(tree, asked, 5, to_beat=1e6) == [[]] and tree.leaves_read == read
 
 
 @pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
