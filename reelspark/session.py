@@ -1,6 +1,7 @@
 """A Spark session configured for these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The shuffle files of finished iterations are only removed after a garbage collection.
+    # Broadcasts and most shuffle files are only removed after a garbage collection.
     "spark.cleaner.periodicGC.interval": "2min",
     # A streaming batch or a training iteration generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,3 +31,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block, those of ``settings`` on which the session has made no choice."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

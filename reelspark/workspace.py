@@ -15,6 +15,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reelspark.session import unless_set
 from reelspark.sources.filesystem import FileSystem
 
 T = TypeVar("T")
@@ -27,6 +28,8 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "256",
     "parquet.page.row.count.limit": "8192",
 }
+# Once a result is written its shuffle files are of no use, but they would stay until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("scope", default=None)
 
@@ -61,7 +64,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once and return a scan of the result, in their session or in ``spark``."""
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    with unless_set(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
