@@ -15,6 +15,9 @@ from reelspark.workspace import materialize, materialize_measured
 
 # The links that one task contracts.
 TASK_LINKS = 500_000
+# Groups are first compared in hands. So many fill a block, unless they would have fewer members than this.
+HANDS_PER_BLOCK = 32
+HAND_MEMBERS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,20 +31,26 @@ def as_links(components: DataFrame) -> DataFrame:
 
 
 def components_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher_of: Callable[[pa.Table], Matcher], block_weight: int
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher_of: Callable[[pa.Table], Matcher],
+    block_weight: int,
+    known_links: DataFrame | None = None,
 ) -> DataFrame:
-    """The components of the graph that links two nodes if they share a group and the matcher accepts them.
+    """The components of ``known_links`` and of the pairs that share a group and that the matcher accepts.
 
     ``members`` has ``group``, ``node`` and ``weight``; ``payloads`` has ``node`` and what the matcher
     reads. Both are read several times. A task holds at most two blocks of about ``block_weight`` and
     emits a spanning forest, never all pairs.
 
-    A group that fills several blocks is first dealt into them in two independent ways, which connects
-    the bulk of a crowd of near copies in linear time. Only the members that this leaves outside the
-    group's heaviest component are then compared with all the others. So no link is lost.
+    A group is first dealt into small hands in two independent ways, which connects the bulk of a crowd
+    of near copies in linear time. Only the members that this leaves outside the group's heaviest
+    component are then compared with all the others. So no link is lost.
     """
-    n_blocks = F.ceil(F.sum("weight") / block_weight).cast("int").alias("n_blocks")
-    large, found = materialize_measured(members.groupBy("group").agg(n_blocks).where("n_blocks > 1"), n=F.count("*"))
+    members = members.withColumn("label", F.col("node"))
+    n_hands = F.ceil(F.sum("weight") * HANDS_PER_BLOCK / block_weight)
+    n_hands = F.least(n_hands, F.ceil(F.count("*") / HAND_MEMBERS)).cast("int").alias("n_hands")
+    large, found = materialize_measured(members.groupBy("group").agg(n_hands).where("n_hands > 1"), n=F.count("*"))
     large = broadcast_if_small(large, found["n"])
 
     def links(placed: DataFrame) -> DataFrame:
@@ -49,10 +58,11 @@ def components_within_groups(
         tiles = loaded.repartition(*TILE).sortWithinPartitions(*TILE, "block", "label")
         return tiles.mapInArrow(partial(spanning_links, matcher_of=matcher_of), "low long, high long")
 
-    components = connected_components(links(_dealt_twice(lookup(members, large, "group", "left"))))
+    in_hands = links(_dealt_twice(lookup(members, large, "group", "left")))
+    components = connected_components(in_hands if known_links is None else in_hands.union(known_links))
     if not found["n"]:
         return components
-    labelled = _relabel(lookup(members, large, "group", "left_semi").withColumn("label", F.col("node")), components)
+    labelled = _relabel(lookup(members, large, "group", "left_semi"), components)
     divided, found = materialize_measured(_divided_groups(labelled, block_weight), n=F.count("*"))
     if not found["n"]:
         return components
@@ -61,24 +71,25 @@ def components_within_groups(
 
 
 def _dealt_twice(members: DataFrame) -> DataFrame:
-    """One tile for a group without ``n_blocks``, and two overlapping sets of that many for any other."""
-    n_blocks = F.col("n_blocks")
-    both = F.array(bucket(n_blocks, "node", "group"), n_blocks + bucket(n_blocks, "node", "group", seed=1))
-    dealt = members.withColumn("block", F.explode(F.when(n_blocks.isNull(), F.array(F.lit(0))).otherwise(both)))
-    return dealt.withColumns({"low_block": F.col("block"), "high_block": F.col("block"), "label": F.col("node")})
+    """One tile for a group without ``n_hands``, and two overlapping sets of that many for any other."""
+    n_hands = F.col("n_hands")
+    both = F.array(bucket(n_hands, "node", "group"), n_hands + bucket(n_hands, "node", "group", seed=1))
+    dealt = members.withColumn("block", F.explode(F.when(n_hands.isNull(), F.array(F.lit(0))).otherwise(both)))
+    return dealt.withColumns({"low_block": F.col("block"), "high_block": F.col("block")})
 
 
 def _divided_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """The groups with several labels: the heaviest as ``core``, and the blocks that it and the strays fill."""
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / block_weight).cast("int")
+    """The groups with several labels: the heaviest as ``core``, and the blocks that it and the strays fill.
 
+    A few strays are cheap to copy, so their group gets smaller blocks and is spread over more tasks.
+    """
+    core_weight, stray_weight = F.max("weight"), F.sum("weight") - F.max("weight")
+    per_block = F.least(F.greatest(stray_weight, F.lit(block_weight / HANDS_PER_BLOCK)), F.lit(block_weight))
     parts = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = parts.groupBy("group").agg(
         F.max(F.struct("weight", "label"))["label"].alias("core"),
-        blocks(F.max("weight")).alias("core_blocks"),
-        blocks(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+        F.ceil(core_weight / per_block).cast("int").alias("core_blocks"),
+        F.ceil(stray_weight / per_block).cast("int").alias("stray_blocks"),
     )
     return groups.where("stray_blocks > 0")
 

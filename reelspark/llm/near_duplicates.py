@@ -25,7 +25,7 @@ from reelspark.config import SEED
 from reelspark.llm.columns import as_fraction, once, shuffle_partitions, whole_text, with_fields
 from reelspark.llm.kernels.minhash import SetMatcher, SignatureMatcher, sketches, symbol_type
 from reelspark.llm.kernels.texts import slices
-from reelspark.llm.linking import as_links, components_within_groups, connected_components
+from reelspark.llm.linking import components_within_groups
 from reelspark.operators.joins import broadcast_if_small, lookup
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
@@ -96,8 +96,8 @@ def near_duplicate_groups(
     )
     originals = distinct.where("n > 1").select("digest", F.col("node").alias("low"))
     copies = lookup(linkable, originals, "digest").select("low", F.col("node").alias("high"))
-    families = signature_families(distinct.select("node", "signature"), settings)
-    components = connected_components(as_links(_confirm(texts, families, settings)).union(copies))
+    families = signature_families(distinct.select("node", "signature", "digest"), settings)
+    components = _confirm(texts, families, copies, settings)
     component = F.coalesce("component", "node")
     return lookup(sketched, components, "node", "left").select(
         F.col("node").alias("doc_id"),
@@ -124,41 +124,48 @@ def drop_near_duplicates(
 
 
 def signature_families(signatures: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The components of the Hamming join: every two ``node`` values within the radius are in one ``component``."""
-    entries = _index_entries(signatures.repartition(shuffle_partitions(signatures), "node"), settings)
-    # Near copies meet in most of their buckets. One of all buckets with the same members is enough.
-    roster = F.bit_xor(F.xxhash64("node")).alias("roster")
-    buckets = entries.groupBy("group").agg(F.min("node").alias("first"), F.max("node").alias("last"), roster)
-    shared = buckets.where(F.col("first") < F.col("last")).groupBy("first", "last", "roster")
-    needed, found = materialize_measured(shared.agg(F.min("group").alias("group")).select("group"), n=F.count("*"))
-    members = materialize(lookup(entries, broadcast_if_small(needed, found["n"]), "group", "left_semi"))
+    """The components of the Hamming join: every two ``node`` values within the radius are in one ``component``.
+
+    Near copies meet in most of their buckets. So of buckets with the same members one is enough, and
+    buckets with the same lowest draw are searched as one group. A crowd of near copies then lands in
+    a handful of groups instead of one per bucket. The rows of ``signatures`` must be distinct.
+    """
+    entries = _index_entries(signatures, settings)
+    buckets = entries.groupBy("bucket").agg(F.min("draw").alias("group"), F.bit_xor("draw").alias("roster"))
+    alike = buckets.where(F.col("roster") != F.col("group")).groupBy("group", "roster")
+    needed = alike.agg(F.min("bucket").alias("bucket")).drop("roster")
+    needed, found = materialize_measured(needed, n=F.count("*"))
+    members = lookup(entries, broadcast_if_small(needed, found["n"]), "bucket").select("group", "node").distinct()
+    members = materialize(members).withColumn("weight", F.lit(1))
     matcher_of = partial(SignatureMatcher, bits=settings.bits, radius=settings.radius)
-    return components_within_groups(members.withColumn("weight", F.lit(1)), signatures, matcher_of, BLOCK_DOCUMENTS)
+    return components_within_groups(members, signatures.select("node", "signature"), matcher_of, BLOCK_DOCUMENTS)
 
 
 def _index_entries(signatures: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """For each ``node``, a ``group`` per chunk and choice of the symbols in it that must agree."""
+    """Each row's ``node`` and hash (``draw``), with a ``bucket`` per chunk and choice of symbols that must agree."""
     width = symbol_type(settings.bits).itemsize
     size = settings.chunk_symbols * width
     chunks = F.array(*[F.substring("signature", chunk * size + 1, size) for chunk in range(settings.n_chunks)])
     choices = combinations(range(settings.chunk_symbols), settings.chunk_symbols - settings.chunk_errors)
-    groups = [
+    buckets = [
         F.xxhash64("number", F.lit(choice), *[F.substring("chunk", symbol * width + 1, width) for symbol in agreeing])
         for choice, agreeing in enumerate(choices)
     ]
-    cut = signatures.select("node", F.posexplode(chunks).alias("number", "chunk"))
-    return cut.select("node", F.explode(F.array(*groups)).alias("group"))
+    drawn = signatures.withColumn("draw", F.xxhash64(*signatures.columns))
+    spread = drawn.repartition(shuffle_partitions(signatures), "draw")
+    cut = spread.select("node", "draw", F.posexplode(chunks).alias("number", "chunk"))
+    return cut.select("node", "draw", F.explode(F.array(*buckets)).alias("bucket"))
 
 
-def _confirm(texts: DataFrame, families: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The components that remain of the families when links must hold on the full shingle sets."""
+def _confirm(texts: DataFrame, families: DataFrame, copies: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The components of the links to exact ``copies`` and those within families that hold on the full sets."""
     related = lookup(texts, broadcast_if_small(families, families.count()), "node")
     sets = materialize(_sketched(related.withColumnRenamed("component", "group"), settings, with_sets=True))
     weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)).alias("weight")
     similarity = as_fraction(settings.similarity)
     matcher_of = partial(SetMatcher, bits=settings.bits, radius=settings.radius, similarity=similarity)
     members, payloads = sets.select("group", "node", weight), sets.select("node", "signature", "shingles")
-    return components_within_groups(members, payloads, matcher_of, BLOCK_SHINGLES)
+    return components_within_groups(members, payloads, matcher_of, BLOCK_SHINGLES, copies)
 
 
 def _sketched(texts: DataFrame, settings: MinHashSettings, with_sets: bool = False) -> DataFrame:
