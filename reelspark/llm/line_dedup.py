@@ -6,10 +6,13 @@ after the shared one (positional filter); see Xiao, Wang, Lin and Yu, "Efficient
 near duplicate detection" (2008). Their parity bitmaps must also differ in few bits (Sandes, Teodoro and
 Melo, "Bitmap filter", 2020). None of these filters loses a match, and what passes is verified in full.
 
-Only prefixes and bitmaps are shuffled for all lines. Full sets are rebuilt for the few that are verified.
+Only prefixes and bitmaps are shuffled for all lines, and full sets for the few that are verified.
 """
 
+import operator
+import zlib
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +24,17 @@ from reelspark.workspace import materialize, materialize_measured
 # All words are counted in this many hash slots, so the table that orders them has a fixed size: a byte
 # per slot. Any order gives the same result; a truer one gives fewer candidates.
 RARITY_SLOTS = 1 << 19
-# Sets that share an anchor in these numbers are first compared with the earliest of them alone.
-CROWD_SIZE = 16
+# Sets whose prefixes end in the same word in these numbers are first compared with their leaders alone.
+CROWD_SIZE = 64
+# The prefixes are joined in so many passes, each over a share of the words, to bound the shuffle on disk.
+JOIN_PASSES = 2
 
-# The rows in which that table is fetched, and the line numbers that weigh as much as one broadcast row.
+# The rows in which the table of slots is fetched, and the line numbers that weigh as much as a broadcast row.
 _PAGES = 64
 _NUMBERS_PER_ROW = 16
+# A checksum is Spark's cheapest way from a byte to a number, so level n is stored as the byte with the n-th lowest.
+_LEVEL_BYTES = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
+_OTHER_SPACES = "\t\v\f\r"
 _BITMAPS = ("low_bits", "high_bits")
 _DOCUMENT = ("doc_id", "version")
 _PLACE = (*_DOCUMENT, "line_no")
@@ -42,147 +50,163 @@ def drop_repeated_lines(
     counts as an earlier line. The result has the cleaned ``text``, the original ``n_lines`` and the
     ``removed_lines``, numbered from 0; these replace columns of the same names.
 
-    Lines without words always stay. A null text stays null and has no lines. Null ids come last.
-    Different texts under one id are ordered by a hash, and rows with the same id and text are one
-    document, whose result each of them gets. No rows give no rows.
+    Lines without words always stay, and no line is too long. A null text stays null and has no lines.
+    Null ids come last. Different texts under one id are ordered by a hash, and rows with the same id and
+    text are one document, whose result each of them gets. No rows give no rows.
     """
     threshold = as_fraction(similarity)
-    identity = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
     rows = docs.select(
-        F.struct("*").alias("row"), identity.alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text")
+        F.struct("*").alias("row"),
+        F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
+        F.xxhash64(text).alias("version"),
+        F.col(text).alias("text"),
     )
-    texts = rows.drop("row")
-    sets = _distinct_sets(texts, threshold)
-    settled = _later_matches(texts, sets, _crowd_pairs(sets, threshold), threshold)
-    matched = _later_matches(texts, sets, _candidate_pairs(sets, settled, threshold), threshold)
-    return _keep_only(rows, lookup(sets, _sized(settled.union(matched)), "set_no", "left_anti"), text)
-
-
-def _distinct_sets(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each distinct set once: a ``set_no``, the place of its first line, and all that the filters need."""
-    commonness = F.lit(_commonness(texts))
+    lines = _word_sets(rows).persist()
+    try:
+        sets = _distinct_sets(lines, threshold)
+        settled = _later_matches(lines, sets, _crowd_pairs(sets, threshold), threshold)
+        matched = _later_matches(lines, sets, _candidate_pairs(sets, settled, threshold), threshold)
+        removals = _removals(lines, lookup(sets, _sized(settled.union(matched)), "set_no", "left_anti"))
+    finally:
+        lines.unpersist()
+    return _without_lines(lookup(rows, removals, _DOCUMENT, "left"), text)
+
+
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """The place of each line that has words, and the distinct hashes of its ``words``."""
+    has_other_spaces = reduce(operator.or_, map(F.col("text").contains, _OTHER_SPACES))
+    spaced = F.when(has_other_spaces, F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")).otherwise(F.col("text"))
+    lines = texts.select(*_DOCUMENT, F.posexplode(F.split(F.lower(spaced), "\n")).alias("line_no", "line"))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    words = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    return lines.where(F.trim("line") != "").select(*_PLACE, words.alias("words"))
+
+
+def _distinct_sets(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct set once: a ``set_no``, its ``n_copies``, the place of the first, and what the filters need."""
+    commonness = F.lit(_commonness(lines))
 
     def ranked(word: Column) -> Column:
-        level = F.ascii(F.substring(commonness, _slot(word) + 1, 1)).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
-
-    def parities(half: int) -> Column:
-        return F.expr(f"aggregate(words, 0L, (bits, w) -> bits ^ shiftleft((w >> 6 & 1) ^ {half}, int(w & 63)))")
-
-    size = F.size("words")
-    prefix_length = size - _ceil_times(size, threshold) + 1
-    lines = texts.select(*_DOCUMENT, F.posexplode(_folded_lines()).alias("line_no", "line"))
-    ordered = lines.select(*_PLACE, _evaluated(F.sort_array(F.transform(_word_set(F.col("line")), ranked)), "words"))
-    described = ordered.where(size > 0).groupBy(
-        F.xxhash64("words").alias("digest"),
-        size.alias("size"),
-        *[parities(half).alias(name) for half, name in enumerate(_BITMAPS)],
-        F.transform(F.slice("words", 1, prefix_length), lambda word: F.hash(word)).alias("prefix"),
-        F.array(*[F.xxhash64(F.slice("words", at, 2)) for at in (prefix_length, F.shiftright(size, 1) + 1)]).alias("anchors"),
-    )
-    firsts = described.agg(F.min(F.struct(*_PLACE)).alias("place"))
-    set_no = F.monotonically_increasing_id().alias("set_no")
-    return materialize(firsts.select(set_no, "place.*", "size", *_BITMAPS, "prefix", "anchors"))
+        level = F.crc32(F.substring(commonness, _slot(word), 1))
+        return F.shiftleft(level, 31).bitwiseXOR(F.shiftrightunsigned(word, 9))
 
+    def parities(bit: str) -> Column:
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({bit}, int(word & 63)))")
 
-def _commonness(texts: DataFrame) -> bytes:
-    """For each slot, the number of all words in it on a logarithmic scale from 0 to 127."""
-    words = texts.select(F.explode(_folded_lines()).alias("line")).select(F.explode(F.split("line", " ")).alias("word"))
-    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    entry = F.col("slot").cast("long") * 128 + F.least(F.floor(4 * F.log2("count")), F.lit(127))
-    table = bytearray(RARITY_SLOTS)
+    # Six bits of a word choose the bit that it flips, and the seventh chooses the bitmap.
+    per_word = F.struct(
+        F.sort_array(F.transform("words", ranked)).alias("ranks"),
+        parities("1L").alias("all_bits"),
+        F.shiftrightunsigned(parities("word & 64"), 6).alias("high_bits"),
+    )
+    # Generators keep the optimiser from computing these again per use, and from sorting whole sets.
+    ordered = lines.select(*_PLACE, F.inline_outer(F.array(per_word)))
+    size = F.size("ranks")
+    prefix = F.transform(F.slice("ranks", 1, size - _ceil_times(size, threshold) + 1), lambda rank: F.hash(rank))
+    low_bits = F.col("all_bits").bitwiseXOR(F.col("high_bits"))
+    described = F.struct(*_PLACE, size.alias("size"), low_bits.alias("low_bits"), "high_bits", prefix.alias("prefix"))
+    alike = ordered.select(F.inline_outer(F.array(F.struct(F.xxhash64("ranks"), described)))).toDF("digest", "line")
+    firsts = alike.groupBy("digest").agg(F.min("line").alias("first"), F.count("*").alias("n_copies"))
+    return materialize(firsts.select(F.monotonically_increasing_id().alias("set_no"), "n_copies", "first.*"))
+
+
+def _commonness(lines: DataFrame) -> bytes:
+    """For each slot, the number of all lines' words in it as one of 256 logarithmic levels."""
+    counts = lines.select(F.explode_outer("words").alias("word")).groupBy(_slot(F.col("word")).alias("slot")).count()
+    entry = F.col("slot").cast("long") * 256 + F.floor(4 * F.log2("count"))
+    table = bytearray(_LEVEL_BYTES[:1] * RARITY_SLOTS)
     for _, entries in counts.where("count > 1").groupBy(F.col("slot") % _PAGES).agg(F.collect_list(entry)).collect():
         for packed in entries:
-            table[packed // 128] = packed % 128
+            table[packed // 256] = _LEVEL_BYTES[packed % 256]
     return bytes(table)
 
 
 def _crowd_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each member of a crowd with its earliest member.
+    """Pair the sets that have a crowded word in their prefix with the earliest and the most copied of them.
 
-    An anchor is two words that follow each other in a set, and near copies mostly agree in one. This
-    settles a line with millions of variants in linear time, before the join could pair them all.
+    This settles a line with millions of variants in linear time, before the join could pair them all.
     """
-    members = sets.withColumn("anchor", F.explode("anchors"))
-    crowds = materialize(members.groupBy("anchor").count().where(F.col("count") >= CROWD_SIZE).select("anchor"))
-    member = F.struct(*_PLACE, "set_no", "size", *_BITMAPS)
-    crowded = lookup(members, _sized(crowds), "anchor", "left_semi").select("anchor", member.alias("x"))
-    paired = lookup(crowded, crowded.groupBy("anchor").agg(F.min("x").alias("y")), "anchor")
-    return paired.where((F.col("x.set_no") != F.col("y.set_no")) & _may_match(threshold)).select("x.set_no", "y.set_no")
+    endings = sets.groupBy(F.element_at("prefix", -1).alias("word")).count()
+    crowded = materialize(endings.where(F.col("count") >= CROWD_SIZE).select("word"))
+    members = sets.withColumn("word", F.explode("prefix")).join(_sized(crowded), "word", "left_semi")
+    members = materialize(members.drop("prefix")).withColumn("x", F.struct("set_no", "size", *_BITMAPS))
+    earliest, most_copied = (F.min_by("x", F.struct(*order, *_PLACE)) for order in ([], [-F.col("n_copies")]))
+    leaders = members.groupBy("word").agg(F.array(earliest, most_copied).alias("leaders"))
+    paired = lookup(members, leaders.select("word", F.explode(F.array_distinct("leaders")).alias("y")), "word")
+    return _pairs_of(paired.where(_may_match(threshold)))
 
 
 def _candidate_pairs(sets: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that pass all filters, except those whose later line is already known to go.
+    """The pairs that pass all filters, except those of two ``settled`` sets, which are known to go.
 
     Of two open sets the smaller is indexed by a shorter prefix, which suffices against larger sets.
     A settled set never probes, so it is indexed by its whole prefix.
     """
-    marks = _sized(settled.withColumn("settled", F.lit(True)))
-    flagged = lookup(sets, marks, "set_no", "left").fillna({"settled": False})
-
-    def postings(rows: DataFrame, prefix: Column) -> DataFrame:
-        return rows.select("set_no", "doc_id", "size", *_BITMAPS, "settled", F.posexplode(prefix).alias("at", "word"))
-
+    flagged = sets.join(_sized(settled.withColumn("settled", F.lit(True))), "set_no", "left")
+    is_open = F.col("settled").isNull()
     short_length = F.col("size") - _ceil_times(F.col("size"), 2 * threshold / (1 + threshold)) + 1
-    probes = postings(flagged.where(~F.col("settled")), F.col("prefix")).alias("x")
-    index = postings(flagged, F.when(F.col("settled"), F.col("prefix")).otherwise(F.slice("prefix", 1, short_length)))
     words_left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    wanted = F.expr("if(y.settled, y.doc_id <= x.doc_id, y.size < x.size OR y.size = x.size AND y.set_no < x.set_no)")
-    filters = [F.col("x.word") == F.col("y.word"), _may_match(threshold), _enough(words_left, threshold), wanted]
-    return probes.join(index.alias("y"), filters).select("x.set_no", "y.set_no")
+    filters = [F.col("x.word") == F.col("y.word"), _may_match(threshold), _enough(words_left, threshold)]
+
+    def postings(rows: DataFrame, prefix: Column, share: int) -> DataFrame:
+        words = rows.select("set_no", *_BITMAPS, F.posexplode(prefix).alias("at", "word"), "size")
+        return words.where(F.pmod("word", F.lit(JOIN_PASSES)) == share)
+
+    def joined(share: int) -> DataFrame:
+        probes = postings(flagged.where(is_open), F.col("prefix"), share)
+        index = postings(flagged, F.slice("prefix", 1, F.when(is_open, short_length).otherwise(F.col("size"))), share)
+        return materialize(_pairs_of(probes.alias("x").join(index.alias("y"), filters)))
+
+    return reduce(DataFrame.union, map(joined, range(JOIN_PASSES)))
+
 
+def _pairs_of(joined: DataFrame) -> DataFrame:
+    """The numbers of the sets ``x`` and ``y`` where they differ, the lower one first."""
+    x, y = F.col("x.set_no"), F.col("y.set_no")
+    return joined.where(x != y).select(F.least(x, y).alias("x_no"), F.greatest(x, y).alias("y_no"))
 
-def _later_matches(texts: DataFrame, sets: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _later_matches(lines: DataFrame, sets: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """Verify pairs of set numbers on their full sets, and return the later ``set_no`` of each that holds."""
-    pairs, found = materialize_measured(pairs.toDF("x_no", "y_no").distinct(), n=F.count("*"))
+    pairs, found = materialize_measured(pairs.distinct(), n=F.count("*"))
     if not found["n"]:
         return pairs.select(F.col("x_no").alias("set_no"))
-    involved = materialize(pairs.select(F.explode(F.array("x_no", "y_no")).alias("set_no")).distinct())
-    n_involved = involved.count()
-    places = lookup(sets, broadcast_if_small(involved, n_involved), "set_no", "left_semi")
-    wanted = places.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_no", "set_no")).alias("wanted"))
-    opened = lookup(texts, broadcast_if_small(wanted, n_involved), _DOCUMENT).withColumn("lines", _folded_lines())
-    line = F.struct(*_PLACE, _word_set(F.get("lines", "line_no")).alias("words")).alias("line")
-    full = materialize(opened.select(*_DOCUMENT, "lines", F.inline("wanted")).select("set_no", line).distinct())
+    involved = pairs.select(F.explode(F.array("x_no", "y_no")).alias("set_no")).distinct()
+    involved, found = materialize_measured(involved, n=F.count("*"))
+    places = lookup(sets.select("set_no", *_PLACE), broadcast_if_small(involved, found["n"]), "set_no", "left_semi")
+    line = F.struct(F.struct(*_PLACE).alias("place"), F.size("words").alias("size"), "words").alias("line")
+    full = materialize(lookup(lines, broadcast_if_small(places, found["n"]), _PLACE).select("set_no", line).distinct())
 
     both = lookup(lookup(pairs, full.toDF("x_no", "x"), "x_no"), full.toDF("y_no", "y"), "y_no")
-    both = both.withColumns({side: F.col(side).withField("size", F.size(f"{side}.words")) for side in "xy"})
-    x_place, y_place = (F.struct(*[f"{side}.{name}" for name in _PLACE]) for side in "xy")
-    later = F.when(x_place > y_place, F.col("x_no")).otherwise(F.col("y_no")).alias("set_no")
+    later = F.when(F.col("x.place") > F.col("y.place"), F.col("x_no")).otherwise(F.col("y_no")).alias("set_no")
     shared = F.size(F.array_intersect("x.words", "y.words"))
     return materialize(both.where(_enough(shared, threshold)).select(later).distinct())
 
 
-def _keep_only(rows: DataFrame, survivors: DataFrame, text: str) -> DataFrame:
-    """Rebuild each text from its lines among ``survivors`` and those without words."""
-    lists = survivors.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("surviving"))
-    lists, found = materialize_measured(lists, rows=F.sum(1 + F.size("surviving") / _NUMBERS_PER_ROW))
-    joined = lookup(rows, broadcast_if_small(lists, found["rows"] or 0), _DOCUMENT, "left")
-    numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
-    unlisted = F.array_except(numbers, F.coalesce("surviving", F.array()))
-    split = joined.withColumn("lines", F.split("text", "\n"))
-    split = split.withColumn("removed", F.filter(unlisted, lambda number: F.get("lines", number).rlike(r"\S")))
-    staying = F.transform(F.array_except(numbers, "removed"), lambda number: F.get("lines", number))
+def _removals(lines: DataFrame, survivors: DataFrame) -> DataFrame:
+    """For each document that loses any, the numbers of the ``lines`` that are not among the ``survivors``."""
+    going = lines.select(*_PLACE).join(survivors, list(_PLACE), "left_anti")
+    lists = going.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+    lists, found = materialize_measured(lists, rows=F.sum(1 + F.size("removed") / _NUMBERS_PER_ROW))
+    return broadcast_if_small(lists, found["rows"] or 0)
+
+
+def _without_lines(rows: DataFrame, text: str) -> DataFrame:
+    """The caller's rows, each without its ``removed`` lines."""
+    split, n_lines = rows.withColumn("lines", F.split("text", "\n")), F.array_size("lines")
+    staying = F.array_except(F.sequence(F.lit(0), n_lines - 1), "removed")
+    cleaned = F.coalesce(F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n"), "text")
     return unpacked(
-        split.withColumn("row", F.col("row").withField(text, F.array_join(staying, "\n"))),
+        split.withColumn("row", F.col("row").withField(text, cleaned)),
         "row",
-        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
+        n_lines=F.coalesce(n_lines, F.lit(0)).cast("long"),
         removed_lines=F.coalesce("removed", F.array()),
     )
 
 
-def _folded_lines() -> Column:
-    """The lines of ``text`` in lower case, with spaces for all other white space."""
-    return F.split(F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " "), "\n")
-
-
-def _word_set(folded_line: Column) -> Column:
-    hashes = F.transform(F.split(folded_line, " "), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-
-
 def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int")
+    """A position in the table of slots. It counts back from the end, where Spark and Python agree."""
+    return word_hash.bitwiseOR(-RARITY_SLOTS).cast("int")
 
 
 def _enough(overlap: Column, threshold: Fraction) -> Column:
@@ -203,11 +227,6 @@ def _ceil_times(size: Column, ratio: Fraction) -> Column:
     return F.ceil(size.cast("long") * ratio.numerator / ratio.denominator).cast("int")
 
 
-def _evaluated(value: Column, name: str) -> Column:
-    """``value`` as a column that the optimiser will not compute again in each filter or key that uses it."""
-    return F.explode_outer(F.array(value)).alias(name)
-
-
 def _sized(narrow_rows: DataFrame) -> DataFrame:
     """Written rows, to be broadcast if they are few enough."""
     return broadcast_if_small(narrow_rows, narrow_rows.count())
