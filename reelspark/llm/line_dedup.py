@@ -26,6 +26,8 @@ from reelspark.workspace import materialize, materialize_measured
 RARITY_SLOTS = 1 << 19
 # Sets whose prefixes end in the same word in these numbers are first compared with their leaders alone.
 CROWD_SIZE = 64
+# A set has a bitmap of 64 bits, and a second one if it has more words than this.
+WORDS_PER_BITMAP = 80
 # The prefixes are joined in so many passes, each over a share of the words, to bound the shuffle on disk.
 JOIN_PASSES = 2
 
@@ -35,9 +37,9 @@ _NUMBERS_PER_ROW = 16
 # A checksum is Spark's cheapest way from a byte to a number, so level n is stored as the byte with the n-th lowest.
 _LEVEL_BYTES = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
 _OTHER_SPACES = "\t\v\f\r"
-_BITMAPS = ("low_bits", "high_bits")
-_DOCUMENT = ("doc_id", "version")
-_PLACE = (*_DOCUMENT, "line_no")
+_BITMAPS = ("all_bits", "half_bits")
+_DOCUMENT = ["doc_id", "version"]
+_PLACE = [*_DOCUMENT, "line_no"]
 
 
 def drop_repeated_lines(
@@ -66,10 +68,10 @@ def drop_repeated_lines(
         sets = _distinct_sets(lines, threshold)
         settled = _later_matches(lines, sets, _crowd_pairs(sets, threshold), threshold)
         matched = _later_matches(lines, sets, _candidate_pairs(sets, settled, threshold), threshold)
-        removals = _removals(lines, lookup(sets, _sized(settled.union(matched)), "set_no", "left_anti"))
+        removals = _removals(lines, sets.join(_sized(settled.union(matched)), "set_no", "left_anti"))
     finally:
         lines.unpersist()
-    return _without_lines(lookup(rows, removals, _DOCUMENT, "left"), text)
+    return _without_lines(rows.join(removals, _DOCUMENT, "left"), text)
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
@@ -93,21 +95,21 @@ def _distinct_sets(lines: DataFrame, threshold: Fraction) -> DataFrame:
     def parities(bit: str) -> Column:
         return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({bit}, int(word & 63)))")
 
-    # Six bits of a word choose the bit that it flips, and the seventh chooses the bitmap.
+    # Six bits of a word choose the bit that it flips, and the seventh whether it belongs to the half.
     per_word = F.struct(
         F.sort_array(F.transform("words", ranked)).alias("ranks"),
         parities("1L").alias("all_bits"),
-        F.shiftrightunsigned(parities("word & 64"), 6).alias("high_bits"),
+        F.when(F.size("words") > WORDS_PER_BITMAP, F.shiftrightunsigned(parities("word & 64"), 6)).alias("half_bits"),
     )
-    # Generators keep the optimiser from computing these again per use, and from sorting whole sets.
-    ordered = lines.select(*_PLACE, F.inline_outer(F.array(per_word)))
+    ordered = lines.select(*_PLACE, _computed_once(per_word))
     size = F.size("ranks")
-    prefix = F.transform(F.slice("ranks", 1, size - _ceil_times(size, threshold) + 1), lambda rank: F.hash(rank))
-    low_bits = F.col("all_bits").bitwiseXOR(F.col("high_bits"))
-    described = F.struct(*_PLACE, size.alias("size"), low_bits.alias("low_bits"), "high_bits", prefix.alias("prefix"))
-    alike = ordered.select(F.inline_outer(F.array(F.struct(F.xxhash64("ranks"), described)))).toDF("digest", "line")
-    firsts = alike.groupBy("digest").agg(F.min("line").alias("first"), F.count("*").alias("n_copies"))
-    return materialize(firsts.select(F.monotonically_increasing_id().alias("set_no"), "n_copies", "first.*"))
+    rarest = F.slice("ranks", 1, size - _ceil_times(size, threshold) + 1)
+    prefix = F.transform(rarest, lambda rank: rank.bitwiseAND(2**31 - 1).cast("int"))
+    described = F.struct(*_PLACE, size.alias("size"), "half_bits", prefix.alias("prefix")).alias("line")
+    alike = ordered.select("all_bits", _computed_once(F.struct(F.xxhash64("ranks").alias("digest"), described)))
+    firsts = alike.groupBy("digest", "all_bits").agg(F.min("line").alias("first"), F.count("*").alias("n_copies"))
+    set_no = F.monotonically_increasing_id().alias("set_no")
+    return materialize(firsts.select(set_no, "n_copies", "all_bits", "first.*"))
 
 
 def _commonness(lines: DataFrame) -> bytes:
@@ -173,9 +175,9 @@ def _later_matches(lines: DataFrame, sets: DataFrame, pairs: DataFrame, threshol
         return pairs.select(F.col("x_no").alias("set_no"))
     involved = pairs.select(F.explode(F.array("x_no", "y_no")).alias("set_no")).distinct()
     involved, found = materialize_measured(involved, n=F.count("*"))
-    places = lookup(sets.select("set_no", *_PLACE), broadcast_if_small(involved, found["n"]), "set_no", "left_semi")
+    places = sets.select("set_no", *_PLACE).join(broadcast_if_small(involved, found["n"]), "set_no", "left_semi")
     line = F.struct(F.struct(*_PLACE).alias("place"), F.size("words").alias("size"), "words").alias("line")
-    full = materialize(lookup(lines, broadcast_if_small(places, found["n"]), _PLACE).select("set_no", line).distinct())
+    full = materialize(lines.join(broadcast_if_small(places, found["n"]), _PLACE).select("set_no", line).distinct())
 
     both = lookup(lookup(pairs, full.toDF("x_no", "x"), "x_no"), full.toDF("y_no", "y"), "y_no")
     later = F.when(F.col("x.place") > F.col("y.place"), F.col("x_no")).otherwise(F.col("y_no")).alias("set_no")
@@ -185,7 +187,7 @@ def _later_matches(lines: DataFrame, sets: DataFrame, pairs: DataFrame, threshol
 
 def _removals(lines: DataFrame, survivors: DataFrame) -> DataFrame:
     """For each document that loses any, the numbers of the ``lines`` that are not among the ``survivors``."""
-    going = lines.select(*_PLACE).join(survivors, list(_PLACE), "left_anti")
+    going = lines.select(*_PLACE).join(survivors, _PLACE, "left_anti")
     lists = going.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     lists, found = materialize_measured(lists, rows=F.sum(1 + F.size("removed") / _NUMBERS_PER_ROW))
     return broadcast_if_small(lists, found["rows"] or 0)
@@ -218,7 +220,8 @@ def _enough(overlap: Column, threshold: Fraction) -> Column:
 def _may_match(threshold: Fraction) -> Column:
     """The bitmap and length filters. Every differing bit stands for at least one word that only one set has."""
     part, whole = threshold.as_integer_ratio()
-    unshared = sum(F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in _BITMAPS)
+    in_all, in_half = F.expr("x.all_bits ^ y.all_bits"), F.expr("coalesce(x.half_bits ^ y.half_bits, 0)")
+    unshared = F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half))
     few_unshared = unshared * (whole + part) <= (F.col("x.size").cast("long") + F.col("y.size")) * (whole - part)
     return few_unshared & _enough(F.least("x.size", "y.size"), threshold)
 
@@ -227,6 +230,11 @@ def _ceil_times(size: Column, ratio: Fraction) -> Column:
     return F.ceil(size.cast("long") * ratio.numerator / ratio.denominator).cast("int")
 
 
+def _computed_once(struct: Column) -> Column:
+    """The fields of ``struct`` as columns whose expressions the optimiser cannot copy into later steps."""
+    return F.inline_outer(F.array(struct))
+
+
 def _sized(narrow_rows: DataFrame) -> DataFrame:
     """Written rows, to be broadcast if they are few enough."""
     return broadcast_if_small(narrow_rows, narrow_rows.count())
