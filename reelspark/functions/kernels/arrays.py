@@ -1,6 +1,7 @@
 """Arrow columns of vectors as matrices, and products over a batch of them."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,24 @@ import pyarrow.compute as pc
 CHUNK_CELLS = 1 << 20
 
 
+class Ranking(NamedTuple):
+    """The best ``scores`` so far and their ``ids``: one row per query, best first, ties to the lower id."""
+
+    scores: np.ndarray
+    ids: np.ndarray
+
+    def offer(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Offer each score and id to the query in ``rows``, which keeps as many as it had."""
+        if not len(rows):
+            return
+        changed, k = np.unique(rows), self.scores.shape[1]
+        rows = np.concatenate([changed.repeat(k), rows])
+        scores, ids = (np.concatenate([held[changed].ravel(), new]) for held, new in zip(self, (scores, ids)))
+        order = np.lexsort((ids, -scores, rows))
+        best = order[rows[order].searchsorted(changed)[:, None] + np.arange(k)]
+        self.scores[changed], self.ids[changed] = scores[best], ids[best]
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
     """A non-empty column of equally long lists as the rows of a matrix; in their own precision if no ``dtype``."""
     return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), -1)

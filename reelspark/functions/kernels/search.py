@@ -6,30 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelspark.functions.kernels.arrays import index_of, row_chunks, to_lists, to_matrix
-
-
-def sign_codes(vectors: pa.Array, planes: np.ndarray) -> pa.Array:
-    """Per vector and hash table, the sides of that table's hyperplanes as the bits of a number."""
-    tables, bits, rank = planes.shape
-    matrix, values = to_matrix(vectors), 1 << np.arange(bits)
-    codes = [
-        (matrix[rows] @ planes.reshape(-1, rank).T > 0).reshape(-1, tables, bits) @ values
-        for rows in row_chunks(len(matrix), tables * bits)
-    ]
-    return to_lists(np.concatenate(codes))
-
-
-def nearest_direction(vectors: pa.Array, directions: np.ndarray) -> pa.Array:
-    """Per vector, the index of the unit vector in ``directions`` at the smallest angle."""
-    matrix = to_matrix(vectors)
-    chunks = row_chunks(len(matrix), len(directions))
-    return pa.array(np.concatenate([(matrix[rows] @ directions.T).argmax(axis=1) for rows in chunks]))
+from reelspark.functions.kernels.arrays import index_of, row_chunks, to_matrix
 
 
 def best_products(tile: pa.Table, k: int, above: float, rounding: bool) -> Iterator[pa.RecordBatch]:
     """For each 'row' vector of a tile, its ``k`` best 'column' vectors, leaving out 'skip' pairs."""
-    rows, columns, skips = (_role(tile, role) for role in ("row", "column", "skip"))
+    rows, columns, skips = (with_role(tile, role) for role in ("row", "column", "skip"))
     if not rows.num_rows or not columns.num_rows:
         return
     row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
@@ -85,7 +67,7 @@ def close_pairs(tile: pa.Table, min_sim: float) -> Iterator[pa.RecordBatch]:
     different ids is matched once.
     """
     diagonal = tile["role"][0].as_py() == "both"
-    rows, columns = (tile, tile) if diagonal else (_role(tile, "row"), _role(tile, "column"))
+    rows, columns = (tile, tile) if diagonal else (with_role(tile, "row"), with_role(tile, "column"))
     row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
     for row, column, sim in _close_cells(rows, columns, min_sim, diagonal):
         yield pa.record_batch({"mid": row_ids[row], "sim_mid": column_ids[column], "sim": sim})
@@ -93,7 +75,7 @@ def close_pairs(tile: pa.Table, min_sim: float) -> Iterator[pa.RecordBatch]:
 
 def close_lists(tile: pa.Table, min_sim: float, rounding: bool) -> Iterator[pa.RecordBatch]:
     """Like :func:`close_pairs`, but one list per 'row' vector: closest first, ties to the lower id."""
-    rows, columns = _role(tile, "row"), _role(tile, "column")
+    rows, columns = with_role(tile, "row"), with_role(tile, "column")
     row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
     for row, column, sim in _close_cells(rows, columns, min_sim, triangle=False):
         order = np.argsort((row << 32) - np.rint(sim * 1e9).astype(np.int64), kind="stable")
@@ -125,5 +107,28 @@ def _close_cells(
         yield row[keep], column[keep], sim[keep]
 
 
-def _role(tile: pa.Table, role: str) -> pa.Table:
+def most_shared(tile: pa.Table, k: int, at_least: int) -> Iterator[pa.RecordBatch]:
+    """For each 'row' set of a tile, the ``k`` 'column' sets of highest overlap for their size, ``other``.
+
+    ``features`` lists a set's members. Overlaps below ``at_least`` do not count, and ties go to the lower id.
+    """
+    rows, columns = with_role(tile, "row"), with_role(tile, "column")
+    if not rows.num_rows or not columns.num_rows:
+        return
+    members = pa.chunked_array([pc.unique(pc.list_flatten(tile["features"]))])
+    left, right = (np.zeros((side.num_rows, len(members)), np.float32) for side in (rows, columns))
+    for matrix, sets in ((left, rows["features"].combine_chunks()), (right, columns["features"].combine_chunks())):
+        matrix[np.asarray(pc.list_parent_indices(sets)), index_of(pc.list_flatten(sets), members)] = 1
+    row_ids, column_ids, sizes = np.asarray(rows["id"]), np.asarray(columns["id"]), np.asarray(columns["other"])
+    for chunk in row_chunks(len(left), len(right)):
+        shared = (left[chunk] @ right.T).astype(np.int64)
+        closeness, cut = np.where(shared >= at_least, shared**2 / sizes, 0), max(len(right) - k, 0)
+        kth = np.partition(closeness, cut)[:, cut, None]
+        above, tied = closeness > kth, (closeness == kth) & (kth > 0)
+        row, column = np.nonzero(above | tied & (tied.cumsum(axis=1) + above.sum(axis=1, keepdims=True) <= k))
+        yield pa.record_batch({"id": row_ids[chunk][row], "other": column_ids[column]})
+
+
+def with_role(tile: pa.Table, role: str) -> pa.Table:
+    """One side of a tile, by ascending id."""
     return tile.filter(pc.field("role") == role).sort_by("id")

@@ -1,68 +1,42 @@
 """Searches that skip most pairs of vectors, for catalogues too large for the exact ones.
 
-Only the choice of pairs is approximate. Every score that they report is exact.
+The movies are hashed into blocks, and each block is clustered once into cells of similar direction. A
+query is compared with a block's cell centres and then only with the movies of promising cells. How many
+those are follows from the query and the cells, so there is nothing to calibrate: the less structure the
+vectors have, the more is read. Only the choice of pairs is approximate; every reported score is exact.
 """
 
-import math
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.config import LIST_LENGTH, NEIGHBOUR_MIN_SIM, SEED
-from reelspark.functions.draws import bucket, uniform
-from reelspark.functions.kernels.search import nearest_direction, sign_codes
+from reelspark.functions.draws import bucket
+from reelspark.functions.kernels.arrays import to_matrix
+from reelspark.functions.kernels.cells import cell_labels, probed_pairs, probed_products
 from reelspark.functions.vectors import is_nonzero
 from reelspark.operators import tiles
-from reelspark.operators.clusters import mean_vectors, unit_vectors
-from reelspark.operators.joins import HotKeys, lookup
-from reelspark.workspace import materialize, materialize_measured
+from reelspark.operators.ranking import top_k
 
-# Most hash buckets are small, so one task works through many.
-VECTORS_PER_TASK = 131_072
-# One vector per taste group is sent to every task, so their number is bounded.
-MAX_TASTE_GROUPS = 4_096
-USERS_PER_TASTE_GROUP = 256
-# These users' exact lists only set the length of the shortlists; every user gets a list.
-CALIBRATION_USERS = 1_000
+# Standard deviations by which a cell may fall short and still be visited. More finds more and reads more.
+CAUTION = 1.5
+# Skipping cells makes larger tiles affordable, so each vector is shuffled less often than in an exact search.
+TILE_SIZE = tiles.TileSize(rows=65_536, columns=131_072)
 
 
 def approx_cosine_pairs(
     vectors: DataFrame,
     min_sim: float = NEIGHBOUR_MIN_SIM,
-    recall: float = 0.97,
-    bucket_size: int = 256,
+    caution: float = CAUTION,
     seed: int = SEED,
-    size: tiles.TileSize = tiles.TileSize(),
+    size: tiles.TileSize = TILE_SIZE,
 ) -> DataFrame:
-    """Most of :func:`tiles.cosine_pairs`, comparing only movies that random hyperplanes keep together.
-
-    There are enough hyperplanes per hash table for buckets of about ``bucket_size`` movies, and enough
-    tables that a pair right at ``min_sim`` is found with probability ``recall``. Closer pairs are
-    found more often, identical vectors always. See Charikar, "Similarity Estimation Techniques from
-    Rounding Algorithms" (2002).
-    """
-    _check_recall(recall)
+    """Most of :func:`tiles.cosine_pairs`. Either movie may find a pair, and identical vectors always do."""
     vectors = vectors.where(is_nonzero("features"))
-    count, rank = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
-    if count <= bucket_size:
-        return tiles.cosine_pairs(vectors, min_sim, size)
-    bits = math.ceil(math.log2(count / bucket_size))
-    same_bucket = (1 - math.acos(min_sim) / math.pi) ** bits
-    n_tables = math.ceil(math.log(1 - recall) / math.log1p(-same_bucket))
-    planes = np.random.default_rng(seed).normal(size=(n_tables, bits, rank))
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def codes(features: pa.Array) -> pa.Array:
-        return sign_codes(features, planes)
-
-    hashed = materialize(vectors.select("mid", "features", codes("features").alias("codes")))
-    placed = hashed.select("mid", "features", F.posexplode("codes").alias("table", "code"))
-    placed = placed.select("mid", "features", (F.col("code") * n_tables + F.col("table")).alias("group"))
-    placed = HotKeys.of(placed, ["group"], size.rows).mark(placed).withColumnRenamed("n_shards", "n_blocks")
-    n_tasks = max(count * n_tables // VECTORS_PER_TASK, vectors.sparkSession.sparkContext.defaultParallelism)
-    found = tiles.pairs_within_groups(placed, min_sim, n_tasks)
+    kernel = partial(probed_pairs, min_sim=min_sim, caution=caution)
+    found = _through_cells(vectors, "mid", vectors, kernel, tiles.PAIR_COLUMNS, seed, size)
     ends = [F.least("mid", "sim_mid").alias("low"), F.greatest("mid", "sim_mid").alias("high")]
     return tiles.both_ways(found.groupBy(*ends).agg(F.max("sim")).toDF("mid", "sim_mid", "sim"))
 
@@ -71,74 +45,30 @@ def approx_user_recs(
     users: DataFrame,
     movies: DataFrame,
     k: int = LIST_LENGTH,
-    recall: float = 0.96,
+    caution: float = CAUTION,
     seed: int = SEED,
-    size: tiles.TileSize = tiles.TileSize(),
+    size: tiles.TileSize = TILE_SIZE,
 ) -> DataFrame:
-    """Each user's ``k`` best movies from a shortlist shared by users of similar taste.
-
-    A taste group's shortlist holds the best movies for its mean vector. Its length is calibrated so
-    that the shortlists cover ``recall`` of the exact lists of a fixed number of users.
-    """
-    _check_recall(recall)
-    users = users.select("uid", "features").where(is_nonzero("features"))
-    n_users = users.count()
-    if n_users == 0:
-        return tiles.top_products(users, movies, k)
-    n_groups = min(math.ceil(n_users / USERS_PER_TASTE_GROUP), MAX_TASTE_GROUPS)
-    pivots = np.array([row.features for row in _drawn(users, n_groups, seed).collect()])
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-
-    @F.arrow_udf("BIGINT")
-    def taste(features: pa.Array) -> pa.Array:
-        return nearest_direction(features, pivots)
-
-    grouped = materialize(users.withColumn("group", taste("features")))
-    groups = materialize(mean_vectors(unit_vectors(grouped), "group"))
-    checked = materialize(_drawn(grouped, CALIBRATION_USERS, seed + 1))
-    wanted = tiles.top_products(checked, movies, k, size=size).join(checked.select("uid", "group"), "uid")
-    shortlists, length = _shortlists(groups, movies, wanted.select("group", "mid"), recall, 64 * k, size)
-
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    # Each group has its own rows of tiles; the grid's only say how many tasks they share.
-    grid = tiles.Grid(max(math.ceil(n_users / size.rows), cores), math.ceil(length / size.columns))
-    offered = lookup(shortlists, movies.select("mid", "features"), "mid")
-    return grid.best(_placed_by_group(grouped, offered, groups, grid, size), k).toDF("uid", "pos", "mid", "score")
+    """Most of each user's ``k`` best movies with a positive prediction, and the next best in place of the rest."""
+    users, movies = (vectors.where(is_nonzero("features")) for vectors in (users, movies))
+    kernel = partial(probed_products, k=k, caution=caution)
+    found = _through_cells(users, "uid", movies, kernel, "uid BIGINT, mid BIGINT, score DOUBLE", seed, size)
+    return top_k(found, ["uid"], [F.desc("score"), "mid"], k).select("uid", "pos", "mid", "score")
 
 
-def _placed_by_group(
-    users: DataFrame, movies: DataFrame, groups: DataFrame, grid: tiles.Grid, size: tiles.TileSize
+def _through_cells(
+    queries: DataFrame, key: str, movies: DataFrame, kernel: tiles.Kernel, schema: str, seed: int, size: tiles.TileSize
 ) -> DataFrame:
-    """Tiles of each group's users by its movies. A large group has several blocks of users."""
-    blocks = groups.select("group", F.ceil(F.col("size") / size.rows).cast("int").alias("n_blocks"))
-    users, movies = lookup(users, blocks, "group"), lookup(movies, blocks, "group")
-    group, n_rows, n_columns = F.col("group"), F.col("n_blocks"), grid.n_columns
-    down = tiles.in_tiles(users, "row", "uid", bucket(n_rows, "uid"), tiles.each_block(n_columns), group)
-    across = tiles.in_tiles(movies, "column", "mid", tiles.each_block(n_rows), bucket(n_columns, "mid"), group)
-    return down.union(across)
-
-
-def _check_recall(recall: float) -> None:
-    if not 0 < recall < 1:
-        raise ValueError(f"recall must lie strictly between 0 and 1, not {recall}")
-
-
-def _drawn(users: DataFrame, count: int, seed: int) -> DataFrame:
-    return users.orderBy(uniform("uid", seed=seed), "uid").limit(count)
-
-
-def _shortlists(
-    groups: DataFrame, movies: DataFrame, wanted: DataFrame, recall: float, depth: int, size: tiles.TileSize
-) -> tuple[DataFrame, int]:
-    """The shortest equally long lists per group that hold ``recall`` of the ``wanted`` entries."""
-    wanted, found = materialize_measured(wanted, n=F.count("*"))
-    needed = math.ceil(recall * found["n"])
-    while True:
-        charts = tiles.top_products(groups, movies, depth, ("group", "mid"), above=-math.inf, size=size)
-        charts = materialize(charts.drop("score"))
-        covered = wanted.join(charts, ["group", "mid"]).orderBy("pos").limit(needed)
-        n_covered, length = covered.agg(F.count("*"), F.max("pos")).first()
-        if n_covered == needed:
-            length = length or depth
-            return charts.where(F.col("pos") <= length).drop("pos"), length
-        depth *= 4
+    """Run ``kernel`` on every block of ``queries`` by every clustered block of ``movies``."""
+
+    def clustered(block: pa.Table) -> pa.Table:
+        block = block.drop_columns("cell").sort_by("mid")
+        return block.append_column("cell", pa.array(cell_labels(to_matrix(block["features"]), seed)))
+
+    grid = tiles.Grid.covering(queries, movies, size)
+    block, no_cell = bucket(grid.n_columns, "mid").alias("block"), F.lit(None).cast("long").alias("cell")
+    blocks = movies.select("mid", "features", block, no_cell).repartitionById(grid.n_columns, "block")
+    cells = blocks.groupBy("block").applyInArrow(clustered, blocks.schema)
+    down = tiles.in_tiles(queries, "row", key, bucket(grid.n_rows, key), tiles.each_block(grid.n_columns))
+    across = tiles.in_tiles(cells, "column", "mid", tiles.each_block(grid.n_rows), F.col("block"), other=F.col("cell"))
+    return grid.apply(down.union(across), kernel, schema)

@@ -120,8 +120,13 @@ def cosine_pairs(vectors: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM, size: T
     """
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_blocks = _block_count(vectors.count(), size.rows, size.smallest, math.isqrt(2 * cores))
-    grouped = vectors.withColumns({"group": F.lit(0), "n_blocks": F.lit(n_blocks)})
-    return both_ways(pairs_within_groups(grouped, min_sim, n_blocks * (n_blocks + 1) // 2))
+    own, other = F.col("own_block"), F.col("other_block")
+    paired = vectors.select("*", bucket(n_blocks, "mid").alias("own_block"), each_block(n_blocks).alias("other_block"))
+    role = F.when(own < other, "row").when(own > other, "column").otherwise("both")
+    placed = in_tiles(paired, role, "mid", F.least(own, other), F.greatest(own, other))
+    number = F.expr("bigint(column_block) * (column_block + 1) div 2 + row_block")
+    kernel = partial(search.close_pairs, min_sim=min_sim)
+    return both_ways(_per_tile(placed, number, n_blocks * (n_blocks + 1) // 2, kernel, PAIR_COLUMNS))
 
 
 def cosine_matches(
@@ -132,17 +137,6 @@ def cosine_matches(
     return grid.apply(grid.place(left, "mid", right, "mid"), partial(search.close_pairs, min_sim=min_sim), PAIR_COLUMNS)
 
 
-def pairs_within_groups(vectors: DataFrame, min_sim: float, n_tasks: int) -> DataFrame:
-    """The close pairs within each ``group``, in one direction. A group is cut into ``n_blocks``."""
-    own, other = F.col("own_block"), F.col("other_block")
-    paired = vectors.withColumn("own_block", bucket(F.col("n_blocks"), "mid"))
-    paired = paired.withColumn("other_block", each_block(F.col("n_blocks")))
-    role = F.when(own < other, "row").when(own > other, "column").otherwise("both")
-    placed = in_tiles(paired, role, "mid", F.least(own, other), F.greatest(own, other), group=F.col("group"))
-    number = F.expr("bigint(column_block) * (column_block + 1) div 2 + row_block")
-    return _per_tile(placed, number, n_tasks, partial(search.close_pairs, min_sim=min_sim), PAIR_COLUMNS)
-
-
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each row of ``mid`` and ``sim_mid`` as it is and with the two swapped."""
     others = [name for name in pairs.columns if name not in ("mid", "sim_mid")]
@@ -156,17 +150,10 @@ def each_block(count: int | Column) -> Column:
 
 
 def in_tiles(
-    vectors: DataFrame,
-    role: str | Column,
-    id_column: str,
-    row: Column,
-    column: Column,
-    group: int | Column = 0,
-    other: Column | None = None,
+    vectors: DataFrame, role: str | Column, id_column: str, row: Column, column: Column, other: Column | None = None
 ) -> DataFrame:
-    """``vectors`` as the kernels take them, in tile ``row`` by ``column``. Each ``group`` has its own tiles."""
+    """``vectors`` as the kernels take them, in tile ``row`` by ``column``, each with one ``other`` number."""
     return vectors.select(
-        F.lit(group).alias("group"),
         row.alias("row_block"),
         column.alias("column_block"),
         F.lit(role).alias("role"),
@@ -183,13 +170,8 @@ def _per_tile(placed: DataFrame, number: Column, n_tiles: int, kernel: Kernel, s
         yield from kernel(pa.Table.from_batches(batches))
 
     n_tasks = min(n_tiles, MAX_TASKS)
-    task = F.pmod(number + bucket(n_tasks, "group"), F.lit(n_tasks)).cast("int")
-    return (
-        placed.withColumn("task", task)
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "group", "row_block", "column_block")
-        .applyInArrow(run, schema)
-    )
+    dealt = placed.withColumn("task", (number % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "row_block", "column_block").applyInArrow(run, schema)
 
 
 def _block_of(n_blocks: int, id_column: str) -> Column:

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from reelspark.functions.kernels import search
+from reelspark.functions.kernels.cells import Cells, cell_labels
 from reelspark.operators import approximate, neighbours, tiles
 from reelspark.queries import recommendations, recommendations_sql, similarity, similarity_sql
 from reelspark.sources.datasets import scan, scans
@@ -15,6 +16,7 @@ from tests.comparing import assert_matches_sql, duckdb_over, rows_of
 from tests.datasets import frame
 
 TINY_TILES = tiles.TileSize(rows=6, columns=7, smallest=1)
+SEARCHED = [("sample_dir", approximate.TILE_SIZE), ("small_dir", approximate.TILE_SIZE), ("awkward_dir", TINY_TILES)]
 # Beside the large values, the small ones make differences that single precision cannot tell.
 VALUES = st.integers(-2, 2) | st.sampled_from([-(2**20), 2**20])
 VECTORS = st.lists(st.lists(VALUES, min_size=3, max_size=3), min_size=1, max_size=90)
@@ -70,10 +72,11 @@ def test_best_products_do_not_depend_on_the_tiling(spark, awkward_dir):
     assert_matches_sql(audiences, recommendations_sql.MOVIE_AUDIENCES, awkward_dir)
 
 
-@pytest.mark.parametrize("size", [tiles.TileSize(), TINY_TILES])
-def test_hashing_finds_most_similar_pairs_and_no_others(spark, sample_dir, size):
-    exact = {(a, b): sim for a, b, sim in duckdb_over(sample_dir).sql(similarity_sql.ITEM_SIMILARITY).fetchall()}
-    rows = approximate.approx_cosine_pairs(scan(spark, sample_dir, MOVIE_FACTORS), bucket_size=8, size=size).collect()
+@pytest.mark.parametrize(("dataset", "size"), SEARCHED)
+def test_cells_find_most_similar_pairs_and_no_others(spark, request, dataset, size):
+    data_dir = request.getfixturevalue(dataset)
+    exact = {(a, b): sim for a, b, sim in duckdb_over(data_dir).sql(similarity_sql.ITEM_SIMILARITY).fetchall()}
+    rows = approximate.approx_cosine_pairs(scan(spark, data_dir, MOVIE_FACTORS), size=size).collect()
     found = {(a, b): sim for a, b, sim in rows}
     assert len(found) == len(rows) >= 0.9 * len(exact)
     assert found == pytest.approx({pair: exact[pair] for pair in found})
@@ -81,12 +84,24 @@ def test_hashing_finds_most_similar_pairs_and_no_others(spark, sample_dir, size)
     assert all(pair in found for pair, sim in exact.items() if sim == 1)
 
 
-def test_a_small_catalogue_is_searched_exactly(spark, awkward_dir):
-    assert_matches_sql(similarity.approx_movie_recs(spark, awkward_dir), similarity_sql.ITEM_SIMILARITY, awkward_dir)
+def test_a_large_catalogue_is_searched_with_a_small_share_of_all_comparisons():
+    draw = np.random.default_rng(1)
+    tastes = draw.normal(size=(300, 50))
+    movies, users = (tastes[draw.integers(300, size=n)] + draw.normal(0, 0.8, (n, 50)) for n in (20_000, 1_000))
+    ids, labels = np.arange(len(movies)), cell_labels(movies, seed=1)
+    units = movies / np.linalg.norm(movies, axis=1, keepdims=True)
+
+    cells = Cells(ids, movies, labels)
+    n_found = sum(len(rows) for rows, _, _ in cells.close_to(movies[:1_000], 0.6, approximate.CAUTION))
+    assert n_found >= 0.95 * (units[:1_000] @ units.T > 0.6).sum() and cells.n_compared < 0.1 * 1_000 * len(movies)
+
+    cells, tenth_best = Cells(ids, movies, labels), np.partition(users @ movies.T, -10)[:, -10:-9]
+    hits = cells.best_for(users, 10, approximate.CAUTION).scores >= tenth_best - 1e-9
+    assert hits.mean() >= 0.9 and cells.n_compared < 0.1 * len(users) * len(movies)
 
 
-@pytest.mark.parametrize(("dataset", "size"), [("sample_dir", tiles.TileSize()), ("awkward_dir", TINY_TILES)])
-def test_shortlists_find_most_of_the_best_movies(spark, request, dataset, size):
+@pytest.mark.parametrize(("dataset", "size"), SEARCHED)
+def test_cells_find_most_of_the_best_movies(spark, request, dataset, size):
     data_dir = request.getfixturevalue(dataset)
     sql = duckdb_over(data_dir)
     sql.register(
