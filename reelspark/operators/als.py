@@ -8,7 +8,6 @@ and fits several models in the same passes over the ratings.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate, takewhile
 
 import numpy as np
@@ -22,8 +21,8 @@ from reelspark.functions.kernels.ridge import Ridge
 from reelspark.functions.scores import has_score
 from reelspark.functions.vectors import dot
 from reelspark.operators.joins import lookup, salted_lookup
-from reelspark.operators.least_squares import Observations, SideSolver, as_known, as_vectors
-from reelspark.workspace import concurrently, materialize
+from reelspark.operators.least_squares import Observations, SideSolver, alternating, as_known, as_vectors
+from reelspark.workspace import materialize
 
 IMPLICIT_SETTINGS = AlsSettings(rank=50, reg_param=30.0)
 
@@ -102,20 +101,13 @@ def continue_training(ratings: DataFrame, movies: DataFrame, reg_param: float =
     """Iterate from the given movie vectors, on the ratings of those movies, as long as asked."""
     usable = lookup(rating_triples(ratings), movies.select("mid"), "mid", "left_semi")
     n_ratings, squares = usable.agg(F.count("*"), F.sum(F.col("score") * F.col("score"))).first()
-    for_users, for_movies = _solvers(Observations.of_ratings(usable), 2 * rank_of(movies), "DOUBLE")
-    problems, movies = [Ridge(reg_param)], as_known(movies, "mid")
-    while True:
-        users = for_users.solve(movies, problems)
-        movies = for_movies.solve(users, problems)
-        if not n_ratings:
-            yield Progress(_model(users, movies), 0, None, None)
-            continue
-        # The normal equations already hold the error, so no pass over the ratings is needed.
-        terms = movies.select((F.col("explained") + F.col("penalty")).alias("gain"), "penalty")
-        terms = terms.union(users.select(F.lit(0.0), "penalty"))
-        gain, penalty = terms.agg(F.sum("gain"), F.sum("penalty")).first()
-        error = max(squares - gain, 0.0)
-        yield Progress(_model(users, movies), n_ratings, math.sqrt(error / n_ratings), (error + penalty) / n_ratings)
+    problems = [Ridge(reg_param)]
+    with alternating(Observations.of_ratings(usable), 2 * rank_of(movies), "DOUBLE") as (for_users, for_movies):
+        movies = for_users.needed(as_known(movies, "mid"))
+        while True:
+            users = for_users.solve(movies, problems)
+            movies = for_movies.solve(users, problems)
+            yield _progress(users, movies, n_ratings, squares)
 
 
 def train_implicit(
@@ -129,11 +121,11 @@ def train_implicit(
     weight = (confidence * F.log1p(F.count("*"))).alias("weight")
     pairs = interactions.groupBy("uid", "mid").agg(weight).withColumn("total", F.col("weight") + 1)
     observations = Observations.of(pairs)
-    for_users, for_movies = _solvers(observations, settings.rank)
     movies = _first_guess(observations, [settings])
-    for _ in range(settings.iterations):
-        users = for_users.solve(movies, [_implicit_problem(movies, settings)])
-        movies = for_movies.solve(users, [_implicit_problem(users, settings)])
+    with alternating(observations, settings.rank) as (for_users, for_movies):
+        for _ in range(settings.iterations):
+            users = for_users.solve(movies, [_implicit_problem(movies, settings)])
+            movies = for_movies.solve(users, [_implicit_problem(users, settings)])
     model = _model(users, movies)
     return FactorModel(model.users.drop("n_ratings"), model.movies.drop("n_ratings"))
 
@@ -143,7 +135,7 @@ def fold_in(ratings: DataFrame, model: FactorModel, side: str, reg_param: float
     own, partners, other = _sides(model, side)
     unknown = lookup(rating_triples(ratings), own.select(side), side, "left_anti")
     solver = SideSolver(Observations.of_ratings(unknown), side, 2 * rank_of(partners), "DOUBLE")
-    return as_vectors(solver.solve(as_known(partners, other), [Ridge(reg_param)]), side)
+    return as_vectors(solver.solve(solver.needed(as_known(partners, other)), [Ridge(reg_param)]), side)
 
 
 def nudge(ratings: DataFrame, model: FactorModel, side: str, rank: int, stiffness: float) -> DataFrame:
@@ -155,7 +147,8 @@ def nudge(ratings: DataFrame, model: FactorModel, side: str, rank: int, stiffnes
     own, partners, other = _sides(model, side)
     residuals = model.predict(rating_triples(ratings)).withColumn("score", F.col("score") - F.col("prediction"))
     solver = SideSolver(Observations.of_ratings(residuals), side, rank)
-    steps = as_vectors(solver.solve(as_known(partners, other), [Ridge(stiffness, weighted=False)]), side)
+    known = solver.needed(as_known(partners, other))
+    steps = as_vectors(solver.solve(known, [Ridge(stiffness, weighted=False)]), side)
     moved = F.zip_with("features", "step", lambda value, step: value + step).alias("features")
     return own.join(steps.withColumnRenamed("features", "step"), side).select(side, moved)
 
@@ -170,11 +163,11 @@ def _train_together(
     observations: Observations, grid: Sequence[AlsSettings], held_out_folds: Sequence[int | None]
 ) -> list[FactorModel]:
     problems = [Ridge(settings.reg_param, held_out_fold=fold) for settings, fold in zip(grid, held_out_folds)]
-    for_users, for_movies = _solvers(observations, sum(settings.rank for settings in grid))
     movies = _first_guess(observations, grid)
-    for _ in range(grid[0].iterations):
-        users = for_users.solve(movies, problems)
-        movies = for_movies.solve(users, problems)
+    with alternating(observations, sum(settings.rank for settings in grid)) as (for_users, for_movies):
+        for _ in range(grid[0].iterations):
+            users = for_users.solve(movies, problems)
+            movies = for_movies.solve(users, problems)
     return [_model(users, movies, index) for index in range(len(grid))]
 
 
@@ -184,9 +177,14 @@ def _sides(model: FactorModel, side: str) -> tuple[DataFrame, DataFrame, str]:
     return (model.users, model.movies, "mid") if side == "uid" else (model.movies, model.users, "uid")
 
 
-def _solvers(observations: Observations, width: int, precision: str = "FLOAT") -> list[SideSolver]:
-    prepare = [partial(SideSolver, observations, side, width, precision) for side in ("uid", "mid")]
-    return concurrently(observations.rows.sparkSession, prepare)
+def _progress(users: DataFrame, movies: DataFrame, n_ratings: int, squared_scores: float | None) -> Progress:
+    """The normal equations already hold the error, so no pass over the ratings is needed."""
+    if not n_ratings:
+        return Progress(_model(users, movies), 0, None, None)
+    terms = movies.select((F.col("explained") + F.col("penalty")).alias("gain"), "penalty")
+    gain, penalty = terms.union(users.select(F.lit(0.0), "penalty")).agg(F.sum("gain"), F.sum("penalty")).first()
+    error = max(squared_scores - gain, 0.0)
+    return Progress(_model(users, movies), n_ratings, math.sqrt(error / n_ratings), (error + penalty) / n_ratings)
 
 
 def _model(users: DataFrame, movies: DataFrame, index: int = 0) -> FactorModel:

@@ -42,3 +42,28 @@ def rows_of(result: DataFrame, decimals: int = 6) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with floats rounded."""
     rows = [tuple(round(v, decimals) if isinstance(v, float) else v for v in row) for row in result.collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_nodes(result: DataFrame) -> list[str]:
+    """A line for each step that computing ``result`` would run; what lies behind a cache is not among them."""
+    waiting, lines = [result._jdf.queryExecution().executedPlan().initialPlan()], []
+    while waiting:
+        node = waiting.pop()
+        lines.append(node.simpleString(10))
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return lines
+
+
+def rows_read(spark, action) -> int:
+    """How many rows the Spark jobs of ``action`` read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker, stages = spark.sparkContext.statusTracker(), range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n))

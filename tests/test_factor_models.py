@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from reelspark.config import AlsSettings
 from reelspark.operators import als, evaluation, least_squares
 from reelspark.plans import models as jobs
+from reelspark.plans.recommendations import run_offline
 from reelspark.queries import models, recommendations
 from reelspark.sources.datasets import scan, working_store
 from reelspark.streaming.models import update_factors
 from reelspark.streaming.sources import Replay
-from reelspark.tables import MOVIE_FACTORS, RATING_EVENTS, RATINGS, USER_FACTORS
-from tests.comparing import rows_of
+from reelspark.tables import MOVIE_FACTORS, MOVIE_NEIGHBOURS, RATING_EVENTS, RATINGS, USER_FACTORS, USER_RECS
+from tests.comparing import plan_nodes, rows_of
 from tests.datasets import frame
 
 
@@ -77,6 +78,22 @@ def test_splitting_hot_ids_gives_the_exact_least_squares_vectors(spark, awkward_
     assert_same_vectors(vectors_of(model.movies, "mid"), expected, 1e-5)
 
 
+def test_a_training_step_shuffles_vectors_but_neither_ratings_nor_routes(spark, awkward_dir, as_if_large, monkeypatch):
+    plans, materialize = [], least_squares.materialize
+
+    def recording(rows):
+        plans.append(plan_nodes(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(least_squares, "materialize", recording)
+    als.train_als(scan(spark, awkward_dir, RATINGS), AlsSettings(rank=2, iterations=1))
+    steps = [nodes for nodes in plans if "CoGroups" in nodes[0]]
+    assert len(steps) == 2
+    for nodes in steps:
+        parcels, vectors = (node for node in nodes if node.startswith("Exchange"))
+        assert "target#" in parcels and "home#" in vectors and sum("InMemoryTableScan" in node for node in nodes) == 2
+
+
 def test_planted_tastes_are_learnt_as_well_as_by_sparks_own_als(spark):
     draw = np.random.default_rng(3)
     truth = draw.uniform(0.2, 1.5, (200, 3)) @ draw.uniform(0.2, 1.5, (3, 100))
@@ -113,6 +130,20 @@ def test_the_offline_job_publishes_ordered_symmetric_lists(spark, small_dir):
     assert set(zip(movies.id, movies.mid, movies.score)) == set(zip(movies.mid, movies.id, movies.score))
 
 
+def test_the_offline_lists_are_the_true_ones_of_the_model_saved_with_them(spark, small_dir):
+    store = working_store(spark, small_dir, RATINGS)
+    run_offline(store, AlsSettings(rank=8, iterations=1))
+    users, movies = halves(jobs.saved_model(store).stacked().toPandas())
+    lists, neighbours = (dict(store.read(stored).collect()) for stored in (USER_RECS, MOVIE_NEIGHBOURS))
+    for uid, vector in users.items():
+        offers = sorted((-round(vector @ other, 9), mid) for mid, other in movies.items())
+        assert [entry.mid for entry in lists.get(uid, [])] == [mid for key, mid in offers[:10] if key < 0]
+    units = {mid: vector / np.linalg.norm(vector) for mid, vector in movies.items()}
+    for mid, unit in units.items():
+        close = {sim_mid: unit @ other for sim_mid, other in units.items() if sim_mid != mid and unit @ other > 0.6}
+        assert dict(neighbours.get(mid, [])) == pytest.approx(close)
+
+
 def test_the_tuner_marks_the_lowest_held_out_error(spark, sample_dir):
     store = working_store(spark, sample_dir, RATINGS)
     results = jobs.tune(store).toPandas().sort_values("grid_index")
