@@ -4,21 +4,27 @@ Pairing up all movies of one user or one tag is quadratic in the largest of them
 exact, yet keep the busiest users and the most common tags out of the pairing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.config import CANDIDATE_LIMIT, NEIGHBOUR_MIN_SIM
 from reelspark.functions.draws import bucket
+from reelspark.functions.kernels.search import most_shared
 from reelspark.functions.scores import is_like, rounded
+from reelspark.operators import tiles
 from reelspark.operators.catalogue import tag_votes
-from reelspark.operators.joins import lookup
+from reelspark.operators.joins import broadcast_if_small, lookup
 from reelspark.operators.ordered import running_sum, with_running
 from reelspark.operators.ranking import top_k
-from reelspark.operators.tiles import both_ways
-from reelspark.workspace import materialize
+from reelspark.workspace import materialize, materialize_measured
 
-# Accounts that become mask bits; there are 2 to this power of different masks.
-BUSIEST_USERS = 6
+# An account is heavy if it likes more than this share of all liked movies, and more than so many.
+HEAVY_SHARE = 1 / 8
+MIN_HEAVY_LIKES = 64
+# The most cells, one per movie and heavy account, on each side of a tile.
+TILE_CELLS = 1 << 24
 # The fewest common fans or tags that make two movies a pair.
 MIN_SHARED = 2
 # Movies per chunk of one user or tag; a task pairs up two chunks at a time.
@@ -28,47 +34,55 @@ CHUNK_MEMBERS = 256
 def co_liked_movies(ratings: DataFrame, k: int = CANDIDATE_LIMIT) -> DataFrame:
     """Each movie's ``k`` most similar ones, by the cosine of their sets of fans.
 
-    A pair needs two common fans. The busiest accounts, which may like the whole catalogue, become
-    bits in a mask per movie, and their part of a pair's count is read off the two masks.
+    A pair needs two common fans. Heavy accounts, however many, are never paired up. Each movie lists its
+    heavy fans; their part of a pair's count is read off the two lists, and the pairs that they alone
+    make are searched in tiles.
     """
-    likes = materialize(ratings.where(is_like()).select("uid", "mid").distinct())
-    activity = materialize(likes.groupBy("uid").agg(F.count("*").alias("n_members")))
-    busiest = [row.uid for row in activity.orderBy(F.desc("n_members"), "uid").head(BUSIEST_USERS)]
-    bit = F.coalesce(*[F.when(F.col("uid") == uid, 1 << at) for at, uid in enumerate(busiest)], F.lit(0))
-    movies = materialize(likes.groupBy("mid").agg(F.count("*").alias("n_fans"), F.bit_or(bit).alias("mask")))
-    others = movies.toDF("sim_mid", "other_fans", "other_mask")
-
-    ordinary = likes.where(bit == 0).select("uid", F.col("mid").alias("member"))
-    counted = _member_pairs(ordinary, activity, "uid").groupBy("first", "second").count()
-    counted = lookup(lookup(counted.toDF("mid", "sim_mid", "n_ordinary"), movies, "mid"), others, "sim_mid")
-    by_mask = lookup(movies, _best_by_mask(others, k + 1), "mask").withColumn("n_ordinary", F.lit(0))
+    liked = ratings.where(is_like()).select("uid", "mid").distinct()
+    likes, found = materialize_measured(liked, n_movies=F.approx_count_distinct("mid"))
+    is_heavy = F.col("n_members") > max(found["n_movies"] * HEAVY_SHARE, MIN_HEAVY_LIKES)
+    activity = likes.groupBy("uid").agg(F.count("*").alias("n_members"))
+    activity, found = materialize_measured(activity, n_heavy=F.count_if(is_heavy))
+    heavy = broadcast_if_small(activity.where(is_heavy).select("uid", F.col("uid").alias("heavy")), found["n_heavy"])
+    likes = lookup(likes, heavy, "uid", "left")
+    heavy_fans = F.sort_array(F.collect_list("heavy")).alias("heavy_fans")
+    movies = materialize(likes.groupBy("mid").agg(F.count("*").alias("n_fans"), heavy_fans))
 
     def scored(pairs: DataFrame) -> DataFrame:
-        n_common = F.col("n_ordinary").cast("long") + F.expr("bit_count(mask & other_mask)")
+        pairs = lookup(lookup(pairs, movies, "mid"), movies.toDF("sim_mid", "other_fans", "other_heavy"), "sim_mid")
+        n_common = F.col("n_ordinary").cast("long") + F.size(F.array_intersect("heavy_fans", "other_heavy"))
         sim = n_common / F.sqrt(F.col("n_fans").cast("double") * F.col("other_fans"))
         pairs = pairs.select("mid", "sim_mid", n_common.alias("n_common"), sim.alias("sim"))
         return pairs.where((F.col("n_common") >= MIN_SHARED) & (F.col("mid") != F.col("sim_mid")))
 
-    # A pair found both ways is undercounted by the masks alone, so the larger count is the true one.
-    # If the true one misses the first cut, the undercounted one cannot make the second.
+    ordinary = likes.where(F.isnull("heavy")).select("uid", F.col("mid").alias("member"))
+    counted = _member_pairs(ordinary, activity, "uid").groupBy("first", "second").count()
     order = [rounded("sim").desc(), "sim_mid"]
-    finalists = (
-        top_k(both_ways(scored(counted)), ["mid"], order, k)
-        .drop("pos")
-        .union(scored(by_mask))
-        .groupBy("mid", "sim_mid")
-        .agg(F.max("n_common").alias("n_common"), F.max("sim").alias("sim"))
-    )
-    return top_k(finalists, ["mid"], order, k).select("mid", "pos", "sim_mid", "n_common", "sim")
+    best = top_k(tiles.both_ways(scored(counted.toDF("mid", "sim_mid", "n_ordinary"))), ["mid"], order, k)
+    if found["n_heavy"] >= MIN_SHARED:
+        # A pair found both ways is undercounted by heavy fans alone, so the larger count is the true one.
+        # If the true one misses the first cut, the undercounted one cannot make the second.
+        alone = _best_by_heavy_fans(movies, k + 1, found["n_heavy"]).withColumn("n_ordinary", F.lit(0))
+        pooled = best.drop("pos").union(scored(alone)).groupBy("mid", "sim_mid")
+        best = top_k(pooled.agg(F.max("n_common").alias("n_common"), F.max("sim").alias("sim")), ["mid"], order, k)
+    return best.select("mid", "pos", "sim_mid", "n_common", "sim")
+
 
+def _best_by_heavy_fans(movies: DataFrame, k: int, n_heavy: int) -> DataFrame:
+    """Each ``mid`` with the ``k`` movies, itself included, that are most similar through heavy accounts alone.
 
-def _best_by_mask(others: DataFrame, k: int) -> DataFrame:
-    """For every possible mask, the ``k`` movies that are most similar through busy accounts alone."""
-    least_known = top_k(others, ["other_mask"], ["other_fans", "sim_mid"], k).drop("pos")
-    masks = least_known.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2**BUSIEST_USERS - 1))))
-    shared = F.expr("bit_count(mask & other_mask)")
-    closeness = shared * shared / F.col("other_fans")
-    return top_k(masks.where(shared >= MIN_SHARED), ["mask"], [closeness.desc(), "sim_mid"], k).drop("pos")
+    Of movies with the same heavy fans one asks for all, and only the ``k`` with fewest fans can be an answer.
+    """
+    fans = movies.where(F.size("heavy_fans") >= MIN_SHARED).withColumnRenamed("heavy_fans", "features")
+    offered = materialize(top_k(fans, ["features"], ["n_fans", "mid"], k))
+    asking, most = offered.where("pos = 1"), min(max(TILE_CELLS // n_heavy, 1), tiles.TileSize.columns)
+    grid = tiles.Grid.covering(asking, offered, tiles.TileSize(most, most))
+    down = tiles.in_tiles(asking, "row", "mid", bucket(grid.n_rows, "mid"), tiles.each_block(grid.n_columns))
+    column = bucket(grid.n_columns, "mid")
+    across = tiles.in_tiles(offered, "column", "mid", tiles.each_block(grid.n_rows), column, other=F.col("n_fans"))
+    best = grid.apply(down.union(across), partial(most_shared, k=k, at_least=MIN_SHARED), "id BIGINT, other BIGINT")
+    asked_for = lookup(fans, asking.select("features", F.col("mid").alias("id")), "features")
+    return lookup(asked_for, best, "id").select("mid", F.col("other").alias("sim_mid"))
 
 
 def tag_similar_movies(taggings: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM) -> DataFrame:
@@ -108,7 +122,7 @@ def tag_similar_movies(taggings: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM)
     pairs = products.groupBy("mid", "sim_mid").agg(
         F.count("*").alias("n_shared"), (dot / F.max("lengths")).alias("sim")
     )
-    return both_ways(pairs.where((F.col("n_shared") >= MIN_SHARED) & (rounded("sim") > min_sim)))
+    return tiles.both_ways(pairs.where((F.col("n_shared") >= MIN_SHARED) & (rounded("sim") > min_sim)))
 
 
 def _member_pairs(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from reelspark.workspace import materialize_measured
 
 # The most rows of a few small columns that are ever broadcast by hint.
 BROADCAST_ROWS = 500_000
-# The most keys that are spelt out in a filter.
+# The most keys, and the most ranges of keys, that are spelt out in a filter.
 PUSHDOWN_KEYS = 1_000
+PUSHDOWN_RANGES = 32
 # Rows of one key per task in a salted join.
 SALTED_ROWS = 65_536
 
@@ -74,14 +77,25 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
 
 
 def restriction(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that cuts any table down to the values that the integer ``key`` has in ``rows``.
+    """A function that cuts any table down to the values that ``key`` has in ``rows``.
 
-    Up to ``PUSHDOWN_KEYS`` values become a filter, which reaches the scan and skips most of a table
-    clustered by that key. More values become a semi join.
+    Up to ``BROADCAST_ROWS`` values never make the table shuffle. If they are integers, the ranges that
+    cover them also reach the scan, which skips the rest of a table clustered by that key.
     """
     keys = rows.select(key).distinct()
-    found = [row[0] for row in keys.limit(PUSHDOWN_KEYS + 1).collect()]
-    if len(found) > PUSHDOWN_KEYS or None in found:
+    found = keys.limit(BROADCAST_ROWS + 1).toArrow()[key].to_pylist()
+    keys = broadcast_if_small(keys, len(found))
+    if len(found) > BROADCAST_ROWS or not all(isinstance(value, int) for value in found):
         return lambda table: lookup(table, keys, key, "left_semi")
-    condition = f"{key} IN ({', '.join(str(int(value)) for value in found)})" if found else "false"
-    return lambda table: table.where(condition)
+    if not found:
+        return lambda table: table.where("false")
+    in_ranges = " OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in _covering_ranges(sorted(found)))
+    if len(found) > PUSHDOWN_KEYS:
+        return lambda table: lookup(table.where(in_ranges), keys, key, "left_semi")
+    return lambda table: table.where(f"{key} IN ({', '.join(map(str, found))})").where(in_ranges)
+
+
+def _covering_ranges(ascending: list[int]) -> list[tuple[int, int]]:
+    """At most ``PUSHDOWN_RANGES`` ranges that hold all the values and leave out the widest gaps."""
+    cuts = nlargest(PUSHDOWN_RANGES - 1, range(1, len(ascending)), key=lambda at: ascending[at] - ascending[at - 1])
+    return [(ascending[start], ascending[stop - 1]) for start, stop in pairwise([0, *sorted(cuts), len(ascending)])]

@@ -93,13 +93,7 @@ def candidates(
     keys: Sequence[str] = ("uid",),
 ) -> DataFrame:
     """Each trigger's most similar eligible neighbours, numbered in ``candidate_pos``."""
-    triggers, depth = triggers.drop("history"), None
-    if settings.seen == "exclude" and index.longest > LONG_LIST:
-        # A user with n ratings can rule out at most n neighbours, so the rest of a list is not needed.
-        counts = ratings.groupBy("uid").agg(F.least(F.count("*"), F.lit(index.longest)).alias("_n_rated"))
-        triggers = lookup(triggers, counts, "uid", "left")
-        depth = (F.coalesce("_n_rated", F.lit(0)) + settings.candidate_limit).cast("int")
-    neighbours = trigger_neighbours(triggers, index, depth).drop("_n_rated")
+    neighbours = _worth_flagging(triggers.drop("history"), index, ratings, settings)
     flagged = flag_seen(neighbours, ratings, one_per_user=list(keys) == ["uid"])
     eligible = flagged.where(F.col("seen") == (settings.seen == "only")).drop("seen")
     return top_k(eligible, keys, [F.desc("sim"), "mid"], settings.candidate_limit, "candidate_pos")
@@ -191,23 +185,34 @@ def event_recs(
 
 def pooled_ratings(events: DataFrame, ratings: DataFrame) -> DataFrame:
     """The scored events, and the scored stored ratings of the users who sent any event."""
-    stored = lookup(ratings, events.select("uid").distinct(), "uid", "left_semi")
     columns = ["uid", *histories.RATING_ORDER]
-    return stored.select(columns).union(events.select(columns)).where(has_score())
+    return _of_users_in(events, ratings).select(columns).union(events.select(columns)).where(has_score())
 
 
 def event_neighbours(events: DataFrame, neighbours: DataFrame) -> DataFrame:
     """All stored neighbours of each event's movie. A movie without a list gives no row."""
-    triggers = events.select("event_id", "uid", F.col("mid").alias("trigger_mid"))
-    return trigger_neighbours(triggers, NeighbourIndex.of(neighbours)).drop("trigger_mid")
+    return trigger_neighbours(_as_triggers(events), NeighbourIndex.of(neighbours)).drop("trigger_mid")
+
+
+def event_candidates(events: DataFrame, neighbours: DataFrame, ratings: DataFrame, seen: bool) -> DataFrame:
+    """Those of :func:`event_neighbours` that the event's user has, or has not, any row for in ``ratings``."""
+    triggers, index, theirs = _as_triggers(events), NeighbourIndex.of(neighbours), _of_users_in(events, ratings)
+    only_seen = ScoringSettings(seen="only")
+    offered = _worth_flagging(triggers, index, theirs, only_seen) if seen else trigger_neighbours(triggers, index)
+    return flag_seen(offered, theirs).where(F.col("seen") == seen).drop("seen", "trigger_mid")
 
 
 def top_candidates(events: DataFrame, neighbours: DataFrame, ratings: DataFrame, n: int = CANDIDATE_LIMIT) -> DataFrame:
     """Per event, the ``n`` most similar movies that its user has not rated, and the ``n`` they have."""
-    theirs = lookup(ratings, events.select("uid").distinct(), "uid", "left_semi")
-    flagged = flag_seen(event_neighbours(events, neighbours), theirs)
-    best = top_k(flagged, ["event_id", "seen"], [F.desc("sim"), "mid"], n)
-    return best.select("event_id", "seen", "pos", "uid", "mid", "sim")
+    triggers, index = _as_triggers(events), NeighbourIndex.of(neighbours)
+    theirs = materialize(histories.rated_pairs(_of_users_in(events, ratings)))
+
+    def best(seen: bool) -> DataFrame:
+        settings = ScoringSettings(candidate_limit=n, seen="only" if seen else "exclude")
+        chosen = candidates(triggers, index, theirs, settings, ["event_id"]).withColumnRenamed("candidate_pos", "pos")
+        return chosen.select("event_id", F.lit(seen).alias("seen"), "pos", "uid", "mid", "sim")
+
+    return best(seen=False).union(best(seen=True))
 
 
 def rerank_candidates(events: DataFrame, ratings: DataFrame, neighbours: DataFrame, model: FactorModel) -> DataFrame:
@@ -221,5 +226,33 @@ def rerank_candidates(events: DataFrame, ratings: DataFrame, neighbours: DataFra
     return best.select("uid", "mid", "pos", "trigger_mid", "sim", "prediction")
 
 
+def _worth_flagging(
+    triggers: DataFrame, index: NeighbourIndex, ratings: DataFrame, settings: ScoringSettings
+) -> DataFrame:
+    """The :func:`trigger_neighbours`, but of a long list only about as many as the user has ratings."""
+    if index.longest <= LONG_LIST:
+        return trigger_neighbours(triggers, index)
+    counts = ratings.groupBy("uid").agg(F.least(F.count("*"), F.lit(index.longest)).cast("int").alias("_n_rated"))
+    counted, n_rated = lookup(triggers, counts, "uid", "left").fillna({"_n_rated": 0}), F.col("_n_rated")
+    if settings.seen == "exclude":
+        # A user with n ratings can rule out at most n neighbours, so the rest of a list is not needed.
+        return trigger_neighbours(counted, index, n_rated + settings.candidate_limit).drop("_n_rated")
+    # The shorter of the list and the user's ratings is looked up in the other.
+    list_is_shorter = F.size("sims") <= n_rated
+    by_list = trigger_neighbours(counted, index, F.when(list_is_shorter, n_rated).otherwise(0)).drop("_n_rated")
+    others = index.join(counted, "trigger_mid").where(~list_is_shorter).select(triggers.columns)
+    entries = trigger_neighbours(triggers.select("trigger_mid").distinct(), index)
+    by_ratings = lookup(lookup(others, histories.rated_pairs(ratings), "uid"), entries, ["trigger_mid", "mid"])
+    return by_list.unionByName(by_ratings)
+
+
+def _as_triggers(events: DataFrame) -> DataFrame:
+    return events.select("event_id", "uid", F.col("mid").alias("trigger_mid"))
+
+
+def _of_users_in(events: DataFrame, ratings: DataFrame) -> DataFrame:
+    return lookup(ratings, events.select("uid").distinct(), "uid", "left_semi")
+
+
 def _current_triggers(ratings: DataFrame, settings: ScoringSettings) -> DataFrame:
     return materialize(histories.latest_triggers(histories.recent_ratings(ratings, settings.history_length)))

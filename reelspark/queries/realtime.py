@@ -31,14 +31,12 @@ def event_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours of each live rating's movie that its user has not rated."""
-    flagged = realtime.flag_seen(event_neighbours(spark, data_dir), scan(spark, data_dir, RATINGS))
-    return flagged.where("NOT seen").drop("seen")
+    return realtime.event_candidates(*scans(spark, data_dir, RATING_EVENTS, MOVIE_NEIGHBOURS, RATINGS), seen=False)
 
 
 def seen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours of each live rating's movie that its user has rated."""
-    flagged = realtime.flag_seen(event_neighbours(spark, data_dir), scan(spark, data_dir, RATINGS))
-    return flagged.where("seen").drop("seen")
+    return realtime.event_candidates(*scans(spark, data_dir, RATING_EVENTS, MOVIE_NEIGHBOURS, RATINGS), seen=True)
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("reelspark tests", "local[*]", settings)
@@ -29,13 +30,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def datasets_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the datasets sf0.001 and sf0.01", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(datasets_dir):
+    return os.path.join(datasets_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(datasets_dir):
+    return os.path.join(datasets_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -75,6 +83,8 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(ordered, "SLICE_ROWS", 12)
     monkeypatch.setattr(ranking, "PAGE_PLACES", 4)
     monkeypatch.setattr(cooccurrence, "CHUNK_MEMBERS", 3)
+    monkeypatch.setattr(cooccurrence, "MIN_HEAVY_LIKES", 6)
+    monkeypatch.setattr(cooccurrence, "TILE_CELLS", 100)
     monkeypatch.setattr(realtime, "LONG_LIST", 5)
     monkeypatch.setattr(realtime, "MANY_ENTRIES", 5)
     monkeypatch.setattr(joins, "PUSHDOWN_KEYS", 3)

@@ -6,18 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelspark.operators import ordered
+from reelspark.config import ScoringSettings
+from reelspark.operators import cooccurrence, ordered, realtime
 from reelspark.operators.joins import lookup, restriction, salted_lookup
 from reelspark.operators.ranking import first_unseen
-from reelspark.queries import named_queries
+from reelspark.queries import named_queries, similarity_sql
 from reelspark.sources.datasets import scan
-from reelspark.tables import RATINGS
-from tests.comparing import rows_of
-from tests.datasets import frame
-
-
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+from reelspark.tables import MOVIE_NEIGHBOURS, RATINGS
+from tests.comparing import assert_matches_sql, plan_of, rows_of
+from tests.datasets import frame, write_dataset
 
 
 @pytest.mark.parametrize("slice_rows", [3, 25])
@@ -90,6 +87,47 @@ def test_a_few_keys_become_a_filter_of_the_scan(spark, small_dir):
     assert restriction(ratings.limit(0), "uid")(ratings).count() == 0
 
 
+def test_many_keys_reach_the_scan_as_ranges_and_never_shuffle_the_table(spark, small_dir, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings = scan(spark, small_dir, RATINGS)
+    wanted = ratings.where("ts % 3 = 0")
+    found = restriction(wanted, "ts")(ratings)
+    assert found.count() == wanted.count() > 1_000
+    assert "BroadcastHashJoin" in plan_of(found) and "PushedFilters: [Or(" in plan_of(found)
+
+
+def test_twenty_shared_accounts_are_counted_exactly_but_never_paired_up(spark, tmp_path, monkeypatch):
+    draw, paired, member_pairs = random.Random(2), [], cooccurrence._member_pairs
+    likes = [(uid, mid, 5.0, 0) for uid in range(220) for mid in draw.sample(range(200), 130 if uid < 20 else 4)]
+    data_dir = write_dataset(tmp_path, {RATINGS: likes})
+
+    def recording(rows, sizes, key):
+        paired.extend(row.uid for row in rows.collect())
+        return member_pairs(rows, sizes, key)
+
+    monkeypatch.setattr(cooccurrence, "_member_pairs", recording)
+    result = cooccurrence.co_liked_movies(scan(spark, data_dir, RATINGS))
+    assert_matches_sql(result, similarity_sql.CO_LIKED_MOVIES, data_dir)
+    assert set(paired) == set(range(20, 220))
+
+
+@pytest.mark.parametrize(("seen", "expected"), [("exclude", [1, 3]), ("only", [2, 9_000])])
+def test_an_ordinary_user_never_goes_through_a_catalogue_long_list(spark, monkeypatch, seen, expected):
+    offered, flag_seen = [], realtime.flag_seen
+
+    def recording(neighbours, *arguments, **options):
+        offered.append(neighbours.count())
+        return flag_seen(neighbours, *arguments, **options)
+
+    monkeypatch.setattr(realtime, "flag_seen", recording)
+    lists = frame(spark, MOVIE_NEIGHBOURS, [(0, [(mid, 1 - mid / 10**5) for mid in range(1, 10_000)])])
+    triggers = frame(spark, "uid BIGINT, trigger_mid BIGINT", [(7, 0)])
+    ratings = frame(spark, RATINGS, [(7, 2, 4.0, 0), (7, 9_000, 4.0, 0), (7, 20_000, 4.0, 0)])
+    settings = ScoringSettings(candidate_limit=2, seen=seen)
+    chosen = realtime.candidates(triggers, realtime.NeighbourIndex.of(lists), ratings, settings)
+    assert sorted(row.mid for row in chosen.collect()) == expected and offered[0] <= 5
+
+
 def test_first_unseen_looks_as_deep_as_each_user_needs(spark, as_if_large):
     chart = frame(spark, "mid BIGINT, place BIGINT", [(100 + place, place) for place in range(1, 31)])
     seen = [(1, mid) for mid in range(101, 130)] + [(2, 102), (2, 102), (2, 999)]
