@@ -1,4 +1,4 @@
-"""The numbers that define the recommender's behaviour, and the settings that override them."""
+"""The thresholds and sizes behind lists and models, and the settings that override them."""
 
 from dataclasses import dataclass
 from typing import Literal

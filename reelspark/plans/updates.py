@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators import catalogue, merges, neighbours
-from reelspark.operators.joins import restriction
+from reelspark.operators.joins import lookup, restriction
 from reelspark.plans.loading import MOVIE_FEED, RATING_FEED, TAG_FEED, accept_lines, append_rows
+from reelspark.sources.connectors import Collection, Connector
 from reelspark.sources.store import Store
 from reelspark.tables import (
     MOVIE_FACTORS,
     MOVIE_NEIGHBOURS,
+    MOVIE_TEXT_FIELDS,
     MOVIES,
     RATING_COLUMNS,
     RATINGS,
@@ -19,9 +21,10 @@ from reelspark.tables import (
     TAGGINGS,
     Table,
 )
-from reelspark.workspace import concurrently, materialize
+from reelspark.workspace import concurrently, materialize, materialize_measured
 
 CURRENT_RATINGS = Table("current_ratings", RATING_COLUMNS, key=("uid", "mid"))
+ORIGIN_NOTE = "current_ratings_origin"
 CHANGED_DOCUMENTS = Table("changed_search_documents", SEARCH_DOCUMENTS.schema, format="json")
 
 
@@ -39,14 +42,11 @@ def merge_movie_delivery(store: Store, lines: DataFrame) -> DataFrame:
 def merge_rating_delivery(store: Store, lines: DataFrame) -> DataFrame:
     """Upsert rating lines into the table of one current rating per user and movie.
 
-    The table starts from the stored ratings. Returns the rows written, each with its ``outcome``.
+    The table follows the stored ratings: it takes in what was appended to them, and starts afresh if
+    they were replaced. Returns the rows that the delivery writes, each with its ``outcome``.
     """
-    if not store.has(CURRENT_RATINGS):
-        store.replace(CURRENT_RATINGS, merges.current_ratings(store.read(RATINGS)))
-    delivered = accept_lines(store, RATING_FEED, lines)
-    pairs = delivered.select("uid", "mid").distinct()
-    stored = store.read(CURRENT_RATINGS, only=lambda rows: rows.join(pairs, ["uid", "mid"], "left_semi"))
-    changes = materialize(merges.merge_ratings(stored, delivered).where("outcome != 'unchanged'"))
+    _follow_stored_ratings(store)
+    changes = materialize(_rating_changes(store, accept_lines(store, RATING_FEED, lines)))
     store.upsert(CURRENT_RATINGS, changes)
     return changes
 
@@ -54,21 +54,65 @@ def merge_rating_delivery(store: Store, lines: DataFrame) -> DataFrame:
 def refresh_search_documents(store: Store, lines: DataFrame) -> DataFrame:
     """Export the whole documents of the movies that gain a tag from tag lines, and return the gains.
 
-    The new taggings are stored in the same commit, so that the next delivery builds on them.
+    The new taggings and the search documents, if the store has them, change in the same commit. A
+    delivery without gains, such as a repeated one, leaves the last export in place.
     """
     movies, stored = store.read_together(MOVIES, TAGGINGS)
     delivered = accept_lines(store, TAG_FEED, lines)
-    changes = materialize(catalogue.tag_changes(movies, stored, delivered))
+    changes, found = materialize_measured(catalogue.tag_changes(movies, stored, delivered), n=F.count("*"))
     documents = catalogue.unique_movies(movies).join(changes.select("mid", F.col("new_tags").alias("tags")), "mid")
     with store.transaction() as transaction:
-        export = partial(transaction.replace, CHANGED_DOCUMENTS, documents)
-        concurrently(store.spark, [export, partial(append_rows, transaction, TAGGINGS, delivered.subtract(stored))])
+        writes = [partial(append_rows, transaction, TAGGINGS, delivered.subtract(stored))]
+        if found["n"] or not store.has(CHANGED_DOCUMENTS):
+            writes.append(partial(transaction.replace, CHANGED_DOCUMENTS, documents))
+        if found["n"] and store.has(SEARCH_DOCUMENTS):
+            writes.append(partial(transaction.upsert, SEARCH_DOCUMENTS, documents))
+        concurrently(store.spark, writes)
     return changes
 
 
+def sync_collections(store: Store, lines: DataFrame, documents: Connector, lists: Connector) -> list[DataFrame]:
+    """Bring two external collections into step with a whole new catalogue, given as movie lines.
+
+    ``documents`` then holds exactly that catalogue, and ``lists`` only similarities within it. What to
+    send follows from what each collection holds, so a stopped sync is resumed by running it again.
+    Returns each collection's keys with their ``action``.
+    """
+    movies = materialize(catalogue.unique_movies(accept_lines(store, MOVIE_FEED, lines)))
+    documents, lists = Collection(store.spark, documents, MOVIES), Collection(store.spark, lists, MOVIE_NEIGHBOURS)
+    concurrently(store.spark, [documents.create, lists.create])
+    entries = neighbours.edges(lists.read().join(movies, "mid", "left_semi"))
+    within = lookup(entries, movies.select(F.col("mid").alias("sim_mid")), "sim_mid", "left_semi")
+    syncs = [
+        partial(documents.sync, movies, F.struct(*MOVIE_TEXT_FIELDS)),
+        partial(lists.sync, neighbours.nest_edges(within), F.sort_array("recs")),
+    ]
+    return concurrently(store.spark, syncs)
+
+
 def extend_movie_neighbours(store: Store) -> DataFrame:
     """Work the movies that have a vector but no list into the stored lists, and return the new edges."""
     added = materialize(neighbours.missing_edges(store.read(MOVIE_NEIGHBOURS), store.read(MOVIE_FACTORS)))
     kept = neighbours.edges(store.read(MOVIE_NEIGHBOURS, only=restriction(added, "mid")))
     store.upsert(MOVIE_NEIGHBOURS, neighbours.nest_edges(kept.unionByName(added)))
     return added
+
+
+def _follow_stored_ratings(store: Store) -> None:
+    """Merging a rating twice is harmless, so it does not matter if the ratings change meanwhile."""
+    origin = store.note(ORIGIN_NOTE)
+    present = {"replaced_at": store.replaced_at(RATINGS), "folders": store.folders(RATINGS)}
+    if origin == present:
+        return
+    with store.transaction() as transaction:
+        if origin and origin["replaced_at"] == present["replaced_at"]:
+            transaction.upsert(CURRENT_RATINGS, _rating_changes(store, store.read_beyond(RATINGS, origin["folders"])))
+        else:
+            transaction.replace(CURRENT_RATINGS, merges.current_ratings(store.read(RATINGS)))
+        transaction.note(ORIGIN_NOTE, present)
+
+
+def _rating_changes(store: Store, ratings: DataFrame) -> DataFrame:
+    pairs = ratings.select("uid", "mid").distinct()
+    stored = store.read(CURRENT_RATINGS, only=lambda rows: rows.join(pairs, ["uid", "mid"], "left_semi"))
+    return merges.merge_ratings(stored, ratings).where("outcome != 'unchanged'")

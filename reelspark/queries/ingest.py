@@ -2,18 +2,20 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelspark.functions.lists import sorted_by
 from reelspark.operators import audits, catalogue, neighbours, records
 from reelspark.plans import loading, updates
 from reelspark.queries.inputs import archived_delivery, restored_delivery, restored_files
-from reelspark.sources.connectors import Connector
+from reelspark.sources.connectors import Collection, Connector
 from reelspark.sources.datasets import scan, scans, table_path, working_store
 from reelspark.sources.store import Store
 from reelspark.tables import (
     MOVIE_LINES,
     MOVIE_NEIGHBOURS,
+    MOVIE_TEXT_FIELDS,
     MOVIES,
     RATING_EVENTS,
     RATING_LINES,
@@ -149,6 +151,28 @@ def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_outcomes(store, updates.CURRENT_RATINGS, changes)
 
 
+def sync_external_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the catalogue and the similarity lists, then sync both to the delivered catalogue.
+
+    Files stand in for the collections. Returns what was done to each key and what it holds afterwards.
+    """
+    documents, lists = (Connector("parquet", {"path": new_folder(spark, name)}) for name in ("documents", "lists"))
+    documents.write(catalogue.unique_movies(scan(spark, data_dir, MOVIES)))
+    lists.write(scan(spark, data_dir, MOVIE_NEIGHBOURS))
+    store, lines = working_store(spark, data_dir), scan(spark, data_dir, MOVIE_LINES)
+    on_documents, on_lists = updates.sync_collections(store, lines, documents, lists)
+
+    def report(name: str, actions: DataFrame, collection: Collection, content: Column) -> DataFrame:
+        held = collection.read().select("mid", content)
+        return actions.join(held, "mid", "left").select(F.lit(name).alias("collection_name"), "*")
+
+    fields = F.array(*MOVIE_TEXT_FIELDS).alias("doc_fields")
+    nearest_first = sorted_by("recs", lambda entry: -entry.score)["mid"].alias("neighbours")
+    return report("documents", on_documents, Collection(spark, documents, MOVIES), fields).unionByName(
+        report("lists", on_lists, Collection(spark, lists, MOVIE_NEIGHBOURS), nearest_first), allowMissingColumns=True
+    )
+
+
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in the stored tables, before training or publishing from them."""
     return audits.store_audit(*scans(spark, data_dir, MOVIES, RATINGS, TAGGINGS))

@@ -82,6 +82,23 @@ SELECT *, if(mid IN (SELECT mid FROM stored), 'updated', 'inserted') AS outcome
 UNION ALL SELECT *, 'unchanged' FROM stored ANTI JOIN changed USING (mid)
 """
 
+SYNC_EXTERNAL_COLLECTIONS = f"""
+WITH held AS (SELECT mid, [{TEXT_FIELDS}] AS fields FROM {_STORED_MOVIES}),
+wanted AS (SELECT mid, [{TEXT_FIELDS}] AS fields FROM {_DELIVERED_MOVIES}), remaining AS (
+  SELECT mid, list(sim_mid ORDER BY sim DESC, sim_mid) AS mids FROM {sql.EDGES}
+  WHERE mid IN (SELECT mid FROM wanted) AND sim_mid IN (SELECT mid FROM wanted) GROUP BY mid
+)
+SELECT 'documents' AS collection_name, mid,
+       CASE WHEN held.fields IS NULL THEN 'insert' WHEN wanted.fields IS NULL THEN 'delete'
+            WHEN held.fields IS DISTINCT FROM wanted.fields THEN 'replace' ELSE 'none' END AS action,
+       wanted.fields AS doc_fields, CAST(NULL AS BIGINT[]) AS neighbours
+FROM held FULL JOIN wanted USING (mid)
+UNION ALL
+SELECT 'lists', mid, CASE WHEN mids IS NULL THEN 'delete' WHEN len(mids) < len(recs) THEN 'replace' ELSE 'none' END,
+       NULL, mids
+FROM movie_neighbours LEFT JOIN remaining USING (mid)
+"""
+
 MERGE_RATING_DELIVERY = f"""
 SELECT uid, mid, score, ts,
        CASE WHEN stored THEN 'unchanged'

@@ -21,12 +21,9 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
-    def names(self, pattern: str, last: int | None = None) -> list[str]:
-        """The sorted names that match a glob, or only the ``last`` few of them."""
-        matches = self._files.globStatus(self._path(pattern))
-        count = 0 if matches is None else len(matches)
-        first = 0 if last is None else max(count - last, 0)
-        return [matches[index].getPath().getName() for index in range(first, count)]
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names that match a glob."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path(pattern)) or []]
 
     def move(self, source: str, target: str) -> None:
         if not self._files.rename(self._path(source), self._path(target)):

@@ -8,7 +8,7 @@ policy what may go.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial, reduce
@@ -47,8 +47,7 @@ class Store:
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
         self.file_format = file_format
-        newest = self.files.names(f"{self.root}/_commits/*.json", last=1)
-        self._known_commit = int(newest[0].removesuffix(".json")) if newest else 0
+        self._known_commit = 0
 
     def tables(self) -> list[Table]:
         """All tables, as they were last written."""
@@ -70,6 +69,10 @@ class Store:
         """How many times ``table`` has been changed."""
         return self._entry(table)["revision"]
 
+    def replaced_at(self, table: Table) -> int:
+        """The revision at which ``table`` was last replaced whole; 0 if it never was."""
+        return self._entry(table).get("replaced_at", 0)
+
     def note(self, name: str) -> Any:
         """The value that a transaction last recorded under ``name``, or None."""
         return self._head()[1]["notes"].get(name)
@@ -82,7 +85,8 @@ class Store:
         """Folders of ``table`` that were replaced or compacted, or are not published yet."""
         home = f"{self.root}/{table.name}"
         present = [f"{home}/{name}" for name in self.files.names(f"{home}/*")]
-        return sorted(set(present) - set(self.folders(table)))
+        used = {part["path"] for entry in self._head()[1]["tables"].values() for part in entry["parts"]}
+        return sorted(set(present) - used)
 
     def read(self, table: Table, only: Restriction | None = None) -> DataFrame:
         """The current rows of ``table``, unaffected by later changes.
@@ -91,6 +95,10 @@ class Store:
         """
         return self.read_together(table, only=only)[0]
 
+    def read_beyond(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows of a table without a key that lie outside ``folders``: all that was appended or rewritten since."""
+        return self._resolve(table, [part for part in self._entry(table)["parts"] if part["path"] not in folders])
+
     def read_together(self, *tables: Table, only: Restriction | None = None) -> list[DataFrame]:
         """Several tables as of one commit."""
         entries = self._head()[1]["tables"]
@@ -188,8 +196,7 @@ class Store:
 
     def _resolve(self, table: Table, parts: list[dict], only: Restriction | None = None) -> DataFrame:
         if not parts:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(table.schema)]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, table)
         only = only or (lambda rows: rows)
         if not table.key or len(parts) == 1:
             return only(self._scan(table, parts))
@@ -216,9 +223,13 @@ class Store:
         return f"{self.root}/_commits/{number:012d}.json"
 
     def _head(self) -> tuple[int, dict]:
-        number = self._known_commit
-        while self.files.exists(self._commit_path(number + 1)):
-            number += 1
+        """The newest commit. Numbers have no gaps, so doubling and halving strides find it without a listing."""
+        number, stride = self._known_commit, 1
+        while self.files.exists(self._commit_path(number + stride)):
+            number, stride = number + stride, stride * 2
+        while stride := stride // 2:
+            if self.files.exists(self._commit_path(number + stride)):
+                number += stride
         self._known_commit = number
         if number == 0:
             return 0, {"tables": {}, "notes": {}}
@@ -261,6 +272,12 @@ class Transaction:
             raise ValueError(f"{table.name} has no key to upsert by")
         return self._stage(table, rows, replaces=False)
 
+    def pin(self, table: Table, source: Table) -> DataFrame:
+        """``table`` becomes the present rows of ``source``, in the same files, and ignores its later changes."""
+        parts = self.store._entry(self.store.table(source.name))["parts"]
+        self.changes.append((table, parts, True))
+        return self.store._resolve(table, parts)
+
     def note(self, name: str, value: Any) -> None:
         """Record a small JSON value, such as a model's settings, along with the writes."""
         self._notes[name] = value
@@ -272,6 +289,7 @@ class Transaction:
             state["tables"][table.name] = {
                 "table": asdict(table),
                 "revision": entry["revision"] + 1,
+                "replaced_at": entry["revision"] + 1 if replaces else entry.get("replaced_at", 0),
                 "parts": parts if replaces else entry["parts"] + parts,
             }
         state["notes"].update(self._notes)
@@ -283,6 +301,12 @@ class Transaction:
         return self.store._resolve(table, [part])
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty DataFrame with the columns of ``table``."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(table.schema)]
+    return spark.range(0).select(nulls).limit(0)
+
+
 def _part(path: str, file_format: str) -> dict:
     """One folder of a table. ``writes`` counts the appends or upserts that it holds."""
     return {"path": path, "format": file_format, "writes": 0}

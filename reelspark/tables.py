@@ -38,16 +38,16 @@ QUARANTINE = Table("quarantine", f"source STRING, {LINE_COLUMNS}, reason STRING,
 MOVIES = Table("movies", MOVIE_COLUMNS, key=("mid",), cluster_by="mid")
 RATINGS = Table("ratings", RATING_COLUMNS, cluster_by="uid")
 TAGGINGS = Table("taggings", "uid BIGINT, mid BIGINT, tag STRING, ts BIGINT", cluster_by="uid")
-SEARCH_DOCUMENTS = Table("search_documents", f"{MOVIE_COLUMNS}, tags STRING", format="json")
+SEARCH_DOCUMENTS = Table("search_documents", f"{MOVIE_COLUMNS}, tags STRING", key=("mid",), format="json")
 
 RATING_EVENTS = Table("rating_events", f"event_id BIGINT, {RATING_COLUMNS}, arrived_at TIMESTAMP")
 RATING_MESSAGES = Table(
     "rating_messages", "msg_id BIGINT, msg_key STRING, payload STRING, arrived_at TIMESTAMP"
 )
-RECENT_LISTS = Table("recent_lists", "cache_key STRING, entries ARRAY<STRING>")
+RECENT_LISTS = Table("recent_lists", "cache_key STRING, entries ARRAY<STRING>", key=("cache_key",))
 
-USER_FACTORS = Table("user_factors", "uid BIGINT, features ARRAY<FLOAT>", key=("uid",))
-MOVIE_FACTORS = Table("movie_factors", "mid BIGINT, features ARRAY<FLOAT>", key=("mid",))
+USER_FACTORS = Table("user_factors", "uid BIGINT, features ARRAY<FLOAT>", key=("uid",), cluster_by="uid")
+MOVIE_FACTORS = Table("movie_factors", "mid BIGINT, features ARRAY<FLOAT>", key=("mid",), cluster_by="mid")
 MOVIE_NEIGHBOURS = Table("movie_neighbours", f"mid BIGINT, {RECS_COLUMN}", key=("mid",))
 USER_RECS = Table("user_recs", f"uid BIGINT, {RECS_COLUMN}")
 STREAM_RECS = Table("stream_recs", f"uid BIGINT, {RECS_COLUMN}, lists_revision INT", key=("uid",))

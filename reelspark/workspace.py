@@ -4,6 +4,7 @@ Lineage is cut by writing Parquet to the shared folder named by ``spark.checkpoi
 table also gives Spark its true size, so that broadcasts are chosen on facts rather than estimates.
 """
 
+import atexit
 import contextvars
 import tempfile
 import uuid
@@ -35,14 +36,19 @@ _scope: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("scope
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a single-machine session may leave it unset. It gets a temporary one, removed when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelspark-"))
+    temporary = tempfile.TemporaryDirectory(prefix="reelspark-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

@@ -5,11 +5,15 @@ The delivered lines, damaged ones included, are made up for these tests.
 
 import json
 
+import numpy as np
 import pytest
 
 from reelspark import cli, tables
 from reelspark.config import AlsSettings
-from reelspark.plans import end_to_end, loading, models, statistics, updates
+from reelspark.operators import histories
+from reelspark.operators.ranking import unnest_recs
+from reelspark.plans import end_to_end, loading, models, recommendations, statistics, updates
+from reelspark.sources.connectors import Collection, Connector
 from reelspark.sources.datasets import scan, working_store
 from reelspark.tables import MOVIE_FACTORS, MOVIE_NEIGHBOURS, MOVIES, QUARANTINE, RATINGS, SEARCH_DOCUMENTS, TAGGINGS
 from tests.comparing import rows_of
@@ -91,6 +95,71 @@ def test_a_delivery_of_tags_builds_on_the_one_before(spark, store):
     assert store.read(TAGGINGS).count() == 3
 
 
+def test_a_repeated_delivery_of_tags_keeps_its_export_and_the_documents_follow(spark, store):
+    store.replace(MOVIES, frame(spark, MOVIES, [(2, *"abcdefghi"), (3, *"abcdefghi")]))
+    store.create(TAGGINGS)
+    loading.export_search_documents(store)
+    for _ in range(2):
+        updates.refresh_search_documents(store, frame(spark, tables.TAG_LINES, [("a", "1,2,slow,5")]))
+    assert rows_of(store.read(updates.CHANGED_DOCUMENTS).select("mid", "tags")) == [(2, "slow")]
+    assert rows_of(store.read(SEARCH_DOCUMENTS).select("mid", "tags")) == [(2, "slow"), (3, None)]
+
+
+def test_current_ratings_follow_reloads_and_appends_but_not_compaction(spark, store):
+    def merged(line):
+        changes = updates.merge_rating_delivery(store, frame(spark, tables.RATING_LINES, [("a", line)]))
+        return rows_of(changes.select("outcome")), rows_of(store.read(updates.CURRENT_RATINGS))
+
+    store.replace(RATINGS, frame(spark, RATINGS, [(1, 1, 4.0, 10)]))
+    assert merged("2,2,3.0,20") == ([("inserted",)], [(1, 1, 4.0, 10), (2, 2, 3.0, 20)])
+    store.append(RATINGS, frame(spark, RATINGS, [(1, 1, 2.0, 30)]))
+    store.compact(RATINGS)
+    assert merged("1,1,5.0,25") == ([], [(1, 1, 2.0, 30), (2, 2, 3.0, 20)])
+    store.replace(RATINGS, frame(spark, RATINGS, [(9, 9, 5.0, 99)]))
+    assert merged("9,9,1.0,5") == ([], [(9, 9, 5.0, 99)])
+
+
+def test_a_stopped_sync_resumes_and_then_sends_nothing(spark, store, files, tmp_path, monkeypatch):
+    paths = {name: str(tmp_path / name) for name in ("documents", "lists")}
+    lists, send = Collection(spark, Connector("json", {"path": paths["lists"]}), MOVIE_NEIGHBOURS), Collection.send
+    lists.send(frame(spark, MOVIE_NEIGHBOURS, [(1, [(2, 0.7)]), (2, [(99, 0.9), (1, 0.7)]), (99, [(2, 0.9)])]), 0)
+    command = ["sync", files["movies"], "--connector=json", *(f"--{name}=path={path}" for name, path in paths.items())]
+
+    def refusing_lists(collection, rows, version, **options):
+        if version and collection.table == MOVIE_NEIGHBOURS:
+            raise ValueError("simulated stop")
+        send(collection, rows, version, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Collection, "send", refusing_lists)
+        assert run(store, *command) == 1
+    assert run(store, *command) == run(store, *command) == 0
+    assert rows_of(lists.read()) == [(1, [(2, 0.7)]), (2, [(1, 0.7)])]
+    assert [spark.read.text(path).count() for path in paths.values()] == [6, 3 + 2]
+
+
+def test_publishers_store_the_forms_that_other_programs_read(spark, small_dir):
+    store = working_store(spark, small_dir, RATINGS, MOVIE_NEIGHBOURS)
+    edges = recommendations.publish_similarity_lookups(store).select("mid", "sim_mid", "sim")
+    maps = store.read(recommendations.SIMILARITY_MAPS).selectExpr("mid", "explode(sims)")
+    assert rows_of(maps) == rows_of(edges) != []
+    recent = recommendations.export_recent_ratings(store).drop("ts")
+    assert rows_of(histories.from_cache_lists(store.read(tables.RECENT_LISTS))) == rows_of(recent) != []
+    entries = recommendations.seed_stream_recs(store).select("uid", "pos", "mid", "score")
+    assert rows_of(unnest_recs(store.read(tables.STREAM_RECS).drop("lists_revision"))) == rows_of(entries) != []
+
+
+def test_new_user_vectors_and_cluster_means_are_stored(spark, awkward_dir):
+    store = working_store(spark, awkward_dir, tables.USER_FACTORS, MOVIE_FACTORS)
+    newcomers = recommendations.publish_newcomer_recs(store, scan(spark, awkward_dir, tables.RATING_EVENTS))
+    assert store.read(tables.USER_FACTORS).join(newcomers, "uid").count() == newcomers.count() > 0
+    members = models.cluster_movies(store, k=3).join(store.read(MOVIE_FACTORS), "mid").toPandas().groupby("cluster_id")
+    means = dict(store.read(models.CLUSTER_MEANS).select("cluster_id", "mean").collect())
+    assert means.keys() == members.groups.keys()
+    for cluster, vectors in members.features:
+        assert means[cluster] == pytest.approx(np.mean([v / np.linalg.norm(v) for v in vectors], axis=0), abs=1e-6)
+
+
 @pytest.mark.parametrize(
     ("merge", "lines", "merged"),
     [

@@ -97,6 +97,22 @@ def test_a_repeated_or_older_batch_is_ignored(spark, store):
     assert rows_of(store.read(LOG)) == [(0, ""), (1, "")]
 
 
+def test_the_newest_of_many_commits_is_found_in_a_few_probes(spark, store, monkeypatch):
+    for batch_id in range(45):
+        store.apply_once("writer", batch_id, lambda transaction: None)
+    reopened, probes = Store(spark, store.root), []
+    monkeypatch.setattr(reopened.files, "exists", lambda path: probes.append(path) or store.files.exists(path))
+    assert reopened.last_batch("writer") == 44 and len(probes) <= 12
+
+
+def test_a_pinned_table_keeps_its_rows_and_its_files_in_use(spark, store):
+    store.replace(LOG, frame(spark, LOG, [(1, "old")]))
+    with store.transaction() as transaction:
+        transaction.pin(pinned := Table("pinned", LOG.schema), LOG)
+    store.replace(LOG, frame(spark, LOG, [(1, "new")]))
+    assert rows_of(store.read(pinned)) == [(1, "old")] and store.unused_folders(LOG) == []
+
+
 def test_a_clustered_table_is_sorted_and_spreads_a_hot_key(spark, store, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     uid = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") % 1000).alias("uid")
@@ -133,6 +149,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_connectors_identify_documents_by_key_and_hide_their_options():
     # The address and password are made up for this test.
-    mongo = connectors.mongodb_collection("mongodb://user:secret@db.example", "films", "lists", key="uid")
-    assert mongo.options["idFieldList"] == "uid" and "secret" not in repr(mongo)
-    assert connectors.elasticsearch_index("search.example:9200", "films").options["es.mapping.id"] == "mid"
+    mongo = connectors.Connector(connectors.MONGODB, {"connection.uri": "mongodb://user:secret@db.example"})
+    assert mongo.keyed_by("uid").options["idFieldList"] == "uid" and "secret" not in repr(mongo)
+    assert connectors.Connector(connectors.ELASTICSEARCH).keyed_by("mid").options == {"es.mapping.id": "mid"}
