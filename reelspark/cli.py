@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from reelspark import config, tables
 from reelspark.config import AlsSettings, ScoringSettings
@@ -173,7 +174,18 @@ def _stream(store: Store, args: Arguments) -> None:
         if args.job != "recs":
             raise ValueError("--follow-neighbours applies to recs")
         job = partial(job, follow_neighbours=True)
-    job(_live_rows(store, args, table), store, None if args.once else args.interval).awaitTermination()
+    if args.sink:
+        if args.job not in ("recs", "recs-from-cache", "search-documents"):
+            raise ValueError("--sink applies to recs, recs-from-cache and search-documents")
+        job = partial(job, sink=Connector(args.sink, _options(args.sink_option)))
+    interval = None if args.once else args.interval
+    if args.kafka and table == tables.RATING_EVENTS:
+        # A consumer group serves one query, so the quarantine reads the topic under a group of its own.
+        name, topic = f"{args.job.replace('-', '_')}_topic", _topic(args)
+        aside = ingest.set_malformed_aside(name, replace(topic, group=None).read(store.spark), store, interval)
+        _await_all([aside, job(ingest.valid_messages(topic.read(store.spark)), store, interval)])
+    else:
+        _await_all([job(_live_rows(store, args, table), store, interval)])
 
 
 def _run_all(store: Store, args: Arguments) -> None:
@@ -197,7 +209,15 @@ def _import(store: Store, args: Arguments) -> None:
 
 def _export(store: Store, args: Arguments) -> None:
     """Copy a table to any Spark data source."""
-    _connector(args).write(store.read(store.table(args.table)), args.mode)
+    table, connector = store.table(args.table), _connector(args)
+    (connector.keyed_by(args.key) if args.key else connector).write(store.read(table), args.mode)
+
+
+def _sync(store: Store, args: Arguments) -> None:
+    """Send external movie documents and similarity lists only what a new catalogue changes."""
+    documents, lists = (Connector(args.connector, _options(args.option + own)) for own in (args.documents, args.lists))
+    for actions in updates.sync_collections(store, read_lines(store.spark, args.movies), documents, lists):
+        actions.groupBy("action").count().show()
 
 
 def _compact(store: Store, args: Arguments) -> None:
@@ -220,10 +240,25 @@ def _live_rows(store: Store, args: Arguments, table: tables.Table) -> DataFrame:
         if table == tables.RATING_LINES:
             return watch_lines(store.spark, args.folder)
         return Folder(args.folder, table, args.folder_format).read(store.spark)
-    if table not in (tables.RATING_MESSAGES, tables.RATING_EVENTS):
+    if table != tables.RATING_MESSAGES:
         raise ValueError(f"{args.job} reads a --folder")
-    messages = Topic(args.kafka, args.topic).read(store.spark)
-    return messages if table == tables.RATING_MESSAGES else ingest.valid_messages(ingest.decode_messages(messages))
+    return _topic(args).read(store.spark)
+
+
+def _topic(args: Arguments) -> Topic:
+    if not args.topic:
+        raise ValueError("--kafka needs a --topic")
+    return Topic(args.kafka, args.topic, args.starting_offsets, args.group, _options(args.kafka_option))
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all have ended, and stop them all as soon as one fails."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _base_settings(args: Arguments) -> AlsSettings:
@@ -237,9 +272,13 @@ def _settings(store: Store, args: Arguments) -> AlsSettings:
 
 
 def _connector(args: Arguments) -> Connector:
-    if not all("=" in option for option in args.option):
-        raise ValueError("each --option must be KEY=VALUE")
-    return Connector(args.connector, dict(option.split("=", 1) for option in args.option))
+    return Connector(args.connector, _options(args.option))
+
+
+def _options(pairs: Sequence[str]) -> dict[str, str]:
+    if not all("=" in pair for pair in pairs):
+        raise ValueError("each option must be KEY=VALUE")
+    return dict(pair.split("=", 1) for pair in pairs)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -268,14 +307,20 @@ def _parser() -> argparse.ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--kafka", metavar="HOST:PORT", help="brokers of the rating topic")
     origin.add_argument("--folder", help="a folder to watch for new files")
-    source.add_argument("--topic", default=Topic.name)
+    pairs = {"action": "append", "default": [], "metavar": "KEY=VALUE"}
+    source.add_argument("--topic", help="the name of the rating topic")
+    source.add_argument("--group", help="the consumer group; by default Spark makes one up")
+    source.add_argument("--starting-offsets", default=Topic.starting_offsets, help="latest, earliest, or JSON")
+    source.add_argument("--kafka-option", help="such as maxOffsetsPerTrigger or kafka.sasl.mechanism", **pairs)
+    source.add_argument("--sink", help="a Spark data source that also gets each changed list or document")
+    source.add_argument("--sink-option", **pairs)
     source.add_argument("--folder-format", choices=FORMATS, default="parquet")
     source.add_argument("--interval", type=float, default=config.TRIGGER_SECONDS, help="seconds between batches")
     source.add_argument("--once", action="store_true", help="stop when all that has arrived is processed")
     source.add_argument("--seen", choices=("exclude", "only"), help="what to do with movies the user has rated")
     source.add_argument("--follow-neighbours", action="store_true", help="take up newly published similarity lists")
     external.add_argument("--connector", required=True, help="a Spark data source, such as mongodb or json")
-    external.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
+    external.add_argument("--option", **pairs)
 
     parser = argparse.ArgumentParser(prog="reelspark", description="Movie recommendation jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -313,6 +358,11 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, external)
     export.add_argument("table")
     export.add_argument("--mode", choices=("errorifexists", "append", "overwrite"), default="errorifexists")
+    export.add_argument("--key", help="the column that identifies a document in MongoDB or Elasticsearch")
+    sync = command("sync", _sync, external)
+    sync.add_argument("movies", help="the whole new catalogue: a text file, folder or glob")
+    for name in ("documents", "lists"):
+        sync.add_argument(f"--{name}", help=f"an option for the collection of {name} alone", **pairs)
     command("compact", _compact).add_argument("table")
     query = commands.add_parser("query", help="Run a named query over a dataset folder.", parents=[output])
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")

@@ -1,7 +1,7 @@
-"""The matrix arithmetic that a task runs on one bounded block of vectors.
+"""The arithmetic that a task runs on one bounded block of vectors, or on one user's state.
 
-Spark decides which rows meet in a block; these functions only multiply and solve. They are shipped
-with each job by value, so executors need NumPy and PyArrow but not this package.
+Spark decides which rows meet; these functions only multiply, solve and merge. They are shipped with
+each job by value, so executors need NumPy, pandas and PyArrow but not this package.
 """
 
 import sys

@@ -87,11 +87,15 @@ def seen_items(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return theirs.groupBy("uid", "mid").agg(F.min("ts").alias("first_ts"))
 
 
+def cache_key() -> Column:
+    """The key under which the front end caches the ratings of ``uid``."""
+    return F.concat(F.lit(CACHE_KEY_PREFIX), F.col("uid").cast("string")).alias("cache_key")
+
+
 def to_cache_lists(recent: DataFrame) -> DataFrame:
     """Recent ratings as the front end caches them: 'mid:score' entries under 'uid:<uid>'."""
     entries = F.transform("history", lambda rating: F.concat_ws(":", rating.mid, rating.score))
-    key = F.concat(F.lit(CACHE_KEY_PREFIX), F.col("uid").cast("string"))
-    return nest_history(recent).select(key.alias("cache_key"), entries.alias("entries"))
+    return nest_history(recent).select(cache_key(), entries.alias("entries"))
 
 
 def from_cache_lists(lists: DataFrame, k: int = HISTORY_LENGTH) -> DataFrame:

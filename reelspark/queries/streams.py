@@ -47,8 +47,8 @@ def stream_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each rating file once as it arrives; return what was loaded and refused of each."""
-    store, replay = working_store(spark, data_dir), Replay.of_files(scan(spark, data_dir, RATING_LINES))
-    replay.play(ingest.load_rating_files(replay.stream, store, interval=0))
+    store = working_store(spark, data_dir)
+    _play(ingest.load_rating_files, Replay.of_files(scan(spark, data_dir, RATING_LINES)), store)
     return ingest.file_load_log(store)
 
 
@@ -93,7 +93,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run loader, statistics, tuner, offline job and real-time job in turn; return the final lists."""
     store, messages = working_store(spark, data_dir), scan(spark, data_dir, RATING_MESSAGES)
-    follow = partial(_play, recommendations.recommend_from_messages, messages, store)
+    follow = partial(_play, recommendations.recommend_from_messages, _replay_of(messages), store)
     run_all(store, "delivery", restored_delivery(spark, data_dir), follow)
     return _entries(store, STREAM_RECS)
 
@@ -150,12 +150,15 @@ def _replayed(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], log: Table, *stored: Table
 ) -> Store:
     store = working_store(spark, data_dir, *stored)
-    _play(job, scan(spark, data_dir, log), store)
+    _play(job, _replay_of(scan(spark, data_dir, log)), store)
     return store
 
 
-def _play(job: Callable[..., StreamingQuery], log: DataFrame, store: Store) -> None:
-    replay = Replay.of_log(log, "arrived_at" if "arrived_at" in log.columns else "ts")
+def _replay_of(log: DataFrame) -> Replay:
+    return Replay.of_log(log, "arrived_at" if "arrived_at" in log.columns else "ts")
+
+
+def _play(job: Callable[..., StreamingQuery], replay: Replay, store: Store) -> None:
     replay.play(job(replay.stream, store, interval=0))
 
 

@@ -5,30 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelspark.config import TRIGGER_SECONDS
-from reelspark.operators.catalogue import distinct_tags, unique_movies
-from reelspark.operators.joins import restriction
+from reelspark.operators.catalogue import unique_movies
+from reelspark.sources.connectors import Connector, upsert_and_send
 from reelspark.sources.store import Store, Transaction
 from reelspark.streaming.sink import Interval, start_job
-from reelspark.tables import MOVIES, SEARCH_DOCUMENTS, Table
+from reelspark.streaming.state import as_first_batch, without_repeats
+from reelspark.tables import MOVIE_TEXT_FIELDS, MOVIES, SEARCH_DOCUMENTS, Table
 
+STARTING_MOVIES = Table("starting_movies", MOVIES.schema, format="parquet")
 # A tag may hold a pipe, so the list is kept beside the joined field.
 LIVE_DOCUMENTS = Table("live_search_documents", f"{SEARCH_DOCUMENTS.schema}, tag_list ARRAY<STRING>", key=("mid",))
 
 
-def keep_document_tags(taggings: DataFrame, store: Store, interval: Interval = TRIGGER_SECONDS) -> StreamingQuery:
-    """Start with one untagged document per listed movie, and upsert those that gain a tag."""
-    if not store.has(LIVE_DOCUMENTS):
-        untagged = {"tags": F.lit(None), "tag_list": F.array().cast("array<string>")}
-        store.replace(LIVE_DOCUMENTS, unique_movies(store.read(MOVIES)).withColumns(untagged))
+def keep_document_tags(
+    taggings: DataFrame, store: Store, interval: Interval = TRIGGER_SECONDS, sink: Connector | None = None
+) -> StreamingQuery:
+    """Start with one untagged document per listed movie, and upsert those that gain a tag, also in the ``sink``.
+
+    Each movie's entry and tags are its state, so a batch reads no table.
+    """
+    if not store.has(STARTING_MOVIES):
+        store.replace(STARTING_MOVIES, unique_movies(store.read(MOVIES)))
+    listed = as_first_batch(store, STARTING_MOVIES).select("mid", F.struct(*MOVIE_TEXT_FIELDS).alias("entry"))
+    gained = without_repeats(taggings.where(F.col("tag").isNotNull()).select("mid", "tag"))
+    movies = listed.unionByName(gained, allowMissingColumns=True).groupBy("mid")
+    changed = movies.agg(F.max("entry").alias("entry"), F.sort_array(F.collect_list("tag")).alias("tag_list"))
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        given = distinct_tags(batch).groupBy("mid").agg(F.collect_list("tag").alias("given"))
-        gaining = (
-            store.read(LIVE_DOCUMENTS, only=restriction(batch, "mid"))
-            .join(given, "mid")
-            .where(F.size(F.array_except("given", "tag_list")) > 0)
-            .withColumn("tag_list", F.sort_array(F.array_union("tag_list", "given")))
-        )
-        transaction.upsert(LIVE_DOCUMENTS, gaining.withColumn("tags", F.array_join("tag_list", "|")))
-
-    return start_job(LIVE_DOCUMENTS.name, taggings.select("mid", "tag"), store, [LIVE_DOCUMENTS], apply, interval)
+        tags = F.when(F.size("tag_list") > 0, F.array_join("tag_list", "|")).alias("tags")
+        documents = batch.where(F.col("entry").isNotNull()).select("mid", "entry.*", tags, "tag_list")
+        upsert_and_send(transaction, LIVE_DOCUMENTS, documents, sink)
+
+    return start_job(LIVE_DOCUMENTS.name, changed, store, [LIVE_DOCUMENTS], apply, interval, "update")

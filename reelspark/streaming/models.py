@@ -20,6 +20,7 @@ from reelspark.streaming.sink import Interval, start_job
 from reelspark.tables import MOVIE_FACTORS, USER_FACTORS, Table
 from reelspark.workspace import concurrently, materialize
 
+TYPICAL_NOTE = "typical_vectors"
 MODEL_ERROR = Table(
     "model_error", "event_day DATE, n_events BIGINT, n_scored BIGINT, rmse DOUBLE, mae DOUBLE", key=("event_day",)
 )
@@ -28,13 +29,14 @@ MODEL_ERROR = Table(
 def watch_model_error(events: DataFrame, store: Store, interval: Interval = TRIGGER_SECONDS) -> StreamingQuery:
     """Keep the coverage and error of the model saved at the start, per UTC day of ``ts``.
 
-    The vectors are joined inside each batch, where a hot user's partition can be split; a
-    stream-static join ahead of a stateful aggregation cannot do that.
+    Each batch fetches just the vectors of its own ids and joins them itself, where a hot user's
+    partition can be split; a stream-static join ahead of a stateful aggregation cannot do that.
     """
     model, n_scored = saved_model(store), F.col("n_scored")
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        days = model.predict(batch, keep_unknown=True).groupBy("event_day").agg(
+        theirs = als.FactorModel(restriction(batch, "uid")(model.users), restriction(batch, "mid")(model.movies))
+        days = theirs.predict(batch, keep_unknown=True).groupBy("event_day").agg(
             F.count("*").alias("n_events"),
             F.count("prediction").alias("n_scored"),
             rmse().alias("rmse"),
@@ -58,11 +60,14 @@ def update_factors(
 ) -> StreamingQuery:
     """Let the saved model learn from each batch: first its users' vectors, then its movies'.
 
-    An unknown user or movie starts as the average one, and a higher ``stiffness`` keeps vectors closer
-    to what they were. Both sides are published together, and are the job's only state.
+    An unknown user or movie starts as the average one of the job's first start, and a higher
+    ``stiffness`` keeps vectors closer to what they were. Both sides are published together.
     """
-    start = saved_model(store)
-    typical_user, typical_movie = _average(start.users), _average(start.movies)
+    if store.note(TYPICAL_NOTE) is None:
+        start = saved_model(store)
+        with store.transaction() as transaction:
+            transaction.note(TYPICAL_NOTE, [_average(start.users), _average(start.movies)])
+    typical_user, typical_movie = store.note(TYPICAL_NOTE)
     rank = max(len(typical_user), len(typical_movie), 1)
 
     def vectors_for(batch: DataFrame, table: Table, typical: list[float]) -> DataFrame:

@@ -1,49 +1,41 @@
-"""Keeping users' sittings current. A late event may extend an old sitting or join two."""
+"""Sittings: runs of one user's ratings without a long pause. A late event may extend an old one or join two."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelspark.config import TRIGGER_SECONDS
-from reelspark.operators.joins import restriction
-from reelspark.operators.sessions import MAX_PAUSE_SECONDS, cell_movies, cell_of, count_movies, extend_sessions
+from reelspark.functions.kernels.timelines import fold_sittings, spans_in_batches
+from reelspark.functions.scores import finite_score
 from reelspark.sources.store import Store, Transaction
 from reelspark.streaming.sink import Interval, start_job
 from reelspark.tables import Table
-from reelspark.workspace import concurrently, materialize_measured
 
-SESSIONS = Table(
-    "rating_sessions",
-    "uid BIGINT, first_ts BIGINT, last_ts BIGINT, n_ratings BIGINT, n_scored BIGINT, score_sum DOUBLE, n_movies BIGINT",
-    key=("uid",),
-    cluster_by="uid",
-)
-SESSION_MOVIES = Table("session_movies", "uid BIGINT, cell BIGINT, mid BIGINT", cluster_by="cell")
+MAX_PAUSE_SECONDS = 1_800
+
+_TOTALS = "first_ts BIGINT, last_ts BIGINT, n_ratings BIGINT, n_scored BIGINT, score_sum DOUBLE"
+_SITTING = f"{_TOTALS}, movies ARRAY<BIGINT>"
+SESSIONS = Table("rating_sessions", f"uid BIGINT, {_TOTALS}, n_movies BIGINT", key=("uid",), cluster_by="uid")
 
 
 def keep_sessions(
     events: DataFrame, store: Store, interval: Interval = TRIGGER_SECONDS, pause: int = MAX_PAUSE_SECONDS
 ) -> StreamingQuery:
-    """Replace the sittings of each batch's users.
+    """Replace the sittings of each batch's users, from their state.
 
     Spark's ``session_window`` would either drop events behind a watermark or emit every sitting of
     every user in each batch.
     """
+    ratings = events.select("uid", "mid", finite_score().alias("score"), "ts")
+    spans = ratings.mapInArrow(partial(spans_in_batches, pause=pause), f"uid BIGINT, {_SITTING}")
+    state = f"sittings ARRAY<STRUCT<{_SITTING}>>"
+    sittings = spans.groupBy("uid").applyInPandasWithState(
+        partial(fold_sittings, pause=pause), SESSIONS.schema, state, "append", GroupStateTimeout.NoTimeout
+    )
+
+    def apply(changed: DataFrame, transaction: Transaction) -> None:
+        transaction.upsert(SESSIONS, changed)
 
-    def apply(batch: DataFrame, transaction: Transaction) -> None:
-        extended = extend_sessions(store.read(SESSIONS, only=restriction(batch, "uid")), batch, pause)
-        first_changed = F.min(F.when(F.col("n_movies").isNull(), cell_of("first_ts", pause)))
-        (sessions, changed), added = concurrently(
-            store.spark,
-            [
-                partial(materialize_measured, extended, since=first_changed),
-                partial(transaction.append, SESSION_MOVIES, cell_movies(batch, pause)),
-            ],
-        )
-        movies = store.read(SESSION_MOVIES).where(F.col("cell") >= changed["since"]).union(added)
-        transaction.upsert(SESSIONS, count_movies(sessions, movies, pause))
-
-    ratings = events.select("uid", "mid", "score", "ts")
-    return start_job(SESSIONS.name, ratings, store, [SESSIONS, SESSION_MOVIES], apply, interval)
+    return start_job(SESSIONS.name, sittings, store, [SESSIONS], apply, interval)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelspark.session import unless_set
 from reelspark.sources.store import Store, Transaction
 from reelspark.tables import Table
 from reelspark.workspace import materialize, observed, scratch_scope
@@ -17,6 +18,13 @@ from reelspark.workspace import materialize, observed, scratch_scope
 # Seconds between batches; None processes what has arrived and then stops.
 Interval = float | None
 
+# State grows with the users, so it is kept on disk, and a batch's checkpoint holds only what it changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_job(
     name: str,
@@ -55,4 +63,5 @@ def start_job(
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{int(interval * 1000)} milliseconds"}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    with unless_set(rows.sparkSession, STATE_ON_DISK):
+        return writer.foreachBatch(on_batch).trigger(**trigger).start()

@@ -15,14 +15,17 @@ from reelspark.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
+Notice = Callable[[str], object] | None
+
 
 @dataclass(frozen=True)
 class Topic:
     """Rating messages on Kafka. ``options`` are further options of Spark's Kafka source."""
 
     servers: str
-    name: str = "recommender"
+    name: str
     starting_offsets: str = "latest"
+    group: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -34,6 +37,8 @@ class Topic:
     def source_options(self) -> dict[str, str]:
         """All options of the Kafka source."""
         subscription = {"subscribe": self.name, "startingOffsets": self.starting_offsets}
+        if self.group:
+            subscription["kafka.group.id"] = self.group
         return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -69,17 +74,22 @@ class Replay:
 
     The rows are written once, in parallel, as several folders. Moving one of them into the watched
     folder releases it as one batch, however many files it has. The first is released at once.
+    ``before_release`` is told each folder just before that.
     """
 
-    def __init__(self, spark: SparkSession, home: str, watch: Callable[[str], DataFrame]) -> None:
-        self._home, self._files = home, FileSystem(spark, home)
+    def __init__(
+        self, spark: SparkSession, home: str, watch: Callable[[str], DataFrame], before_release: Notice = None
+    ) -> None:
+        self._home, self._files, self._before_release = home, FileSystem(spark, home), before_release
         self._waiting = self._files.names(f"{home}/waiting/*=*")
         self._files.make_folder(f"{home}/released")
         self.release()
         self.stream = watch(f"{home}/released")
 
     @classmethod
-    def of_log(cls, log: DataFrame, arrival: str = "arrived_at", batches: int = REPLAY_BATCHES) -> "Replay":
+    def of_log(
+        cls, log: DataFrame, arrival: str = "arrived_at", batches: int = REPLAY_BATCHES, before_release: Notice = None
+    ) -> "Replay":
         """All rows of ``log``, in about equal batches by ascending ``arrival``."""
         spark, time = log.sparkSession, F.col(arrival).cast("double")
         shares = [step / batches for step in range(1, batches)]
@@ -87,7 +97,8 @@ class Replay:
         number = sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         home = new_folder(spark, "replay")
         log.withColumn("batch", F.format_string("%06d", number)).write.partitionBy("batch").parquet(f"{home}/waiting")
-        return cls(spark, home, spark.readStream.schema(log.schema).option("recursiveFileLookup", True).parquet)
+        reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
+        return cls(spark, home, reader.parquet, before_release)
 
     @classmethod
     def of_files(cls, lines: DataFrame) -> "Replay":
@@ -102,6 +113,8 @@ class Replay:
         if not self._waiting:
             return False
         name = self._waiting.pop(0)
+        if self._before_release:
+            self._before_release(f"{self._home}/waiting/{name}")
         self._files.move(f"{self._home}/waiting/{name}", f"{self._home}/released/{name}")
         return True
 

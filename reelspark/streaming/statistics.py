@@ -4,9 +4,6 @@ Spark's streaming aggregations hold the running totals and emit the keys that a
 has a watermark, because an event counts however late it arrives.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +17,7 @@ from reelspark.operators.sketches import update_frequent_ids
 from reelspark.operators.statistics import genre_top_movies
 from reelspark.sources.store import Store, Transaction
 from reelspark.streaming.sink import Interval, start_job
+from reelspark.streaming.state import without_repeats
 from reelspark.tables import MOVIES, RATINGS, Table
 from reelspark.workspace import materialize
 
@@ -51,7 +49,7 @@ def keep_movie_statistics(events: DataFrame, store: Store, interval: Interval =
             transaction.replace(MOVIE_STATISTICS, start.withColumns({"n_live": F.lit(0), "avg_score": mean_score()}))
 
     def apply(live: DataFrame, transaction: Transaction) -> None:
-        start = store.read(STARTING_TOTALS).join(live, "mid", "left_semi").withColumn("n_live", F.lit(0))
+        start = store.read(STARTING_TOTALS, only=restriction(live, "mid")).withColumn("n_live", F.lit(0))
         both = start.unionByName(live.withColumn("n_live", F.col("n_ratings"))).groupBy("mid")
         sums = both.agg(*summed_totals(), F.sum("n_live").alias("n_live"), F.max("last_ts").alias("last_ts"))
         transaction.upsert(MOVIE_STATISTICS, sums.withColumn("avg_score", mean_score()))
@@ -73,18 +71,7 @@ def keep_trending_movies(
     last_start = F.col("ts") - F.pmod("ts", F.lit(slide_seconds))
     starts = F.sequence(last_start - (window_seconds - slide_seconds), last_start, F.lit(slide_seconds).cast("long"))
     raters = events.select(F.explode(starts).alias("window_start"), "mid", "uid")
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Streaming deduplication has no step before its shuffle; this keeps a flood of retries out of one task."""
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    audiences = (
-        raters.mapInArrow(thinned, "window_start BIGINT, mid BIGINT, uid BIGINT")
-        .dropDuplicates()
-        .groupBy("window_start", "mid")
-        .agg(F.count("*").alias("n_users"))
-    )
+    audiences = without_repeats(raters).groupBy("window_start", "mid").agg(F.count("*").alias("n_users"))
 
     def apply(changed: DataFrame, transaction: Transaction) -> None:
         # Audiences only grow, so a window's new leaders are among its old ones and the changed movies.

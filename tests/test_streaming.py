@@ -1,12 +1,14 @@
 """Stops, retries and late events. The messages, damaged ones included, are made up for these tests."""
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelspark.config import ScoringSettings
+from reelspark import cli
+from reelspark.config import AlsSettings, ScoringSettings
 from reelspark.functions.scores import has_score
 from reelspark.operators.histories import newest_first
 from reelspark.operators.neighbours import nest_edges
@@ -14,20 +16,23 @@ from reelspark.operators.ranking import top_k, unnest_recs
 from reelspark.operators.realtime import event_recs
 from reelspark.operators.tiles import cosine_pairs
 from reelspark.queries import streams, streams_sql
+from reelspark.sources.connectors import Collection, Connector
 from reelspark.sources.datasets import scans
 from reelspark.sources.store import Store
-from reelspark.streaming import ingest, recommendations, sessions
+from reelspark.streaming import documents, ingest, recommendations, sessions
 from reelspark.streaming.sources import Folder, Replay, Topic, kafka_messages
 from reelspark.tables import (
     MOVIE_FACTORS,
     MOVIE_NEIGHBOURS,
+    MOVIES,
     RATING_EVENTS,
     RATING_MESSAGES,
     RATINGS,
     RECENT_LISTS,
     STREAM_RECS,
+    TAGGINGS,
 )
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, rows_read
 from tests.datasets import WORKED_LISTS, WORKED_RATINGS, frame, write_rows
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -86,6 +91,38 @@ def test_lists_follow_late_messages_and_restarts(inbox, stocked):
     assert lists_in(stocked) == [(7, 1, 11, 1.34897), (8, 0, None, None)]
 
 
+def test_an_event_that_another_job_has_already_stored_counts_once(spark, inbox, stocked):
+    recommendations.recommend_from_messages(inbox.stream, stocked, interval=None).awaitTermination()
+    stocked.append(RATINGS, frame(spark, RATINGS, WORKED_RATINGS[:1]))
+    inbox.send("7|1|5.0|40")
+    recommendations.recommend_from_messages(inbox.stream, stocked, interval=None).awaitTermination()
+    assert lists_in(stocked) == [(7, 1, 10, 3.617697), (7, 2, 11, 1.34897)]
+
+
+def test_a_batch_reads_no_more_rows_when_idle_users_grow_tenfold(spark, tmp_path):
+    def rows_read_by_a_batch(n_users):
+        store, inbox = Store(spark, str(tmp_path / f"store{n_users}")), Inbox(spark, tmp_path / f"inbox{n_users}")
+        stored = spark.range(3 * n_users).selectExpr("id div 3 AS uid", "2 + id % 3 AS mid", "4D AS score", "1 AS ts")
+        store.replace(RATINGS, stored)
+        store.replace(MOVIE_NEIGHBOURS, frame(spark, MOVIE_NEIGHBOURS, WORKED_LISTS))
+        query = recommendations.recommend_from_messages(inbox.stream, store, interval=0)
+
+        def one_batch():
+            inbox.send(*[f"{uid}|1|5|40" for uid in range(0, n_users, n_users // 1_200)])
+            query.processAllAvailable()
+
+        try:
+            query.processAllAvailable()
+            n_read = rows_read(spark, one_batch)
+        finally:
+            query.stop()
+        assert store.read(STREAM_RECS).where("size(recs) > 0").count() == 1_200
+        assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+        return n_read
+
+    assert 0 < rows_read_by_a_batch(2_400) == rows_read_by_a_batch(24_000)
+
+
 @pytest.mark.parametrize(("follow", "expected"), [(False, [(7, 1, 10, 3.617697)]), (True, [(7, 1, 50, 5.0)])])
 def test_new_similarity_lists_take_over_only_if_followed(spark, inbox, stocked, follow, expected):
     settings = ScoringSettings(candidate_limit=1)
@@ -120,6 +157,65 @@ def test_cached_histories_can_rank_unrated_movies(spark, inbox, stocked):
     assert lists_in(stocked, recommendations.CACHE_RECS) == [(7, 1, 10, 3.617697), (7, 2, 11, 1.34897)]
 
 
+def test_a_running_job_follows_the_cache_and_sends_each_list_to_its_sink(spark, inbox, stocked, tmp_path):
+    sink = Connector("json", {"path": str(tmp_path / "sink")})
+    query = recommendations.recommend_from_cache(inbox.stream, stocked, interval=0, sink=sink)
+
+    def delivered_with(*entries):
+        stocked.replace(RECENT_LISTS, frame(spark, RECENT_LISTS, [("uid:7", entries)]))
+        inbox.send("7|1|1|0")
+        query.processAllAvailable()
+        return rows_of(Collection(spark, sink, recommendations.CACHE_RECS).read())
+
+    try:
+        assert delivered_with("1:4") == [(7, [(2, 3.8)])]
+        assert delivered_with("4:4") == [(7, [])]
+    finally:
+        query.stop()
+
+
+def test_only_the_documents_that_gain_a_tag_are_sent_again(spark, store, tmp_path):
+    store.replace(MOVIES, frame(spark, MOVIES, [(2, *"abcdefghi"), (3, *"abcdefghi")]))
+    inbox, sink = Inbox(spark, tmp_path / "inbox", TAGGINGS), tmp_path / "sink"
+    options = [f"--store={store.root}", f"--folder={tmp_path / 'inbox'}", "--sink=json", f"--sink-option=path={sink}"]
+    for taggings in ([(1, 2, "slow", 5)], [(4, 2, "slow", 6), (4, 3, "dark", 6), (4, 99, "lost", 6)]):
+        inbox.drop(taggings)
+        assert cli.main(["stream", "search-documents", "--once", *options]) == 0
+    sent = Collection(spark, Connector("json", {"path": str(sink)}), documents.LIVE_DOCUMENTS).read()
+    assert rows_of(sent.select("mid", "title", "tags")) == [(2, "a", "slow"), (3, "a", "dark")]
+    assert spark.read.text(str(sink)).count() == 3
+
+
+def test_an_event_job_on_a_topic_takes_its_options_and_quarantines_bad_messages(inbox, store, monkeypatch):
+    topics = []
+    monkeypatch.setattr(Topic, "read", lambda topic, spark: topics.append(topic) or inbox.stream)
+    inbox.send("7|1|5.0|40", "7|1")
+    options = ["--kafka=a:9092", "--topic=scores", "--group=films", "--starting-offsets=earliest"]
+    options += ["--kafka-option=maxOffsetsPerTrigger=9", f"--store={store.root}", "--once"]
+    assert cli.main(["stream", "recent-ratings", *options]) == 0
+    assert topics[-1].source_options() == {
+        "kafka.bootstrap.servers": "a:9092",
+        "subscribe": "scores",
+        "startingOffsets": "earliest",
+        "kafka.group.id": "films",
+        "maxOffsetsPerTrigger": "9",
+    }
+    assert rows_of(store.read(recommendations.RECENT_RATINGS)) == [(7, 1, 1, 5.0, 40)]
+    assert rows_of(store.read(ingest.malformed_messages("recent_ratings_topic")).select("payload")) == [("7|1",)]
+
+
+def test_all_five_programs_end_in_the_lists_of_their_own_tables(spark, small_dir, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "store"))
+    monkeypatch.setattr(streams, "working_store", lambda spark, data_dir: store)
+    monkeypatch.setattr(streams, "run_all", partial(streams.run_all, ranks=[4], base=AlsSettings(iterations=1)))
+    final = streams.files_to_stream_recs(spark, small_dir)
+    for table in (RATINGS, MOVIE_NEIGHBOURS):
+        store.read(table).write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    (tmp_path / "rating_messages.parquet").symlink_to(f"{small_dir}/rating_messages.parquet")
+    assert not final.where("pos > 0").isEmpty()
+    assert_matches_sql(final, streams_sql.STREAM_RECS, str(tmp_path))
+
+
 def test_a_late_event_joins_two_sittings(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", RATINGS)
 
@@ -133,19 +229,8 @@ def test_a_late_event_joins_two_sittings(spark, store, tmp_path):
     assert sittings_after((1, 6, 3.0, 1_800)) == [(0, 3_600, 3, 2), (5_401, 5_401, 1, 1)]
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_rating_events",
-        "stream_ratings_to_store",
-        "stream_recs",
-        "stream_recs_from_cache",
-        "stream_movie_statistics",
-        "stream_trending_movies",
-    ],
-)
-def test_crashes_around_a_commit_lose_and_double_nothing(spark, awkward_dir, monkeypatch, name):
-    """The second batch fails once before its commit and once after it. The batches come out of order."""
+def with_crashes(monkeypatch):
+    """Let a query's second batch fail once before its commit and once after it."""
     apply_once, crashes = Store.apply_once, ["before", "after"]
 
     def crashing(store, writer, batch_id, write):
@@ -158,8 +243,7 @@ def test_crashes_around_a_commit_lose_and_double_nothing(spark, awkward_dir, mon
         apply_once(store, writer, batch_id, interrupted)
         assert crash != "after", "simulated crash"
 
-    def play_with_restarts(job, log, store):
-        replay = Replay.of_log(log, arrival=log.columns[0], batches=2)
+    def play_with_restarts(job, replay, store):
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 replay.play(job(replay.stream, store, interval=0))
@@ -167,25 +251,60 @@ def test_crashes_around_a_commit_lose_and_double_nothing(spark, awkward_dir, mon
 
     monkeypatch.setattr(Store, "apply_once", crashing)
     monkeypatch.setattr(streams, "_play", play_with_restarts)
+
+
+@pytest.fixture
+def two_unordered_batches(monkeypatch):
+    monkeypatch.setattr(streams, "_replay_of", lambda log: Replay.of_log(log, arrival=log.columns[0], batches=2))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_rating_events",
+        "stream_rating_files",
+        "stream_ratings_to_store",
+        "stream_recent_ratings",
+        "stream_recs",
+        "stream_recs_from_cache",
+        "stream_search_documents",
+        "stream_movie_statistics",
+        "stream_trending_movies",
+        "stream_genre_top_movies",
+        "stream_rating_sessions",
+        "stream_model_error",
+    ],
+)
+def test_crashes_around_a_commit_lose_and_double_nothing(spark, awkward_dir, two_unordered_batches, monkeypatch, name):
+    with_crashes(monkeypatch)
     assert_matches_sql(getattr(streams, name)(spark, awkward_dir), getattr(streams_sql, name.upper()), awkward_dir)
 
 
+@pytest.mark.parametrize("query", [streams.stream_heavy_hitters, streams.stream_factor_updates])
+def test_crashes_leave_estimates_as_an_unbroken_run_does(spark, awkward_dir, two_unordered_batches, monkeypatch, query):
+    unbroken = rows_of(query(spark, awkward_dir))
+    with_crashes(monkeypatch)
+    # Vectors have single precision, and their sums depend on the order of rows.
+    expected = [(*row[:-1], pytest.approx(row[-1], abs=1e-6)) for row in unbroken]
+    assert rows_of(query(spark, awkward_dir)) == expected != []
+
+
 def test_a_job_that_lost_its_checkpoint_refuses_to_start(inbox, store):
     store.apply_once(ingest.EVENT_LOG.name, 4, lambda transaction: None)
     with pytest.raises(RuntimeError, match="is gone"):
         ingest.log_rating_events(inbox.stream, store)
 
 
-@pytest.mark.parametrize("values", [("broker",), ("a:9092,b",), ("a:9092", "two words"), ("a:9092", "")])
+@pytest.mark.parametrize("values", [("broker", "t"), ("a:9092,b", "t"), ("a:9092", "two words"), ("a:9092", "")])
 def test_a_topic_needs_ports_and_a_legal_name(values):
     with pytest.raises(ValueError):
         Topic(*values)
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
-    assert Topic("a:9092, b:9092").source_options() == {
+    assert Topic("a:9092, b:9092", "scores").source_options() == {
         "kafka.bootstrap.servers": "a:9092, b:9092",
-        "subscribe": "recommender",
+        "subscribe": "scores",
         "startingOffsets": "latest",
     }
     schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
