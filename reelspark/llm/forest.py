@@ -44,7 +44,8 @@ def train_forest(examples: DataFrame, settings: ForestSettings = ForestSettings(
     """
     known = examples.where(F.col("label").isNotNull()).select("features", F.col("label").cast("double")).distinct()
     sample = known.orderBy(F.xxhash64(F.lit(settings.seed), "features", "label")).limit(settings.max_examples)
-    sample, found = materialize_measured(sample, yes=F.count_if(F.col("label") == 1), no=F.count_if(F.col("label") == 0))
+    positive = F.col("label") == 1
+    sample, found = materialize_measured(sample, yes=F.count_if(positive), no=F.count_if(~positive))
     if not found["yes"] or not found["no"]:
         return Forest(("0D" if found["no"] else "1D",))
     learner = RandomForestClassifier(numTrees=settings.n_trees, maxDepth=settings.max_depth, seed=settings.seed)

@@ -4,25 +4,16 @@ Node n has the children 2n + 1 and 2n + 2. Scores are higher for better matches,
 searched as its negative. Integer vectors are scored in integers.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 
-from reelspark.functions.kernels.arrays import row_chunks, to_lists, to_matrix
+from reelspark.functions.kernels.arrays import Ranking, row_chunks, to_lists, to_matrix
 from reelspark.llm.kernels.texts import bounds_of
 
 # The most bounds, one per query and node, that are held at once.
 FRONTIER_CELLS = 1 << 22
 
 
-class Results(NamedTuple):
-    """The best ``scores`` so far and their ``ids``: one row per query, best first, ties to the lower id."""
-
-    scores: np.ndarray
-    ids: np.ndarray
-
-
 def worst_score(dtype: np.dtype) -> float:
     """A score that every point beats."""
     return -np.iinfo(dtype).max if np.issubdtype(dtype, np.integer) else -np.inf
@@ -69,13 +60,13 @@ class KdTree:
         self._points = [np.asarray(points.values).reshape(-1, self._lows.shape[1]) for points in nodes["points"]]
         self.leaves_read = 0
 
-    def improve(self, results: Results, queries: np.ndarray, own_ids: np.ndarray | None = None) -> None:
+    def improve(self, results: Ranking, queries: np.ndarray, own_ids: np.ndarray | None = None) -> None:
         """Work into ``results`` every point that beats a query's last one and does not have its own id."""
         step = max(FRONTIER_CELLS // len(self._ids), 1)
         for start in range(0, len(queries), step):
             self._traverse(results, queries, np.arange(start, min(start + step, len(queries))), own_ids)
 
-    def _traverse(self, results: Results, queries: np.ndarray, asking: np.ndarray, own_ids: np.ndarray | None) -> None:
+    def _traverse(self, results: Ranking, queries: np.ndarray, asking: np.ndarray, own_ids: np.ndarray | None) -> None:
         """Each query opens the node with its best bound next, until that bound cannot beat its last result.
 
         The queries advance in step, so that all that open the same node share one matrix product.
@@ -100,7 +91,7 @@ class KdTree:
                 asking, frontier = asking[going], frontier[going]
 
     def _read_leaf(
-        self, results: Results, queries: np.ndarray, asking: np.ndarray, leaf: int, own_ids: np.ndarray | None
+        self, results: Ranking, queries: np.ndarray, asking: np.ndarray, leaf: int, own_ids: np.ndarray | None
     ) -> None:
         """Estimate all scores by a matrix product, and score exactly those within its rounding error of entering."""
         self.leaves_read += len(asking)
@@ -117,7 +108,7 @@ class KdTree:
             for part in row_chunks(len(rows), points.shape[1]):
                 scores[part] = self._scores(queries[rows[part]], self._points[leaf][close[part]])
             others = slice(None) if own_ids is None else ids != own_ids[rows]
-            _merge(results, rows[others], scores[others], ids[others])
+            results.offer(rows[others], scores[others], ids[others])
 
     def _bounds(self, queries: np.ndarray, node: int) -> np.ndarray:
         """Each query's score for the best spot in the box. It is rounded as a point's is, so no point scores higher."""
@@ -129,15 +120,3 @@ class KdTree:
             gaps = points - queries
             return -np.einsum("ij,ij->i", gaps, gaps)
         return np.einsum("ij,ij->i", points, queries)
-
-
-def _merge(results: Results, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-    """Offer each score and id to the query in ``rows``, which keeps as many as it had."""
-    if not len(rows):
-        return
-    changed, k = np.unique(rows), results.scores.shape[1]
-    rows = np.concatenate([changed.repeat(k), rows])
-    scores, ids = (np.concatenate([held[changed].ravel(), new]) for held, new in zip(results, (scores, ids)))
-    order = np.lexsort((ids, -scores, rows))
-    best = order[rows[order].searchsorted(changed)[:, None] + np.arange(k)]
-    results.scores[changed], results.ids[changed] = scores[best], ids[best]

@@ -104,8 +104,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     ``und`` and rejects only those. Repeated rows get equal results, and columns of these names are replaced.
     """
     if model.classifier is None:
-        verdict = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": ~whole_text(text).rlike(r"\p{L}")}
-        return docs.withColumns(verdict)
+        letterless = ~whole_text(text).rlike(r"\p{L}")
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": letterless})
     names, classifier, min_score = [*model.languages, UNDETERMINED], model.classifier, model.min_score
 
     @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")

@@ -135,7 +135,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings)
     levels = (budget - F.col("caps_so_far") + F.col("cap")) / F.col("weight_left")
     level = weighted.agg(F.max(levels)).first()[0] or 0.0
     numbered = with_running(sources, [], [F.asc_nulls_last("source")], source_no=position())
-    return numbered.select("source", "source_no", "source_size", F.least("cap", F.col("weight") * level).alias("target"))
+    target = F.least("cap", F.col("weight") * level)
+    return numbered.select("source", "source_no", "source_size", target.alias("target"))
 
 
 def apportion(sources: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
@@ -157,7 +158,7 @@ def apportion(sources: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
         return F.struct(quotient.alias("quotient"), blocks.cast("long").alias("blocks"))
 
     certain, possible = rounded_share(-n_parties / 2 - 1), rounded_share(n_parties / 2 + 1)
-    contested = F.transform(F.sequence(certain, possible), lambda held: claim(F.col("target") / (2 * held + 1), F.lit(1)))
+    contested = F.transform(F.sequence(certain, possible), lambda n: claim(F.col("target") / (2 * n + 1), F.lit(1)))
     claims = houses.select("*", F.inline(F.array_prepend(contested, claim(F.lit(float("inf")), certain))))
     ranked = with_running(claims, ["shard"], [F.desc("quotient"), "source_no"], awarded=running_sum("blocks"))
     won = ranked.where("awarded <= house").groupBy("source", "source_no", "shard").agg(F.sum("blocks").alias("held"))

@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
 from reelspark.functions.draws import bucket
-from reelspark.functions.kernels.arrays import to_matrix
-from reelspark.llm.kernels.kd_tree import KdTree, Results, build_tree, worst_score
+from reelspark.functions.kernels.arrays import Ranking, to_matrix
+from reelspark.llm.kernels.kd_tree import KdTree, build_tree, worst_score
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
 
@@ -136,7 +136,7 @@ class _Searcher:
             asked, own_ids, kth = to_matrix(block["vector"], None), np.asarray(block["id"]), block["kth"].flatten()
             # Copies of the k-th result stand in for those that were found elsewhere.
             known = [np.asarray(field.fill_null(none)) for field, none in zip(kth, (worst_score(asked.dtype), 0))]
-            results = Results(*[field[:, None].repeat(k, axis=1) for field in known])
+            results = Ranking(*[field[:, None].repeat(k, axis=1) for field in known])
             KdTree(nodes, euclidean).improve(results, asked, own_ids if skip_own_id else None)
             new = (results.scores != known[0][:, None]) | (results.ids != known[1][:, None])
             rows = new.nonzero()[0]

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every license text or notice in a document, with its coverage and span. A document without any has one null row."""
+    """Every license text or notice in a document, with its coverage and span; one null row if it has none."""
     scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", F.inline_outer("licenses"))
 

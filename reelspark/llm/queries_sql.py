@@ -21,7 +21,8 @@ NEAR_DUPLICATE_DOCUMENTS = rf"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))]) AS s
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))]) AS s
     FROM split
     WHERE len(words) > 0
 ), sizes AS (
@@ -56,7 +57,8 @@ WITH items AS (
     SELECT doc_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM split
 ), words AS (
     SELECT doc_id, place, regexp_extract(piece, '[^{_SEPARATOR}]+') AS word, sum(length(piece)) OVER in_order AS stop,
-        list(regexp_extract(piece, '[^{_SEPARATOR}]+')) OVER (in_order ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+        list(regexp_extract(piece, '[^{_SEPARATOR}]+'))
+            OVER (in_order ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
     FROM pieces
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
 ), hits AS (

@@ -20,8 +20,12 @@ CONTEXT_CHARS = 40
 # Candidates: a private key block; a value after "=" or ":"; a long token that is not just a word.
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 _ASSIGNED = r"""(?<=[:=] ?["'`]?)(?!//)[^\s"'`,;&]{6,}+"""
-_OPAQUE = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Za-z][a-z_/-]*+(?![\w+]))[\w+/-]++(?:\.[\w+/-]{8,}+){0,2}+(?:==?(?![^\s\"'`,;]))?"
+_OPAQUE = (
+    r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Za-z][a-z_/-]*+(?![\w+]))"
+    r"""[\w+/-]++(?:\.[\w+/-]{8,}+){0,2}+(?:==?(?![^\s"'`,;]))?"""
+)
 CANDIDATE = f"{_PRIVATE_KEY}|{_ASSIGNED}|{_OPAQUE}"
+_OUTSIDE_A_HOST_NAME = r"(?<!\w[.@])"
 
 # Common words of prose, code and placeholders. Random credentials contain few of them.
 DICTIONARY = """
@@ -42,9 +46,9 @@ SENSITIVE_PATHS = "env config conf settings secret secrets credentials deploy pr
 
 
 def features(value: Column, before: Column, after: Column, path: Column) -> Column:
-    """What the forest sees of a candidate: its length, character transitions, dictionary coverage, path and neighbours."""
+    """What the forest sees: a candidate's length, character transitions, dictionary coverage, path and neighbours."""
     before, after = F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
-    length = F.greatest(F.length(value), F.lit(1))
+    around, length = F.concat_ws(" ", before, after), F.greatest(F.length(value), F.lit(1))
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -65,8 +69,8 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         before.rlike(r"://[^\s:/]+:\z"),
         before.rlike(_any_word(SECRET_CUES) + r"\P{Alpha}*\z"),
         before.rlike(_any_word(HARMLESS_CUES) + r"\P{Alpha}*\z"),
-        F.concat_ws(" ", before, after).rlike(_any_word(SECRET_CUES)),
-        F.concat_ws(" ", before, after).rlike(_any_word(EXAMPLE_CUES)),
+        around.rlike(_any_word(SECRET_CUES)),
+        around.rlike(_OUTSIDE_A_HOST_NAME + _any_word(EXAMPLE_CUES)),
     ]
     return F.array(*[measure.cast("double") for measure in measures])
 
@@ -127,7 +131,8 @@ def _with_candidates(docs: DataFrame, path: str, text: str) -> DataFrame:
     rows = rows.withColumn("gaps", F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text")))
 
     def in_context(value: Column, i: Column) -> Column:
-        before, after = F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)), F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS))
+        before = F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS))
+        after = F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS))
         return F.struct(before.alias("before"), value.alias("value"), after.alias("after"))
 
     return rows.withColumn("candidates", F.transform("values", in_context))

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_of
 from tests.datasets import frame
 
 DOCUMENT = "doc_id BIGINT, text STRING, lang STRING, source STRING"
@@ -67,8 +68,8 @@ def in_id_order(result: DataFrame) -> list:
     return sorted(result.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
 
 
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+def assert_no_shuffle_in(result: DataFrame) -> None:
+    assert "Exchange" not in plan_of(result)
 
 
 def assert_no_python_in(result: DataFrame) -> None:

@@ -42,7 +42,8 @@ def test_overlapping_windows_are_found_as_by_trying_all(spark, automaton_bytes):
     assert [(row.n_words, row.n_hit, row["items"]) for row in found] == [by_trying_all(t, items, 4) for t in texts]
     for row in found:
         for span in row.spans:
-            assert plain_words(row.text[span.start : span.end]) == plain_words(row.text)[span.first_word :][: span.n_words]
+            hit = plain_words(row.text)[span.first_word :][: span.n_words]
+            assert plain_words(row.text[span.start : span.end]) == hit
 
 
 def test_questions_and_answers_are_found_at_their_original_offsets(spark):
@@ -77,4 +78,5 @@ def test_an_empty_benchmark_hits_nothing(spark):
 def test_the_query_matches_its_sql_without_a_shuffle(spark, sample_dir):
     result = queries.benchmark_overlap(spark, sample_dir)
     assert_matches_sql(result, queries_sql.BENCHMARK_OVERLAP, sample_dir)
-    assert not result.where("contaminated").isEmpty() and "Exchange" not in corpus.plan_of(result)
+    assert not result.where("contaminated").isEmpty()
+    corpus.assert_no_shuffle_in(result)

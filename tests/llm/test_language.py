@@ -37,7 +37,8 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
     assert result.columns[:4] == ["doc_id", "held_out", "lang_pred", "score"] and len(found) == truth.count()
     assert 0.28 < found.held_out.mean() < 0.38 and found.score.between(0, 1).all()
     assert right.mean() > 0.98 and abs(held_out.score.mean() - right.mean()) < 0.02
-    assert held_out.rejected.mean() < 0.02 and "Exchange" not in corpus.plan_of(result)
+    assert held_out.rejected.mean() < 0.02
+    corpus.assert_no_shuffle_in(result)
 
 
 def test_held_out_labels_are_never_learnt(spark, tmp_path):

@@ -106,4 +106,5 @@ def test_the_notices_of_the_sample_are_found_without_a_shuffle(spark, sample_dir
     rows = result.collect()
     expected = {at for at, text in texts.items() if "license" in text.lower() or "rights reserved" in text.lower()}
     assert {row.doc_id for row in rows if row.license} == expected != set()
-    assert {row.doc_id for row in rows} == texts.keys() and "Exchange" not in corpus.plan_of(result)
+    assert {row.doc_id for row in rows} == texts.keys()
+    corpus.assert_no_shuffle_in(result)

@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelspark.functions.kernels.arrays import Ranking
 from reelspark.llm import nearest, queries, queries_sql
-from reelspark.llm.kernels.kd_tree import KdTree, Results, build_tree, worst_score
+from reelspark.llm.kernels.kd_tree import KdTree, build_tree, worst_score
 from tests.comparing import assert_matches_sql, rows_of
 from tests.datasets import INF, NAN, frame
 from tests.llm import corpus
@@ -30,7 +31,7 @@ def by_sorting(points, query, k, own_id, euclidean):
 
 def searched(tree, asked, k, own_ids=None, to_beat=None):
     to_beat = worst_score(asked.dtype) if to_beat is None else to_beat
-    results = Results(np.full((len(asked), k), to_beat), np.full((len(asked), k), -1))
+    results = Ranking(np.full((len(asked), k), to_beat), np.full((len(asked), k), -1))
     tree.improve(results, asked, own_ids)
     return [[(score, at) for score, at in zip(*row) if at >= 0] for row in zip(*map(np.ndarray.tolist, results))]
 

@@ -82,4 +82,5 @@ def test_the_sample_counts_as_in_the_library_without_a_shuffle(spark, sample_dir
     counts = by_the_library(doc.text for doc in docs)
     result = queries.token_counts(spark, sample_dir)
     expected = [(doc.doc_id, len(doc.text.encode()), n, n > 2_048) for doc, n in zip(docs, counts)]
-    assert corpus.in_id_order(result) == expected and "Exchange" not in corpus.plan_of(result)
+    assert corpus.in_id_order(result) == expected
+    corpus.assert_no_shuffle_in(result)
