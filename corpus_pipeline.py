@@ -13,6 +13,9 @@ from reelspark.llm.columns import word_count
 from reelspark.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_table
 from reelspark.workspace import materialize
 
+# Spark sends Python up to 64 MB at once by default, and executor and worker each keep buffers of that size.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that the model rejects.
@@ -20,6 +23,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts and texts without a letter go. A missing label is no reason to go, and without any
     labels every other text stays.
     """
+    _send_small_batches(spark)
     return language.drop_rejected(docs, language.train_language_model(docs))
 
 
@@ -28,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once. Documents without words or without an id are copies of nothing.
     """
+    _send_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -36,6 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, and so does everything if the benchmark is empty.
     """
+    _send_small_batches(spark)
     windows = decontamination.benchmark_windows(read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, windows)
 
@@ -70,3 +76,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Bound the batches of text that go to Python, unless the session has chosen their size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
