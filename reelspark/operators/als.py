@@ -165,9 +165,9 @@ def _train_together(
     problems = [Ridge(settings.reg_param, held_out_fold=fold) for settings, fold in zip(grid, held_out_folds)]
     movies = _first_guess(observations, grid)
     with alternating(observations, sum(settings.rank for settings in grid)) as (for_users, for_movies):
-        for _ in range(grid[0].iterations):
-            users = for_users.solve(movies, problems)
-            movies = for_movies.solve(users, problems)
+        for still_to_come in reversed(range(grid[0].iterations)):
+            users = for_users.solve(movies, problems, as_bytes=still_to_come > 0)
+            movies = for_movies.solve(users, problems, as_bytes=still_to_come > 0)
     return [_model(users, movies, index) for index in range(len(grid))]
 
 
