@@ -3,15 +3,21 @@
 Every stage takes what the one before kept and is written as Parquet to the shared folder, so a lost
 executor costs part of one stage at most. All stages carry any extra columns along and turn an empty
 table into an empty table.
+
+Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.llm import decontamination, language, mixing, near_duplicates, sharding
 from reelspark.llm.columns import word_count
 from reelspark.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_table
-from reelspark.workspace import materialize
+from reelspark.session import build_session
+from reelspark.workspace import materialize, scratch_scope
 
 # Spark sends Python up to 64 MB at once by default, and executor and worker each keep buffers of that size.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
@@ -78,7 +84,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages, write the shards, and remove the intermediate tables."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a sharded training set.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        sharding.write_shards(run(spark, args.data_dir), args.output)
+
+
 def _send_small_batches(spark: SparkSession) -> None:
     """Bound the batches of text that go to Python, unless the session has chosen their size."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+if __name__ == "__main__":
+    main()

@@ -29,10 +29,11 @@ def planted_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_planted_documents_go_and_the_rest_is_mixed_and_sharded(spark, planted_dir):
-    result = corpus_pipeline.run(spark, planted_dir)
+def test_planted_documents_go_and_the_rest_is_mixed_and_sharded(spark, planted_dir, tmp_path):
+    corpus_pipeline.main([planted_dir, str(tmp_path / "shards")])
+    result = spark.read.parquet(str(tmp_path / "shards"))
     rows = result.collect()
-    assert result.columns == ["doc_id", "text", "lang", "source", "shard", "slot"]
+    assert result.columns == ["doc_id", "text", "lang", "source", "slot", "shard", "part"]
     assert {row.doc_id for row in rows if row.source != "a"} == {at for at in range(N_CLEAN) if at % 3}
     assert Counter(row.source for row in rows) == {"a": 15, "b": 30, None: 45}
     assert len({(row.shard, row.slot) for row in rows}) == len(rows) and max(row.doc_id for row in rows) < N_CLEAN
