@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The bytes of text that are expanded into per-word or per-character arrays at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 
 # A plain word is a run of ASCII letters, digits and any characters beyond ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
