@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelspark import config, tables
 from reelspark.config import AlsSettings, ScoringSettings
-from reelspark.plans import end_to_end, loading, models, recommendations, statistics, updates
+from reelspark.plans import end_to_end, erasure, loading, models, recommendations, statistics, updates
 from reelspark.queries import named_queries
 from reelspark.session import build_session
 from reelspark.sources.connectors import Connector
@@ -227,6 +227,11 @@ def _compact(store: Store, args: Arguments) -> None:
     print(*store.unused_folders(table), sep="\n")
 
 
+def _erase(store: Store, args: Arguments) -> None:
+    """Erase dormant users, and list the folders of earlier runs that may still hold their rows."""
+    print(*erasure.erase_dormant_users(store, _events(store, args), args.active_since), sep="\n")
+
+
 def _delivery(store: Store, args: Arguments) -> loading.Delivery:
     return loading.read_delivery(store.spark, args.movies, args.ratings, args.tags)
 
@@ -364,6 +369,9 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("documents", "lists"):
         sync.add_argument(f"--{name}", help=f"an option for the collection of {name} alone", **pairs)
     command("compact", _compact).add_argument("table")
+    erase = command("erase", _erase)
+    erase.add_argument("--events", required=True, help=f"{events_help}; these users stay")
+    erase.add_argument("--active-since", type=int, default=config.ACTIVE_SINCE, help="in epoch seconds")
     query = commands.add_parser("query", help="Run a named query over a dataset folder.", parents=[output])
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir")

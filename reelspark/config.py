@@ -19,6 +19,9 @@ CANDIDATE_LIMIT = 20
 EVIDENCE_MIN_SIM = 0.7
 TRIGGER_SECONDS = 2.0
 
+# Users who have done nothing since this moment, the start of 2022 in UTC, are dormant.
+ACTIVE_SINCE = 1_640_995_200
+
 # Training, and the grid and held-out share of the tuner.
 REG_PARAM = 0.1
 TUNING_RANKS = (50, 100, 200)

@@ -92,6 +92,12 @@ def cache_key() -> Column:
     return F.concat(F.lit(CACHE_KEY_PREFIX), F.col("uid").cast("string")).alias("cache_key")
 
 
+def cache_owner() -> Column:
+    """The user whom ``cache_key`` names in shortest decimal form; null for any other key."""
+    uid = F.substr("cache_key", F.lit(len(CACHE_KEY_PREFIX) + 1)).try_cast("bigint")
+    return F.when(F.col("cache_key") == F.concat(F.lit(CACHE_KEY_PREFIX), uid.cast("string")), uid)
+
+
 def to_cache_lists(recent: DataFrame) -> DataFrame:
     """Recent ratings as the front end caches them: 'mid:score' entries under 'uid:<uid>'."""
     entries = F.transform("history", lambda rating: F.concat_ws(":", rating.mid, rating.score))
@@ -100,7 +106,6 @@ def to_cache_lists(recent: DataFrame) -> DataFrame:
 
 def from_cache_lists(lists: DataFrame, k: int = HISTORY_LENGTH) -> DataFrame:
     """The valid ones among the first ``k`` entries of each user's cached list. Other keys are skipped."""
-    uid = F.substr("cache_key", F.lit(len(CACHE_KEY_PREFIX) + 1)).try_cast("bigint")
-    users = lists.where(F.col("cache_key") == F.concat(F.lit(CACHE_KEY_PREFIX), uid.cast("string")))
-    entries = users.select(uid.alias("uid"), F.posexplode(F.slice("entries", 1, k)).alias("pos", "line"))
+    users = lists.withColumn("uid", cache_owner()).where(F.col("uid").isNotNull())
+    entries = users.select("uid", F.posexplode(F.slice("entries", 1, k)).alias("pos", "line"))
     return typed_records(entries.withColumn("pos", F.col("pos") + 1), CACHE_ENTRY, "drop")

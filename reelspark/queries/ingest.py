@@ -1,4 +1,4 @@
-"""Loading, merging and auditing delivered data, and the search documents."""
+"""Loading, merging, erasing and auditing delivered data, and the search documents."""
 
 from functools import reduce
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.lists import sorted_by
 from reelspark.operators import audits, catalogue, neighbours, records
-from reelspark.plans import loading, updates
+from reelspark.plans import erasure, loading, updates
 from reelspark.queries.inputs import archived_delivery, restored_delivery, restored_files
 from reelspark.sources.connectors import Collection, Connector
 from reelspark.sources.datasets import scan, scans, table_path, working_store
@@ -26,7 +26,7 @@ from reelspark.tables import (
     TAGGINGS,
     Table,
 )
-from reelspark.workspace import new_folder
+from reelspark.workspace import materialize, new_folder
 
 
 def load_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +173,16 @@ def sync_external_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def erase_dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the user tables to a store and erase the dormant users; return what each id had before and after."""
+    store = working_store(spark, data_dir)
+    erasure.replace_user_tables(store, {table: scan(spark, data_dir, table) for table in erasure.USER_TABLES})
+    before = materialize(erasure.holdings(store).withColumnRenamed("n", "n_before"))
+    erasure.erase_dormant_users(store, scan(spark, data_dir, RATING_EVENTS))
+    after = erasure.holdings(store).withColumnRenamed("n", "n_after")
+    return before.join(after, ["table_name", "id"], "left").fillna({"n_after": 0})
+
+
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in the stored tables, before training or publishing from them."""
     return audits.store_audit(*scans(spark, data_dir, MOVIES, RATINGS, TAGGINGS))

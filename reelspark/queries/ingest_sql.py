@@ -1,5 +1,6 @@
 """What the queries of :mod:`reelspark.queries.ingest` return, in DuckDB's SQL."""
 
+from reelspark.config import ACTIVE_SINCE
 from reelspark.queries import sql_fragments as sql
 from reelspark.queries.sql_fragments import TEXT_FIELDS
 
@@ -151,3 +152,24 @@ SELECT arrival_day, count(*) AS n_events, count(*) FILTER (out_of_order) AS n_ou
        min(delay) FILTER (covers) AS p99_delay, max(delay) AS max_delay
 FROM ranked GROUP BY arrival_day
 """
+
+ERASE_DORMANT_USERS = f"""
+WITH active AS (
+  SELECT uid FROM rating_events
+  UNION SELECT uid FROM ratings WHERE ts >= {ACTIVE_SINCE}
+  UNION SELECT uid FROM taggings WHERE ts >= {ACTIVE_SINCE}
+), cached AS (
+  SELECT TRY_CAST(cache_key[5:] AS BIGINT) AS uid FROM recent_lists WHERE cache_key = 'uid:' || uid
+), held AS (
+  SELECT 'ratings' AS table_name, uid AS id, uid FROM ratings
+  UNION ALL SELECT 'taggings', uid, uid FROM taggings
+  UNION ALL SELECT 'user_factors', uid, uid FROM user_factors
+  UNION ALL SELECT 'recent_lists', uid, uid FROM cached
+  UNION ALL SELECT 'movie_counts', mid, uid FROM ratings
+)
+SELECT table_name, id, count(*) AS n_before, count(active.uid) AS n_after
+FROM held LEFT JOIN active ON held.uid = active.uid GROUP BY table_name, id
+UNION ALL
+SELECT 'movie_tags', mid, count(DISTINCT tag), count(DISTINCT tag) FILTER (active.uid IS NOT NULL)
+FROM taggings LEFT JOIN active ON taggings.uid = active.uid GROUP BY mid
+"""

@@ -2,8 +2,8 @@
 
 Spark writes every change to a new folder. A small numbered JSON file then says which folders make
 up each table, so several tables change together or not at all, and a stopped job leaves the old
-ones readable. Nothing is overwritten or deleted; :meth:`Store.unused_folders` tells a retention
-policy what may go.
+ones readable. Nothing is overwritten, and no folder of an earlier run is deleted;
+:meth:`Store.unused_folders` tells a retention policy what may go.
 """
 
 import json
@@ -48,6 +48,7 @@ class Store:
         self.root = self.files.absolute(root)
         self.file_format = file_format
         self._known_commit = 0
+        self._own_folders: set[str] = set()
 
     def tables(self) -> list[Table]:
         """All tables, as they were last written."""
@@ -83,10 +84,18 @@ class Store:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of ``table`` that were replaced or compacted, or are not published yet."""
-        home = f"{self.root}/{table.name}"
-        present = [f"{home}/{name}" for name in self.files.names(f"{home}/*")]
         used = {part["path"] for entry in self._head()[1]["tables"].values() for part in entry["parts"]}
-        return sorted(set(present) - used)
+        return sorted(self._present_folders(table) - used)
+
+    def purge(self, table: Table) -> list[str]:
+        """Delete the unused folders of ``table`` that this object wrote, and list the superseded ones that remain.
+
+        DataFrames that still read a deleted folder fail.
+        """
+        for folder in self._own_folders.intersection(self.unused_folders(table)):
+            self.files.remove(folder)
+            self._own_folders.remove(folder)
+        return sorted(self._present_folders(table).difference(self.folders(table)))
 
     def read(self, table: Table, only: Restriction | None = None) -> DataFrame:
         """The current rows of ``table``, unaffected by later changes.
@@ -190,6 +199,7 @@ class Store:
                 rows = rows.repartitionByRange(table.cluster_by, "_origin").drop("_origin")
             rows = rows.sortWithinPartitions(table.cluster_by)
         path = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+        self._own_folders.add(path)
         file_format = table.format or self.file_format
         rows.write.format(file_format).options(**PARQUET_OPTIONS).save(path)
         return _part(path, file_format)
@@ -216,6 +226,10 @@ class Store:
         scans = [self.spark.read.load(alike, file_format, table.schema) for file_format, alike in paths.items()]
         return reduce(DataFrame.union, [scan.withColumns(added) if added else scan for scan in scans])
 
+    def _present_folders(self, table: Table) -> set[str]:
+        home = f"{self.root}/{table.name}"
+        return {f"{home}/{name}" for name in self.files.names(f"{home}/*")}
+
     def _entry(self, table: Table) -> dict:
         return self._head()[1]["tables"].get(table.name, {"revision": 0, "parts": []})
 
