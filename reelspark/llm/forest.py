@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.config import SEED
@@ -27,7 +27,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """Each tree as nested SQL conditions on the elements of ``{features}``. Being text, it can be stored anywhere."""
+    """Each tree as nested SQL conditions on the elements of ``{features}``."""
 
     trees: tuple[str, ...]
 
@@ -35,6 +35,15 @@ class Forest:
         """SQL for the mean share of positive examples in the leaves that the array ``features`` reaches."""
         return f"({' + '.join(self.trees).format(features=features)}) / {len(self.trees)}"
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the forest to a new folder."""
+        spark.range(1).select(F.lit(list(self.trees)).alias("trees")).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Forest":
+        """The forest that :meth:`save` wrote to ``path``. It runs as SQL, so load only from a folder you trust."""
+        return cls(tuple(spark.read.parquet(path).first().trees))
+
 
 def train_forest(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a forest to rows of ``features`` (an array of doubles) and a boolean ``label``.

@@ -10,7 +10,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.config import SEED
@@ -66,6 +66,25 @@ class LanguageModel:
     classifier: Classifier | None
     min_score: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later deliveries are judged exactly alike."""
+        fields = {"languages": pa.array([self.languages], pa.list_(pa.string())), "min_score": [self.min_score]}
+        if self.classifier is not None:
+            for name, value in self.classifier._asdict().items():
+                fields[name] = [value.astype("<f4").tobytes() if isinstance(value, np.ndarray) else value]
+        spark.createDataFrame(pa.table(fields)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` wrote to ``path``."""
+        saved = spark.read.parquet(path).first()
+        if not saved.languages:
+            return cls((), None, saved.min_score)
+        output = np.frombuffer(saved.output, "<f4").reshape(-1, len(saved.languages))
+        embeddings = np.frombuffer(saved.embeddings, "<f4").reshape(-1, len(output))
+        classifier = Classifier(embeddings, output, saved.sharpness, saved.prior_subwords)
+        return cls(tuple(saved.languages), classifier, saved.min_score)
+
 
 def train_language_model(
     labelled: DataFrame, settings: LanguageSettings = LanguageSettings(), text: str = "text", lang: str = "lang"

@@ -14,7 +14,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
@@ -23,7 +23,7 @@ from reelspark.functions.draws import bucket
 from reelspark.functions.kernels.arrays import Ranking, to_matrix
 from reelspark.llm.kernels.kd_tree import KdTree, build_tree, worst_score
 from reelspark.operators.ranking import top_k
-from reelspark.workspace import materialize, materialize_measured
+from reelspark.workspace import PARQUET_OPTIONS, materialize, materialize_measured
 
 # The most vector components in one shard and in one block of queries.
 SHARD_CELLS = 1 << 22
@@ -43,6 +43,17 @@ class KdIndex:
     dimensions: int
     element: str
 
+    def save(self, path: str) -> None:
+        """Write the trees to a new folder, so that later searches need not build them again."""
+        self.nodes.write.options(**PARQUET_OPTIONS).parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KdIndex":
+        """The index that :meth:`save` wrote to ``path``."""
+        nodes = spark.read.parquet(path)
+        n_shards, dimensions = nodes.where("node = 0").agg(F.max("shard") + 1, F.max(F.size("low"))).first()
+        return cls(nodes, n_shards or 1, dimensions or 1, nodes.schema["low"].dataType.elementType.typeName())
+
 
 def all_finite(vector: str) -> Column:
     """True if the vector has only finite components; otherwise false or null."""
