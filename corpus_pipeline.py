@@ -4,10 +4,12 @@ Every stage takes what the one before kept and is written as Parquet to the shar
 executor costs part of one stage at most. All stages carry any extra columns along and turn an empty
 table into an empty table.
 
-Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--work-dir FOLDER]
 """
 
 import argparse
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from reelspark.llm import decontamination, language, mixing, near_duplicates, sh
 from reelspark.llm.columns import word_count
 from reelspark.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_table
 from reelspark.session import build_session
-from reelspark.workspace import materialize, scratch_scope
+from reelspark.sources.filesystem import FileSystem
+from reelspark.workspace import PARQUET_OPTIONS, materialize, scratch_scope
 
 # Spark sends Python up to 64 MB at once by default, and executor and worker each keep buffers of that size.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
@@ -84,15 +87,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but the stages stay in ``work_dir`` and a repeated call starts at the first unfinished one.
+
+    A stage is finished once ``<stage>.json`` records its input, output and number of documents. Every
+    attempt writes a new folder. A ``work_dir`` that was started on another dataset folder is refused;
+    changes to the files within a dataset are not noticed.
+    """
+    files, source = FileSystem(spark, work_dir), FileSystem(spark, sf_dir).absolute(sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        record_path = f"{work_dir}/{name}.json"
+        if not files.exists(record_path):
+            output = files.absolute(f"{work_dir}/{name}-{uuid.uuid4().hex}")
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.options(**PARQUET_OPTIONS).parquet(output)
+            record = {"input": source, "output": output, "n_documents": spark.read.parquet(output).count()}
+            files.create_text(record_path, json.dumps(record))
+        record = json.loads(files.read_text(record_path))
+        if record["input"] != source:
+            raise ValueError(f"{record_path} was made from {record['input']}, not from {source}")
+        source = record["output"]
+        docs = spark.read.parquet(source)
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run all stages, write the shards, and remove the intermediate tables."""
+    """Run all stages, write the shards, and remove the intermediate tables outside ``--work-dir``."""
     parser = argparse.ArgumentParser(description="Turn raw documents into a sharded training set.")
     parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="a folder that keeps the finished stages; a repeated run resumes there")
     args = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
     with scratch_scope(spark):
-        sharding.write_shards(run(spark, args.data_dir), args.output)
+        docs = run_resumably(spark, args.data_dir, args.work_dir) if args.work_dir else run(spark, args.data_dir)
+        sharding.write_shards(docs, args.output)
 
 
 def _send_small_batches(spark: SparkSession) -> None:
