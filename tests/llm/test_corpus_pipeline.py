@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, each on odd rows and all of them on planted cases. All text is made up."""
 
+import json
 import random
 from collections import Counter
 
@@ -39,6 +40,23 @@ def test_planted_documents_go_and_the_rest_is_mixed_and_sharded(spark, planted_d
     assert len({(row.shard, row.slot) for row in rows}) == len(rows) and max(row.doc_id for row in rows) < N_CLEAN
 
 
+def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, planted_dir, small_dir, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    work, shards = tmp_path / "work", str(tmp_path / "shards")
+    command = [planted_dir, shards, "--work-dir", str(work)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", STAGES["decontamination"]), ("sharding", stop)])
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.main(command)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", stop), ("sharding", STAGES["sharding"])])
+    corpus_pipeline.main(command)
+    assert sorted(row.doc_id for row in spark.read.parquet(shards).collect()) == list(range(N_CLEAN + 5))
+    assert json.loads((work / "sharding.json").read_text())["n_documents"] == N_CLEAN + 5
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run_resumably(spark, small_dir, str(work))
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
