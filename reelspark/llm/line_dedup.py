@@ -80,7 +80,7 @@ def _word_sets(texts: DataFrame) -> DataFrame:
     spaced = F.when(has_other_spaces, F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")).otherwise(F.col("text"))
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split(F.lower(spaced), "\n")).alias("line_no", "line"))
     hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    words = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
     return lines.where(F.trim("line") != "").select(*_PLACE, words.alias("words"))
 
 
@@ -96,17 +96,17 @@ def _distinct_sets(lines: DataFrame, threshold: Fraction) -> DataFrame:
         return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({bit}, int(word & 63)))")
 
     # Six bits of a word choose the bit that it flips, and the seventh whether it belongs to the half.
-    per_word = F.struct(
+    ordered = lines.select(
+        *_PLACE,
         F.sort_array(F.transform("words", ranked)).alias("ranks"),
         parities("1L").alias("all_bits"),
         F.when(F.size("words") > WORDS_PER_BITMAP, F.shiftrightunsigned(parities("word & 64"), 6)).alias("half_bits"),
     )
-    ordered = lines.select(*_PLACE, _computed_once(per_word))
     size = F.size("ranks")
     rarest = F.slice("ranks", 1, size - _ceil_times(size, threshold) + 1)
     prefix = F.transform(rarest, lambda rank: rank.bitwiseAND(2**31 - 1).cast("int"))
     described = F.struct(*_PLACE, size.alias("size"), "half_bits", prefix.alias("prefix")).alias("line")
-    alike = ordered.select("all_bits", _computed_once(F.struct(F.xxhash64("ranks").alias("digest"), described)))
+    alike = ordered.select("all_bits", F.xxhash64("ranks").alias("digest"), described)
     firsts = alike.groupBy("digest", "all_bits").agg(F.min("line").alias("first"), F.count("*").alias("n_copies"))
     set_no = F.monotonically_increasing_id().alias("set_no")
     return materialize(firsts.select(set_no, "n_copies", "all_bits", "first.*"))
@@ -230,11 +230,6 @@ def _ceil_times(size: Column, ratio: Fraction) -> Column:
     return F.ceil(size.cast("long") * ratio.numerator / ratio.denominator).cast("int")
 
 
-def _computed_once(struct: Column) -> Column:
-    """The fields of ``struct`` as columns whose expressions the optimiser cannot copy into later steps."""
-    return F.inline_outer(F.array(struct))
-
-
 def _sized(narrow_rows: DataFrame) -> DataFrame:
     """Written rows, to be broadcast if they are few enough."""
     return broadcast_if_small(narrow_rows, narrow_rows.count())
