@@ -13,6 +13,8 @@ from reelspark.llm.kernels.texts import bounds_of, split_words
 
 # The shingles of a text that meet all hash functions at once.
 SHINGLES_AT_ONCE = 1_024
+# The size of the parity bitmap that stands for a set until a pair is verified.
+BITMAP_BITS = 4_096
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -79,14 +81,33 @@ class SignatureMatcher:
 
 
 class SetMatcher(SignatureMatcher):
-    """Also demands that the rows' full sets of ``shingles`` reach a Jaccard similarity."""
+    """Also demands that the rows' full sets of ``shingles`` reach a Jaccard similarity.
+
+    Pages made from one template have close signatures without being near copies. Two exact bounds spare
+    most of them the intersection: the shingles that only one of two sets has are at least as many as
+    the difference of their sizes, and as the differing bits of their parity bitmaps.
+    """
 
     def __init__(self, rows: pa.Table, bits: int, radius: int, similarity: Fraction) -> None:
         super().__init__(rows, bits, radius)
         self._sets = [np.asarray(shingles.values) for shingles in rows["shingles"]]
+        self._sizes = np.array([len(shingles) for shingles in self._sets])
+        self._bitmaps = np.array([_parity_bitmap(shingles) for shingles in self._sets])
         self._part, self._whole = similarity.as_integer_ratio()
 
+    def shortlist(self, row: int, others: np.ndarray) -> np.ndarray:
+        close = super().shortlist(row, others)
+        size, sizes = self._sizes[row], self._sizes[close]
+        flipped = np.bitwise_count(self._bitmaps[close] ^ self._bitmaps[row]).sum(axis=1, dtype=np.int64)
+        unshared = np.maximum(flipped, np.abs(sizes - size))
+        return close[unshared * (self._whole + self._part) <= (sizes + size) * (self._whole - self._part)]
+
     def confirms(self, row: int, other: int) -> bool:
         left, right = self._sets[row], self._sets[other]
         shared = len(np.intersect1d(left, right, assume_unique=True))
         return self._whole * shared >= self._part * (len(left) + len(right) - shared)
+
+
+def _parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """The bits that an odd number of the shingles fall on, in 64-bit words."""
+    return np.packbits(np.bincount(shingles % BITMAP_BITS, minlength=BITMAP_BITS).astype(np.uint8) & 1).view(np.uint64)

@@ -1,6 +1,7 @@
 """Near duplicates and the graph steps behind them, against comparing all pairs."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from reelspark.llm import linking, near_duplicates, queries, queries_sql
-from reelspark.llm.kernels.minhash import sketches
+from reelspark.llm.kernels.minhash import SetMatcher, sketches
 from reelspark.llm.near_duplicates import MinHashSettings, drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_matches_sql, rows_of
 from tests.datasets import frame
@@ -74,6 +75,30 @@ def test_crowds_and_chains_that_fill_many_blocks_lose_no_link(spark, small_block
     assert rows_of(near_duplicate_groups(corpus.documents(spark, texts))) == by_all_pairs(texts)
 
 
+def shortlisted_pairs(texts):
+    """The pairs that would be verified on their full sets if all signatures were within the radius."""
+    rows = pa.Table.from_struct_array(sketches(pa.array(texts), 5, 120, 16, 1, True))
+    matcher, n = SetMatcher(rows, 16, 120, Fraction(4, 5)), len(texts)
+    return {(row, other) for row in range(n) for other in matcher.shortlist(row, np.arange(row + 1, n)).tolist()}
+
+
+@pytest.mark.parametrize("n_words", [9, 120, 1_000, 20_000])
+def test_the_bounds_before_verification_lose_no_link(n_words):
+    draw = random.Random(n_words)
+    original = corpus.prose(draw, n_words)
+    texts = [corpus.edited(draw, original, draw.randint(0, n_words // 40)) for _ in range(12)]
+    texts += [original, " ".join(original.split()[: 4 + -(-4 * (n_words - 4) // 5)])]
+    sets = [shingles_of(text, 5) for text in texts]
+    links = {(i, j) for (i, x), (j, y) in combinations(enumerate(sets), 2) if 5 * len(x & y) >= 4 * len(x | y)}
+    assert (12, 13) in links and links <= shortlisted_pairs(texts)
+
+
+def test_pages_of_one_template_are_told_apart_without_intersecting_them():
+    draw = random.Random(5)
+    template = corpus.prose(draw, 400)
+    assert shortlisted_pairs([f"{template} {corpus.prose(draw, 85)}" for _ in range(200)]) == set()
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     texts = ["a b c d e", "a b c d", "A\tB\vC\fD\r\nE", "p q r s", "p q r", "é", "É", "x\xa0y", "x y"]
     found = rows_of(near_duplicate_groups(corpus.documents(spark, texts), MinHashSettings(shingle_words=1)))
