@@ -16,15 +16,23 @@ from reelspark.llm.forest import Forest, ForestSettings, train_forest
 MASK = "[SECRET]"
 # The characters before and after a candidate in which its neighbouring words are sought.
 CONTEXT_CHARS = 40
-
-# Candidates: a private key block; a value after "=" or ":"; a long token that is not just a word.
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-_ASSIGNED = r"""(?<=[:=] ?["'`]?)(?!//)[^\s"'`,;&]{6,}+"""
+# So many other candidates can lie within that reach, since each takes up at least six characters.
+_CANDIDATES_IN_REACH = CONTEXT_CHARS // 6 + 1
+
+# What stands between a name and its value, and before the password of a URL.
+_ASSIGNMENT = r"""(?:[:=]|=>)[ \t]{0,16}["'`]?"""
+_URL_USER = r"://[^\s:/@]{0,32}:"
+# Candidates: a private key block; a URL's password; an assigned value; a long token that is not just a word.
+# A look at the one character before a place spares most places the longer look back.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_URL_PASSWORD = rf"""(?<=:)(?<={_URL_USER})[^\s"'`/@]++(?=@)"""
+_ASSIGNED = rf"""(?<!\w)(?=\S{{6}})(?<={_ASSIGNMENT})(?!>|(?:[\w+]{{1,20}}+:)?//)[^\s"'`,;&]{{6,}}+"""
 _OPAQUE = (
     r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Za-z][a-z_/-]*+(?![\w+]))"
     r"""[\w+/-]++(?:\.[\w+/-]{8,}+){0,2}+(?:==?(?![^\s"'`,;]))?"""
 )
-CANDIDATE = f"{_PRIVATE_KEY}|{_ASSIGNED}|{_OPAQUE}"
+CANDIDATE = f"{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED}|{_OPAQUE}"
 _OUTSIDE_A_HOST_NAME = r"(?<!\w[.@])"
 
 # Common words of prose, code and placeholders. Random credentials contain few of them.
@@ -65,8 +73,8 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         1 - F.length(F.regexp_replace(value, f"(?i){longest_first}", "")) / length,
         path.rlike(_any_word(HARMLESS_PATHS)),
         path.rlike(_any_word(SENSITIVE_PATHS)),
-        before.rlike(r"""[:=] ?["'`]?\z"""),
-        before.rlike(r"://[^\s:/]+:\z"),
+        before.rlike(rf"{_ASSIGNMENT}\z"),
+        before.rlike(rf"{_URL_USER}\z"),
         before.rlike(_any_word(SECRET_CUES) + r"\P{Alpha}*\z"),
         before.rlike(_any_word(HARMLESS_CUES) + r"\P{Alpha}*\z"),
         around.rlike(_any_word(SECRET_CUES)),
@@ -130,9 +138,16 @@ def _with_candidates(docs: DataFrame, path: str, text: str) -> DataFrame:
     rows = rows.withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
     rows = rows.withColumn("gaps", F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text")))
 
+    def text_from(first_gap: Column) -> Column:
+        pieces = [F.get("gaps", first_gap)]
+        for step in range(_CANDIDATES_IN_REACH):
+            pieces += [F.get("values", first_gap + step), F.get("gaps", first_gap + step + 1)]
+        return F.concat_ws("", *pieces)
+
+    # The context runs through other candidates: a long name that announces a secret is a candidate itself.
     def in_context(value: Column, i: Column) -> Column:
-        before = F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS))
-        after = F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS))
+        before = F.right(text_from(i - _CANDIDATES_IN_REACH), F.lit(CONTEXT_CHARS))
+        after = F.left(text_from(i + 1), F.lit(CONTEXT_CHARS))
         return F.struct(before.alias("before"), value.alias("value"), after.alias("after"))
 
     return rows.withColumn("candidates", F.transform("values", in_context))
