@@ -1,4 +1,4 @@
-"""The public wordings of common licenses, under their SPDX identifiers: texts, file headers and one-line notices."""
+"""The public wordings of common licenses, under their SPDX identifiers: texts, titles, headers, notices and tags."""
 
 from reelspark.llm.kernels.winnowing import Template
 
@@ -49,15 +49,24 @@ License as published by the Free Software Foundation, either version {version} o
 later version.
 """
 GNU_NOTICE = "This work is licensed under the GNU {kind} General Public License, version {version}."
+GNU_TITLE = "GNU {kind} General Public License, Version {version}, {date}"
+GFDL_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation
+License, Version {version}
+"""
+SPDX_TAG = "SPDX-License-Identifier: {name}"
 
-# The GNU licenses by the word before "General" and their version.
+# The GNU licenses by the word before "General", their version and their date.
 GNU_LICENSES = {
-    "GPL-2.0": ("", "2"),
-    "GPL-3.0": ("", "3"),
-    "LGPL-2.1": ("Lesser", "2.1"),
-    "LGPL-3.0": ("Lesser", "3"),
-    "AGPL-3.0": ("Affero", "3"),
+    "GPL-1.0": ("", "1", "February 1989"),
+    "GPL-2.0": ("", "2", "June 1991"),
+    "GPL-3.0": ("", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero", "3", "19 November 2007"),
 }
+GFDL_VERSIONS = ("1.2", "1.3")
 # The Creative Commons licenses by their abbreviated and their full terms.
 CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
@@ -68,7 +77,8 @@ CREATIVE_COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+# A notice must say "under" and a title must have its date, so that a text that only names a license is no match.
+_WORDINGS = (
     Template("MIT", MIT_TEXT),
     Template("MIT", "Released under the MIT License.", "MIT License"),
     Template("MIT", "Licensed under the MIT License.", "MIT License"),
@@ -77,12 +87,18 @@ TEMPLATES = (
     Template("BSD-3-Clause", BSD_CLAUSES + BSD_THIRD_CLAUSE, "endorse"),
     Template("Apache-2.0", APACHE_HEADER, "Apache 2"),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
+    Template("Apache-2.0", "Apache License, Version 2.0, January 2004", "Apache 2 2004"),
+    Template("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1", "Mozilla 1"),
     Template("MPL-2.0", MPL_HEADER, "Mozilla 2"),
     Template("Unlicense", UNLICENSE_GRANT),
     *(
-        Template(name, wording.format(kind=kind, version=version), f"GNU {kind} {version}")
-        for name, (kind, version) in GNU_LICENSES.items()
-        for wording in (GNU_HEADER, GNU_NOTICE)
+        Template(name, wording.format(kind=kind, version=version, date=date), f"GNU {kind} {version} {mark}")
+        for name, (kind, version, date) in GNU_LICENSES.items()
+        for wording, mark in ((GNU_HEADER, "under"), (GNU_NOTICE, "under"), (GNU_TITLE, date))
+    ),
+    *(
+        Template(f"GFDL-{version}", GFDL_HEADER.format(version=version), f"GNU Documentation {version}")
+        for version in GFDL_VERSIONS
     ),
     *(
         Template(f"CC-{short}-4.0", wording, f"{terms} 4")
@@ -93,5 +109,12 @@ TEMPLATES = (
         )
     ),
     Template("CC0-1.0", "This work is marked with CC0 1.0 Universal.", "CC0"),
+    Template("CC0-1.0", "Creative Commons Legal Code: CC0 1.0 Universal", "CC0"),
+)
+_TAGS = {template.license: SPDX_TAG.format(name=template.license) for template in _WORDINGS}
+
+TEMPLATES = (
+    *_WORDINGS,
+    *(Template(name, tag, required=tag) for name, tag in _TAGS.items()),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "All rights reserved"),
 )

@@ -40,6 +40,8 @@ def scan_licenses(
     share ``min_shared`` of a template's fingerprints, and may drift from it by ``band`` words.
 
     Matches never overlap: the better alignment wins, then the shorter template, then the earlier one.
+    So of an SPDX tag that joins several licenses, only one is reported.
+
     Null and empty texts have an empty list. Rows are scanned one by one, repeated or not, and other
     columns are kept, except that ``licenses`` is replaced.
     """

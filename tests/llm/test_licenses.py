@@ -76,6 +76,26 @@ def test_talk_about_licenses_is_no_match():
     assert INDEX.matches(" ".join(MIT_TEXT.split()[:40])) == []
 
 
+def test_a_license_that_names_others_does_not_grant_them():
+    named = "the GNU Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version 3"
+    assert INDEX.matches(f"Secondary License means either {named}, or any later versions of those licenses.") == []
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: GPL-2.0-only\nimport os", "GPL-2.0"),
+        ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", "LGPL-2.1"),
+        ("<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->", "CC-BY-NC-SA-4.0"),
+        ("   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "LGPL-3.0"),
+        ("   GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991", "LGPL-2.0"),
+    ],
+)
+def test_tags_and_titles_are_found_as_files_write_them(text, expected):
+    assert [match["license"] for match in INDEX.matches(text)] == [expected]
+
+
 def test_odd_rows(spark):
     filler = corpus.prose(random.Random(2), 200_000)
     texts = [None, "", " \n", f"{NOTICE}. " * 3, f"{filler} {NOTICE}"]
