@@ -27,7 +27,7 @@ _URL_USER = r"://[^\s:/@]{0,32}:"
 _KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
 _URL_PASSWORD = rf"""(?<=:)(?<={_URL_USER})[^\s"'`/@]++(?=@)"""
-_ASSIGNED = rf"""(?<!\w)(?=\S{{6}})(?<={_ASSIGNMENT})(?!>|(?:[\w+]{{1,20}}+:)?//)[^\s"'`,;&]{{6,}}+"""
+_ASSIGNED = rf"""(?<!\w)(?=\S{{6}})(?<={_ASSIGNMENT})(?!>|(?:[\w+]{{1,20}}+:){{0,2}}//)[^\s"'`,;&]{{6,}}+"""
 _OPAQUE = (
     r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Za-z][a-z_/-]*+(?![\w+]))"
     r"""[\w+/-]++(?:\.[\w+/-]{8,}+){0,2}+(?:==?(?![^\s"'`,;]))?"""
