@@ -22,17 +22,18 @@ _CANDIDATES_IN_REACH = CONTEXT_CHARS // 6 + 1
 # What stands between a name and its value, and before the password of a URL.
 _ASSIGNMENT = r"""(?:[:=]|=>)[ \t]{0,16}["'`]?"""
 _URL_USER = r"://[^\s:/@]{0,32}:"
+# The two characters before a place show for nearly all of prose that no assignment ends there.
+_MAY_BE_ASSIGNED = r"""(?<=[:=> \t"'`])(?<![^:=> \t] )"""
 # Candidates: a private key block; a URL's password; an assigned value; a long token that is not just a word.
-# A look at the one character before a place spares most places the longer look back.
 _KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
 _URL_PASSWORD = rf"""(?<=:)(?<={_URL_USER})[^\s"'`/@]++(?=@)"""
-_ASSIGNED = rf"""(?<!\w)(?=\S{{6}})(?<={_ASSIGNMENT})(?!>|(?:[\w+]{{1,20}}+:){{0,2}}//)[^\s"'`,;&]{{6,}}+"""
+_ASSIGNED = rf"""{_MAY_BE_ASSIGNED}(?<={_ASSIGNMENT})(?!>|(?:[\w+]{{1,20}}+:){{0,2}}//)[^\s"'`,;&]{{6,}}+"""
 _OPAQUE = (
     r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Za-z][a-z_/-]*+(?![\w+]))"
     r"""[\w+/-]++(?:\.[\w+/-]{8,}+){0,2}+(?:==?(?![^\s"'`,;]))?"""
 )
-CANDIDATE = f"{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED}|{_OPAQUE}"
+CANDIDATE = rf"{_PRIVATE_KEY}|(?<!\w)(?:{_URL_PASSWORD}|{_ASSIGNED}|{_OPAQUE})"
 _OUTSIDE_A_HOST_NAME = r"(?<!\w[.@])"
 
 # Common words of prose, code and placeholders. Random credentials contain few of them.
