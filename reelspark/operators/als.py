@@ -20,7 +20,8 @@ from reelspark.functions.kernels.arrays import gram_of_batches
 from reelspark.functions.kernels.ridge import Ridge
 from reelspark.functions.scores import has_score
 from reelspark.functions.vectors import dot
-from reelspark.operators.joins import lookup, salted_lookup
+from reelspark.operators import joins
+from reelspark.operators.joins import HotKeys, JoinGrid, WideTable, lookup, salted_lookup
 from reelspark.operators.least_squares import Observations, SideSolver, alternating, as_known, as_vectors
 from reelspark.workspace import materialize
 
@@ -37,11 +38,15 @@ class FactorModel:
     def predict(self, rows: DataFrame, keep_unknown: bool = False, name: str = "prediction") -> DataFrame:
         """Add the unclamped prediction. Rows with an unknown id drop out, or are kept with null.
 
-        ``rows`` is read twice, so pass a scan or a materialized table.
+        ``rows`` is read several times, so pass a scan or a materialized table.
         """
         how = "left" if keep_unknown else "inner"
-        paired = salted_lookup(rows, self.users.select("uid", F.col("features").alias("_user")), ["uid"], how)
-        paired = lookup(paired, self.movies.select("mid", F.col("features").alias("_movie")), "mid", how)
+        users = self.users.select("uid", F.col("features").alias("_user"))
+        movies = self.movies.select("mid", F.col("features").alias("_movie"))
+        if grid := _prediction_grid(rows, users, movies):
+            paired = grid.lookup(rows, how, HotKeys.of(rows, ["uid"], joins.SALTED_ROWS))
+        else:
+            paired = lookup(salted_lookup(rows, users, ["uid"], how), movies, "mid", how)
         return paired.select(*rows.columns, dot("_user", "_movie").alias(name))
 
     def stacked(self) -> DataFrame:
@@ -155,6 +160,17 @@ def nudge(ratings: DataFrame, model: FactorModel, side: str, rank: int, stiffnes
     return own.join(steps.withColumnRenamed("features", "step"), side).select(side, moved)
 
 
+def _prediction_grid(rows: DataFrame, users: DataFrame, movies: DataFrame) -> JoinGrid | None:
+    """The grid in which ``rows`` meet both their vectors, if that beats shuffling a vector with every row."""
+    n_movies, rank = movies.agg(F.count("*"), F.max(F.size("_movie"))).first()
+    row_bytes = 4 * (rank or 0) + 32
+    if n_movies * row_bytes <= joins.SMALL_BYTES:
+        return None
+    n_users = users.count()
+    first = WideTable(users, ["uid"], n_users, n_users * row_bytes)
+    return JoinGrid.if_cheaper(rows.count(), first, WideTable(movies, ["mid"], n_movies, n_movies * row_bytes))
+
+
 def _trainable_together(grid: Sequence[AlsSettings], free_width: int) -> int:
     """How many of the first settings have equally many iterations and fit in ``free_width``; at least one."""
     alike = takewhile(lambda settings: settings.iterations == grid[0].iterations, grid)

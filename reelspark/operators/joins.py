@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds much of a table."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from heapq import nlargest
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.draws import bucket
@@ -18,6 +19,11 @@ PUSHDOWN_KEYS = 1_000
 PUSHDOWN_RANGES = 32
 # Rows of one key per task in a salted join.
 SALTED_ROWS = 65_536
+# A table of up to so many bytes is left to a plain join, in which Spark will broadcast it.
+SMALL_BYTES = 1 << 20
+# The most bytes of a table that one tile of a join grid holds in memory, and the rows that it sorts.
+TILE_BYTES = 128 << 20
+TILE_ROWS = 6_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,6 +82,81 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return lookup(salted.drop("n_shards"), copies.drop("n_shards"), [*keys, "_salt"], how).drop("_salt")
 
 
+def dealt(rows: DataFrame, tile: Column, n_tiles: int) -> DataFrame:
+    """``rows`` with one task for each ``tile``, a number below ``n_tiles`` that is added as ``_tile``."""
+    return rows.withColumn("_tile", tile).repartitionById(n_tiles, "_tile")
+
+
+def lookup_in_tiles(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", method: str = "shuffle_hash"
+) -> DataFrame:
+    """A :func:`lookup` between two tables that are :func:`dealt` alike, which shuffles neither again."""
+    renamed = {key: f"_{key}_match" for key in ("_tile", *keys)}
+    same_tile = F.col("_tile") == F.col(renamed["_tile"])
+    condition = [same_tile, *[F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys]]
+    return rows.join(table.withColumnsRenamed(renamed).hint(method), condition, how).drop(*renamed.values())
+
+
+@dataclass(frozen=True)
+class WideTable:
+    """A table of vectors or lists, to be looked up by integer ``keys``, with its approximate size."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    n_rows: int
+    n_bytes: int
+
+    def block(self, n_blocks: int) -> Column:
+        """The block of a row, in this or any other table with these keys."""
+        return bucket(n_blocks, *[F.col(key).cast("long") for key in self.keys])
+
+
+@dataclass(frozen=True)
+class JoinGrid:
+    """Looks narrow rows up in two wide tables that have different keys.
+
+    With two plain joins, every row would carry its match in ``first`` through the second shuffle. Here a
+    row goes once to the tile where its block of ``first`` meets its block of ``second``.
+    """
+
+    first: WideTable
+    second: WideTable
+    n_first: int
+    n_second: int
+
+    @classmethod
+    def if_cheaper(cls, n_rows: int, first: WideTable, second: WideTable) -> "JoinGrid | None":
+        """A grid for ``n_rows`` rows, unless copying the blocks to their tiles moves more than plain joins do."""
+        cores = first.rows.sparkSession.sparkContext.defaultParallelism
+        n_second = max(math.ceil(second.n_bytes / TILE_BYTES), 1)
+        n_first = math.ceil(max(math.ceil(n_rows / TILE_ROWS / cores), 1) * cores / n_second)
+        copied = first.n_bytes * (n_second - 1) + second.n_bytes * (n_first - 1)
+        carried = n_rows * first.n_bytes / max(first.n_rows, 1)
+        return cls(first, second, n_first, n_second) if copied < carried else None
+
+    def lookup(self, rows: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+        """``rows`` with their matches in both tables. The ``hot`` keys of the first are spread over its blocks."""
+        first, second, n_first, n_second = self.first, self.second, self.n_first, self.n_second
+        n_tiles, n_shards = n_first * n_second, F.least("n_shards", F.lit(n_first))
+
+        def marked(table: DataFrame) -> DataFrame:
+            return hot.mark(table) if hot else table.withColumn("n_shards", F.lit(1))
+
+        def tile(shard: Column, column: Column) -> Column:
+            return (first.block(n_first) + shard) % n_first * n_second + column
+
+        def each(count: int | Column) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+
+        placed = dealt(marked(rows), tile(bucket(n_shards, *rows.columns), second.block(n_second)), n_tiles)
+        down = marked(first.rows).withColumn("_shard", each(n_shards)).withColumn("_column", each(n_second))
+        down = dealt(down, tile(F.col("_shard"), F.col("_column")), n_tiles).drop("n_shards", "_shard", "_column")
+        across = second.rows.withColumn("_row", each(n_first))
+        across = dealt(across, F.col("_row") * n_second + second.block(n_second), n_tiles).drop("_row")
+        paired = lookup_in_tiles(placed.drop("n_shards"), down, first.keys, how, "merge")
+        return lookup_in_tiles(paired, across, second.keys, how).drop("_tile")
+
+
 def restriction(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts any table down to the values that ``key`` has in ``rows``.
 
