@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.config import CANDIDATE_LIMIT, EVIDENCE_MIN_SIM, LIKE_ABOVE, ScoringSettings
+from reelspark.config import CANDIDATE_LIMIT, EVIDENCE_MIN_SIM, HISTORY_LENGTH, LIKE_ABOVE, ScoringSettings
 from reelspark.functions.lists import index_in_sorted
 from reelspark.functions.scores import has_score, rounded
-from reelspark.operators import histories
+from reelspark.operators import histories, joins
 from reelspark.operators.als import FactorModel
-from reelspark.operators.joins import lookup, restriction
+from reelspark.operators.joins import JoinGrid, WideTable, lookup, restriction
 from reelspark.operators.neighbours import sorted_lists
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
@@ -28,6 +28,8 @@ from reelspark.workspace import materialize, materialize_measured
 LONG_LIST = 256
 # Once all lists together have more entries than this, a stream fetches only those that a batch needs.
 MANY_ENTRIES = 1_000_000
+# The size of a movie id with its similarity or rating.
+ENTRY_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,14 @@ class NeighbourIndex:
     """The similarity lists, sorted once and written out for repeated joins.
 
     ``sim_mids`` and ``sims`` are a whole list, most similar first. ``strong_mids`` and ``strong_sims``
-    are the entries that count as evidence, by ascending id.
+    are the entries that count as evidence, by ascending id; all ``n_lists`` lists have ``n_strong`` of those.
     """
 
     lists: DataFrame
     longest: int
     probed: bool
+    n_lists: int
+    n_strong: int
 
     @classmethod
     def of(cls, neighbours: DataFrame, min_sim: float = EVIDENCE_MIN_SIM, for_stream: bool = False) -> "NeighbourIndex":
@@ -49,17 +53,36 @@ class NeighbourIndex:
         lists = sorted_lists(neighbours.withColumn("strong", strong))
         lists = lists.withColumns({"strong_mids": F.col("strong.mid"), "strong_sims": F.col("strong.score")})
         lists, size = lists.drop("strong").sortWithinPartitions("mid"), F.size("sims")
-        lists, found = materialize_measured(lists, longest=F.max(size), entries=F.sum(size))
-        return cls(lists, found["longest"] or 0, for_stream and (found["entries"] or 0) > MANY_ENTRIES)
+        lists, found = materialize_measured(
+            lists, longest=F.max(size), entries=F.sum(size), lists=F.count("*"), strong=F.sum(F.size("strong_sims"))
+        )
+        probed = for_stream and (found["entries"] or 0) > MANY_ENTRIES
+        return cls(lists, found["longest"] or 0, probed, found["lists"], found["strong"] or 0)
 
     def join(self, rows: DataFrame, on: str) -> DataFrame:
         """``rows`` with the list of the movie in column ``on``."""
+        return lookup(*self._with_needed_lists(rows, on), on)
+
+    def join_with_histories(self, rows: DataFrame, triggers: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Candidate ``rows`` with the ``history`` of their trigger and the strong entries of their ``mid``."""
+        rows, lists = self._with_needed_lists(rows, "mid")
+        lists = lists.select("mid", "strong_mids", "strong_sims")
+        pasts, n_bytes = triggers.select(*keys, "history"), ENTRY_BYTES * (self.n_lists + self.n_strong)
+        if n_bytes > joins.SMALL_BYTES:
+            n_triggers = triggers.count()
+            first = WideTable(pasts.dropna(subset=keys), keys, n_triggers, n_triggers * HISTORY_LENGTH * ENTRY_BYTES)
+            second = WideTable(lists, ["mid"], self.n_lists, n_bytes)
+            if grid := JoinGrid.if_cheaper(n_triggers * CANDIDATE_LIMIT, first, second):
+                return grid.lookup(rows)
+        return lookup(rows.join(pasts, list(keys)), lists, "mid")
+
+    def _with_needed_lists(self, rows: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
         lists = self.lists.withColumnRenamed("mid", on)
         if self.probed:
             # Fetch just the lists that are needed, rather than shuffle them all for every batch.
             rows = materialize(rows)
             lists = restriction(rows, on)(lists)
-        return lookup(rows, lists, on)
+        return rows, lists
 
 
 def trigger_neighbours(triggers: DataFrame, index: NeighbourIndex, depth: Column | None = None) -> DataFrame:
@@ -107,7 +130,7 @@ def evidence(
     The history meets the list inside the candidate's row, so only real evidence is ever shuffled.
     """
     kept = chosen.drop("sim", "trigger_mid")
-    paired = index.join(kept.join(triggers.select(*keys, "history"), list(keys)), "mid")
+    paired = index.join_with_histories(kept, triggers, keys)
     if index.longest > LONG_LIST:
         # Long lists are bisected, and dropped before the row is repeated for each rating.
         def similarity(rating: Column) -> Column:
