@@ -2,18 +2,25 @@
 
 The best user biases follow directly from any movie biases, which leaves one linear system in the
 movie biases. Conjugate gradients solve it in far fewer passes over the ratings than alternating
-between the two sides would take.
+between the two sides would take. The ratings stay in cached blocks of users, so a pass shuffles only
+one number per movie and block.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.functions.draws import bucket
 from reelspark.functions.scores import has_score
-from reelspark.operators.joins import lookup
+from reelspark.operators.joins import dealt, lookup, lookup_in_tiles
 from reelspark.workspace import materialize, materialize_measured
 
+# Rated pairs per block: enough to be worth a task, and few enough for it to hold a number per id.
+MIN_BLOCK_PAIRS = 50_000
+MAX_BLOCK_PAIRS = 12_000_000
+
 
 def rating_biases(
     ratings: DataFrame, damping: float = 10.0, tolerance: float = 1e-9, max_iterations: int = 200
@@ -25,27 +32,41 @@ def rating_biases(
     """
     grouped = ratings.where(has_score()).groupBy("uid", "mid")
     pairs = grouped.agg(F.count("*").alias("n"), F.sum("score").alias("total"))
-    pairs, found = materialize_measured(pairs, mean=F.sum("total") / F.sum("n"))
+    pairs, found = materialize_measured(pairs, mean=F.sum("total") / F.sum("n"), n_pairs=F.count("*"))
     mean, n = found["mean"] or 0.0, F.col("n")
     excess, n_ratings = F.col("total") - n * mean, F.sum(n).alias("n_ratings")
+    cores, n_pairs = pairs.sparkSession.sparkContext.defaultParallelism, found["n_pairs"]
+    n_blocks = max(min(math.ceil(n_pairs / MAX_BLOCK_PAIRS / cores) * cores, n_pairs // MIN_BLOCK_PAIRS), 1)
+    blocks = dealt(pairs, bucket(n_blocks, "uid"), n_blocks)
+
+    def with_movie(movies: DataFrame, value: str) -> DataFrame:
+        sent = dealt(movies, F.explode("rated_in"), n_blocks).select("_tile", "mid", value)
+        return lookup_in_tiles(blocks, sent, ["mid"])
 
     def user_biases(rows: DataFrame, unexplained: Column) -> DataFrame:
-        return rows.groupBy("uid").agg(n_ratings, (F.sum(unexplained) / (F.sum(n) + damping)).alias("user_bias"))
+        bias = F.sum(unexplained) / (F.sum(n) + damping)
+        return rows.groupBy("_tile", "uid").agg(n_ratings, bias.alias("user_bias"))
 
     def per_movie(users: DataFrame, *measures: Column) -> DataFrame:
-        return lookup(pairs, materialize(users.select("uid", "user_bias")), "uid").groupBy("mid").agg(*measures)
+        return lookup_in_tiles(blocks, users.drop("n_ratings"), ["uid"]).groupBy("mid").agg(*measures)
 
     def with_effect(movies: DataFrame) -> DataFrame:
         """What a move along ``direction`` explains of each movie, once its raters' biases have followed."""
-        reaction = user_biases(lookup(pairs, movies.select("mid", "direction"), "mid"), n * F.col("direction"))
+        reaction = user_biases(with_movie(movies, "direction"), n * F.col("direction"))
         absorbed = per_movie(reaction, F.sum(n * F.col("user_bias")).alias("absorbed"))
         effect = F.col("diagonal") * F.col("direction") - F.col("absorbed")
         return movies.join(absorbed, "mid").withColumn("effect", effect).drop("absorbed")
 
     residual = F.sum(excess - n * F.col("user_bias")).alias("residual")
-    start = per_movie(user_biases(pairs, excess), n_ratings, residual, (F.sum(n) + damping).alias("diagonal"))
-    movies = _conjugate_gradients(start, with_effect, tolerance, max_iterations)
-    users = user_biases(lookup(pairs, movies.select("mid", "solution"), "mid"), excess - n * F.col("solution"))
+    diagonal, rated_in = (F.sum(n) + damping).alias("diagonal"), F.collect_list("_tile").alias("rated_in")
+    blocks.persist()
+    try:
+        routes = materialize(blocks.select("_tile", "mid").distinct().groupBy("mid").agg(rated_in))
+        start = lookup(per_movie(user_biases(blocks, excess), n_ratings, residual, diagonal), routes, "mid")
+        movies = _conjugate_gradients(start, with_effect, tolerance, max_iterations)
+        users = materialize(user_biases(with_movie(movies, "solution"), excess - n * F.col("solution")))
+    finally:
+        blocks.unpersist()
     both = users.select(F.lit("user"), "uid", "n_ratings", F.col("user_bias") + mean).union(
         movies.select(F.lit("movie"), "mid", "n_ratings", F.col("solution") + mean)
     )
