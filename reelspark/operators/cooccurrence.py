@@ -4,6 +4,8 @@ Pairing up all movies of one user or one tag is quadratic in the largest of them
 exact, yet keep the busiest users and the most common tags out of the pairing.
 """
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from reelspark.functions.kernels.search import most_shared
 from reelspark.functions.scores import is_like, rounded
 from reelspark.operators import tiles
 from reelspark.operators.catalogue import tag_votes
-from reelspark.operators.joins import broadcast_if_small, lookup
+from reelspark.operators.joins import TILE_BYTES, broadcast_if_small, dealt, lookup, lookup_in_tiles
 from reelspark.operators.ordered import running_sum, with_running
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
@@ -29,6 +31,9 @@ TILE_CELLS = 1 << 24
 MIN_SHARED = 2
 # Movies per chunk of one user or tag; a task pairs up two chunks at a time.
 CHUNK_MEMBERS = 256
+# Pairs of likes that are counted in one tile: enough to be worth a task, and few enough for its memory.
+MIN_TILE_PAIRS = 50_000
+MAX_TILE_PAIRS = 4_000_000
 
 
 def co_liked_movies(ratings: DataFrame, k: int = CANDIDATE_LIMIT) -> DataFrame:
@@ -41,24 +46,38 @@ def co_liked_movies(ratings: DataFrame, k: int = CANDIDATE_LIMIT) -> DataFrame:
     liked = ratings.where(is_like()).select("uid", "mid").distinct()
     likes, found = materialize_measured(liked, n_movies=F.approx_count_distinct("mid"))
     is_heavy = F.col("n_members") > max(found["n_movies"] * HEAVY_SHARE, MIN_HEAVY_LIKES)
-    activity = likes.groupBy("uid").agg(F.count("*").alias("n_members"))
-    activity, found = materialize_measured(activity, n_heavy=F.count_if(is_heavy))
+    activity, n_movies = likes.groupBy("uid").agg(F.count("*").alias("n_members")), found["n_movies"]
+    n_pairs = F.sum(F.when(~is_heavy, F.col("n_members") * (F.col("n_members") - 1) / 2))
+    activity, found = materialize_measured(activity, n_heavy=F.count_if(is_heavy), n_pairs=n_pairs)
     heavy = broadcast_if_small(activity.where(is_heavy).select("uid", F.col("uid").alias("heavy")), found["n_heavy"])
     likes = lookup(likes, heavy, "uid", "left")
     heavy_fans = F.sort_array(F.collect_list("heavy")).alias("heavy_fans")
     movies = materialize(likes.groupBy("mid").agg(F.count("*").alias("n_fans"), heavy_fans))
 
-    def scored(pairs: DataFrame) -> DataFrame:
-        pairs = lookup(lookup(pairs, movies, "mid"), movies.toDF("sim_mid", "other_fans", "other_heavy"), "sim_mid")
+    cores, n_pairs = ratings.sparkSession.sparkContext.defaultParallelism, found["n_pairs"] or 0
+    n_tiles = max(n_pairs / MAX_TILE_PAIRS, min(n_pairs / MIN_TILE_PAIRS, 2 * cores), 1)
+    n_blocks = math.ceil(max(math.sqrt(n_tiles), n_movies * (64 + 8 * found["n_heavy"]) / TILE_BYTES))
+
+    def in_tiles(pairs: DataFrame, table: DataFrame, end: str) -> DataFrame:
+        """The movies go to the tiles in which the pairs were counted, so that no pair is shuffled again."""
+        own, other = bucket(n_blocks, end), F.col("_other")
+        tile = own * n_blocks + other if end == "mid" else other * n_blocks + own
+        copies = dealt(table.withColumn("_other", tiles.each_block(n_blocks)), tile, n_blocks**2)
+        return lookup_in_tiles(pairs, copies.drop("_other"), [end])
+
+    def scored(pairs: DataFrame, join: Callable[[DataFrame, DataFrame, str], DataFrame] = lookup) -> DataFrame:
+        pairs = join(join(pairs, movies, "mid"), movies.toDF("sim_mid", "other_fans", "other_heavy"), "sim_mid")
         n_common = F.col("n_ordinary").cast("long") + F.size(F.array_intersect("heavy_fans", "other_heavy"))
         sim = n_common / F.sqrt(F.col("n_fans").cast("double") * F.col("other_fans"))
         pairs = pairs.select("mid", "sim_mid", n_common.alias("n_common"), sim.alias("sim"))
         return pairs.where((F.col("n_common") >= MIN_SHARED) & (F.col("mid") != F.col("sim_mid")))
 
     ordinary = likes.where(F.isnull("heavy")).select("uid", F.col("mid").alias("member"))
-    counted = _member_pairs(ordinary, activity, "uid").groupBy("first", "second").count()
+    tile = bucket(n_blocks, "mid") * n_blocks + bucket(n_blocks, "sim_mid")
+    paired = dealt(_member_pairs(ordinary, activity, "uid").toDF("mid", "sim_mid"), tile, n_blocks**2)
+    counted = paired.groupBy("_tile", "mid", "sim_mid").agg(F.count("*").alias("n_ordinary"))
     order = [rounded("sim").desc(), "sim_mid"]
-    best = top_k(tiles.both_ways(scored(counted.toDF("mid", "sim_mid", "n_ordinary"))), ["mid"], order, k)
+    best = top_k(tiles.both_ways(scored(counted, in_tiles)), ["mid"], order, k)
     if found["n_heavy"] >= MIN_SHARED:
         # A pair found both ways is undercounted by heavy fans alone, so the larger count is the true one.
         # If the true one misses the first cut, the undercounted one cannot make the second.
