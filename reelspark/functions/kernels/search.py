@@ -11,6 +11,8 @@ from reelspark.functions.kernels.arrays import index_of, row_chunks, to_matrix
 # Rows and columns that are multiplied at once, so that their products stay in the processor's cache.
 SLAB_ROWS = 256
 SLAB_COLUMNS = 1_024
+# Rows that are compared exactly with every column that is near any of them.
+NEAR_ROWS = 16
 
 
 def best_products(
@@ -134,18 +136,38 @@ def _close_cells(
     row_ids, column_ids = np.asarray(rows["id"]), np.asarray(columns["id"])
     left, right = to_matrix(rows["features"]), to_matrix(columns["features"])
     left_square, right_square = (left**2).sum(axis=1), (right**2).sum(axis=1)
-    for chunk in row_chunks(len(left), len(right)):
-        first = chunk.start if triangle else 0
-        dots = left[chunk] @ right[first:].T
-        bound = np.outer(np.sqrt(left_square[chunk]) * (min_sim - 1e-9), np.sqrt(right_square[first:]))
+    for chunk, near in _near_columns(left, right, min_sim, triangle):
+        dots = left[chunk] @ right[near].T
+        bound = np.outer(np.sqrt(left_square[chunk]) * (min_sim - 1e-9), np.sqrt(right_square[near]))
         cells = np.flatnonzero(dots > bound)
         row, column = np.divmod(cells, dots.shape[1])
-        row, column = row + chunk.start, column + first
+        row, column = chunk[row], column + near.start if isinstance(near, slice) else near[column]
         sim = np.minimum(dots.ravel()[cells] / np.sqrt(left_square[row] * right_square[column]), 1.0)
         keep = (sim.round(9) > min_sim) & (row < column if triangle else row_ids[row] != column_ids[column])
         yield row[keep], column[keep], sim[keep]
 
 
+def _near_columns(
+    left: np.ndarray, right: np.ndarray, min_sim: float, triangle: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
+    """A few rows at a time, with the columns that single precision cannot rule out for them.
+
+    Many columns are given as a slice, which spares copying their vectors.
+    """
+    down, across = ((side / np.maximum(_lengths(side), 1e-300)[:, None]).astype(np.float32) for side in (left, right))
+    down, floor = np.pad(down, [(0, -len(left) % NEAR_ROWS), (0, 0)]), min_sim - 1e-9 - _single_error(left)
+    for first in range(0, len(left), SLAB_ROWS):
+        units, start = down[first : first + SLAB_ROWS], first if triangle else 0
+        products = (units @ across[at : at + SLAB_COLUMNS].T for at in range(start, len(right), SLAB_COLUMNS))
+        peaks = np.hstack([np.fmax.reduce(sims.reshape(-1, NEAR_ROWS, sims.shape[1]), axis=1) for sims in products])
+        for at, passing in zip(range(first, len(left), NEAR_ROWS), peaks >= floor):
+            rows, near = np.arange(at, min(at + NEAR_ROWS, len(left))), np.flatnonzero(passing) + start
+            many = 2 * len(near) > len(passing)
+            if len(near):
+                for chunk in row_chunks(len(rows), len(passing if many else near)):
+                    yield rows[chunk], slice(start, None) if many else near
+
+
 def most_shared(tile: pa.Table, k: int, at_least: int) -> Iterator[pa.RecordBatch]:
     """For each 'row' set of a tile, the ``k`` 'column' sets of highest overlap for their size, ``other``.
 

@@ -29,6 +29,8 @@ MAX_TASKS = 50_000
 # In a search for the best products, a block has up to so many values and a tile so many excluded pairs.
 PRODUCT_VALUES = 1 << 25
 EXCLUDED_PAIRS = 1 << 22
+# Blocks for similarity lists are held in double precision, and leave room for all their pairs to pass.
+LIST_VALUES = 6_000_000
 PAIR_COLUMNS = "mid BIGINT, sim_mid BIGINT, sim DOUBLE"
 
 Kernel = Callable[[pa.Table], Iterator[pa.RecordBatch]]
@@ -124,14 +126,14 @@ def top_products(
 
 
 def cosine_lists(
-    vectors: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM, rounding: bool = False, size: TileSize = TileSize()
+    vectors: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM, rounding: bool = False, size: TileSize | None = None
 ) -> DataFrame:
     """Each movie with all others above ``min_sim`` as its list ``recs``, most similar first.
 
     Most pairs may pass, so the tiles emit sorted runs of a list rather than pairs. The order is by
     the cosine at nine decimals; with ``rounding`` that is also the score.
     """
-    grid = Grid.covering(vectors, vectors, size)
+    grid = Grid.covering(vectors, vectors, size or TileSize.holding(LIST_VALUES, vectors))
     kernel = partial(search.close_lists, min_sim=min_sim, rounding=rounding)
     runs = grid.apply(grid.place(vectors, "mid", vectors, "mid"), kernel, f"mid BIGINT, {RECS_COLUMN}")
     if grid.n_columns == 1:

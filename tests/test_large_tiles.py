@@ -40,3 +40,18 @@ def test_best_products_carry_ties_and_skips_across_slabs(monkeypatch, k, above):
         expected += [(row, pos, at, -score) for pos, (score, at) in enumerate(offers[:k], 1)]
     batches = search.best_products(iter(shuffled_tile(left, right, skipped).to_batches(500)), k, above, False)
     assert sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist()) == expected
+
+
+def test_the_lists_of_a_large_catalogue_need_no_merging(spark):
+    assert "collect_list" not in plan_of(tiles.cosine_lists(many_vectors(spark, "mid", 100_000)))
+
+
+@pytest.mark.parametrize(("rank", "min_sim"), [(3, 0.6), (30, 0.6), (30, -0.1)])
+def test_screening_in_single_precision_loses_no_close_pair(rank, min_sim):
+    draw = np.random.default_rng(2)
+    left, right = (draw.choice([-4, -3, -1, 1, 3, 4], (count, rank)) for count in (270, 1_100))
+    sims = left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))
+    expected = [(row, column) for row, column in np.argwhere(sims.round(9) > min_sim).tolist() if row != column]
+    found = pa.Table.from_batches(search.close_pairs(shuffled_tile(left, right), min_sim)).to_pandas()
+    assert list(zip(found.mid, found.sim_mid)) == expected
+    np.testing.assert_allclose(found.sim, sims[found.mid, found.sim_mid], rtol=1e-14)
