@@ -3,10 +3,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from reelspark.config import AlsSettings
-from reelspark.operators import als, least_squares
+from reelspark.operators import als, evaluation, least_squares
 from reelspark.tables import RATINGS
 from tests.comparing import rows_of
 from tests.datasets import frame
@@ -44,3 +45,22 @@ def test_more_iterations_leave_no_more_tables_behind(spark, train):
         assert len(train(ratings, AlsSettings(rank=2, iterations=iterations)).users.collect()) == 10
         left.append(len(set(shared.glob("*")) - before))
     assert left[0] == left[1] > 0
+
+
+def vector_tables(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir")) / "reelspark"
+    files = [next(folder.glob("*.parquet"), None) for folder in shared.glob("step-*")]
+    return {file.parent for file in files if file and "features" in pq.read_schema(file).names}
+
+
+def test_the_tuner_holds_one_model_at_a_time(spark, monkeypatch):
+    before, held, predict = vector_tables(spark), [], als.FactorModel.predict
+
+    def recording(model, *arguments, **options):
+        held.append(vector_tables(spark) - before)
+        return predict(model, *arguments, **options)
+
+    monkeypatch.setattr(als.FactorModel, "predict", recording)
+    results = evaluation.tune_als(sparse_ratings(spark, 20), [AlsSettings(2, 1), AlsSettings(2, 2)])
+    assert held[0] and held[1] and not held[0] & held[1] and not vector_tables(spark) - before
+    assert results.where("rmse > 0").count() == 2
