@@ -8,7 +8,8 @@ import pytest
 
 from reelspark.config import AlsSettings
 from reelspark.operators import als, evaluation, least_squares
-from reelspark.tables import RATINGS
+from reelspark.plans import models as jobs
+from reelspark.tables import MOVIE_FACTORS, RATINGS, USER_FACTORS
 from tests.comparing import rows_of
 from tests.datasets import frame
 
@@ -64,3 +65,13 @@ def test_the_tuner_holds_one_model_at_a_time(spark, monkeypatch):
     results = evaluation.tune_als(sparse_ratings(spark, 20), [AlsSettings(2, 1), AlsSettings(2, 2)])
     assert held[0] and held[1] and not held[0] & held[1] and not vector_tables(spark) - before
     assert results.where("rmse > 0").count() == 2
+
+
+def test_a_promoted_model_is_left_only_in_the_store(spark, store):
+    ratings = store.replace(RATINGS, sparse_ratings(spark, 10))
+    for table in (USER_FACTORS, MOVIE_FACTORS):
+        store.replace(table, frame(spark, table, [(number, [0.0]) for number in range(10)]))
+    before = vector_tables(spark)
+    verdict = jobs.retrain_and_promote(store, ratings, AlsSettings(rank=2, iterations=1))
+    assert not vector_tables(spark) - before
+    assert verdict.where("in_service").first().model_name == "fresh" and als.rank_of(store.read(USER_FACTORS)) == 2
