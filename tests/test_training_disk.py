@@ -1,5 +1,6 @@
 """Training keeps only a part of one step's vectors on disk at a time."""
 
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -75,3 +76,11 @@ def test_a_promoted_model_is_left_only_in_the_store(spark, store):
     verdict = jobs.retrain_and_promote(store, ratings, AlsSettings(rank=2, iterations=1))
     assert not vector_tables(spark) - before
     assert verdict.where("in_service").first().model_name == "fresh" and als.rank_of(store.read(USER_FACTORS)) == 2
+
+
+def test_a_warm_start_keeps_only_its_newest_vectors(spark):
+    start = frame(spark, MOVIE_FACTORS, [(mid, [1.0, mid / 10]) for mid in range(10)])
+    before, steps = vector_tables(spark), als.continue_training(sparse_ratings(spark, 10), start)
+    held = [(step.model.users.count(), len(vector_tables(spark) - before)) for step in islice(steps, 2)]
+    steps.close()
+    assert held == [(10, 2), (10, 2)]
