@@ -6,7 +6,7 @@ import pytest
 
 from reelspark.functions.kernels import search
 from reelspark.operators import tiles
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_of
 
 TILE = pa.schema({"role": pa.string(), "id": pa.int64(), "other": pa.int64(), "features": pa.list_(pa.float32())})
 
@@ -55,3 +55,16 @@ def test_screening_in_single_precision_loses_no_close_pair(rank, min_sim):
     found = pa.Table.from_batches(search.close_pairs(shuffled_tile(left, right), min_sim)).to_pandas()
     assert list(zip(found.mid, found.sim_mid)) == expected
     np.testing.assert_allclose(found.sim, sims[found.mid, found.sim_mid], rtol=1e-14)
+
+
+def test_excluded_pairs_reach_their_tiles_without_null_lists(spark, monkeypatch):
+    n_nulls, apply = [], tiles.Grid.apply
+
+    def recording(grid, placed, *arguments, **options):
+        n_nulls.append(placed.where("features IS NULL").count())
+        return apply(grid, placed, *arguments, **options)
+
+    monkeypatch.setattr(tiles.Grid, "apply", recording)
+    rated = spark.range(3).selectExpr("id AS uid", "id + 1 AS mid")
+    best = tiles.top_products(many_vectors(spark, "uid", 3), many_vectors(spark, "mid", 4), 1, exclude=rated)
+    assert rows_of(best) == [(1, 1, 3, 150.0), (2, 1, 2, 200.0)] and n_nulls == [0]
