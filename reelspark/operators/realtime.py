@@ -19,13 +19,17 @@ from reelspark.functions.lists import index_in_sorted
 from reelspark.functions.scores import has_score, rounded
 from reelspark.operators import histories, joins
 from reelspark.operators.als import FactorModel
-from reelspark.operators.joins import JoinGrid, WideTable, lookup, restriction
+from reelspark.operators.joins import JoinGrid, WideTable, broadcast_if_small, lookup, restriction
 from reelspark.operators.neighbours import sorted_lists
 from reelspark.operators.ranking import top_k
 from reelspark.workspace import materialize, materialize_measured
 
 # Once a list is longer than this, it pays to avoid going through whole lists.
 LONG_LIST = 256
+# A trigger takes its whole list along if the lists are short on average and none is longer than this.
+CARRIED_LIST = 4_096
+# Up to so many ratings of a user are gathered in one row.
+GATHERED_RATINGS = 1_024
 # Once all lists together have more entries than this, a stream fetches only those that a batch needs.
 MANY_ENTRIES = 1_000_000
 # The size of a movie id with its similarity or rating.
@@ -37,7 +41,8 @@ class NeighbourIndex:
     """The similarity lists, sorted once and written out for repeated joins.
 
     ``sim_mids`` and ``sims`` are a whole list, most similar first. ``strong_mids`` and ``strong_sims``
-    are the entries that count as evidence, by ascending id; all ``n_lists`` lists have ``n_strong`` of those.
+    are the entries that count as evidence, by ascending id; of the ``n_entries`` in all ``n_lists`` lists,
+    ``n_strong`` are those.
     """
 
     lists: DataFrame
@@ -45,6 +50,7 @@ class NeighbourIndex:
     probed: bool
     n_lists: int
     n_strong: int
+    n_entries: int
 
     @classmethod
     def of(cls, neighbours: DataFrame, min_sim: float = EVIDENCE_MIN_SIM, for_stream: bool = False) -> "NeighbourIndex":
@@ -57,7 +63,7 @@ class NeighbourIndex:
             lists, longest=F.max(size), entries=F.sum(size), lists=F.count("*"), strong=F.sum(F.size("strong_sims"))
         )
         probed = for_stream and (found["entries"] or 0) > MANY_ENTRIES
-        return cls(lists, found["longest"] or 0, probed, found["lists"], found["strong"] or 0)
+        return cls(lists, found["longest"] or 0, probed, found["lists"], found["strong"] or 0, found["entries"] or 0)
 
     def join(self, rows: DataFrame, on: str) -> DataFrame:
         """``rows`` with the list of the movie in column ``on``."""
@@ -115,11 +121,23 @@ def candidates(
     settings: ScoringSettings = ScoringSettings(),
     keys: Sequence[str] = ("uid",),
 ) -> DataFrame:
-    """Each trigger's most similar eligible neighbours, numbered in ``candidate_pos``."""
-    neighbours = _worth_flagging(triggers.drop("history"), index, ratings, settings)
-    flagged = flag_seen(neighbours, ratings, one_per_user=list(keys) == ["uid"])
-    eligible = flagged.where(F.col("seen") == (settings.seen == "only")).drop("seen")
-    return top_k(eligible, keys, [F.desc("sim"), "mid"], settings.candidate_limit, "candidate_pos")
+    """Each trigger's most similar eligible neighbours, numbered in ``candidate_pos``.
+
+    ``ratings`` is read several times, so pass a scan or a materialized table.
+    """
+    triggers = triggers.drop("history")
+
+    def best(eligible: DataFrame) -> DataFrame:
+        return top_k(eligible, keys, [F.desc("sim"), "mid"], settings.candidate_limit, "candidate_pos")
+
+    # Gathering a user's ratings does not pay for a single trigger.
+    if list(keys) == ["uid"] or index.longest > CARRIED_LIST or index.n_entries > LONG_LIST * index.n_lists:
+        return best(_eligible_by_join(triggers, ratings, index, settings, keys))
+    unwieldy = _unwieldy_users(ratings)
+    theirs, others = ([lookup(rows, unwieldy, "uid", how) for rows in (triggers, ratings)] for how in ("semi", "anti"))
+    joined, sifted = _eligible_by_join(*theirs, index, settings, keys), _eligible_in_row(*others, index, settings, keys)
+    # Rows that already lie together by user are ranked where they are.
+    return best(joined).unionByName(best(sifted)) if "uid" in keys else best(joined.unionByName(sifted))
 
 
 def evidence(
@@ -209,7 +227,7 @@ def event_recs(
 def pooled_ratings(events: DataFrame, ratings: DataFrame) -> DataFrame:
     """The scored events, and the scored stored ratings of the users who sent any event."""
     columns = ["uid", *histories.RATING_ORDER]
-    return _of_users_in(events, ratings).select(columns).union(events.select(columns)).where(has_score())
+    return materialize(_of_users_in(events, ratings).select(columns).union(events.select(columns)).where(has_score()))
 
 
 def event_neighbours(events: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -242,13 +260,56 @@ def rerank_candidates(events: DataFrame, ratings: DataFrame, neighbours: DataFra
     """Order the candidates of each user's newest event by the model's prediction instead of by evidence."""
     triggers = materialize(events.groupBy("uid").agg(F.max(F.struct("ts", "mid"))["mid"].alias("trigger_mid")))
     theirs = lookup(ratings, triggers.select("uid"), "uid", "left_semi")
-    rated = theirs.select("uid", "mid").union(events.select("uid", "mid"))
+    rated = materialize(theirs.select("uid", "mid").union(events.select("uid", "mid")))
     chosen = materialize(candidates(triggers, NeighbourIndex.of(neighbours), rated))
     predicted = model.predict(chosen, keep_unknown=True)
     best = top_k(predicted, ["uid"], [F.desc_nulls_last("prediction"), "candidate_pos"], CANDIDATE_LIMIT)
     return best.select("uid", "mid", "pos", "trigger_mid", "sim", "prediction")
 
 
+def _unwieldy_users(ratings: DataFrame) -> DataFrame:
+    """The users with too many ratings for one row, or with a null id, which only a join can match."""
+    lacks_id = F.bool_or(F.col("uid").isNull() | F.col("mid").isNull())
+    users = ratings.groupBy("uid").agg(((F.count("*") > GATHERED_RATINGS) | lacks_id).alias("unwieldy"))
+    users, found = materialize_measured(users.where("unwieldy").select("uid"), n_users=F.count("*"))
+    return broadcast_if_small(users, found["n_users"])
+
+
+def _eligible_by_join(
+    triggers: DataFrame, ratings: DataFrame, index: NeighbourIndex, settings: ScoringSettings, keys: Sequence[str]
+) -> DataFrame:
+    """Shuffle each neighbour to its rating, which spreads a user of any size over all tasks."""
+    flagged = flag_seen(_worth_flagging(triggers, index, ratings, settings), ratings, list(keys) == ["uid"])
+    return flagged.where(F.col("seen") == (settings.seen == "only")).drop("seen")
+
+
+def _eligible_in_row(
+    triggers: DataFrame, ratings: DataFrame, index: NeighbourIndex, settings: ScoringSettings, keys: Sequence[str]
+) -> DataFrame:
+    """Let a trigger's list meet its user's ratings in one row, so that no single neighbour is shuffled."""
+    timed, users = "moment" in triggers.columns, ratings.repartition("uid").groupBy("uid")
+    if timed:
+        rated = users.agg(F.sort_array(F.collect_list(histories.moment())).alias("_moments"))
+        rated = rated.withColumn("_rated", F.col("_moments.mid"))
+    else:
+        rated = users.agg(F.collect_list("mid").alias("_rated"))
+
+    def is_eligible(entry: Column) -> Column:
+        first = F.array_position("_rated", entry.sim_mids).cast("int") - 1
+        seen = F.get("_moments", first) <= F.col("moment") if timed else first >= 0
+        return F.coalesce(seen, F.lit(False)) == (settings.seen == "only")
+
+    # A null or NaN similarity lies at the wrong end of its list, which is then left for the ranking to cut.
+    is_ordered = F.get("sims", 0).isNotNull() & ~F.isnan(F.try_element_at("sims", F.lit(-1)))
+    depth = F.when(is_ordered, settings.candidate_limit).otherwise(index.longest)
+    eligible = F.slice(F.filter(F.arrays_zip("sim_mids", "sims"), is_eligible), F.lit(1), depth).alias("_eligible")
+    join = DataFrame.join if "uid" in keys else lookup
+    rows = join(index.join(triggers, "trigger_mid"), rated, "uid", "left").select(*triggers.columns, eligible)
+    # An outer generator keeps Spark from computing each list a second time, to test whether it is empty.
+    entries = rows.select(*triggers.columns, F.explode_outer("_eligible").alias("_entry")).where("_entry IS NOT NULL")
+    return entries.select(*triggers.columns, F.col("_entry.sim_mids").alias("mid"), F.col("_entry.sims").alias("sim"))
+
+
 def _worth_flagging(
     triggers: DataFrame, index: NeighbourIndex, ratings: DataFrame, settings: ScoringSettings
 ) -> DataFrame:

@@ -87,6 +87,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(cooccurrence, "TILE_CELLS", 100)
     monkeypatch.setattr(realtime, "LONG_LIST", 5)
     monkeypatch.setattr(realtime, "MANY_ENTRIES", 5)
+    monkeypatch.setattr(realtime, "GATHERED_RATINGS", 8)
     monkeypatch.setattr(joins, "PUSHDOWN_KEYS", 3)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
     monkeypatch.setattr(least_squares, "SHARD_ROWS", 8)
