@@ -35,19 +35,30 @@ class FactorModel:
     users: DataFrame
     movies: DataFrame
 
-    def predict(self, rows: DataFrame, keep_unknown: bool = False, name: str = "prediction") -> DataFrame:
+    def predict(
+        self,
+        rows: DataFrame,
+        keep_unknown: bool = False,
+        name: str = "prediction",
+        movie_facts: DataFrame | None = None,
+    ) -> DataFrame:
         """Add the unclamped prediction. Rows with an unknown id drop out, or are kept with null.
 
-        ``rows`` is read several times, so pass a scan or a materialized table.
+        ``rows`` is read several times, so pass a scan or a materialized table. The columns of ``movie_facts``,
+        one row per ``mid``, are added too; they travel with the vectors, which spares ``rows`` another shuffle.
         """
         how = "left" if keep_unknown else "inner"
         users = self.users.select("uid", F.col("features").alias("_user"))
         movies = self.movies.select("mid", F.col("features").alias("_movie"))
+        if movie_facts is not None:
+            facts = movie_facts.withColumnRenamed("mid", "_mid")
+            known = movies.join(facts, F.col("mid").eqNullSafe(F.col("_mid")), "full" if keep_unknown else "left")
+            movies = known.withColumn("mid", F.coalesce("mid", "_mid")).drop("_mid")
         if grid := _prediction_grid(rows, users, movies):
             paired = grid.lookup(rows, how, HotKeys.of(rows, ["uid"], joins.SALTED_ROWS))
         else:
             paired = lookup(salted_lookup(rows, users, ["uid"], how), movies, "mid", how)
-        return paired.select(*rows.columns, dot("_user", "_movie").alias(name))
+        return paired.select(*rows.columns, dot("_user", "_movie").alias(name), *movies.columns[2:])
 
     def stacked(self) -> DataFrame:
         """Both halves as one table, with ``kind`` 'user' or 'movie' and ``id``."""

@@ -91,7 +91,7 @@ def candidate_signals(events: DataFrame, ratings: DataFrame, neighbours: DataFra
     settings = ScoringSettings()
     triggers, index, chosen = _replay(events, ratings, neighbours, settings)
     scores = realtime.priority_scores(realtime.evidence(chosen, triggers, index, EVENT), EVENT)
-    rows = lookup(model.predict(chosen, keep_unknown=True), rating_counts(ratings), "mid", "left")
+    rows = model.predict(chosen, keep_unknown=True, movie_facts=rating_counts(ratings))
     signals = {
         "has_evidence": F.col("score").isNotNull().cast("double"),
         "priority": F.col("score"),
@@ -130,7 +130,8 @@ class Ranker:
     def rank(self, signals: DataFrame) -> DataFrame:
         """Add each candidate's ``chance``, its ``pos`` by that, and its ``fixed_pos`` by the priority formula."""
         fixed = [F.desc("has_evidence"), rounded("priority").desc(), "mid"]
-        rows = top_k(signals, ["event_id"], fixed, CANDIDATE_LIMIT, "fixed_pos").withColumn("chance", self.chance())
+        # With the chance known before the shuffle, the signals behind it need not travel.
+        rows = top_k(signals.withColumn("chance", self.chance()), ["event_id"], fixed, CANDIDATE_LIMIT, "fixed_pos")
         return top_k(rows, ["event_id"], [F.desc("chance"), "mid"], CANDIDATE_LIMIT)
 
 
