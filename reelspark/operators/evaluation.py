@@ -105,11 +105,12 @@ def model_rmse(model: FactorModel, ratings: DataFrame, sources: Mapping[str, Dat
     """The model's error on each named source, beside that of predicting movie averages from ``ratings``."""
     totals = materialize(movie_totals(ratings))
     overall = totals.agg(*summed_totals()).select(mean_score()).first()[0]
+    averages = average_scores(totals).select("mid", "avg_score")
     baseline = F.when(F.col("prediction").isNotNull(), F.coalesce("avg_score", F.lit(overall)))
 
     def errors(name: str, rows: DataFrame) -> DataFrame:
-        predicted = model.predict(rating_triples(rows), keep_unknown=True)
-        return lookup(predicted, average_scores(totals), "mid", "left").agg(
+        predicted = model.predict(rating_triples(rows), keep_unknown=True, movie_facts=averages)
+        return predicted.agg(
             F.lit(name).alias("source"),
             F.count("prediction").alias("n_scored"),
             F.count_if(F.col("prediction").isNull()).alias("n_dropped"),

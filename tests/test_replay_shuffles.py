@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from reelspark.operators import backtests
+from reelspark.operators import backtests, evaluation
 from reelspark.operators.joins import lookup
 from tests.comparing import plan_nodes, rows_of
 from tests.test_join_grid import model_of, pairs_with_a_hot_user
@@ -22,3 +22,11 @@ def test_candidates_are_shuffled_with_their_chance_instead_of_their_signals(spar
     nodes = plan_nodes(ranked.select("event_id", "mid", "pos", "fixed_pos", "chance"))
     after_shuffle = " ".join(nodes).partition("Exchange")[0]
     assert "Window" in after_shuffle and "log_likes" not in after_shuffle
+
+
+def test_predictions_meet_their_baseline_without_another_join(spark):
+    ratings = spark.range(4).selectExpr("id AS uid", "id % 2 AS mid", "double(id) AS score")
+    errors = evaluation.model_rmse(model_of(spark, 100), ratings, {"stored": ratings})
+    after_prediction, found, _ = " ".join(plan_nodes(errors)).partition("ArrowEvalPython")
+    assert found and "Join" not in after_prediction
+    assert rows_of(errors) == [("stored", 4, 0, round(5_000**0.5, 6), 1.0)]
