@@ -13,7 +13,9 @@ from reelspark.functions.kernels.search import with_role
 KMEANS_ROUNDS = 5
 FIRST_CELLS = 3
 # The most estimates, one per query and cell, that are held at once.
-ESTIMATES_AT_ONCE = 1 << 23
+ESTIMATES_AT_ONCE = 1 << 22
+# The most products that are ranked at once. Queries of like taste all begin in the same, possibly large, cell.
+OFFERS_AT_ONCE = 1 << 18
 
 
 def cell_labels(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -61,9 +63,7 @@ class Cells:
         best that is expected there, going by the cell's mean, radius and size.
         """
         means = _means(self._vectors, self._labels)
-        offsets = self._vectors - means[self._labels]
-        squares = np.einsum("ij,ij->i", offsets, offsets)
-        shape = offsets.T @ offsets / (squares.sum() or 1.0)
+        squares, shape = self._scatter(means)
         sizes = np.bincount(self._labels)
         reach = np.sqrt(np.bincount(self._labels, squares) / sizes) * (np.sqrt(np.log(sizes)) + caution)
         best = Ranking(np.zeros((len(queries), k)), np.zeros((len(queries), k), np.int64))
@@ -74,12 +74,21 @@ class Cells:
             first = hopes >= np.partition(hopes, cut, axis=0)[cut]
             for due in (first, ~first):
                 for members, hope, now in zip(self._members, hopes, due):
-                    rows = chunk[now & (hope >= best.scores[chunk, -1])]
-                    products = self._products(queries[rows], self._vectors[members])
-                    row, column = np.nonzero((products >= best.scores[rows, -1:]) & (products > 0))
-                    best.offer(rows[row], products[row, column], self._ids[members[column]])
+                    visiting, vectors = chunk[now & (hope >= best.scores[chunk, -1])], self._vectors[members]
+                    for part in row_chunks(len(visiting), len(members), OFFERS_AT_ONCE):
+                        rows = visiting[part]
+                        products = self._products(queries[rows], vectors)
+                        row, column = np.nonzero((products >= best.scores[rows, -1:]) & (products > 0))
+                        best.offer(rows[row], products[row, column], self._ids[members[column]])
         return best
 
+    def _scatter(self, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's squared distance from its cell's mean, and how these spread over the dimensions."""
+        offsets = means[self._labels]
+        offsets -= self._vectors
+        squares = np.einsum("ij,ij->i", offsets, offsets)
+        return squares, offsets.T @ offsets / (squares.sum() or 1.0)
+
     def _chunks(self, queries: np.ndarray) -> list[np.ndarray]:
         self.n_compared += len(queries) * len(self._members)
         return np.array_split(np.arange(len(queries)), math.ceil(len(queries) * len(self._members) / ESTIMATES_AT_ONCE))
