@@ -156,10 +156,12 @@ def _replay(
     events: DataFrame, ratings: DataFrame, neighbours: DataFrame, settings: ScoringSettings
 ) -> tuple[DataFrame, realtime.NeighbourIndex, DataFrame]:
     """The events' triggers, the similarity lists, and the candidates with ``liked_later``."""
-    triggers = materialize(event_triggers(events, ratings, settings.history_length))
+    pooled = realtime.pooled_ratings(events, ratings)
+    triggers = materialize(event_triggers(events, pooled.where("stored"), settings.history_length))
     index = realtime.NeighbourIndex.of(neighbours, settings.min_sim)
-    chosen = realtime.candidates(triggers, index, realtime.pooled_ratings(events, ratings), settings, EVENT)
+    chosen = realtime.candidates(triggers, index, pooled, settings, EVENT)
+    chosen = chosen.select(*EVENT, "mid", "sim", "candidate_pos", "moment.ts")
     likes = events.where(is_like()).groupBy("uid", "mid").agg(F.max("ts").alias("last_liked"))
-    liked_later = F.coalesce(F.col("last_liked") > F.col("moment.ts"), F.lit(False))
+    liked_later = F.coalesce(F.col("last_liked") > F.col("ts"), F.lit(False))
     labelled = lookup(chosen, likes, ["uid", "mid"], "left").withColumn("liked_later", liked_later)
-    return triggers, index, materialize(labelled.drop("last_liked", "moment"))
+    return triggers, index, materialize(labelled.drop("last_liked", "ts"))

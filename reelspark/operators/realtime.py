@@ -218,16 +218,18 @@ def event_recs(
     events: DataFrame, ratings: DataFrame, neighbours: DataFrame, settings: ScoringSettings = ScoringSettings()
 ) -> DataFrame:
     """The list that each event should have produced, from what its user had rated by then."""
-    triggers = materialize(histories.event_triggers(events, ratings, settings.history_length))
+    pooled = pooled_ratings(events, ratings)
+    triggers = materialize(histories.event_triggers(events, pooled.where("stored"), settings.history_length))
     index = NeighbourIndex.of(neighbours, settings.min_sim)
-    lists = score_triggers(triggers, index, pooled_ratings(events, ratings), settings, ["event_id", "uid"])
+    lists = score_triggers(triggers, index, pooled, settings, ["event_id", "uid"])
     return lists.select("event_id", "mid", "uid", "pos", "score")
 
 
 def pooled_ratings(events: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The scored events, and the scored stored ratings of the users who sent any event."""
+    """The scored events, and the scored ratings of the users who sent any event, which are marked ``stored``."""
     columns = ["uid", *histories.RATING_ORDER]
-    return materialize(_of_users_in(events, ratings).select(columns).union(events.select(columns)).where(has_score()))
+    stored = _of_users_in(events, ratings).select(*columns, F.lit(True).alias("stored"))
+    return materialize(stored.union(events.select(*columns, F.lit(False))).where(has_score()))
 
 
 def event_neighbours(events: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from pyspark.sql import functions as F
 
+from reelspark.config import ScoringSettings
 from reelspark.operators import backtests, evaluation
 from reelspark.operators.joins import lookup
-from tests.comparing import plan_nodes, rows_of
+from reelspark.tables import MOVIE_NEIGHBOURS
+from reelspark.workspace import materialize
+from tests.comparing import plan_nodes, rows_of, rows_read
+from tests.datasets import frame
 from tests.test_join_grid import model_of, pairs_with_a_hot_user
 
 
@@ -30,3 +34,15 @@ def test_predictions_meet_their_baseline_without_another_join(spark):
     after_prediction, found, _ = " ".join(plan_nodes(errors)).partition("ArrowEvalPython")
     assert found and "Join" not in after_prediction
     assert rows_of(errors) == [("stored", 4, 0, round(5_000**0.5, 6), 1.0)]
+
+
+def test_a_replay_goes_through_the_stored_ratings_once(spark):
+    ratings = materialize(spark.range(10_000).selectExpr("id AS uid", "1L AS mid", "4D AS score", "0L AS ts"))
+    events = materialize(spark.range(2, 4).selectExpr("id event_id", "7L uid", "id mid", "5D score", "id ts"))
+    lists, results = frame(spark, MOVIE_NEIGHBOURS, [(2, [(3, 0.9)]), (3, [(1, 0.8)])]), []
+
+    def tune():
+        results.extend(backtests.tune_scoring(events, ratings, lists, [ScoringSettings()]).collect())
+
+    assert 10_000 <= rows_read(spark, tune) < 11_000
+    assert [(row.n_events, row.n_hits) for row in results] == [(2, 1)]
