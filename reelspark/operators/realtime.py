@@ -27,6 +27,8 @@ from reelspark.workspace import materialize, materialize_measured
 
 # Once a list is longer than this, it pays to avoid going through whole lists.
 LONG_LIST = 256
+# Spark compiles the scan of a list but interprets a bisection, which only pays beyond so many entries.
+SCANNED_LIST = 2_048
 # A trigger takes its whole list along if the lists are short on average and none is longer than this.
 CARRIED_LIST = 4_096
 # Up to so many ratings of a user are gathered in one row.
@@ -43,7 +45,7 @@ class NeighbourIndex:
 
     ``sim_mids`` and ``sims`` are a whole list, most similar first. ``strong_mids`` and ``strong_sims``
     are the entries that count as evidence, by ascending id; of the ``n_entries`` in all ``n_lists`` lists,
-    ``n_strong`` are those.
+    ``n_strong`` are those, and no list has more of them than ``longest_strong``.
     """
 
     lists: DataFrame
@@ -52,6 +54,7 @@ class NeighbourIndex:
     n_lists: int
     n_strong: int
     n_entries: int
+    longest_strong: int
 
     @classmethod
     def of(cls, neighbours: DataFrame, min_sim: float = EVIDENCE_MIN_SIM, for_stream: bool = False) -> "NeighbourIndex":
@@ -59,12 +62,17 @@ class NeighbourIndex:
         strong = F.sort_array(F.filter("recs", lambda entry: entry.score > min_sim))
         lists = sorted_lists(neighbours.withColumn("strong", strong))
         lists = lists.withColumns({"strong_mids": F.col("strong.mid"), "strong_sims": F.col("strong.score")})
-        lists, size = lists.drop("strong").sortWithinPartitions("mid"), F.size("sims")
+        size, n_strong = F.size("sims"), F.size("strong_sims")
         lists, found = materialize_measured(
-            lists, longest=F.max(size), entries=F.sum(size), lists=F.count("*"), strong=F.sum(F.size("strong_sims"))
+            lists.drop("strong").sortWithinPartitions("mid"),
+            longest=F.max(size),
+            n_lists=F.count("*"),
+            n_strong=F.sum(n_strong),
+            n_entries=F.sum(size),
+            longest_strong=F.max(n_strong),
         )
-        probed = for_stream and (found["entries"] or 0) > MANY_ENTRIES
-        return cls(lists, found["longest"] or 0, probed, found["lists"], found["strong"] or 0, found["entries"] or 0)
+        sizes = {name: value or 0 for name, value in found.items()}
+        return cls(lists, probed=for_stream and sizes["n_entries"] > MANY_ENTRIES, **sizes)
 
     @cached_property
     def holds_sets(self) -> bool:
@@ -177,10 +185,10 @@ def evidence(
     """
     kept = chosen.drop("sim", "trigger_mid")
     paired = index.join_with_histories(kept, triggers, keys)
-    if index.longest > LONG_LIST:
+    if index.longest_strong > SCANNED_LIST:
         # Long lists are bisected, and dropped before the row is repeated for each rating.
         def similarity(rating: Column) -> Column:
-            return F.get("strong_sims", index_in_sorted("strong_mids", rating.mid, index.longest))
+            return F.get("strong_sims", index_in_sorted("strong_mids", rating.mid, index.longest_strong))
 
         paired, sim = paired.withColumn("_sims", F.transform("history", similarity)), F.get("_sims", "_at")
     else:

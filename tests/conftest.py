@@ -86,6 +86,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(cooccurrence, "MIN_HEAVY_LIKES", 6)
     monkeypatch.setattr(cooccurrence, "TILE_CELLS", 100)
     monkeypatch.setattr(realtime, "LONG_LIST", 5)
+    monkeypatch.setattr(realtime, "SCANNED_LIST", 1)
     monkeypatch.setattr(realtime, "MANY_ENTRIES", 5)
     monkeypatch.setattr(realtime, "GATHERED_RATINGS", 8)
     monkeypatch.setattr(joins, "PUSHDOWN_KEYS", 3)
