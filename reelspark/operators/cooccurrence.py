@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.config import CANDIDATE_LIMIT, NEIGHBOUR_MIN_SIM
@@ -56,14 +56,16 @@ def co_liked_movies(ratings: DataFrame, k: int = CANDIDATE_LIMIT) -> DataFrame:
 
     cores, n_pairs = ratings.sparkSession.sparkContext.defaultParallelism, found["n_pairs"] or 0
     n_tiles = max(n_pairs / MAX_TILE_PAIRS, min(n_pairs / MIN_TILE_PAIRS, 2 * cores), 1)
-    n_blocks = math.ceil(max(math.sqrt(n_tiles), n_movies * (64 + 8 * found["n_heavy"]) / TILE_BYTES))
+    # Two blocks meet in one tile whichever comes first. More blocks keep it as small as one of a square grid.
+    n_blocks = math.sqrt(2) * math.ceil(math.sqrt(n_tiles))
+    n_blocks = math.ceil(max(n_blocks, n_movies * (64 + 8 * found["n_heavy"]) / TILE_BYTES))
 
     def in_tiles(pairs: DataFrame, table: DataFrame, end: str) -> DataFrame:
         """The movies go to the tiles in which the pairs were counted, so that no pair is shuffled again."""
         own, other = bucket(n_blocks, end), F.col("_other")
-        tile = own * n_blocks + other if end == "mid" else other * n_blocks + own
-        copies = dealt(table.withColumn("_other", tiles.each_block(n_blocks)), tile, n_blocks**2)
-        return lookup_in_tiles(pairs, copies.drop("_other"), [end])
+        copies = table.withColumn("_other", tiles.each_block(n_blocks))
+        copies = copies.where(own <= other if end == "mid" else own >= other)
+        return lookup_in_tiles(pairs, _dealt_by_blocks(copies, own, other, n_blocks).drop("_other"), [end])
 
     def scored(pairs: DataFrame, join: Callable[[DataFrame, DataFrame, str], DataFrame] = lookup) -> DataFrame:
         pairs = join(join(pairs, movies, "mid"), movies.toDF("sim_mid", "other_fans", "other_heavy"), "sim_mid")
@@ -73,9 +75,7 @@ def co_liked_movies(ratings: DataFrame, k: int = CANDIDATE_LIMIT) -> DataFrame:
         return pairs.where((F.col("n_common") >= MIN_SHARED) & (F.col("mid") != F.col("sim_mid")))
 
     ordinary = likes.where(F.isnull("heavy")).select("uid", F.col("mid").alias("member"))
-    tile = bucket(n_blocks, "mid") * n_blocks + bucket(n_blocks, "sim_mid")
-    paired = dealt(_member_pairs(ordinary, activity, "uid").toDF("mid", "sim_mid"), tile, n_blocks**2)
-    counted = paired.groupBy("_tile", "mid", "sim_mid").agg(F.count("*").alias("n_ordinary"))
+    counted = _counted_in_tiles(_member_pairs(ordinary, activity, "uid"), n_blocks)
     order = [rounded("sim").desc(), "sim_mid"]
     best = top_k(tiles.both_ways(scored(counted, in_tiles)), ["mid"], order, k)
     if found["n_heavy"] >= MIN_SHARED:
@@ -87,6 +87,37 @@ def co_liked_movies(ratings: DataFrame, k: int = CANDIDATE_LIMIT) -> DataFrame:
     return best.select("mid", "pos", "sim_mid", "n_common", "sim")
 
 
+def _counted_in_tiles(lists: DataFrame, n_blocks: int) -> DataFrame:
+    """How often each two movies are among :func:`_member_pairs`; ``mid`` is the one in the lower block.
+
+    The lists are cut by block and only multiplied out in their tile, so m by n pairs travel as m + n ids.
+    """
+
+    def block(mid: Column | str) -> Column:
+        return bucket(n_blocks, mid)
+
+    def cut(side: str) -> Column:
+        blocks = F.array_distinct(F.transform(side, block))
+        return F.transform(blocks, lambda wanted: F.filter(side, lambda mid: block(mid) == wanted))
+
+    parts = lists.withColumns({"left": cut("left"), "right": cut("right")})
+    parts = parts.withColumn("left", F.explode_outer("left")).withColumn("right", F.explode_outer("right"))
+    left, right = block(F.get("left", 0)), block(F.get("right", 0))
+    parts = parts.withColumn("apart", F.col("apart") | (left < right))
+    parts = parts.where(F.col("apart") | ((left == right) & (F.size("left") > 1)))
+    pairs = _multiplied_out(_dealt_by_blocks(parts, left, right, n_blocks))
+    counted = pairs.groupBy("_tile", "first", "second").agg(F.count("*").alias("n_ordinary"))
+    in_order, first, second = block("first") <= block("second"), F.col("first"), F.col("second")
+    mid, sim_mid = F.when(in_order, first).otherwise(second), F.when(in_order, second).otherwise(first)
+    return counted.select("_tile", mid.alias("mid"), sim_mid.alias("sim_mid"), "n_ordinary")
+
+
+def _dealt_by_blocks(rows: DataFrame, one: Column, other: Column, n_blocks: int) -> DataFrame:
+    """``rows`` in the tile where the blocks ``one`` and ``other`` meet, in either order."""
+    low, high = F.least(one, other), F.greatest(one, other)
+    return dealt(rows, (high * (high + 1) / 2).cast("int") + low, n_blocks * (n_blocks + 1) // 2)
+
+
 def _best_by_heavy_fans(movies: DataFrame, k: int, n_heavy: int) -> DataFrame:
     """Each ``mid`` with the ``k`` movies, itself included, that are most similar through heavy accounts alone.
 
@@ -126,7 +157,7 @@ def tag_similar_movies(taggings: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM)
     )
     sizes = indexed.groupBy("tag").agg(F.count("*").alias("n_members"))
     candidates = (
-        _member_pairs(indexed, sizes, "tag")
+        _multiplied_out(_member_pairs(indexed, sizes, "tag"))
         .where(F.col("first.length") * F.col("second.length") >= min_sim)
         .select(
             "first.mid", F.col("second.mid").alias("sim_mid"), F.expr("sqrt(first.whole * second.whole) AS lengths")
@@ -145,9 +176,10 @@ def tag_similar_movies(taggings: DataFrame, min_sim: float = NEIGHBOUR_MIN_SIM)
 
 
 def _member_pairs(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
-    """The distinct values of ``member`` that share a ``key``, as ``first`` < ``second``.
+    """The distinct values of ``member`` that share a ``key``, as lists: each of ``left`` with each of ``right``.
 
     A group is cut into chunks by its size in ``sizes``, and each two chunks meet in a task of their own.
+    Unless they are ``apart``, both lists are the same chunk.
     """
     n_chunks = F.ceil(F.col("n_members") / CHUNK_MEMBERS).cast("int").alias("n_chunks")
     large = sizes.where(F.col("n_members") > CHUNK_MEMBERS).select(key, n_chunks)
@@ -168,8 +200,15 @@ def _member_pairs(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
         .select(
             F.expr("low < high AS apart"), F.get("sides", 0).alias("left"), F.element_at("sides", -1).alias("right")
         )
-        .select("apart", F.explode("left").alias("one"), "right")
-        .select("apart", "one", F.explode("right").alias("other"))
-        .where(F.col("apart") | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
+    )
+
+
+def _multiplied_out(lists: DataFrame) -> DataFrame:
+    """One row for each of :func:`_member_pairs`, as ``first`` < ``second``."""
+    return (
+        lists.withColumn("left", F.explode("left"))
+        .withColumn("right", F.explode("right"))
+        .where(F.col("apart") | (F.col("left") < F.col("right")))
+        .withColumns({"first": F.least("left", "right"), "second": F.greatest("left", "right")})
+        .drop("apart", "left", "right")
     )

@@ -61,9 +61,18 @@ def plan_nodes(result: DataFrame) -> list[str]:
 
 def rows_read(spark, action) -> int:
     """How many rows the Spark jobs of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark, action) -> int:
+    """How many rows the Spark jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     tracker, stages = spark.sparkContext.statusTracker(), range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n))
+    return [context.statusStore().lastStageAttempt(n) for n in stages if tracker.getStageInfo(n)]

@@ -2,11 +2,13 @@
 
 import random
 
+import pytest
+
 from reelspark.operators import cooccurrence
 from reelspark.queries import similarity, similarity_sql
 from reelspark.tables import RATINGS
-from tests.comparing import assert_matches_sql, plan_nodes
-from tests.datasets import write_dataset
+from tests.comparing import assert_matches_sql, plan_nodes, rows_of, rows_shuffled
+from tests.datasets import frame, write_dataset
 
 
 def test_counted_pairs_are_not_shuffled_to_meet_their_movies(spark, tmp_path, monkeypatch, spark_settings):
@@ -18,3 +20,26 @@ def test_counted_pairs_are_not_shuffled_to_meet_their_movies(spark, tmp_path, mo
     result = similarity.co_liked_movies(spark, data_dir)
     assert not any(node.startswith("Exchange") and "sim_mid" in node for node in plan_nodes(result))
     assert_matches_sql(result, similarity_sql.CO_LIKED_MOVIES, data_dir)
+
+
+def test_likes_travel_to_their_tiles_as_lists_and_not_pair_by_pair(spark, tmp_path):
+    draw = random.Random(4)
+    likes = [(uid, mid, 5.0, 0) for uid in range(100) for mid in draw.sample(range(120), 60)]
+    data_dir = write_dataset(tmp_path, {RATINGS: likes})
+    result, n_pairs = similarity.co_liked_movies(spark, data_dir), 100 * 60 * 59 // 2
+    assert rows_shuffled(spark, result.collect) < n_pairs / 20
+    assert_matches_sql(result, similarity_sql.CO_LIKED_MOVIES, data_dir)
+
+
+@pytest.mark.parametrize("chunk", [1, 256])
+def test_a_missing_user_is_one_fan_and_repeats_and_missing_movies_add_no_pairs(spark, monkeypatch, chunk):
+    monkeypatch.setattr(cooccurrence, "CHUNK_MEMBERS", chunk)
+    big = 2**62 + 1
+    likes = [(uid, mid, 5.0, 0) for uid in (None, 1, 1) for mid in (-1, big, None)]
+    likes += [(2, None, 5.0, 0), (3, -1, 4.0, 0), (3, big, None, 0), (3, 7, 4.0, 0)]
+    found = cooccurrence.co_liked_movies(frame(spark, RATINGS, likes))
+    assert rows_of(found) == [(-1, 1, big, 2, 0.816497), (big, 1, -1, 2, 0.816497)]
+
+
+def test_no_ratings_make_no_pairs(spark):
+    assert cooccurrence.co_liked_movies(frame(spark, RATINGS, [])).collect() == []
