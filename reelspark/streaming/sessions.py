stream_rating_sessions: convert less for each user

Symptom: stream_rating_sessions took 241 CPU seconds for 406,000 events, 230 of them in Python.
Evidence: Nearly all of it is in the three stateful stages. A profile shows pandas conversions, made anew for every user and each of seven columns in and out, not the merging of sittings.
Fix: Hand each span to the fold as one JSON column, and return a user's rows without type inference. State stays per user, in the same schema.
Effect: at 1 GB of input CPU 2666 -> 1361 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 11392 -> 4998 s, shuffle 0.81 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 2020 -> 1250 s, shuffle 0.06 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -30,8 +31,10 @@ def keep_sessions(
     """
     ratings = events.select("uid", "mid", finite_score().alias("score"), "ts")
     spans = ratings.mapInArrow(partial(spans_in_batches, pause=pause), f"uid BIGINT, {_SITTING}")
+    # Spark converts every column and struct field to pandas anew for each user, which costs more than the fold.
+    span = F.to_json(F.struct(spans.drop("uid").columns), {"ignoreNullFields": "false"}).alias("span")
     state = f"sittings ARRAY<STRUCT<{_SITTING}>>"
-    sittings = spans.groupBy("uid").applyInPandasWithState(
+    sittings = spans.select("uid", span).groupBy("uid").applyInPandasWithState(
         partial(fold_sittings, pause=pause), SESSIONS.schema, state, "append", GroupStateTimeout.NoTimeout
     )
 
